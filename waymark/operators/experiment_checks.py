@@ -1,0 +1,227 @@
+"""What to know before acting on an experiment: validity, guardrails, timing and money."""
+
+import zlib
+from collections.abc import Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from waymark.definitions import (
+    ARMS,
+    CONTROL,
+    COST_PER_QUERY_USD,
+    MIN_ARM_SIZE,
+    MONTHLY_PRICE_USD,
+    ONBOARDING_COMPLETED,
+    QUERY_SUBMITTED,
+    RESPONSE_RECEIVED,
+    TRAIT_SEGMENTS,
+    TREATMENT,
+    Z_95,
+)
+from waymark.functions.columns import aliased, count_rows, is_event, is_true, total
+from waymark.functions.ratios import percent, ratio
+from waymark.functions.statistics import flush_to_zero, two_sided_p
+from waymark.functions.times import day_of, month_label
+from waymark.operators.assistant import with_telemetry
+from waymark.operators.experiments import ARM_SIZES, arm_counts, arm_sizes, in_arm, is_significant
+from waymark.operators.features import attach_facts
+from waymark.operators.grouping import SEGMENT_KEYS, one_row, segment_totals, stack
+from waymark.sources.scratch import materialize
+
+# Many segments are checked at once, so the alarm for a skewed split is stricter than 5 %.
+SAMPLE_RATIO_ALARM = 0.001
+
+
+def of_arm(arm: str, value: str) -> Column:
+    """Aggregate over one row per arm: that arm's value."""
+    return F.max(F.when(in_arm(arm), F.col(value)))
+
+
+def sample_ratio_check(users: DataFrame, segment_by: Sequence[str] = TRAIT_SEGMENTS) -> DataFrame:
+    """Test the 50/50 assignment overall, in every segment and in every signup month."""
+    dated = users.withColumn("signup_month", month_label("signup_date"))
+    counts = {**arm_sizes(), "n_users": F.count("user_id")}
+    control, treatment = map(F.col, ARM_SIZES)
+    return (
+        segment_totals(dated, [*segment_by, "signup_month"], counts, overall=True)
+        .withColumn("n_other", F.col("n_users") - control - treatment)
+        .withColumn("z_stat", ratio(treatment - control, F.sqrt(control + treatment)))
+        .withColumn("p_value", two_sided_p("z_stat"))
+        .withColumn("mismatch", is_true(F.col("p_value") < SAMPLE_RATIO_ALARM))
+        .drop("n_users")
+    )
+
+
+def ab_guardrails(
+    users: DataFrame, events: DataFrame, cost_per_query: float = COST_PER_QUERY_USD
+) -> DataFrame:
+    """Whether the treatment worsens AI cost per user, the error rate or the mean latency.
+
+    Each metric is a ratio ``sum(y) / sum(x)`` over users. Users, not responses, were randomised,
+    so its variance comes from the per-user residuals ``y - ratio * x`` (the delta method).
+    """
+    facts = {
+        "queries": F.count_if(is_event(QUERY_SUBMITTED)),
+        "errors": F.count_if("failed"),
+        "with_status": F.count("failed"),
+        "waited_ms": total("latency_ms"),
+        "timed": F.count("latency_ms"),
+    }
+    metrics = {
+        "cost_per_user": (F.col("queries") * cost_per_query, F.lit(1)),
+        "error_rate": (F.col("errors"), F.col("with_status")),
+        "latency_ms": (F.col("waited_ms"), F.col("timed")),
+    }
+    pairs = [
+        F.struct(F.lit(name).alias("metric"), y.cast("double").alias("y"), x.cast("long").alias("x"))
+        for name, (y, x) in metrics.items()
+    ]
+    usage = with_telemetry(events.where(is_event(QUERY_SUBMITTED, RESPONSE_RECEIVED)))
+    arm = ["metric", "experiment_group"]
+    histogram = materialize(
+        attach_facts(users.where(F.col("experiment_group").isin(*ARMS)), usage, facts)
+        .select("experiment_group", F.inline(F.array(*pairs)))
+        .groupBy(*arm, "y", "x")
+        .count()
+    )
+    y, x, weight, n = map(F.col, ("y", "x", "count", "n"))
+    levels = histogram.groupBy(*arm).agg(
+        ratio(F.sum(weight * y), F.sum(weight * x)).alias("value"),
+        ratio(F.sum(weight * x), F.sum(weight)).alias("mean_x"),
+        F.sum(weight).alias("n"),
+    )
+    squares = F.sum(weight * F.pow(y - F.col("value") * x, 2))
+    per_arm = (
+        histogram.join(levels, arm)
+        .groupBy(*levels.columns)
+        .agg(ratio(squares, F.pow("mean_x", 2) * n * (n - 1)).alias("variance"))
+    )
+    names = one_row(users.sparkSession).select(F.explode(F.lit(list(metrics))).alias("metric"))
+    return (
+        stack(per_arm, names)
+        .groupBy("metric")
+        .agg(
+            of_arm(CONTROL, "value").alias("control_value"),
+            of_arm(TREATMENT, "value").alias("treatment_value"),
+            (of_arm(TREATMENT, "value") - of_arm(CONTROL, "value")).alias("difference"),
+            F.sqrt(of_arm(CONTROL, "variance") + of_arm(TREATMENT, "variance")).alias("std_error"),
+        )
+        .withColumn("worsened", is_true(F.col("difference") > Z_95 * F.col("std_error")))
+    )
+
+
+def ab_sequential(users: DataFrame, events: DataFrame, prior_variance: float = 0.0025) -> DataFrame:
+    """The experiment as it stood on each signup date, with a p-value that allows daily looks.
+
+    This is the mixture sequential probability ratio test (Johari et al., 2017), with a normal
+    prior of ``prior_variance`` on the lift. The windows hold one row per date.
+    """
+    completions = events.where(is_event(ONBOARDING_COMPLETED))
+    activated_on = F.col("activated_on")
+    counted_from = F.when(activated_on.isNotNull(), F.greatest(activated_on, "signup_date"))
+    signing_up = F.col("milestone") == 0
+    counts = {
+        **{f"n_{arm}": F.count_if(in_arm(arm) & signing_up) for arm in ARMS},
+        **{f"activated_{arm}": F.count_if(in_arm(arm) & ~signing_up) for arm in ARMS},
+    }
+    so_far = Window.orderBy("look_date")
+    looks = (
+        attach_facts(users, completions, {"activated_on": F.min(day_of("event_ts"))})
+        .select(
+            "experiment_group",
+            F.posexplode(F.array("signup_date", counted_from)).alias("milestone", "look_date"),
+        )
+        .where(F.col("look_date").isNotNull())
+        .groupBy("look_date")
+        .agg(*aliased(counts), F.bool_or(signing_up).alias("is_look"))
+        .withColumns({name: F.sum(name).over(so_far) for name in counts})
+        .where("is_look")
+    )
+    p1, p2 = (ratio(f"activated_{arm}", f"n_{arm}") for arm in ARMS)
+    variance = F.col("variance")
+    mixed = variance + prior_variance
+    exponent = ratio(-prior_variance * F.pow(p2 - p1, 2), 2 * variance * mixed)
+    look_value = F.least(F.sqrt(ratio(mixed, variance)) * F.exp(exponent), F.lit(1.0))
+    return (
+        looks.withColumn(
+            "variance", ratio(p1 * (1 - p1), "n_control") + ratio(p2 * (1 - p2), "n_treatment")
+        )
+        .withColumn("always_valid_p", F.min(flush_to_zero(look_value)).over(so_far))
+        .withColumn("can_stop", is_significant("always_valid_p"))
+        .drop("is_look", "variance")
+    )
+
+
+def ab_incremental_roi(
+    features: DataFrame,
+    monthly_price: float = MONTHLY_PRICE_USD,
+    cost_per_query: float = COST_PER_QUERY_USD,
+) -> DataFrame:
+    """The revenue and the AI cost per user that the treatment causes, and the return on it."""
+    net = F.col("subscribed").cast("double") * monthly_price - F.col("ai_query_count") * cost_per_query
+    per_arm = features.groupBy("experiment_group").agg(
+        count_rows().alias("n"),
+        ratio(F.count_if("subscribed"), count_rows()).alias("subscriptions"),
+        ratio(F.sum("ai_query_count"), count_rows()).alias("queries"),
+        (F.var_samp(net) / count_rows()).alias("variance"),
+    )
+
+    def lift(value: str) -> Column:
+        return of_arm(TREATMENT, value) - of_arm(CONTROL, value)
+
+    revenue, cost = lift("subscriptions") * monthly_price, lift("queries") * cost_per_query
+    margin = Z_95 * F.sqrt(of_arm(CONTROL, "variance") + of_arm(TREATMENT, "variance"))
+    return per_arm.agg(
+        *[F.coalesce(of_arm(arm, "n"), F.lit(0)).alias(f"n_{arm}") for arm in ARMS],
+        revenue.alias("revenue_lift_usd"),
+        cost.alias("cost_lift_usd"),
+        (revenue - cost).alias("net_lift_usd"),
+        (revenue - cost - margin).alias("net_ci_low_usd"),
+        (revenue - cost + margin).alias("net_ci_high_usd"),
+        F.when(cost > 0, percent(revenue - cost, cost)).alias("incremental_roi_pct"),
+    )
+
+
+def ab_bootstrap_interval(
+    features: DataFrame,
+    segment_by: Sequence[str] = ("device",),
+    resamples: int = 1000,
+    seed: int = 42,
+) -> DataFrame:
+    """A 95 % percentile bootstrap interval for the relative lift, overall and per segment.
+
+    The lift depends only on how many users fall in each arm and outcome. Drawing a segment's
+    users with replacement is therefore exactly a multinomial draw on those counts, and no user
+    is ever copied. An interval needs 30 successes and 30 failures in each arm.
+    """
+    n1, n2, k1, k2 = map(F.col, (*ARM_SIZES, "k_control", "k_treatment"))
+    outcomes = [k1, n1 - k1, k2, n2 - k2]
+    cells = F.array(*outcomes, F.col("n_users") - n1 - n2)
+    counts = segment_totals(
+        features, segment_by, {**arm_counts(), "n_users": F.count("user_id")}, overall=True
+    )
+
+    def interval(segment: str, sizes: np.ndarray | None) -> np.ndarray | None:
+        if sizes is None:
+            return None
+        random = np.random.default_rng([seed, zlib.crc32(segment.encode())])
+        drawn = random.multinomial(sizes.sum(), sizes / sizes.sum(), resamples)
+        rates = drawn[:, [0, 2]] / (drawn[:, [0, 2]] + drawn[:, [1, 3]])
+        return np.percentile(100 * (rates[:, 1] / rates[:, 0] - 1), [2.5, 97.5])
+
+    @F.pandas_udf("array<double>")
+    def intervals(segments: pd.Series, sizes: pd.Series) -> pd.Series:
+        return pd.Series(list(map(interval, segments, sizes)), dtype=object)
+
+    enough = F.least(*outcomes) >= MIN_ARM_SIZE
+    bounds = intervals(F.concat_ws("=", *SEGMENT_KEYS), F.when(enough, cells))
+    return counts.withColumn("bounds", bounds).select(
+        *SEGMENT_KEYS,
+        *ARM_SIZES,
+        (100 * (ratio(ratio(k2, n2), ratio(k1, n1)) - 1)).alias("relative_lift_pct"),
+        F.col("bounds")[0].alias("ci_low_pct"),
+        F.col("bounds")[1].alias("ci_high_pct"),
+    )
