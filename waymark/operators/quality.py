@@ -1,6 +1,6 @@
 """Checks of the events against themselves, the users table and the tracking plan."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,19 +16,13 @@ from waymark.operators.ordering import EVENT_ORDER
 DEFECTS = ("duplicate_events", "missing_user_ids", "invalid_timestamps", "events_before_signup")
 
 
-def defect_counts(
-    users: DataFrame,
-    raw: DataFrame,
-    by: Sequence[str] = (),
-    further: Mapping[str, Column] | None = None,
-) -> DataFrame:
-    """Count raw rows, their row-level defects and any ``further`` counts, overall or in groups.
+def defect_counts(users: DataFrame, raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Count raw rows and the defects that show in a single row, overall or in groups.
 
     Rows are reduced per user and date before they meet the users table.
     """
     counts = {
         "total_events": count_rows(),
-        **(further or {}),
         "missing_user_ids": F.count_if(F.col("user_id").isNull()),
         "invalid_timestamps": F.count_if(~has_plausible_time()),
     }

@@ -92,7 +92,7 @@ def approx_active_users(
     """Store a small sketch per day, and estimate active users of any period from the sketches."""
     path = tables.table_path(output_dir or scratch_folder(spark, "sketches"), "daily_user_sketches")
     daily = sketches.daily_user_sketches(Inputs(spark, data_dir).events)
-    daily.write.mode("overwrite").parquet(path)
+    tables.replace(daily.write, path)
     return sketches.active_users_from_sketches(spark.read.schema(daily.schema).parquet(path))
 
 

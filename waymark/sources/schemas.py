@@ -15,11 +15,11 @@ USERS = (
     "user_id string, signup_date date, country string, device string, "
     "acquisition_channel string, age_group string, experiment_group string, plan string"
 )
-EVENTS = (
-    "ingest_seq bigint, event_id string, user_id string, event_ts timestamp_ntz, "
-    "event_name string, session_id string, platform string, feature string, "
-    "experiment_group string, properties string, received_at timestamp_ntz"
+CSV_EVENTS = (
+    "event_id string, user_id string, event_ts timestamp_ntz, event_name string, "
+    "session_id string, platform string, feature string, experiment_group string"
 )
+EVENTS = f"ingest_seq bigint, {CSV_EVENTS}, properties string, received_at timestamp_ntz"
 USER_REVISIONS = f"revision_id bigint, {USERS}, exported_at timestamp_ntz"
 EXPORT_LINES = "line_id bigint, file_name string, line_text string"
 EVENT_KINDS = "event_name string, area string, prerequisite string"

@@ -3,10 +3,13 @@
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from waymark.sources import files, schemas
 
+# The stored clean events are partitioned by this derived column.
+EVENT_MONTH = "event_month"
+
 
 class MissingInputError(FileNotFoundError):
     """A job's input has not been produced yet."""
@@ -17,6 +20,11 @@ def table_path(folder: str, name: str) -> str:
     return f"{str(folder).rstrip('/')}/{name}.parquet"
 
 
+def replace(writer: DataFrameWriter, path: str, data_format: str = "parquet") -> None:
+    """Save a job's own table in place of its earlier version, partitions included."""
+    writer.option("partitionOverwriteMode", "static").save(path, data_format, mode="overwrite")
+
+
 @dataclass(frozen=True)
 class Table:
     """A table's name, its declared schema and where it comes from."""
@@ -59,6 +67,3 @@ ROADMAP_IDEAS = Table("roadmap_ideas", schemas.ROADMAP_IDEAS, "the analysts who
 CLEAN_EVENTS = Table("clean_events", schemas.EVENTS, _ETL)
 DAILY_ACTIVITY = Table("user_daily_activity", schemas.DAILY_ACTIVITY, _ETL)
 USER_FEATURES = Table("user_features", schemas.USER_FEATURES, _ETL)
-
-# The stored clean events are partitioned by this derived column.
-EVENT_MONTH = "event_month"
