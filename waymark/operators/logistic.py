@@ -1,24 +1,31 @@
-"""Penalised logistic regression on categorical traits and numbers, and how well it ranks."""
+"""Penalised logistic regression on categorical traits and numbers, and how well it ranks.
 
-from collections.abc import Callable, Sequence
+The fit uses Newton's method, at one pass over the data per step. With a few dozen inputs it is
+exact after about six passes, where a gradient method needs a hundred and converges worse the
+rarer a stray trait value is.
+"""
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waymark.functions.columns import count_rows
+from waymark.functions.columns import count_rows, total
 from waymark.functions.ratios import ratio
+from waymark.operators.partial_sums import sum_over_batches
 from waymark.sources.scratch import materialize
 
-# A model has one coefficient per indicator. More than this means that a trait is really an id.
-MAX_INDICATORS = 100_000
+# A step solves a square system of the inputs. More than this means that a trait is really an id.
+MAX_INDICATORS = 4096
+MAX_STEPS = 100
+_CONVERGED_STEP = 1e-7
 # Scores are ranked at this many decimals, which bounds the table that the ranking sorts.
 _SCORE_DIGITS = 6
 
-Scorer = Callable[[DataFrame, str], DataFrame]
-
 
 def indicators(traits: Sequence[str], prefix: str = "") -> Column:
     """An array with one ``trait=value`` indicator for each trait that has a value."""
@@ -26,6 +33,29 @@ def indicators(traits: Sequence[str], prefix: str = "") -> Column:
     return F.array_compact(F.array(*named))
 
 
+@dataclass(frozen=True)
+class LogisticModel:
+    """An intercept, and a coefficient for each indicator and each numeric column."""
+
+    intercept: float
+    by_indicator: Mapping[str, float]
+    by_column: Mapping[str, float]
+
+    def log_odds(self, present: Column) -> Column:
+        """The linear score of a row with these indicators. An unseen indicator adds nothing."""
+        score = sum((F.col(name) * by for name, by in self.by_column.items()), F.lit(self.intercept))
+        if not self.by_indicator:
+            return score
+        lookup = F.create_map(*[F.lit(item) for pair in self.by_indicator.items() for item in pair])
+        return F.aggregate(
+            present, score, lambda so_far, name: so_far + F.zeroifnull(F.try_element_at(lookup, name))
+        )
+
+    def chance(self, present: Column) -> Column:
+        """The modelled probability of the label."""
+        return 1 / (1 + F.exp(-self.log_odds(present)))
+
+
 def fit_logistic(
     rows: DataFrame,
     label: str,
@@ -33,44 +63,69 @@ def fit_logistic(
     numbers: Sequence[str] = (),
     weight: str | None = None,
     penalty: float = 0.001,
-    tolerance: float = 1e-6,
-) -> Scorer:
-    """Fit the chance of a boolean label. Returns a function that adds it to rows, under a name.
-
-    The inputs, unscaled, are a 0/1 per indicator in the array ``present`` and the columns
-    ``numbers``. The fit minimises the mean log loss plus ``penalty / 2`` times the squared
-    coefficients, the intercept excepted. Equal rows are fitted as one weighted row. Without both
-    labels to learn from, every chance is the observed rate.
+) -> LogisticModel:
+    """Fit the chance of a boolean label from the indicators in ``present`` and ``numbers``.
+
+    The fit minimises the mean log loss plus ``penalty / 2`` times the squared coefficients, the
+    intercept excepted; inputs are not scaled. Equal rows are fitted as one weighted row. With
+    only one label to learn from, the model always predicts it.
     """
     cells = materialize(
-        rows.groupBy(present.alias("indicators"), *numbers, F.col(label).cast("double").alias("y"))
-        .agg((F.sum(weight) if weight else count_rows()).alias("weight"))
+        rows.groupBy(present.alias("present"), F.col(label).alias("label"), *numbers).agg(
+            (F.sum(weight) if weight else count_rows()).alias("weight")
+        )
     )
-    rate = cells.agg(ratio(F.sum(F.col("y") * F.col("weight")), F.sum("weight"))).first()[0] or 0.0
-    known = cells.select(F.explode("indicators")).distinct().take(MAX_INDICATORS + 1)
-    if len(known) > MAX_INDICATORS:
+    positive = F.when(F.col("label"), F.col("weight"))
+    n_positive, n = cells.agg(total(positive), total("weight")).first()
+    if n_positive in (0, n):
+        return LogisticModel(np.inf if n_positive else -np.inf, {}, {})
+    seen = cells.select(F.explode("present")).distinct().take(MAX_INDICATORS + 1)
+    if len(seen) > MAX_INDICATORS:
         raise ValueError(f"the traits have more than {MAX_INDICATORS} distinct values")
-    if rate in (0, 1) or not (known or numbers):
-        return lambda scored, name: scored.withColumn(name, F.lit(rate))
-
-    vocabulary = sorted(row[0] for row in known) or ["none"]
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "indicators", "encoded")
-    assembler = VectorAssembler(inputCols=["encoded", *numbers], outputCol="features")
-    model = LogisticRegression(
-        labelCol="y",
-        weightCol="weight",
-        regParam=penalty,
-        standardization=False,
-        maxIter=1000,
-        tol=tolerance,
-    ).fit(assembler.transform(encoder.transform(cells)))
-
-    def with_chance(scored: DataFrame, name: str) -> DataFrame:
-        inputs = assembler.transform(encoder.transform(scored.withColumn("indicators", present)))
-        chance = vector_to_array(F.col("probability"))[1]
-        return model.transform(inputs).select(*scored.columns, chance.alias(name))
-
-    return with_chance
+    names = sorted(row[0] for row in seen)
+
+    ridge = np.r_[0, np.full(len(numbers) + len(names), penalty * n)]
+    beta = np.r_[np.log(n_positive / (n - n_positive)), np.zeros(len(ridge) - 1)]
+    lowest, step = np.inf, np.zeros(len(ridge))
+    for _ in range(MAX_STEPS):
+        trial = beta - step
+        loss, gradient, hessian = _loss_and_derivatives(cells, numbers, names, trial)
+        loss += ridge @ trial**2 / 2
+        if loss > lowest * (1 + 1e-9):
+            step /= 2
+            continue
+        beta, lowest = trial, loss
+        step = np.linalg.solve(hessian + np.diag(ridge), gradient + ridge * beta)
+        if np.abs(step).max() < _CONVERGED_STEP:
+            intercept, *slopes = (beta - step).tolist()
+            by_indicator = dict(zip(names, slopes[len(numbers) :], strict=True))
+            return LogisticModel(intercept, by_indicator, dict(zip(numbers, slopes)))
+    raise ArithmeticError(f"the logistic fit did not converge in {MAX_STEPS} steps")
+
+
+def _loss_and_derivatives(
+    cells: DataFrame, numbers: Sequence[str], names: Sequence[str], beta: np.ndarray
+) -> tuple[float, np.ndarray, np.ndarray]:
+    """One pass: the summed log loss at ``beta``, its gradient and its Hessian."""
+    size, first_indicator = len(beta), 1 + len(numbers)
+
+    def contribution(batch: pa.RecordBatch) -> np.ndarray:
+        inputs = np.zeros((batch.num_rows, size))
+        inputs[:, 0] = 1
+        for place, name in enumerate(numbers, 1):
+            inputs[:, place] = batch[name]
+        places = pc.index_in(batch["present"].flatten(), pa.array(names, pa.string())).to_numpy()
+        inputs[pc.list_parent_indices(batch["present"]).to_numpy(), first_indicator + places] = 1
+        label, weight = np.asarray(batch["label"], float), np.asarray(batch["weight"], float)
+        score = inputs @ beta
+        softplus = np.logaddexp(0, score)
+        chance = np.exp(score - softplus)
+        hessian = (inputs.T * (weight * chance * (1 - chance))) @ inputs
+        gradient = (weight * (chance - label)) @ inputs
+        return np.r_[weight @ (softplus - label * score), gradient, hessian.ravel()]
+
+    sums = sum_over_batches(cells, contribution, (1 + size + size * size,))
+    return sums[0], sums[1 : 1 + size], sums[1 + size :].reshape(size, size)
 
 
 def area_under_roc(rows: DataFrame, label: str, scores: Sequence[str]) -> DataFrame:

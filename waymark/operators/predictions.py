@@ -21,6 +21,7 @@ from waymark.definitions import (
 from waymark.functions.columns import aliased, count_rows, is_true, total
 from waymark.functions.ratios import percent
 from waymark.functions.times import day_of, month_of
+from waymark.operators.experiments import ARM_SIZES, arm_counts, in_arm, with_two_proportion_test
 from waymark.operators.features import counts_of
 from waymark.operators.logistic import fit_logistic, indicators
 from waymark.operators.retention import with_retention
@@ -38,6 +39,7 @@ EARLY_SIGNALS = (
 )
 OBSERVED_DAYS = 7
 LAST_LABEL_DAY = 30
+UPLIFT_BAND_PP = 5
 
 
 def subscription_candidates(users: DataFrame, events: DataFrame) -> DataFrame:
@@ -80,9 +82,9 @@ def subscription_propensity(users: DataFrame, events: DataFrame) -> DataFrame:
     }
     candidates = materialize(subscription_candidates(users, events)).withColumns(volumes)
     traits = indicators([*SIGNUP_TRAITS, "experiment_group"])
-    with_chance = fit_logistic(candidates.where(~is_latest), "label", traits, list(volumes))
-    return with_chance(candidates.where(is_latest), "score").select(
-        "user_id", "label", "first_week_events", "score"
+    model = fit_logistic(candidates.where(~is_latest), "label", traits, list(volumes))
+    return candidates.where(is_latest).select(
+        "user_id", "label", "first_week_events", model.chance(traits).alias("score")
     )
 
 
@@ -99,16 +101,18 @@ def adjusted_adopter_retention(
         .groupBy(*traits, "activated", "ai_adopter", "retained")
         .count()
     )
-    present = F.concat(indicators(traits), F.array_compact(F.array(F.when(F.col("activated"), "activated"))))
-    with_chance = fit_logistic(cells, "ai_adopter", present, weight="count", tolerance=1e-12)
-    adopter, size, chance = F.col("ai_adopter"), F.col("count"), F.col("chance")
+    present = F.when(F.col("activated"), F.array_append(indicators(traits), "activated")).otherwise(
+        indicators(traits)
+    )
+    model = fit_logistic(cells, "ai_adopter", present, weight="count")
+    adopter, size = F.col("ai_adopter"), F.col("count")
     adopters, others = F.when(adopter, size), F.when(~adopter, size)
     weights = {
         "adopter_retention_pct": adopters,
         "other_retention_pct": others,
-        "weighted_other_retention_pct": others * F.try_divide(chance, 1 - chance),
+        "weighted_other_retention_pct": others * F.exp(model.log_odds(present)),
     }
-    return with_chance(cells, "chance").agg(
+    return cells.agg(
         total(adopters).alias("n_adopters"),
         total(others).alias("n_others"),
         *[
@@ -128,10 +132,37 @@ def activation_uplift(
     effect. Nothing that happens after signup goes in, so users outside the experiment can be
     scored too.
     """
-    under_treatment = F.array_append(indicators(traits, "treated:"), "treated")
-    present = F.when(F.col("arm") == TREATMENT, F.concat(indicators(traits), under_treatment))
-    randomised = training.withColumn("arm", F.col("experiment_group")).where(F.col("arm").isin(*ARMS))
-    with_chance = fit_logistic(randomised, "activated", present.otherwise(indicators(traits)))
-    for arm in ARMS:
-        scored = with_chance(scored.withColumn("arm", F.lit(arm)), f"chance_{arm}")
-    return scored.drop("arm").withColumn("uplift", F.col("chance_treatment") - F.col("chance_control"))
+    untreated = indicators(traits)
+    treated = F.array_append(F.concat(untreated, indicators(traits, "treated:")), "treated")
+    randomised = training.where(F.col("experiment_group").isin(*ARMS))
+    as_assigned = F.when(in_arm(TREATMENT), treated).otherwise(untreated)
+    model = fit_logistic(randomised, "activated", as_assigned)
+    chances = {"chance_control": model.chance(untreated), "chance_treatment": model.chance(treated)}
+    return scored.withColumns(chances).withColumn(
+        "uplift", F.col("chance_treatment") - F.col("chance_control")
+    )
+
+
+def uplift_validation(features: DataFrame, traits: Sequence[str] = SIGNUP_TRAITS) -> DataFrame:
+    """Check the uplift model on users that it has not seen: predicted against measured lift.
+
+    Users are split in two by a hash of their id, and each half is scored by a model of the
+    other. They are then grouped in bands of five points of predicted uplift, and the experiment
+    is read out in each band. Targeting is worthwhile if the measured lift rises with the band.
+    """
+    halves = materialize(
+        features.where(F.col("experiment_group").isin(*ARMS)).select(
+            *traits, "experiment_group", "activated", (F.xxhash64("user_id") < 0).alias("first_half")
+        )
+    )
+    first, second = halves.where("first_half"), halves.where(~F.col("first_half"))
+    scored = activation_uplift(first, second, traits).unionByName(
+        activation_uplift(second, first, traits)
+    )
+    band = F.floor(100 * F.col("uplift") / UPLIFT_BAND_PP) * UPLIFT_BAND_PP
+    counts = scored.groupBy(band.cast("int").alias("band_from_pp")).agg(
+        (100 * F.avg("uplift")).alias("predicted_lift_pp"), *aliased(arm_counts())
+    )
+    return with_two_proportion_test(counts).select(
+        "band_from_pp", *ARM_SIZES, "predicted_lift_pp", "absolute_lift_pp", "ci_low_pp", "ci_high_pp"
+    )

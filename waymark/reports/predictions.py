@@ -40,3 +40,8 @@ def activation_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     users = inputs.users.select("user_id", "experiment_group", *SIGNUP_TRAITS)
     return predictions.activation_uplift(inputs.features("activated"), users)
+
+
+def activation_uplift_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted against measured lift on held-out users, in bands of predicted uplift."""
+    return predictions.uplift_validation(Inputs(spark, data_dir).features("activated"))
