@@ -20,6 +20,16 @@ def is_sound() -> Column:
     return F.col("user_id").isNotNull() & F.col("event_ts").isNotNull() & has_plausible_time()
 
 
+def pick_rows(rows: DataFrame, chosen: DataFrame, sequence: str) -> DataFrame:
+    """The rows whose unique ``sequence`` number is among those ``chosen``.
+
+    The numbers are about as many as the rows, however small Spark estimates one column to be.
+    The hint keeps them from being broadcast and asks for the join that can spill.
+    """
+    numbers = chosen.select(sequence).hint("merge")
+    return rows.join(numbers, sequence, "left_semi").select(*rows.columns)
+
+
 def keep_first(rows: DataFrame, key: str, sequence: str) -> DataFrame:
     """Of the rows that share a key, the one with the lowest of the unique ``sequence`` numbers.
 
@@ -27,8 +37,7 @@ def keep_first(rows: DataFrame, key: str, sequence: str) -> DataFrame:
     and the rows then meet the winners on the unique number, so no key is ever hot. Later filters
     and projections still reach the scan of the rows.
     """
-    winners = rows.groupBy(key).agg(F.min(sequence).alias(sequence)).select(sequence)
-    return rows.join(winners, sequence, "left_semi").select(*rows.columns)
+    return pick_rows(rows, rows.groupBy(key).agg(F.min(sequence).alias(sequence)), sequence)
 
 
 def first_deliveries(raw: DataFrame) -> DataFrame:

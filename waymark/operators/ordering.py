@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waymark.functions.columns import aliased
+from waymark.session import shuffle_partitions
 from waymark.sources.scratch import materialize
 
 # Events are ordered by the sender's clock, and by arrival where that ties.
@@ -26,11 +27,9 @@ def with_preceding(
     """
     direction, furthest = (F.desc, F.min) if reverse else (F.asc, F.max)
     order = [direction(name) for name in EVENT_ORDER]
-    sliced = materialize(
-        events.repartitionByRange(*map(direction, keys), *order).withColumn(
-            "slice", F.spark_partition_id()
-        )
-    )
+    n_slices = shuffle_partitions(events.sparkSession)
+    ranged = events.repartitionByRange(n_slices, *map(direction, keys), *order)
+    sliced = materialize(ranged.withColumn("slice", F.spark_partition_id()))
     key = F.struct(*keys)
 
     def at_end_of_slice(value: Column) -> Column:
