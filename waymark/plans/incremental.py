@@ -1,17 +1,19 @@
 """Keeping the processed tables current load by load, instead of rebuilding them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waymark.functions.columns import aliased, is_event, total
-from waymark.functions.times import day_of
 from waymark.operators import cleaning, features
 from waymark.operators.features import AI_COUNTS, MILESTONES
 from waymark.operators.grouping import stack
 from waymark.operators.periods import touched_periods
 from waymark.session import map_concurrently
-from waymark.sources import schemas, tables
+from waymark.sources import files, schemas, tables
 from waymark.sources.batch_tables import AppendTable, UpsertTable
+from waymark.sources.key_ledger import KeyLedger, open_ledger
 from waymark.sources.loads import split_into_loads
 from waymark.sources.scratch import scratch_folder
 
@@ -25,13 +27,15 @@ class IncrementalTables:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
+        self.spark, self.folder = spark, folder
         # Damaged first deliveries are kept too: their ids must still turn later copies away.
         self._deliveries = AppendTable(spark, f"{folder}/first_deliveries", schemas.EVENTS)
         self._daily = UpsertTable(
-            spark, f"{folder}/user_daily_activity", schemas.DAILY_ACTIVITY, ["user_id", "activity_date"]
+            spark, f"{folder}/user_daily_activity", schemas.DAILY_ACTIVITY, schemas.DAILY_KEY
+        )
+        self._features = UpsertTable(
+            spark, f"{folder}/user_features", schemas.USER_FEATURES, ["user_id"]
         )
-        self._features = UpsertTable(spark, f"{folder}/user_features", schemas.USER_FEATURES, ["user_id"])
 
     def clean_events(self) -> DataFrame:
         """The clean events of all loads so far."""
@@ -47,19 +51,30 @@ class IncrementalTables:
 
     def merge(self, users: DataFrame, raw: DataFrame) -> None:
         """Merge one load of raw events. ``users`` is the current users table."""
-        seen = self._deliveries.read().select(F.col("event_id").alias("seen_id"))
-        firsts = (
-            raw.groupBy("event_id")
-            .agg(F.min("ingest_seq").alias("ingest_seq"))
-            .join(seen, F.col("event_id").eqNullSafe(F.col("seen_id")), "left_anti")
-        )
         batch = len(self._deliveries.batches())
-        self._deliveries.write(raw.join(firsts, "ingest_seq", "left_semi"), batch)
-        updates = [
-            (self._daily, self._changed_days(self._pending(self._daily))),
-            (self._features, self._changed_users(users, self._pending(self._features))),
-        ]
-        map_concurrently(self.spark, lambda update: update[0].write(update[1], batch), updates)
+        with open_ledger(self.spark, f"{self.folder}/event_ids") as ledger:
+            self._enter_stored_ids(ledger)
+            firsts = raw.groupBy("event_id").agg(F.min("ingest_seq").alias("ingest_seq"))
+            new = cleaning.pick_rows(raw, ledger.unseen(firsts, "event_id"), "ingest_seq")
+            self._deliveries.write(new, batch)
+        changes = {
+            self._daily: self._changed_days,
+            self._features: partial(self._changed_users, users),
+        }
+
+        def update(table: UpsertTable) -> None:
+            table.write(changes[table](self._pending(table)), batch)
+
+        map_concurrently(self.spark, update, changes)
+
+    def _enter_stored_ids(self, ledger: KeyLedger) -> None:
+        """Bring the ledger up to date. An empty folder marks each batch that is wholly in it."""
+        marks = f"{self.folder}/event_ids_entered"
+        entered = files.children(self.spark, marks)
+        for batch in self._deliveries.batches():
+            if str(batch) not in entered:
+                ledger.add(self._deliveries.read([batch]), "event_id")
+                files.make_folder(self.spark, f"{marks}/{batch}")
 
     def _pending(self, table: UpsertTable) -> DataFrame:
         """The clean events that a table does not reflect yet."""
@@ -69,12 +84,9 @@ class IncrementalTables:
 
     def _changed_days(self, new: DataFrame) -> DataFrame:
         """Recount the user-days that new events fall on; distinct sessions cannot be added up."""
-        key = self._daily.keys
-        history = self.clean_events().where(touched_periods(new).contain("event_ts"))
-        affected = history.withColumn("activity_date", day_of("event_ts")).join(
-            features.activity_of(new).distinct(), key, "left_semi"
-        )
-        return features.user_daily_activity(affected)
+        same_dates = self.clean_events().where(touched_periods(new).contain("event_ts"))
+        affected = features.activity_of(new).distinct()
+        return features.user_daily_activity(same_dates).join(affected, self._daily.keys)
 
     def _changed_users(self, users: DataFrame, new: DataFrame) -> DataFrame:
         """The rows of users who have new events, or who are new or changed in the users table."""

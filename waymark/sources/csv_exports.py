@@ -35,7 +35,7 @@ EVENT_COLUMNS = tuple("event_ts" if name == "timestamp" else name for name in EV
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = _DATE + r" [0-9]{2}:[0-9]{2}:[0-5][0-9](?:\.[0-9]{1,6})?"
-_RFC_4180 = {"quote": '"', "escape": '"'}
+_RFC_4180 = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -29,6 +29,7 @@ ROADMAP_IDEAS = (
     "impact double, confidence double, effort double"
 )
 
+DAILY_KEY = ("user_id", "activity_date")
 DAILY_ACTIVITY = (
     "user_id string, activity_date date, n_events bigint, n_sessions bigint, ai_events bigint"
 )

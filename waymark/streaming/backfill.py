@@ -11,6 +11,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from waymark.plans.csv_etl import CSV_EVENTS_READ_SQL
 from waymark.reports import sql_fragments as sql
@@ -46,7 +47,7 @@ def _running(chain: Chain) -> Iterator[list[StreamingQuery]]:
     with ExitStack() as cleanup:
         queries = []
         for job, stream in chain:
-            queries.append(job.start(stream, every="50 milliseconds"))
+            queries.append(job.start(stream, every="0 seconds"))
             cleanup.callback(queries[-1].stop)
         yield queries
 
@@ -68,7 +69,8 @@ def _after_cleaning(
     """Backfill a job on clean events, delivering only the columns that it and cleaning need."""
     cleaner = ingest.CleanEvents(spark, scratch_folder(spark, "cleaning"))
     job = make_job(spark, scratch_folder(spark, "stream"), **static)
-    raw = tables.EVENTS.read(spark, data_dir).select(*_CLEANING_NEEDS, "event_name", *needs)
+    columns = dict.fromkeys([*_CLEANING_NEEDS, "event_name", *needs])
+    raw = tables.EVENTS.read(spark, data_dir).select(*columns)
     backfill(raw, cleaner, [(job, cleaner.follow())])
     return job.read()
 
@@ -142,7 +144,8 @@ FROM tested
 
 def stream_ai_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track AI cost over sliding 24-hour windows, setting aside queries that arrive too late."""
-    return _after_cleaning(spark, data_dir, metrics.AiSpend, ["session_id", "received_at"])
+    whole_rows = StructType.fromDDL(schemas.EVENTS).names
+    return _after_cleaning(spark, data_dir, metrics.AiSpend, whole_rows)
 
 
 STREAM_AI_SPEND_SQL = f"""

@@ -33,7 +33,7 @@ class DailyActivity(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.table = CounterTable(
-            spark, f"{folder}/user_daily_activity", schemas.DAILY_ACTIVITY, ["user_id", "activity_date"]
+            spark, f"{folder}/user_daily_activity", schemas.DAILY_ACTIVITY, schemas.DAILY_KEY
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ Spark's session windows and stream joins emit a row once and for all, behind a w
 jobs instead merge each batch with the stored rows of the days that it touches.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,20 @@ from waymark.operators.periods import touched_periods
 from waymark.sources.batch_tables import REMOVED, AppendTable, UpsertTable
 from waymark.streaming.runtime import StreamJob
 
+# A batch of up to this many events has its user ids broadcast.
+SMALL_BATCH = 200_000
+
+
+def _of_batch_users(updates: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A filter that keeps the stored rows of other users out of the shuffle, for a small batch.
+
+    A large batch concerns most users anyway and lets all rows through, with the same result.
+    """
+    if updates.count() > SMALL_BATCH:
+        return lambda rows: rows
+    user_ids = F.broadcast(updates.select("user_id"))
+    return lambda rows: rows.join(user_ids, "user_id", "left_semi")
+
 
 class Visits(StreamJob):
     """Each user's visits by inactivity. A late event can extend a visit or unite two."""
@@ -35,8 +51,8 @@ class Visits(StreamJob):
     def store(self, updates: DataFrame, batch: int) -> None:
         # A visit's end only moves later, also in its removal, so this never picks a stale version.
         nearby = touched_periods(updates).overlap("started_at", "ended_at", self.gap_seconds)
-        active = updates.select("user_id").distinct()
-        stored = self.table.read(lambda rows: rows.where(nearby).join(active, "user_id", "left_semi"))
+        concerned = _of_batch_users(updates)
+        stored = self.table.read(lambda rows: concerned(rows.where(nearby)))
         fresh = journeys.activity_spans(updates, self.gap_seconds).withColumn("fresh", F.lit(True))
         spans = journeys.with_visit_start(stack(stored, fresh), self.gap_seconds)
 
@@ -86,12 +102,10 @@ class UnansweredQueries(StreamJob):
 
     def store(self, updates: DataFrame, batch: int) -> None:
         self.responses.write(assistant.responses_of(updates), batch)
-        periods = touched_periods(updates)
-        sessions = updates.select(*assistant.SESSION).distinct()
+        periods, of_batch_users = touched_periods(updates), _of_batch_users(updates)
 
         def concerned(rows: DataFrame, moment: str) -> DataFrame:
-            nearby = rows.where(periods.contain(moment, self.within_seconds))
-            return nearby.join(sessions, list(assistant.SESSION), "left_semi")
+            return of_batch_users(rows.where(periods.contain(moment, self.within_seconds)))
 
         alerts = self.table.read(lambda rows: concerned(rows, "query_ts"))
         queries = stack(

@@ -12,12 +12,13 @@ from pyspark.sql.streaming import StreamingQuery
 from waymark.sources import files
 
 # Used unless the session says otherwise.
-STATE_SETTINGS = {
+STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.pollingDelay": "100ms",
 }
 _starting = Lock()
 
@@ -92,7 +93,7 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .foreachBatch(self._handle)
         )
-        with _defaults(stream.sparkSession, STATE_SETTINGS):
+        with _defaults(stream.sparkSession, STREAM_SETTINGS):
             return writer.start()
 
     def _handle(self, updates: DataFrame, batch: int) -> None:
