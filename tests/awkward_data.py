@@ -99,7 +99,9 @@ def _user(chance: random.Random, user_id: str | None) -> dict:
 def _events(chance: random.Random, users: list[dict]) -> list[dict]:
     rows = []
     for sequence in range(-100, 12000, 3):
-        sender = users[0] if chance.random() < 1 / 3 else users[int(chance.random() ** 2 * len(users))]
+        sender = users[0] if chance.random() < 1 / 3 else users[
+            int(chance.random() ** 2 * len(users))
+        ]
         moment = datetime.combine(sender["signup_date"], datetime.min.time()) + timedelta(
             days=chance.choice([-1, 0, 0, 0, 0, 1, 6, 7, 14, 29, 30, 31, 62, 63]),
             seconds=chance.choice(SECONDS_IN_DAY),
@@ -131,7 +133,9 @@ def _events(chance: random.Random, users: list[dict]) -> list[dict]:
 def _revisions(chance: random.Random) -> list[dict]:
     rows = []
     for revision_id in range(150):
-        user_id = chance.choice([BOT, f"user-{chance.randrange(245, 275):03}", f"new-{revision_id % 9}"])
+        user_id = chance.choice(
+            [BOT, f"user-{chance.randrange(245, 275):03}", f"new-{revision_id % 9}"]
+        )
         row = _user(chance, user_id) | {
             "revision_id": revision_id,
             "exported_at": datetime(2025, 5, chance.randrange(1, 4)),
@@ -145,7 +149,16 @@ def _revisions(chance: random.Random) -> list[dict]:
 def _user_fields(chance: random.Random) -> list[str]:
     signup = chance.choice([*["2025-01-01"] * 6, "", "2025-02-30", "2025-1-1", "01/02/2025"])
     user_id = chance.choice([*[f"u{chance.randrange(40)}"] * 9, ""])
-    return [user_id, signup, chance.choice(["NA", " US", "a,b", ""]), "mobile", "", "55+", "control", "pro"]
+    return [
+        user_id,
+        signup,
+        chance.choice(["NA", " US", "a,b", ""]),
+        "mobile",
+        "",
+        "55+",
+        "control",
+        "pro",
+    ]
 
 
 def _event_fields(chance: random.Random) -> list[str]:

@@ -66,7 +66,9 @@ def event(
 def arrow_table(schema: str, rows: Iterable[dict | tuple]) -> pa.Table:
     """Rows, by name or by position, under a schema in Spark's notation."""
     fields = {name: _ARROW_TYPES[kind] for name, kind in map(str.split, schema.split(","))}
-    records = [row if isinstance(row, dict) else dict(zip(fields, row, strict=True)) for row in rows]
+    records = [
+        row if isinstance(row, dict) else dict(zip(fields, row, strict=True)) for row in rows
+    ]
     return pa.Table.from_pylist(records, pa.schema(fields))
 
 

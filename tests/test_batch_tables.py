@@ -68,7 +68,9 @@ def test_the_ledger_remembers_keys_and_is_never_shuffled(spark, tmp_path):
 
 @pytest.mark.parametrize("values", [[], [5], [5, 5, 5, 9], list(range(-10, 20))])
 def test_loads_hold_every_row_once_in_ascending_ranges(spark, values):
-    loads = split_into_loads(frame(spark, "value bigint", [(value,) for value in values]), "value", 3)
+    loads = split_into_loads(
+        frame(spark, "value bigint", [(value,) for value in values]), "value", 3
+    )
     assert [value for load in loads for value in column(load, "value")] == values
 
 

@@ -16,7 +16,9 @@ CARD = (
 )
 
 
-def card(spark, stages=(1000, 800, 300, 250, 100, 80), treated=590, adoption=25.0, roi=50.0, caveat=False):
+def card(
+    spark, stages=(1000, 800, 300, 250, 100, 80), treated=590, adoption=25.0, roi=50.0, caveat=False
+):
     counts = frame(spark, CARD, [(500, 1000, treated, 1000, adoption, roi, caveat)])
     reached = F.lit(list(stages))
     return with_two_proportion_test(counts).withColumns(
@@ -92,8 +94,9 @@ def test_rice_score_refuses_zero_effort(spark):
 
 def test_the_roadmap_is_ranked_best_first(spark):
     stages = (20000, 17013, 11369, 9145, 5053, 2511)
-    roadmap = decisions.rice_roadmap(card(spark, stages)).collect()
-    assert [(row.initiative, row.rice_score, row.rice_rank, row.confidence_basis) for row in roadmap] == [
+    roadmap = decisions.rice_roadmap(card(spark, stages))
+    ranking = roadmap.select("initiative", "rice_score", "rice_rank", "confidence_basis")
+    assert ranking.collect() == [
         ("onboarding", 15311.7, 1, "experiment"),
         ("pricing", 4000.0, 2, "estimate"),
         ("ai_capabilities", 1515.9, 3, "estimate"),

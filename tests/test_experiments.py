@@ -31,7 +31,11 @@ def population(spark, cells):
     ("counts", "figures", "p_value"),
     [
         ((782, 1512, 907, 1488), (51.72, 60.95, 9.23, 17.86, 5.7, 12.77, 5.099, 0.186), 3.4228e-07),
-        ((5320, 9906, 6049, 10094), (53.7, 59.93, 6.22, 11.59, 4.85, 7.59, 8.882, 0.126), 6.5502e-19),
+        (
+            (5320, 9906, 6049, 10094),
+            (53.7, 59.93, 6.22, 11.59, 4.85, 7.59, 8.882, 0.126),
+            6.5502e-19,
+        ),
         ((500, 1000, 500, 1000), (50, 50, 0, 0, -4.38, 4.38, 0, 0), 1),
         ((400, 1000, 600, 1000), (40, 60, 20, 50, 15.71, 24.29, 8.944, 0.403), 3.7441e-19),
         ((20, 50, 40, 50), (40, 80, 40, 100, 22.47, 57.53, 4.082, 0.845), 4.4557e-05),
@@ -64,7 +68,12 @@ def test_segments_are_tested_from_thirty_users_per_arm(spark):
     result = experiments.ab_by_segment(population(spark, cells), ["device"])
     assert_same_rows(
         result.select("segment_value", "too_small", "absolute_lift_pp").collect(),
-        [("desktop", False, 40.0), ("mobile", False, 0.0), ("tablet", True, None), ("watch", True, None)],
+        [
+            ("desktop", False, 40.0),
+            ("mobile", False, 0.0),
+            ("tablet", True, None),
+            ("watch", True, None),
+        ],
     )
 
 

@@ -28,7 +28,9 @@ def test_values_are_carried_across_slices_but_not_across_keys(spark, reverse):
         for _ in range(900)
     ]
     expected, latest = [], {}
-    for row in sorted(events, key=lambda row: (row["event_ts"], row["ingest_seq"]), reverse=reverse):
+    for row in sorted(
+        events, key=lambda row: (row["event_ts"], row["ingest_seq"]), reverse=reverse
+    ):
         name, sequence = latest.get(row["user_id"], (None, None))
         expected.append((row["ingest_seq"], name, sequence))
         latest[row["user_id"]] = (row["event_name"] or name, row["ingest_seq"])
@@ -71,9 +73,13 @@ def test_salting_does_not_change_the_next_time(spark, salts):
 
 def test_heavy_users_are_found_among_many_light_ones(spark):
     number = F.col("id")
-    user_id = F.when(number % 3 == 0, "bot").when(number % 500 == 1, "busy").otherwise(number.cast("string"))
+    user_id = F.when(number % 3 == 0, "bot").when(
+        number % 500 == 1, "busy"
+    ).otherwise(number.cast("string"))
     rows = spark.range(0, 300_000, numPartitions=7).select(user_id.alias("user_id"))
-    found = skew.heavy_users(rows, 0.001).select("user_id", "estimated_rows", "total_rows").collect()
+    found = skew.heavy_users(rows, 0.001).select(
+        "user_id", "estimated_rows", "total_rows"
+    ).collect()
     assert_same_rows(found, [("bot", 100_000, 300_000), ("busy", 400, 300_000)])
 
 
@@ -86,7 +92,9 @@ def test_exact_percentiles_equal_numpy(spark, bucket_width):
         "apart": [-1000, 1000],
         None: [5],
     }
-    rows = [(name, value, n) for name, values in samples.items() for value, n in Counter(values).items()]
+    rows = [
+        (name, value, n) for name, values in samples.items() for value, n in Counter(values).items()
+    ]
     histogram = frame(spark, "name string, value bigint, n bigint", [*rows, ("apart", None, 9)])
     fractions = {"lowest": 0.0, "median": 0.5, "high": 0.99, "highest": 1.0}
     expected = [

@@ -22,7 +22,9 @@ def tiny_dir(tmp_path) -> str:
     return write_folder(tmp_path / "tiny", app_users=[user("a")], app_events=events)
 
 
-def test_etl_stores_three_tables_and_a_second_run_replaces_them(spark, awkward_dir, tiny_dir, tmp_path):
+def test_etl_stores_three_tables_and_a_second_run_replaces_them(
+    spark, awkward_dir, tiny_dir, tmp_path
+):
     output = str(tmp_path / "processed")
     etl.etl_processed_tables(spark, awkward_dir, output)
     stored = {
@@ -31,13 +33,20 @@ def test_etl_stores_three_tables_and_a_second_run_replaces_them(spark, awkward_d
         tables.USER_FEATURES: processed.USER_FEATURES_SQL,
     }
     for table, statement in stored.items():
-        assert_matches_sql(table.read(spark, output).drop(tables.EVENT_MONTH), awkward_dir, statement)
+        assert_matches_sql(
+            table.read(spark, output).drop(tables.EVENT_MONTH), awkward_dir, statement
+        )
     assert column(etl.etl_processed_tables(spark, tiny_dir, output), "rows_written") == [1, 1, 1]
 
 
 def test_etl_from_csv_files(spark, tmp_path):
     # Made-up exports, each with a repeated key and a damaged line.
-    users = [",".join(schemas.USER_COLUMNS), "a,2025-01-01,NA,,,,,", "a,2025-02-02,US,,,,,", "b,soon,,,,,,"]
+    users = [
+        ",".join(schemas.USER_COLUMNS),
+        "a,2025-01-01,NA,,,,,",
+        "a,2025-02-02,US,,,,,",
+        "b,soon,,,,,,",
+    ]
     events = [
         ",".join(csv_exports.EVENT_HEADER),
         "1,a,2025-01-01 10:00:00,onboarding_completed,s,,,",
@@ -55,7 +64,9 @@ def test_etl_from_csv_files(spark, tmp_path):
         rejected.select("file_name", "line_text", "reason").collect(),
         [("users.csv", users[3], "bad_date"), ("events.csv", events[3], "bad_fields")],
     )
-    assert column(funnels.funnel(spark, output), "users_reached", "stage_order") == [1, 0, 1, 0, 0, 0]
+    assert column(
+        funnels.funnel(spark, output), "users_reached", "stage_order"
+    ) == [1, 0, 1, 0, 0, 0]
 
 
 def test_the_quarantine_holds_whole_rows(spark, tmp_path):
@@ -84,7 +95,9 @@ def test_the_restart_drill_reuses_exactly_the_processed_tables(spark, sample_dir
 
 def test_a_refresh_that_fails_midway_is_finished_by_the_next(spark, awkward_dir, tmp_path):
     def kpi_summary(session, data_dir):
-        return kpis.kpi_summary(session, data_dir).withColumn("dau_avg", F.raise_error("lost").cast("int"))
+        return kpis.kpi_summary(session, data_dir).withColumn(
+            "dau_avg", F.raise_error("lost").cast("int")
+        )
 
     output = str(tmp_path)
     with pytest.raises(Exception, match="lost"):
@@ -97,11 +110,15 @@ def test_a_refresh_that_fails_midway_is_finished_by_the_next(spark, awkward_dir,
         "quality_report": quality.QUALITY_REPORT_SQL,
     }
     for name, statement in statements.items():
-        assert_matches_sql(spark.read.parquet(tables.table_path(output, name)), awkward_dir, statement)
+        assert_matches_sql(
+            spark.read.parquet(tables.table_path(output, name)), awkward_dir, statement
+        )
 
 
 def records_in(folder: Path) -> list[dict]:
-    lines = [line for part in sorted(folder.glob("*.json")) for line in part.read_text().splitlines()]
+    lines = [
+        line for part in sorted(folder.glob("*.json")) for line in part.read_text().splitlines()
+    ]
     return [json.loads(line, parse_constant=pytest.fail) for line in lines]
 
 
@@ -117,7 +134,9 @@ def test_every_served_report_survives_the_trip_through_json(spark, sample_dir, t
 def test_an_export_replaces_the_last_and_holds_only_json_numbers(spark, tmp_path):
     path = tmp_path / "report"
     for values in ([1.5, 2.5, 3.5, 4.5], [float("nan"), float("-inf"), None], []):
-        check = export.export_json(frame(spark, "x double", [(value,) for value in values]), str(path))
+        check = export.export_json(
+            frame(spark, "x double", [(value,) for value in values]), str(path)
+        )
         assert tuple(check.first()) == (len(values), 0)
         assert all(isinstance(record["x"], float | None) for record in records_in(path))
 
@@ -205,6 +224,10 @@ def test_revisions_keep_signup_facts_and_can_be_applied_again(spark, tmp_path):
     users.start_from(users_frame(spark, [user("old", plan="free")]))
     for load in (0, 1, 0):
         users.merge(frame(spark, schemas.USER_REVISIONS, loads[load]))
-    merged = users.read().select("user_id", F.month("signup_date"), "experiment_group", "plan", "revision_id")
+    merged = users.read().select(
+        "user_id", F.month("signup_date"), "experiment_group", "plan", "revision_id"
+    )
     assert sorted(merged.collect()) == [("new", 2, "control", None, 5), ("old", 1, None, "pro", 1)]
-    assert users.rejected().select("revision_id", "reason").collect() == [(3, "missing_exported_at")]
+    assert users.rejected().select("revision_id", "reason").collect() == [
+        (3, "missing_exported_at")
+    ]

@@ -5,13 +5,11 @@ from collections import Counter, defaultdict
 import pytest
 
 from tests.builders import event, events_frame, frame, user, users_frame
-from tests.comparison import assert_matches_sql, assert_same_rows, sql_rows
+from tests.comparison import assert_same_rows, sql_rows
 from waymark.operators import assistant, journeys
 from waymark.reports import sql_fragments as sql
 from waymark.reports.engagement import journey_success_chance
-from waymark.reports.inputs import Inputs
 from waymark.sources import schemas
-from waymark.streaming.backfill import STREAM_SESSIONS_SQL
 
 
 def test_success_chances_equal_value_iteration_over_whole_journeys(spark, awkward_dir):
@@ -20,7 +18,8 @@ def test_success_chances_equal_value_iteration_over_whole_journeys(spark, awkwar
         f"""WITH {sql.CLEAN}
         SELECT u.experiment_group, list(event_name ORDER BY event_ts, ingest_seq)
         FROM clean JOIN event_kinds USING (event_name) JOIN app_users u USING (user_id)
-        WHERE u.experiment_group IN ('control', 'treatment') GROUP BY user_id, u.experiment_group""",
+        WHERE u.experiment_group IN ('control', 'treatment')
+        GROUP BY user_id, u.experiment_group""",
     )
     steps = defaultdict(Counter)
     for arm, path in paths:
@@ -31,13 +30,19 @@ def test_success_chances_equal_value_iteration_over_whole_journeys(spark, awkwar
     chance = defaultdict(float, {(arm, "output_saved"): 1.0 for arm in ("control", "treatment")})
     for _ in range(2000):
         for (arm, name), onward in steps.items():
-            chance[arm, name] = sum(n * chance[arm, to] for to, n in onward.items()) / onward.total()
+            chance[arm, name] = sum(
+                n * chance[arm, to] for to, n in onward.items()
+            ) / onward.total()
     expected = [(*state, onward.total(), chance[state]) for state, onward in steps.items()]
     assert_same_rows(journey_success_chance(spark, awkward_dir).collect(), expected)
 
 
 def test_a_dead_end_has_no_chance_and_an_instant_goal_has_no_steps(spark):
-    paths = {"a": ["start", "output_saved", "stuck"], "b": ["start", "stuck", "stuck"], "c": ["output_saved"]}
+    paths = {
+        "a": ["start", "output_saved", "stuck"],
+        "b": ["start", "stuck", "stuck"],
+        "c": ["output_saved"],
+    }
     arms = {"a": "control", "b": "control", "c": "treatment"}
     result = journeys.journey_success_chance(
         users_frame(spark, [user(name, experiment_group=arm) for name, arm in arms.items()]),
@@ -67,15 +72,17 @@ def test_a_turn_ends_at_the_next_query(spark):
 
 @pytest.mark.parametrize(
     ("response", "answered"),
-    [("10:00:29.999999", False), ("10:00:30", True), ("10:01:30", True), ("10:01:30.000001", False)],
+    [
+        ("10:00:29.999999", False),
+        ("10:00:30", True),
+        ("10:01:30", True),
+        ("10:01:30.000001", False),
+    ],
 )
 def test_a_response_counts_from_zero_to_sixty_seconds(spark, response, answered):
     query = event("a", "ai_query_submitted", "2025-01-01 10:00:30")
-    events = events_frame(spark, [query, event("a", "ai_response_received", f"2025-01-01 {response}")])
+    events = events_frame(
+        spark, [query, event("a", "ai_response_received", f"2025-01-01 {response}")]
+    )
     judged = assistant.with_answered(assistant.queries_of(events), assistant.responses_of(events))
     assert judged.first().answered == answered
-
-
-def test_visits_in_one_batch(spark, awkward_dir):
-    visits = journeys.visits(Inputs(spark, awkward_dir).events)
-    assert_matches_sql(visits, awkward_dir, STREAM_SESSIONS_SQL)

@@ -22,7 +22,9 @@ def gradient_descent(inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
     beta, velocity = np.zeros((2, design.shape[1]))
     for _ in range(8000):
         errors = 1 / (1 + np.exp(-design @ beta)) - labels
-        velocity = 0.97 * velocity - 0.5 * (errors @ design / len(design) + 0.001 * np.r_[0, beta[1:]])
+        velocity = 0.97 * velocity - 0.5 * (
+            errors @ design / len(design) + 0.001 * np.r_[0, beta[1:]]
+        )
         beta = beta + velocity
     return design @ beta
 
@@ -36,15 +38,20 @@ def test_adjusted_retention_uses_the_exact_optimum(spark, awkward_dir):
     columns, rows = run_sql(
         awkward_dir,
         f"""WITH {sql.CLEAN}, {sql.FEATURES}, {sql.ACTIVE_DAYS}
-        SELECT *, user_id IN (SELECT user_id FROM active_days WHERE day = 30) AS kept FROM features""",
+        SELECT *, user_id IN (SELECT user_id FROM active_days WHERE day = 30) AS kept
+        FROM features""",
     )
     users = pd.DataFrame(rows, columns=[name for name, _ in columns])
     inputs = pd.get_dummies(users[["activated", *SIGNUP_TRAITS]]).to_numpy(float)
     adopter, kept = users["ai_adopter"].to_numpy(), 100 * users["kept"].to_numpy()
     odds = np.exp(gradient_descent(inputs, adopter))
     weighted = np.average(kept[~adopter], weights=odds[~adopter])
-    expected = adopter.sum(), (~adopter).sum(), kept[adopter].mean(), kept[~adopter].mean(), weighted
-    assert tuple(adjusted_adopter_retention(spark, awkward_dir).first()) == pytest.approx(expected, 1e-9)
+    expected = adopter.sum(), (
+        ~adopter
+    ).sum(), kept[adopter].mean(), kept[~adopter].mean(), weighted
+    assert tuple(
+        adjusted_adopter_retention(spark, awkward_dir).first()
+    ) == pytest.approx(expected, 1e-9)
 
 
 @pytest.mark.parametrize(
@@ -52,12 +59,19 @@ def test_adjusted_retention_uses_the_exact_optimum(spark, awkward_dir):
     [("app_opened", (0, 1, None, 100.0, None)), ("ai_assistant_opened", (1, 0, 100.0, None, None))],
 )
 def test_an_empty_group_leaves_nothing_to_adjust(spark, name, expected):
-    users, events = users_frame(spark, [user("a")]), events_frame(spark, [event("a", name, "2025-01-31")])
+    users, events = users_frame(spark, [user("a")]), events_frame(
+        spark, [event("a", name, "2025-01-31")]
+    )
     assert tuple(predictions.adjusted_adopter_retention(users, events).first()) == expected
 
 
 def test_the_fit_copes_with_rare_and_separable_traits(spark):
-    cells = [("common", False, 10**9), ("telling", True, 10**7), ("stray", True, 1), (None, False, 5)]
+    cells = [
+        ("common", False, 10**9),
+        ("telling", True, 10**7),
+        ("stray", True, 1),
+        (None, False, 5),
+    ]
     rows = frame(spark, "trait string, label boolean, users bigint", cells)
     present = indicators(["trait"])
     chance = fit_logistic(rows, "label", present, weight="users").chance(present)
@@ -87,9 +101,13 @@ def test_the_propensity_model_holds_up_on_later_signups(spark, large_sample_dir)
     scores = reports.subscription_propensity(spark, large_sample_dir)
     users = scores.toPandas()
     assert users["score"].between(0, 1).all()
-    exact = {name: pairwise_auc(users[name], users["label"]) for name in ("score", "first_week_events")}
+    exact = {
+        name: pairwise_auc(users[name], users["label"]) for name in ("score", "first_week_events")
+    }
     assert exact["score"] >= max(0.7, exact["first_week_events"] - 0.05)
-    reported = {row.ranked_by: row.auc for row in area_under_roc(scores, "label", list(exact)).collect()}
+    reported = {
+        row.ranked_by: row.auc for row in area_under_roc(scores, "label", list(exact)).collect()
+    }
     assert reported == pytest.approx(exact, abs=1e-4)
 
 
@@ -114,7 +132,9 @@ def test_uplift_finds_a_planted_effect_and_confirms_it_on_held_out_users(spark):
         chance = 0.4 + 0.3 * (arm == "treatment" and device == "mobile")
         rows.append((str(number), arm, device, bool(random.random() < chance)))
     rows.append(("outsider", None, "watch", True))
-    features = frame(spark, "user_id string, experiment_group string, device string, activated boolean", rows)
+    features = frame(
+        spark, "user_id string, experiment_group string, device string, activated boolean", rows
+    )
 
     scored = predictions.activation_uplift(features, features, ["device"])
     uplift = dict(scored.select("device", "uplift").distinct().collect())

@@ -56,7 +56,9 @@ def test_cohort_retention(spark, data_dir):
         FROM cohorts JOIN active_days USING (user_id) WHERE day >= 0 GROUP BY ALL""",
     )
     rows = approx_cohort_retention(spark, data_dir).collect()
-    assert {row[:4]: row.active_users for row in rows} == {row[:4]: close_to(row[4]) for row in exact}
+    assert {row[:4]: row.active_users for row in rows} == {
+        row[:4]: close_to(row[4]) for row in exact
+    }
     for row in rows:
         assert 1 <= row.active_users <= row.cohort_size
         assert row.retention_pct == pytest.approx(100 * row.active_users / row.cohort_size)

@@ -70,7 +70,9 @@ def test_late_events_unite_and_extend_visits(spark, tmp_path, monkeypatch, small
     monkeypatch.setattr(revisable, "SMALL_BATCH", small_batch)
     job = revisable.Visits(spark, str(tmp_path))
     bystander = event("b", moment="2025-01-02 00:00")
-    feed(job, event("a", moment="2025-01-02 00:10"), event("a", moment="2025-01-02 01:10"), bystander)
+    feed(
+        job, event("a", moment="2025-01-02 00:10"), event("a", moment="2025-01-02 01:10"), bystander
+    )
     assert job.read().count() == 3
     feed_and_crash(job, event("a", moment="2025-01-02 00:40"))
     feed(job, event("a", "ai_query_submitted", "2025-01-01 23:40"))
@@ -81,7 +83,9 @@ def test_late_events_unite_and_extend_visits(spark, tmp_path, monkeypatch, small
 
 
 @pytest.mark.parametrize("small_batch", [0, revisable.SMALL_BATCH])
-def test_a_response_counts_whether_it_arrives_early_or_late(spark, tmp_path, monkeypatch, small_batch):
+def test_a_response_counts_whether_it_arrives_early_or_late(
+    spark, tmp_path, monkeypatch, small_batch
+):
     def query(user_id):
         return event(user_id, "ai_query_submitted", "2025-01-01 23:59:30")
 
@@ -115,5 +119,8 @@ def test_each_csv_file_is_picked_up_once(spark, tmp_path):
         # The damaged second line is made up for the test.
         (landing / name).write_text("e,u,2025-01-01 10:00:00,n,s,p,f,g\ne,u,20\n")
         summary = run_stream(spark, "csv_ingest", str(landing), output)
-    assert [row[:4] for row in sorted(summary.collect())] == [("first.csv", 1, 1, 0), ("second.csv", 1, 1, 0)]
+    assert [row[:4] for row in sorted(summary.collect())] == [
+        ("first.csv", 1, 1, 0),
+        ("second.csv", 1, 1, 0),
+    ]
     assert column(ingest.CsvIngest(spark, output).quarantine.read(), "line_text") == ["e,u,20"] * 2

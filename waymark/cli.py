@@ -60,7 +60,9 @@ def _add_command(
         flag, kind = f"--{parameter.name.replace('_', '-')}", parameter.annotation
         element = next(iter(get_args(kind)), kind)
         options = {"default": parameter.default, "help": "default: %(default)s"}
-        if parameter.default is parameter.empty or (needs_output and parameter.name == "output_dir"):
+        if parameter.default is parameter.empty or (
+            needs_output and parameter.name == "output_dir"
+        ):
             parser.add_argument(parameter.name)
         elif kind is bool:
             parser.add_argument(flag, action="store_true")

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from waymark.definitions import PLAUSIBLE_FROM, PLAUSIBLE_UNTIL
 from waymark.functions.columns import count_rows, is_true
 from waymark.functions.times import midnight
-from waymark.session import shuffle_partitions
+
+# As many as a long has bits.
+_SALTS = 64
 
 
 def has_plausible_time() -> Column:
@@ -58,19 +60,22 @@ def rejected_events(raw: DataFrame) -> DataFrame:
 
     ``lost_sound_copy`` marks a usable copy of an event whose first delivery was rejected. The
     copies of an id are spread over salts, and the id's verdict goes only to salts it occurs in.
+    Adaptive execution splits any salt that is still too large.
     """
     sequence = F.col("ingest_seq")
-    salt = F.pmod(F.xxhash64(sequence), F.lit(shuffle_partitions(raw.sparkSession)))
+    salt = F.pmod(F.hash(sequence), F.lit(_SALTS))
+    all_salts = F.sequence(F.lit(0), F.lit(_SALTS - 1))
+    own_salts = F.explode(F.filter(all_salts, lambda each: F.getbit("salt_bits", each) == 1))
     verdicts = (
         raw.groupBy(F.col("event_id").alias("judged_id"))
         .agg(
             F.min(sequence).alias("first_ingest_seq"),
             is_true(F.min(F.when(is_sound(), sequence)) == F.min(sequence)).alias("first_is_kept"),
             count_rows().alias("copies"),
-            F.collect_set(salt).alias("salts"),
+            F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), salt)).alias("salt_bits"),
         )
         .where((F.col("copies") > 1) | ~F.col("first_is_kept"))
-        .select("judged_id", "first_ingest_seq", "first_is_kept", F.explode("salts").alias("salt"))
+        .select("judged_id", "first_ingest_seq", "first_is_kept", own_salts.alias("salt"))
     )
     repeated = sequence != F.col("first_ingest_seq")
     reason = (

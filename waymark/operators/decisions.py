@@ -233,7 +233,11 @@ def rice_backlog(users: DataFrame, events: DataFrame, ideas: DataFrame) -> DataF
         users.agg(*aliased(everybody))
     )
     reach = F.floor(F.coalesce("audience", F.lit(0)) * F.col("reach_share"))
-    measured = ideas.join(
-        audiences, F.col("reach_event").eqNullSafe(F.col("event_name")), "left"
-    ).withColumns({"status": F.when(usable, "ok").otherwise("invalid"), "reach": F.when(usable, reach)})
-    return _ranked(measured).select("idea_id", "title", "status", "reach", "rice_score", "rice_rank")
+    status = F.when(usable, "ok").otherwise("invalid")
+    same_event = F.col("reach_event").eqNullSafe(F.col("event_name"))
+    return (
+        ideas.join(audiences, same_event, "left")
+        .withColumns({"status": status, "reach": F.when(usable, reach)})
+        .transform(_ranked)
+        .select("idea_id", "title", "status", "reach", "rice_score", "rice_rank")
+    )

@@ -16,6 +16,7 @@ from waymark.functions.columns import aliased, count_rows, is_event, is_true, to
 from waymark.functions.ratios import percent, priced, ratio
 from waymark.functions.times import day_of, month_of
 from waymark.operators.features import AI_COUNTS, MILESTONES, tally
+from waymark.operators.grouping import stack
 from waymark.operators.ordering import EVENT_ORDER
 from waymark.operators.skew import salts_for_busy_users, with_next_time
 from waymark.sources.scratch import materialize
@@ -96,33 +97,49 @@ def business_impact(
     )
 
 
+def _monthly_changes(events: DataFrame, account: Column) -> DataFrame:
+    """Per account and month with events: ``n_queries``, and the ``change`` in whether it pays.
+
+    An account pays at a month's end if its last billing event so far is a start. Its events are
+    reduced to one row per month first, so the window runs over at most 120 rows.
+    """
+    outcome = F.struct(*EVENT_ORDER, is_event(SUBSCRIPTION_STARTED).cast("int").alias("pays"))
+    months = Window.partitionBy("user_id").orderBy("month_start")
+    paid = F.last("pays", ignorenulls=True).over(months.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        events.groupBy(account.alias("user_id"), month_of("event_ts").alias("month_start"))
+        .agg(
+            F.max(F.when(_is_billing(), outcome))["pays"].alias("pays"),
+            F.count_if(is_event(QUERY_SUBMITTED)).alias("n_queries"),
+        )
+        .withColumn("change", F.zeroifnull(F.col("pays") - F.zeroifnull(paid)))
+    )
+
+
+def _is_billing() -> Column:
+    return is_event(SUBSCRIPTION_STARTED, SUBSCRIPTION_CANCELLED)
+
+
+def _money(monthly_price: float, cost_per_query: float) -> list[Column]:
+    revenue, cost = priced("paying_users", monthly_price), priced("n_queries", cost_per_query)
+    return aliased({"revenue_usd": revenue, "ai_cost_usd": cost, "margin_usd": revenue - cost})
+
+
 def monthly_economics(
     events: DataFrame,
     monthly_price: float = MONTHLY_PRICE_USD,
     cost_per_query: float = COST_PER_QUERY_USD,
 ) -> DataFrame:
-    """Paying users, churn, revenue and AI cost per month.
-
-    A user pays at a month's end if their last billing event so far is a start. Each user is
-    reduced to one row per month first, so both windows run over at most 120 rows.
-    """
-    billing = is_event(SUBSCRIPTION_STARTED, SUBSCRIPTION_CANCELLED)
-    outcome = F.struct(*EVENT_ORDER, is_event(SUBSCRIPTION_STARTED).alias("paying"))
-    months_of_payer = Window.partitionBy("payer").orderBy("month_start")
+    """Paying users, churn, revenue and AI cost for each month with any event."""
+    # Events other than billing need no account, and collapse into one row per month.
+    account = F.when(_is_billing(), F.col("user_id"))
     net_gain = F.col("gained_users") - F.col("churned_users")
-    # Events other than billing have no payer and collapse into one row per month.
-    payer = F.when(billing, F.col("user_id"))
     return (
-        events.groupBy(month_of("event_ts").alias("month_start"), payer.alias("payer"))
-        .agg(
-            is_true(F.max(F.when(billing, outcome))["paying"]).alias("pays"),
-            F.count_if(is_event(QUERY_SUBMITTED)).alias("n_queries"),
-        )
-        .withColumn("paid", F.lag("pays", default=False).over(months_of_payer))
+        _monthly_changes(events, account)
         .groupBy("month_start")
         .agg(
-            F.count_if(F.col("pays") & ~F.col("paid")).alias("gained_users"),
-            F.count_if(F.col("paid") & ~F.col("pays")).alias("churned_users"),
+            F.count_if(F.col("change") > 0).alias("gained_users"),
+            F.count_if(F.col("change") < 0).alias("churned_users"),
             F.sum("n_queries").alias("n_queries"),
         )
         .withColumn("paying_users", F.sum(net_gain).over(Window.orderBy("month_start")))
@@ -131,10 +148,53 @@ def monthly_economics(
             "paying_users",
             "gained_users",
             "churned_users",
-            priced("paying_users", monthly_price).alias("revenue_usd"),
-            priced("n_queries", cost_per_query).alias("ai_cost_usd"),
+            *_money(monthly_price, cost_per_query),
         )
-        .withColumn("margin_usd", F.col("revenue_usd") - F.col("ai_cost_usd"))
+    )
+
+
+def cohort_lifetime_value(
+    users: DataFrame,
+    events: DataFrame,
+    horizon: Column,
+    monthly_price: float = MONTHLY_PRICE_USD,
+    cost_per_query: float = COST_PER_QUERY_USD,
+) -> DataFrame:
+    """What each channel's signup months have earned per user, month by month up to ``horizon``.
+
+    ``value_per_user_usd`` is the margin so far over all of the cohort's users: the most that the
+    channel may cost per signup to have paid back by then. Anything dated before the signup month
+    counts in that month.
+    """
+    cohort = ["acquisition_channel", "cohort_start"]
+    members = users.select(
+        "user_id", "acquisition_channel", month_of("signup_date").alias("cohort_start")
+    ).where(F.col("cohort_start") <= day_of(horizon))
+
+    def age_in(month: Column) -> Column:
+        return F.greatest(F.months_between(month, "cohort_start").cast("int"), F.lit(0))
+
+    relevant = (_is_billing() | is_event(QUERY_SUBMITTED)) & (F.col("event_ts") <= horizon)
+    flows = (
+        _monthly_changes(events.where(relevant), F.col("user_id"))
+        .join(members, "user_id")
+        .withColumn("months_since_signup", age_in(F.col("month_start")))
+    )
+    all_months = F.explode(F.sequence(F.lit(0), age_in(month_of(horizon))))
+    sizes = members.groupBy(*cohort).count().withColumn("months_since_signup", all_months)
+    so_far = Window.partitionBy(*cohort).orderBy("months_since_signup")
+    return (
+        stack(flows, sizes)
+        .groupBy(*cohort, "months_since_signup")
+        .agg(
+            total("count").alias("cohort_size"),
+            total("change").alias("change"),
+            total("n_queries").alias("n_queries"),
+        )
+        .withColumn("paying_users", F.sum("change").over(so_far))
+        .select("*", *_money(monthly_price, cost_per_query))
+        .withColumn("value_per_user_usd", ratio(F.sum("margin_usd").over(so_far), "cohort_size"))
+        .drop("change", "n_queries")
     )
 
 
@@ -175,19 +235,19 @@ def subscription_survival(events: DataFrame, horizon: Column) -> DataFrame:
     by then is censored there.
     """
     moment = F.col("event_ts")
-    known = events.where(moment <= horizon)
+    relevant = is_event(SUBSCRIPTION_STARTED, SUBSCRIPTION_CANCELLED, ASSISTANT_OPENED)
+    known = materialize(
+        events.where(relevant & (moment <= horizon)).select("user_id", "event_name", *EVENT_ORDER)
+    )
     starts = (
-        known.where(is_event(SUBSCRIPTION_STARTED, ASSISTANT_OPENED))
-        .groupBy("user_id")
+        known.groupBy("user_id")
         .agg(
             F.min(F.when(is_event(SUBSCRIPTION_STARTED), moment)).alias("started_at"),
             F.min(F.when(is_event(ASSISTANT_OPENED), moment)).alias("adopted_at"),
         )
         .where(F.col("started_at").isNotNull())
     )
-    cancellations = materialize(
-        known.where(is_event(SUBSCRIPTION_CANCELLED)).select("user_id", *EVENT_ORDER)
-    )
+    cancellations = known.where(is_event(SUBSCRIPTION_CANCELLED))
     salts = salts_for_busy_users(cancellations)
     spells = with_next_time(starts, cancellations, "started_at", "cancelled_at", salts)
 

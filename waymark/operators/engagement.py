@@ -73,7 +73,9 @@ def rolling_active_users(activity: DataFrame) -> DataFrame:
         _returns(activity)
         .select("n_users", F.inline(F.array(*changes)))
         .groupBy("activity_date")
-        .agg(*[total(F.when(F.col("measure") == name, moved)).alias(name) for name in TRAILING_DAYS])
+        .agg(
+            *[total(F.when(F.col("measure") == name, moved)).alias(name) for name in TRAILING_DAYS]
+        )
         .withColumns({name: F.sum(name).over(so_far) for name in TRAILING_DAYS})
         .where(F.col("dau") > 0)
         .withColumn("stickiness_pct", percent("dau", "mau"))

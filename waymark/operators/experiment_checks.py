@@ -26,9 +26,16 @@ from waymark.functions.ratios import percent, ratio
 from waymark.functions.statistics import flush_to_zero, two_sided_p
 from waymark.functions.times import day_of, month_label
 from waymark.operators.assistant import with_telemetry
-from waymark.operators.experiments import ARM_SIZES, arm_counts, arm_sizes, in_arm, is_significant
+from waymark.operators.experiments import (
+    ARM_SIZES,
+    arm_counts,
+    arm_sizes,
+    in_arm,
+    is_significant,
+    too_small,
+)
 from waymark.operators.features import attach_facts
-from waymark.operators.grouping import SEGMENT_KEYS, one_row, segment_totals, stack
+from waymark.operators.grouping import SEGMENT_KEYS, one_row, require_columns, segment_totals, stack
 from waymark.sources.scratch import materialize
 
 # Many segments are checked at once, so the alarm for a skewed split is stricter than 5 %.
@@ -55,6 +62,40 @@ def sample_ratio_check(users: DataFrame, segment_by: Sequence[str] = TRAIT_SEGME
     )
 
 
+def ab_stratified_lift(features: DataFrame, strata: Sequence[str] = TRAIT_SEGMENTS) -> DataFrame:
+    """The activation lift, plain and with the arms compared only among users of equal traits.
+
+    Weighting each stratum's own lift by its size (post-stratification) removes the effect of a
+    chance imbalance in the traits. Strata with too few users in an arm are pooled into one; if
+    even that lacks two users in an arm, it has no variance and is reported as ``n_unmatched``.
+    """
+    require_columns(features, strata)
+    counts = arm_counts()
+    n1, n2, k1, k2 = map(F.col, counts)
+    own_stratum = F.when(~too_small(), F.struct(*strata))
+    pooled = (
+        features.groupBy(*strata)
+        .agg(*aliased(counts))
+        .groupBy(own_stratum)
+        .agg(*[F.sum(name).alias(name) for name in counts])
+    )
+    p1, p2 = ratio(k1, n1), ratio(k2, n2)
+    size = F.when(F.least(n1, n2) >= 2, n1 + n2)
+    variance = ratio(p1 * (1 - p1), n1 - 1) + ratio(p2 * (1 - p2), n2 - 1)
+    lift = percent(F.sum(size * (p2 - p1)), F.sum(size))
+    margin = Z_95 * percent(F.sqrt(F.sum(variance * size * size)), F.sum(size))
+    plain = percent(F.sum(k2), F.sum(n2)) - percent(F.sum(k1), F.sum(n1))
+    return pooled.agg(
+        F.count(size).alias("n_strata"),
+        total(size).alias("n_users"),
+        (total(n1 + n2) - total(size)).alias("n_unmatched"),
+        plain.alias("plain_lift_pp"),
+        lift.alias("stratified_lift_pp"),
+        (lift - margin).alias("ci_low_pp"),
+        (lift + margin).alias("ci_high_pp"),
+    )
+
+
 def ab_guardrails(
     users: DataFrame, events: DataFrame, cost_per_query: float = COST_PER_QUERY_USD
 ) -> DataFrame:
@@ -76,7 +117,9 @@ def ab_guardrails(
         "latency_ms": (F.col("waited_ms"), F.col("timed")),
     }
     pairs = [
-        F.struct(F.lit(name).alias("metric"), y.cast("double").alias("y"), x.cast("long").alias("x"))
+        F.struct(
+            F.lit(name).alias("metric"), y.cast("double").alias("y"), x.cast("long").alias("x")
+        )
         for name, (y, x) in metrics.items()
     ]
     usage = with_telemetry(events.where(is_event(QUERY_SUBMITTED, RESPONSE_RECEIVED)))
@@ -161,7 +204,9 @@ def ab_incremental_roi(
     cost_per_query: float = COST_PER_QUERY_USD,
 ) -> DataFrame:
     """The revenue and the AI cost per user that the treatment causes, and the return on it."""
-    net = F.col("subscribed").cast("double") * monthly_price - F.col("ai_query_count") * cost_per_query
+    net = F.col("subscribed").cast("double") * monthly_price - F.col(
+        "ai_query_count"
+    ) * cost_per_query
     per_arm = features.groupBy("experiment_group").agg(
         count_rows().alias("n"),
         ratio(F.count_if("subscribed"), count_rows()).alias("subscriptions"),

@@ -77,7 +77,9 @@ def with_two_proportion_test(counts: DataFrame) -> DataFrame:
 
     The z statistic uses the pooled variance and the 95 % interval the unpooled one.
     """
-    n1, n2, k1, k2 = (F.col(name).cast("double") for name in (*ARM_SIZES, "k_control", "k_treatment"))
+    n1, n2, k1, k2 = (
+        F.col(name).cast("double") for name in (*ARM_SIZES, "k_control", "k_treatment")
+    )
     excess = k2 * n1 - k1 * n2
     shares = {
         "p_control": ratio(k1, n1),
@@ -88,7 +90,9 @@ def with_two_proportion_test(counts: DataFrame) -> DataFrame:
     p1, p2, pooled, lift = map(F.col, shares)
 
     def error_pp(control: Column, treatment: Column) -> Column:
-        return 100 * F.sqrt(ratio(control * (1 - control), n1) + ratio(treatment * (1 - treatment), n2))
+        return 100 * F.sqrt(
+            ratio(control * (1 - control), n1) + ratio(treatment * (1 - treatment), n2)
+        )
 
     spread = {"margin": Z_95 * error_pp(p1, p2), "exact_z": ratio(lift, error_pp(pooled, pooled))}
     margin, z = map(F.col, spread)
@@ -103,7 +107,9 @@ def with_two_proportion_test(counts: DataFrame) -> DataFrame:
         "p_value": two_sided_p(z),
         "cohens_h": F.round(2 * (F.asin(F.sqrt(p2)) - F.asin(F.sqrt(p1))), 3),
     }
-    return counts.withColumns(shares).withColumns(spread).withColumns(statistics).drop(*shares, *spread)
+    return counts.withColumns(shares).withColumns(spread).withColumns(statistics).drop(
+        *shares, *spread
+    )
 
 
 def ab_test(features: DataFrame, outcome: str = "activated") -> DataFrame:
@@ -230,7 +236,9 @@ def with_heterogeneity_summary(verdicts: DataFrame) -> DataFrame:
         " Some segments are not significant alone; they may just be too small to tell."
     )
     summary = F.when(
-        verdict == "no_data", F.format_string("Every %s segment is too small to test.", "segment_col")
+        verdict == "no_data", F.format_string(
+            "Every %s segment is too small to test.", "segment_col"
+        )
     ).otherwise(
         F.format_string(
             "By %s, lifts run from %.2f to %.2f pp: %s.%s",

@@ -169,7 +169,9 @@ def stage_times(
     """
     columns = _stage_columns(stages)
     steps = materialize(
-        events.where(is_event(*stages[1:])).select("user_id", "event_name", "event_ts", "ingest_seq")
+        events.where(is_event(*stages[1:])).select(
+            "user_id", "event_name", "event_ts", "ingest_seq"
+        )
     )
     salts = salts_for_busy_users(steps)
     progress = users.select("user_id", midnight("signup_date").alias("stage_1"))

@@ -11,6 +11,7 @@ from waymark.functions.ratios import percent
 from waymark.functions.times import seconds, seconds_between, slot_of
 from waymark.operators.assistant import SESSION
 from waymark.operators.ordering import EVENT_ORDER, with_preceding
+from waymark.operators.skew import broadcast_if_small
 
 VISIT_GAP_SECONDS = 30 * 60
 
@@ -63,7 +64,7 @@ def journey_success_chance(
     A user's journey is their planned events up to the first goal. Spark counts the steps of all
     journeys; what is left to solve per arm is a system as small as the tracking plan.
     """
-    planned = events.join(event_kinds, "event_name", "left_semi").select(
+    planned = events.join(broadcast_if_small(event_kinds), "event_name", "left_semi").select(
         "user_id", *EVENT_ORDER, "event_name"
     )
     history = {"came_from": F.col("event_name"), "past_goal": F.when(is_event(goal), True)}

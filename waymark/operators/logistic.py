@@ -43,12 +43,16 @@ class LogisticModel:
 
     def log_odds(self, present: Column) -> Column:
         """The linear score of a row with these indicators. An unseen indicator adds nothing."""
-        score = sum((F.col(name) * by for name, by in self.by_column.items()), F.lit(self.intercept))
+        score = sum(
+            (F.col(name) * by for name, by in self.by_column.items()), F.lit(self.intercept)
+        )
         if not self.by_indicator:
             return score
         lookup = F.create_map(*[F.lit(item) for pair in self.by_indicator.items() for item in pair])
         return F.aggregate(
-            present, score, lambda so_far, name: so_far + F.zeroifnull(F.try_element_at(lookup, name))
+            present, score, lambda so_far, name: so_far + F.zeroifnull(
+                F.try_element_at(lookup, name)
+            )
         )
 
     def chance(self, present: Column) -> Column:

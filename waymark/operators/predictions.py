@@ -60,7 +60,10 @@ def subscription_candidates(users: DataFrame, events: DataFrame) -> DataFrame:
         .join(daily, "user_id", "left")
         .groupBy("user_id", "signup_date", "experiment_group", *SIGNUP_TRAITS)
         .agg(
-            *[total(F.when(first_week, F.col(name))).alias(name) for name in ("first_week_events", *signals)],
+            *[
+                total(F.when(first_week, F.col(name))).alias(name)
+                for name in ("first_week_events", *signals)
+            ],
             F.count_if(first_week).alias("first_week_days"),
             F.min(F.when(F.col("subscriptions") > 0, day)).alias("subscribed_on"),
         )
@@ -78,7 +81,11 @@ def subscription_propensity(users: DataFrame, events: DataFrame) -> DataFrame:
     latest_month = users.agg(F.max(month_of("signup_date"))).first()[0]
     is_latest = month_of("signup_date") == F.lit(latest_month)
     volumes = {
-        f"log_{name}": F.log1p(name) for name in ("first_week_events", "first_week_days", *EARLY_SIGNALS)
+        f"log_{name}": F.log1p(name) for name in (
+            "first_week_events",
+            "first_week_days",
+            *EARLY_SIGNALS,
+        )
     }
     candidates = materialize(subscription_candidates(users, events)).withColumns(volumes)
     traits = indicators([*SIGNUP_TRAITS, "experiment_group"])
@@ -152,7 +159,9 @@ def uplift_validation(features: DataFrame, traits: Sequence[str] = SIGNUP_TRAITS
     """
     halves = materialize(
         features.where(F.col("experiment_group").isin(*ARMS)).select(
-            *traits, "experiment_group", "activated", (F.xxhash64("user_id") < 0).alias("first_half")
+            *traits, "experiment_group", "activated", (
+                F.xxhash64("user_id") < 0
+            ).alias("first_half")
         )
     )
     first, second = halves.where("first_half"), halves.where(~F.col("first_half"))
@@ -163,6 +172,5 @@ def uplift_validation(features: DataFrame, traits: Sequence[str] = SIGNUP_TRAITS
     counts = scored.groupBy(band.cast("int").alias("band_from_pp")).agg(
         (100 * F.avg("uplift")).alias("predicted_lift_pp"), *aliased(arm_counts())
     )
-    return with_two_proportion_test(counts).select(
-        "band_from_pp", *ARM_SIZES, "predicted_lift_pp", "absolute_lift_pp", "ci_low_pp", "ci_high_pp"
-    )
+    lifts = ["predicted_lift_pp", "absolute_lift_pp", "ci_low_pp", "ci_high_pp"]
+    return with_two_proportion_test(counts).select("band_from_pp", *ARM_SIZES, *lifts)

@@ -12,6 +12,7 @@ from waymark.functions.times import day_of
 from waymark.operators.cleaning import has_plausible_time
 from waymark.operators.grouping import side_by_side
 from waymark.operators.ordering import EVENT_ORDER
+from waymark.operators.skew import broadcast_if_small
 
 DEFECTS = ("duplicate_events", "missing_user_ids", "invalid_timestamps", "events_before_signup")
 
@@ -57,7 +58,7 @@ def quality_report(users: DataFrame, raw: DataFrame) -> DataFrame:
 
 def event_consistency(users: DataFrame, events: DataFrame, event_kinds: DataFrame) -> DataFrame:
     """Per day of arrival, the clean events with unknown values, wrong clocks or a wrong arm."""
-    planned = event_kinds.select("event_name", F.lit(True).alias("planned"))
+    planned = broadcast_if_small(event_kinds.select("event_name", F.lit(True).alias("planned")))
     accounts = users.select(
         "user_id",
         "signup_date",
@@ -113,7 +114,7 @@ def impossible_sequences(events: DataFrame, event_kinds: DataFrame) -> DataFrame
     return (
         events.groupBy("user_id", F.col("event_name").alias("observed"))
         .agg(F.min("event_ts").alias("event_ts"))
-        .join(roles, "observed")
+        .join(broadcast_if_small(roles), "observed")
         .groupBy("user_id", "event_name", "prerequisite")
         .agg(
             first_time_of("event_name").alias("first_ts"),

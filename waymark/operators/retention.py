@@ -58,7 +58,9 @@ def active_weeks() -> Column:
 
 def cohort_retention(users: DataFrame, activity: DataFrame) -> DataFrame:
     """The active users of each signup month in each week since their signup."""
-    members = users.select("user_id", "signup_date", month_label("signup_date").alias("cohort_month"))
+    members = users.select(
+        "user_id", "signup_date", month_label("signup_date").alias("cohort_month")
+    )
     sizes = members.groupBy("cohort_month").agg(count_rows().alias("cohort_size"))
     return (
         members.join(calendars(activity), "user_id")

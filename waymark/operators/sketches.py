@@ -22,7 +22,7 @@ from waymark.operators.retention import active_weeks
 # 2^14 registers: about 8 KB per sketch and a standard error of 0.8 %.
 HLL_BITS = 14
 # A percentile's rank is off by at most one part in this many.
-PERCENTILE_ACCURACY = 10_000
+PERCENTILE_ACCURACY = 2_000
 _PERCENTILES = {"p50_hours": 0.5, "p90_hours": 0.9, "p99_hours": 0.99}
 
 

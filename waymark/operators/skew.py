@@ -12,6 +12,17 @@ from waymark.session import shuffle_partitions
 
 # The smallest share that Spark's frequent-items summary can look for.
 SMALLEST_SHARE = 1e-4
+# A lookup table of short rows is broadcast up to this length.
+SMALL_TABLE_ROWS = 100_000
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark a lookup table for broadcast if it proves small, so that its hot keys cost nothing.
+
+    A longer one is joined by a shuffle, whose hot partitions adaptive execution splits.
+    """
+    is_small = lookup.limit(SMALL_TABLE_ROWS + 1).count() <= SMALL_TABLE_ROWS
+    return F.broadcast(lookup) if is_small else lookup
 
 
 def heavy_users(rows: DataFrame, min_share: float = 0.002) -> DataFrame:
@@ -23,9 +34,11 @@ def heavy_users(rows: DataFrame, min_share: float = 0.002) -> DataFrame:
     if not 2 * SMALLEST_SHARE <= min_share <= 1:
         raise ValueError(f"min_share must lie between {2 * SMALLEST_SHARE} and 1")
     ids = rows.select("user_id").dropna()
-    candidates = ids.freqItems(["user_id"], min_share / 2).select(
-        F.explode("user_id_freqItems").alias("candidate")
-    )
+    # One task merges the summaries, so their number must follow the cluster and not the input.
+    spark = rows.sparkSession
+    tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    summary = ids.coalesce(tasks).freqItems(["user_id"], min_share / 2)
+    candidates = summary.select(F.explode("user_id_freqItems").alias("candidate"))
     return (
         ids.join(F.broadcast(candidates), F.col("user_id") == F.col("candidate"), "left")
         .groupBy("candidate")

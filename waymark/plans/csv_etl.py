@@ -31,7 +31,9 @@ def write_tables_from_lines(user_lines: DataFrame, event_lines: DataFrame, outpu
     }
     rejected = [
         lines.where(~readable).select(
-            F.lit(name).alias("export"), "line_id", "file_name", "line_text", F.col("status").alias("reason")
+            F.lit(name).alias(
+                "export"
+            ), "line_id", "file_name", "line_text", F.col("status").alias("reason")
         )
         for name, lines in exports.items()
     ]

@@ -54,7 +54,10 @@ def export_json(report: DataFrame, path: str) -> DataFrame:
     read_back = report.sparkSession.read.schema(records.schema).json(path)
     in_files = F.col("in_files")
     return (
-        stack(records.withColumn("in_files", F.lit(False)), read_back.withColumn("in_files", F.lit(True)))
+        stack(
+            records.withColumn("in_files", F.lit(False)),
+            read_back.withColumn("in_files", F.lit(True)),
+        )
         .groupBy(*records.columns)
         .agg(F.count_if(in_files).alias("read"), F.count_if(~in_files).alias("written"))
         .agg(

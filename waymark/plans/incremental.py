@@ -46,7 +46,7 @@ class IncrementalTables:
         return self._daily.read()
 
     def user_features(self) -> DataFrame:
-        """The current user features. Unregistered ids are tracked too, but show once they sign up."""
+        """The current user features. Unregistered ids are tracked, and show once they sign up."""
         return self._features.read().where(F.col("signup_date").isNotNull())
 
     def merge(self, users: DataFrame, raw: DataFrame) -> None:
@@ -101,7 +101,10 @@ class IncrementalTables:
             )
             .groupBy("user_id")
             .agg(
-                *[F.max(name).alias(name) for name in ("stored", "current", "has_news", *MILESTONES)],
+                *[
+                    F.max(name).alias(name)
+                    for name in ("stored", "current", "has_news", *MILESTONES)
+                ],
                 *[total(name).alias(name) for name in AI_COUNTS],
             )
             .select("user_id", "current.*", *facts, "stored", "has_news")

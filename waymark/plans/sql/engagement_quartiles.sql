@@ -21,9 +21,9 @@ shares AS (
         quartile,
         queries,
         least(last_place, quartile * (n DIV 4) + least(quartile, n % 4))
-            - greatest(last_place - n_users, (quartile - 1) * (n DIV 4) + least(quartile - 1, n % 4))
+            - greatest(last_place - n_users, earlier * (n DIV 4) + least(earlier, n % 4))
             AS members
-    FROM (SELECT *, explode(sequence(1, 4)) AS quartile FROM placed)
+    FROM (SELECT *, posexplode(sequence(1, 4)) AS (earlier, quartile) FROM placed)
 )
 SELECT
     quartile,

@@ -43,7 +43,9 @@ class CanonicalUsers:
         is merged again therefore changes nothing.
         """
         batch = max(self._users.batches(), default=INITIAL_BATCH) + 1
-        reason = F.coalesce(*[F.when(F.col(name).isNull(), f"missing_{name}") for name in _REQUIRED])
+        reason = F.coalesce(
+            *[F.when(F.col(name).isNull(), f"missing_{name}") for name in _REQUIRED]
+        )
         unusable = revisions.withColumn("reason", reason).dropna(subset=["reason"])
         self._rejected.write(unusable, len(self._rejected.batches()))
 
@@ -70,7 +72,9 @@ def user_upsert(
     """Store the users, merge all stored revisions into them load by load, and return the table."""
     users = CanonicalUsers(spark, output_dir or scratch_folder(spark, "users"))
     users.start_from(tables.USERS.read(spark, data_dir))
-    for load in split_into_loads(tables.USER_REVISIONS.read(spark, data_dir), "revision_id", n_loads):
+    for load in split_into_loads(
+        tables.USER_REVISIONS.read(spark, data_dir), "revision_id", n_loads
+    ):
         users.merge(load)
     return users.read()
 

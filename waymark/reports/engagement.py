@@ -113,6 +113,31 @@ FROM clean WHERE session_id IS NOT NULL GROUP BY user_id, session_id
 """
 
 
+def user_visits(
+    spark: SparkSession, data_dir: str, gap_seconds: int = journeys.VISIT_GAP_SECONDS
+) -> DataFrame:
+    """Every user's visits, cut at pauses instead of by the session ids that clients supply."""
+    return journeys.visits(Inputs(spark, data_dir).events, gap_seconds)
+
+
+USER_VISITS_SQL = f"""
+WITH {sql.CLEAN},
+pauses AS (
+    SELECT *, event_ts - lag(event_ts) OVER (PARTITION BY user_id ORDER BY event_ts) AS pause
+    FROM clean
+),
+numbered AS (
+    SELECT *,
+        count(*) FILTER (pause > INTERVAL 30 MINUTE) OVER (PARTITION BY user_id ORDER BY event_ts)
+            AS visit
+    FROM pauses
+)
+SELECT user_id, min(event_ts) AS started_at, max(event_ts) AS ended_at, count(*) AS n_events,
+    count(*) FILTER (event_name = 'ai_query_submitted') AS ai_queries
+FROM numbered GROUP BY user_id, visit
+"""
+
+
 def event_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What users do next after each kind of event, and where sessions end."""
     return journeys.event_transitions(Inputs(spark, data_dir).events)

@@ -140,7 +140,8 @@ WITH family AS (
 ),
 adjusted AS (
     SELECT * EXCLUDE (i, m),
-        (SELECT least(1, max((j.m - j.i + 1) * j.p_value)) FROM family j WHERE j.i <= f.i) AS p_holm,
+        (SELECT least(1, max((j.m - j.i + 1) * j.p_value)) FROM family j WHERE j.i <= f.i)
+            AS p_holm,
         (SELECT min(j.m / j.i * j.p_value) FROM family j WHERE j.i >= f.i) AS p_bh
     FROM family f
 )
@@ -224,6 +225,40 @@ SELECT *, coalesce(p_value < 0.001, false) AS mismatch FROM tested
 """
 
 
+def ab_stratified_lift(
+    spark: SparkSession, data_dir: str, strata: Sequence[str] = TRAIT_SEGMENTS
+) -> DataFrame:
+    """The lift corrected for any chance imbalance of device, channel and country between arms."""
+    return experiment_checks.ab_stratified_lift(_activation(spark, data_dir), strata)
+
+
+AB_STRATIFIED_LIFT_SQL = f"""
+WITH {sql.CLEAN}, {sql.FEATURES},
+placed AS (
+    SELECT 100 * activated::INT AS y,
+        experiment_group = 'control' AS c, experiment_group = 'treatment' AS t,
+        CASE WHEN least(count(*) FILTER (c) OVER alike, count(*) FILTER (t) OVER alike) >= 30
+            THEN [device, acquisition_channel, country] END AS stratum
+    FROM features WHERE c OR t WINDOW alike AS (PARTITION BY device, acquisition_channel, country)
+),
+strata AS (
+    SELECT count(*) AS n, avg(y) FILTER (t) - avg(y) FILTER (c) AS lift,
+        var_samp(y) FILTER (t) / count(*) FILTER (t) + var_samp(y) FILTER (c) / count(*) FILTER (c)
+            AS v
+    FROM placed GROUP BY stratum HAVING v IS NOT NULL
+),
+combined AS (
+    SELECT count(*) AS n_strata, coalesce(sum(n), 0)::BIGINT AS n_users,
+        sum(n * lift) / sum(n) AS lift, 1.96 * sqrt(sum(n * n * v)) / sum(n) AS margin
+    FROM strata
+)
+SELECT n_strata, n_users, (SELECT count(*) FROM placed) - n_users AS n_unmatched,
+    (SELECT avg(y) FILTER (t) - avg(y) FILTER (c) FROM placed) AS plain_lift_pp,
+    lift AS stratified_lift_pp, lift - margin AS ci_low_pp, lift + margin AS ci_high_pp
+FROM combined
+"""
+
+
 def ab_guardrails(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the treatment worsens AI cost per user, error rate or latency."""
     inputs = Inputs(spark, data_dir)
@@ -326,4 +361,6 @@ def ab_bootstrap_interval(
     resamples: int = 1000,
 ) -> DataFrame:
     """A bootstrap interval for the relative lift, overall and per device."""
-    return experiment_checks.ab_bootstrap_interval(_activation(spark, data_dir), segment_by, resamples)
+    return experiment_checks.ab_bootstrap_interval(
+        _activation(spark, data_dir), segment_by, resamples
+    )

@@ -28,7 +28,7 @@ CASE WHEN stage = 'signup' THEN (SELECT count(*) FROM app_users)
 
 
 def funnel(spark: SparkSession, data_dir: str, stages: Sequence[str] = FUNNEL_STAGES) -> DataFrame:
-    """The activation funnel: users per stage, and conversion from the stage before and the start."""
+    """The activation funnel: users per stage, and conversions step by step and from signup."""
     inputs = Inputs(spark, data_dir)
     return funnels.funnel(inputs.users, inputs.events, stages)
 

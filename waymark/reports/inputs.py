@@ -2,7 +2,8 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from waymark.operators import cleaning, features
 from waymark.sources import tables
@@ -23,7 +24,9 @@ class Inputs:
     @cached_property
     def users(self) -> DataFrame:
         """One row per account."""
-        return self.read(tables.USER_FEATURES if self.processed else tables.USERS).select(*USER_COLUMNS)
+        return self.read(
+            tables.USER_FEATURES if self.processed else tables.USERS
+        ).select(*USER_COLUMNS)
 
     @cached_property
     def events(self) -> DataFrame:
@@ -39,6 +42,14 @@ class Inputs:
             return self.read(tables.DAILY_ACTIVITY).select("user_id", "activity_date")
         return features.activity_of(self.events)
 
+    @cached_property
+    def horizon(self) -> Column:
+        """The latest arrival of a raw event, or of a clean one where no raw events are at hand."""
+        has_raw = tables.EVENTS.exists(self.spark, self.data_dir)
+        arrivals = self.read(tables.EVENTS) if has_raw else self.events
+        latest = arrivals.agg(F.max("received_at").cast("string")).first()[0]
+        return F.lit(latest).cast("timestamp_ntz")
+
     def features(self, *needed: str) -> DataFrame:
         """The users with at least the named features; with all of them if none is named."""
         if self.processed:

@@ -35,11 +35,15 @@ def subscription_propensity_accuracy(spark: SparkSession, data_dir: str) -> Data
     return _accuracy(_propensity_scores(spark, data_dir))
 
 
-def activation_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much the treatment raises each user's chance of activation, given traits at signup."""
+def activation_uplift(spark: SparkSession, data_dir: str, min_uplift: float = 0.0) -> DataFrame:
+    """How much the treatment raises each user's chance of activation, given traits at signup.
+
+    ``targeted`` marks the users whose uplift exceeds ``min_uplift``: those to roll out to.
+    """
     inputs = Inputs(spark, data_dir)
     users = inputs.users.select("user_id", "experiment_group", *SIGNUP_TRAITS)
-    return predictions.activation_uplift(inputs.features("activated"), users)
+    scored = predictions.activation_uplift(inputs.features("activated"), users)
+    return scored.withColumn("targeted", scored["uplift"] > min_uplift)
 
 
 def activation_uplift_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,19 +5,18 @@ the job is stopped and started again before the last one, which also proves that
 Each function returns the job's table.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from waymark.plans.csv_etl import CSV_EVENTS_READ_SQL
 from waymark.reports import sql_fragments as sql
 from waymark.reports.engagement import NORTH_STAR_SQL
 from waymark.reports.experiments import TESTED_SQL, arm_counts_sql
-from waymark.session import map_concurrently
+from waymark.session import map_concurrently, shuffle_partitions
 from waymark.sources import files, schemas, tables
 from waymark.sources.loads import split_into_loads
 from waymark.sources.scratch import scratch_folder
@@ -25,31 +24,36 @@ from waymark.streaming import ingest, metrics, revisable
 from waymark.streaming.runtime import StreamJob, follow_folder
 
 N_LOADS = 3
+ROWS_PER_PARTITION = 100_000
 _CLEANING_NEEDS = ("ingest_seq", "event_id", "user_id", "event_ts")
 
 Chain = Sequence[tuple[StreamJob, DataFrame]]
 
 
-def deliver(spark: SparkSession, loads: Sequence[str], landing: str, chain: Chain) -> None:
-    """Move folders into ``landing`` one by one, and have each job of the chain work each off."""
+def _state_partitions(history: DataFrame) -> int:
+    """The session's shuffle width, or less for a short history: every partition costs a file."""
+    spark = history.sparkSession
+    needed = max(spark.sparkContext.defaultParallelism, history.count() // ROWS_PER_PARTITION)
+    return min(shuffle_partitions(spark), needed)
+
+
+def _deliver(
+    loads: Sequence[str], landing: str, chain: Chain, partitions: int | None = None
+) -> None:
+    """Move folders into ``landing`` one by one, and wait for the chain of jobs to work them off."""
+    spark = chain[0][0].spark
     numbered = list(enumerate(loads))
     for run in (numbered[:-1], numbered[-1:]):
-        with _running(chain) as queries:
+        with ExitStack() as running:
+            queries = []
+            for job, stream in chain:
+                queries.append(job.start(stream, "0 seconds", partitions))
+                running.callback(queries[-1].stop)
             for number, load in run:
                 files.move(spark, load, f"{landing}/load-{number}")
                 queries[0].processAllAvailable()
-            for query in queries[1:]:
-                query.processAllAvailable()
-
-
-@contextmanager
-def _running(chain: Chain) -> Iterator[list[StreamingQuery]]:
-    with ExitStack() as cleanup:
-        queries = []
-        for job, stream in chain:
-            queries.append(job.start(stream, every="0 seconds"))
-            cleanup.callback(queries[-1].stop)
-        yield queries
+            for follower in queries[1:]:
+                follower.processAllAvailable()
 
 
 def backfill(raw: DataFrame, first: StreamJob, followers: Chain = ()) -> None:
@@ -60,11 +64,14 @@ def backfill(raw: DataFrame, first: StreamJob, followers: Chain = ()) -> None:
     map_concurrently(spark, lambda path: staged[path].write.parquet(path), staged)
     landing = f"{first.folder}/landing"
     chain = [(first, follow_folder(spark, landing, schemas.EVENTS)), *followers]
-    deliver(spark, list(staged), landing, chain)
+    _deliver(list(staged), landing, chain, _state_partitions(raw))
 
 
 def _after_cleaning(
-    spark: SparkSession, data_dir: str, make_job: Callable[..., StreamJob], needs: Sequence[str], **static: DataFrame
+    spark: SparkSession, data_dir: str, make_job: Callable[
+        ...,
+        StreamJob,
+    ], needs: Sequence[str], **static: DataFrame
 ) -> DataFrame:
     """Backfill a job on clean events, delivering only the columns that it and cleaning need."""
     cleaner = ingest.CleanEvents(spark, scratch_folder(spark, "cleaning"))
@@ -167,24 +174,6 @@ def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _after_cleaning(spark, data_dir, revisable.Visits, [])
 
 
-STREAM_SESSIONS_SQL = f"""
-WITH {sql.CLEAN},
-pauses AS (
-    SELECT *, event_ts - lag(event_ts) OVER (PARTITION BY user_id ORDER BY event_ts) AS pause
-    FROM clean
-),
-numbered AS (
-    SELECT *,
-        count(*) FILTER (pause > INTERVAL 30 MINUTE) OVER (PARTITION BY user_id ORDER BY event_ts)
-            AS visit
-    FROM pauses
-)
-SELECT user_id, min(event_ts) AS started_at, max(event_ts) AS ended_at, count(*) AS n_events,
-    count(*) FILTER (event_name = 'ai_query_submitted') AS ai_queries
-FROM numbered GROUP BY user_id, visit
-"""
-
-
 def stream_unanswered_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert for every AI query that gets no response within a minute."""
     return _after_cleaning(spark, data_dir, revisable.UnansweredQueries, ["session_id"])
@@ -225,7 +214,7 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     job = ingest.CsvIngest(spark, scratch_folder(spark, "csv-stream"))
     loads = _restore_export_files(tables.EVENT_LINES.read(spark, data_dir), f"{job.folder}/staged")
     landing = f"{job.folder}/landing"
-    deliver(spark, loads, landing, [(job, ingest.follow_csv_exports(spark, landing))])
+    _deliver(loads, landing, [(job, ingest.follow_csv_exports(spark, landing))])
     return job.read()
 
 

@@ -83,7 +83,9 @@ class CsvIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.events = AppendTable(spark, f"{folder}/events", f"file_name string, {schemas.CSV_EVENTS}")
+        self.events = AppendTable(
+            spark, f"{folder}/events", f"file_name string, {schemas.CSV_EVENTS}"
+        )
         self.quarantine = AppendTable(
             spark, f"{folder}/quarantine", "file_name string, line_text string, reason string"
         )
@@ -98,7 +100,9 @@ class CsvIngest(StreamJob):
         typed = updates.where(status == csv_exports.OK)
         self.events.write(typed.select("file_name", *csv_exports.EVENT_COLUMNS), batch)
         unreadable = updates.where(status != csv_exports.OK)
-        self.quarantine.write(unreadable.select("file_name", "line_text", status.alias("reason")), batch)
+        self.quarantine.write(
+            unreadable.select("file_name", "line_text", status.alias("reason")), batch
+        )
 
     def read(self) -> DataFrame:
         """Per file, the lines that were stored or quarantined, and the span of its times."""

@@ -8,7 +8,6 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from waymark.definitions import (
     ARMS,
@@ -84,12 +83,14 @@ class UserFeatures(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, users: DataFrame):
         super().__init__(spark, folder)
         self.users = users
-        self.table = UpsertTable(spark, f"{folder}/user_features", schemas.USER_FEATURES, ["user_id"])
+        self.table = UpsertTable(
+            spark, f"{folder}/user_features", schemas.USER_FEATURES, ["user_id"]
+        )
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        blank = {**dict.fromkeys(MILESTONES, F.lit(False)), **dict.fromkeys(AI_COUNTS, F.lit(0).cast("long"))}
-        self.table.write(self.users.withColumns(blank), INITIAL_BATCH)
-        return super().start(stream, every)
+    def prepare(self) -> None:
+        flags = dict.fromkeys(MILESTONES, F.lit(False))
+        counts = dict.fromkeys(AI_COUNTS, F.lit(0).cast("long"))
+        self.table.write(self.users.withColumns(flags | counts), INITIAL_BATCH)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         facts = {**features.flags_of(MILESTONES), **features.counts_of(AI_COUNTS)}
@@ -117,12 +118,11 @@ class ExperimentMonitor(StreamJob):
         self.users = users
         self.table = UpsertTable(spark, f"{folder}/experiment_monitor", self._SCHEMA, ["stage"], 1)
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        if not self.table.batches():
-            nobody = self.users.withColumn("reached", F.lit(False))
-            counts = nobody.agg(*aliased(experiments.arm_counts("reached")))
-            self._publish(counts.withColumn("stage", F.explode(F.lit(list(self.STAGES)))), INITIAL_BATCH)
-        return super().start(stream, every)
+    def prepare(self) -> None:
+        nobody = self.users.withColumn("reached", F.lit(False))
+        counts = nobody.agg(*aliased(experiments.arm_counts("reached")))
+        stages = F.explode(F.lit(list(self.STAGES)))
+        self._publish(counts.withColumn("stage", stages), INITIAL_BATCH)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         arrivals = stream.where(is_event(*self.STAGES)).withColumnRenamed("event_name", "stage")
@@ -130,7 +130,9 @@ class ExperimentMonitor(StreamJob):
 
     def store(self, updates: DataFrame, batch: int) -> None:
         reached = {
-            f"k_{arm}": F.sum(f"reached_{arm}") + F.count_if(experiments.in_arm(arm)) for arm in ARMS
+            f"k_{arm}": F.sum(f"reached_{arm}") + F.count_if(
+                experiments.in_arm(arm)
+            ) for arm in ARMS
         }
         sizes = {name: F.sum(name) for name in experiments.ARM_SIZES}
         arrivals = self.users.select("user_id", "experiment_group").join(updates, "user_id")
@@ -164,7 +166,9 @@ class AiSpend(StreamJob):
         "n_users bigint, ai_cost_usd decimal(28, 8)"
     )
 
-    def __init__(self, spark: SparkSession, folder: str, cost_per_query: float = COST_PER_QUERY_USD):
+    def __init__(
+        self, spark: SparkSession, folder: str, cost_per_query: float = COST_PER_QUERY_USD
+    ):
         super().__init__(spark, folder)
         self.cost_per_query = Decimal(str(cost_per_query))
         self.late = AppendTable(spark, f"{folder}/late_queries", schemas.EVENTS)
@@ -175,7 +179,9 @@ class AiSpend(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         queries = stream.where(is_event(QUERY_SUBMITTED))
         too_late = F.col("received_at") > F.col("event_ts") + seconds(self.MAX_DELAY_SECONDS)
-        windowed = queries.where(~too_late).select(F.window("event_ts", "24 hours", "6 hours"), "user_id")
+        windowed = queries.where(~too_late).select(
+            F.window("event_ts", "24 hours", "6 hours"), "user_id"
+        )
         newcomers = first_sightings(windowed, ["window", "user_id"])
         return stack(
             queries.where(too_late),
@@ -189,7 +195,9 @@ class AiSpend(StreamJob):
         cost = F.count_if("is_query") * F.lit(self.cost_per_query)
         spend = (
             updates.where(counted)
-            .groupBy(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"))
+            .groupBy(
+                F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")
+            )
             .agg(
                 F.count_if("is_query").alias("ai_queries"),
                 F.count_if("is_newcomer").alias("n_users"),

@@ -40,7 +40,9 @@ class Visits(StreamJob):
         "n_events bigint, ai_queries bigint"
     )
 
-    def __init__(self, spark: SparkSession, folder: str, gap_seconds: int = journeys.VISIT_GAP_SECONDS):
+    def __init__(
+        self, spark: SparkSession, folder: str, gap_seconds: int = journeys.VISIT_GAP_SECONDS
+    ):
         super().__init__(spark, folder)
         self.gap_seconds = gap_seconds
         self.table = UpsertTable(spark, f"{folder}/visits", self._SCHEMA, ["user_id", "started_at"])
@@ -86,14 +88,21 @@ class UnansweredQueries(StreamJob):
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, within_seconds: int = assistant.ANSWER_WITHIN_SECONDS
+        self,
+        spark: SparkSession,
+        folder: str,
+        within_seconds: int = assistant.ANSWER_WITHIN_SECONDS,
     ):
         super().__init__(spark, folder)
         self.within_seconds = within_seconds
         session = "user_id string, session_id string"
-        self.responses = AppendTable(spark, f"{folder}/responses", f"{session}, event_ts timestamp_ntz")
+        self.responses = AppendTable(
+            spark, f"{folder}/responses", f"{session}, event_ts timestamp_ntz"
+        )
         self.table = UpsertTable(
-            spark, f"{folder}/alerts", f"ingest_seq bigint, {session}, query_ts timestamp_ntz", ["ingest_seq"]
+            spark, f"{folder}/alerts", f"ingest_seq bigint, {session}, query_ts timestamp_ntz", [
+                "ingest_seq"
+            ]
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """What all streaming jobs share: reading a folder, remembering keys and handling batches."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from threading import Lock
 
@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from waymark.sources import files
 
 # Used unless the session says otherwise.
-STREAM_SETTINGS = {
+DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -49,17 +49,23 @@ def first_sightings(stream: DataFrame, keys: Sequence[str], *aggregates: Column)
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in settings while a query starts; it keeps its own copy of the session's settings."""
+def _settings_for_start(spark: SparkSession, state_partitions: int | None) -> Iterator[None]:
+    """Change the session's settings just while a query starts and takes its own copy of them."""
     with _starting:
-        missing = [key for key in settings if spark.conf.get(key, None) is None]
+        settings = {key: spark.conf.get(key, None) or value for key, value in DEFAULTS.items()}
+        if state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+        previous = {key: spark.conf.get(key, None) for key in settings}
         try:
-            for key in missing:
-                spark.conf.set(key, settings[key])
+            for key, value in settings.items():
+                spark.conf.set(key, value)
             yield
         finally:
-            for key in missing:
-                spark.conf.unset(key)
+            for key, value in previous.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
 
 
 class StreamJob(ABC):
@@ -71,6 +77,9 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
 
+    def prepare(self) -> None:
+        """Write the rows, if any, that the table has before the first batch."""
+
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job, which may hold state."""
         return stream
@@ -83,8 +92,14 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The job's table as of the last complete batch."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Process new input at the interval ``every``; without one, catch up and then stop."""
+    def start(
+        self, stream: DataFrame, every: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
+        """Process new input at the interval ``every``; without one, catch up and then stop.
+
+        The first start fixes the number of state partitions, by default that of a shuffle.
+        """
+        self.prepare()
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             self.transform(stream)
@@ -93,7 +108,7 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .foreachBatch(self._handle)
         )
-        with _defaults(stream.sparkSession, STREAM_SETTINGS):
+        with _settings_for_start(stream.sparkSession, state_partitions):
             return writer.start()
 
     def _handle(self, updates: DataFrame, batch: int) -> None:
