@@ -84,5 +84,7 @@ def test_a_response_counts_from_zero_to_sixty_seconds(spark, response, answered)
     events = events_frame(
         spark, [query, event("a", "ai_response_received", f"2025-01-01 {response}")]
     )
-    judged = assistant.with_answered(assistant.queries_of(events), assistant.responses_of(events))
-    assert judged.first().answered == answered
+    queries, responses = assistant.queries_of(events), assistant.responses_of(events)
+    for salts in ({}, {"a": 4}):
+        [judged] = assistant.with_answered(queries, responses, salts).collect()
+        assert judged.answered == answered

@@ -18,6 +18,11 @@ def aliased(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def literal_map(entries: Mapping[str, float]) -> Column:
+    """A small mapping as a constant map column."""
+    return F.create_map(*[F.lit(item) for entry in entries.items() for item in entry])
+
+
 def is_event(*names: str) -> Column:
     """Whether the event has one of these names, matched exactly; null for a nameless event."""
     return F.col("event_name").isin(*names)

@@ -1,5 +1,7 @@
 """How well the AI assistant works: turns, unanswered queries, errors, latency and ratings."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from waymark.functions.times import seconds, seconds_between, slot_of, week_of
 from waymark.operators.grouping import stack
 from waymark.operators.ordering import EVENT_ORDER, with_preceding
 from waymark.operators.percentiles import exact_percentiles
+from waymark.operators.skew import salted_join
 from waymark.sources.scratch import materialize
 
 ANSWER_WITHIN_SECONDS = 60
@@ -121,13 +124,16 @@ def responses_of(events: DataFrame) -> DataFrame:
 
 
 def with_answered(
-    queries: DataFrame, responses: DataFrame, within_seconds: int = ANSWER_WITHIN_SECONDS
+    queries: DataFrame,
+    responses: DataFrame,
+    salts: Mapping[str, int],
+    within_seconds: int = ANSWER_WITHIN_SECONDS,
 ) -> DataFrame:
     """Add whether a response of the query's session came within the time limit, inclusive.
 
     Time is cut into slots as long as the limit. A query is answered if the last response of its
     own slot is not before it, or the first of the next slot is soon enough. So each query meets
-    one summary row, however many responses its session has.
+    one summary row, however many responses its session has. ``salts`` spreads busy users.
     """
     moment, slot = F.col("event_ts"), F.col("own_slot")
     summaries = (
@@ -143,8 +149,7 @@ def with_answered(
     answered = (F.col("last_in_slot") >= asked) | (
         F.col("first_in_next") <= asked + seconds(within_seconds)
     )
-    return (
-        queries.withColumn("slot", slot_of(asked, within_seconds))
-        .join(summaries, [*SESSION, "slot"], "left")
-        .select(*queries.columns, is_true(answered).alias("answered"))
+    slotted = queries.withColumn("slot", slot_of(asked, within_seconds))
+    return salted_join(summaries, slotted, [*SESSION, "slot"], "right", salts).select(
+        *queries.columns, is_true(answered).alias("answered")
     )

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waymark.functions.columns import count_rows, total
+from waymark.functions.columns import count_rows, literal_map, total
 from waymark.functions.ratios import ratio
 from waymark.operators.partial_sums import sum_over_batches
 from waymark.sources.scratch import materialize
@@ -43,17 +43,12 @@ class LogisticModel:
 
     def log_odds(self, present: Column) -> Column:
         """The linear score of a row with these indicators. An unseen indicator adds nothing."""
-        score = sum(
-            (F.col(name) * by for name, by in self.by_column.items()), F.lit(self.intercept)
-        )
-        if not self.by_indicator:
-            return score
-        lookup = F.create_map(*[F.lit(item) for pair in self.by_indicator.items() for item in pair])
-        return F.aggregate(
-            present, score, lambda so_far, name: so_far + F.zeroifnull(
-                F.try_element_at(lookup, name)
-            )
-        )
+        terms = [F.col(name) * slope for name, slope in self.by_column.items()]
+        if self.by_indicator:
+            lookup = literal_map(self.by_indicator)
+            slopes = F.transform(present, lambda name: F.zeroifnull(F.try_element_at(lookup, name)))
+            terms.append(F.aggregate(slopes, F.lit(0.0), lambda so_far, slope: so_far + slope))
+        return sum(terms, F.lit(self.intercept))
 
     def chance(self, present: Column) -> Column:
         """The modelled probability of the label."""

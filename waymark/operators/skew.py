@@ -1,12 +1,12 @@
 """Finding the accounts that dominate a table, and joining their events without a hot task."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from waymark.functions.columns import count_rows
+from waymark.functions.columns import count_rows, literal_map
 from waymark.functions.ratios import percent
 from waymark.session import shuffle_partitions
 
@@ -61,25 +61,30 @@ def salts_for_busy_users(events: DataFrame) -> dict[str, int]:
     return {user.user_id: math.ceil(tasks * user.share_pct / 100) for user in busy}
 
 
-def with_next_time(
-    anchors: DataFrame, events: DataFrame, since: str, name: str, salts: Mapping[str, int]
+def salted_join(
+    per_key: DataFrame, events: DataFrame, keys: Sequence[str], how: str, salts: Mapping[str, int]
 ) -> DataFrame:
-    """Add as ``name`` the user's earliest ``event_ts`` at or after the anchor's time ``since``.
+    """Join a table of one row per key with events, on keys that include ``user_id``.
 
-    ``anchors`` has one row per user. The events of the users in ``salts`` are spread over that
-    many tasks, and only their anchors are copied.
+    The events of the users in ``salts`` are spread over that many tasks, and only their rows of
+    ``per_key`` are copied. A left join keeps every copy.
     """
-    keys = ["user_id"]
-    copies = anchors
-    if salts:
-        lookup = F.create_map(*[F.lit(item) for entry in salts.items() for item in entry])
-        n_salts = F.coalesce(F.try_element_at(lookup, F.col("user_id")), F.lit(1))
-        events = events.withColumn("salt", F.pmod(F.hash("ingest_seq"), n_salts))
-        copies = anchors.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-        keys.append("salt")
+    if not salts:
+        return per_key.join(events, list(keys), how)
+    n_salts = F.coalesce(F.try_element_at(literal_map(salts), F.col("user_id")), F.lit(1))
+    copies = per_key.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    spread = events.withColumn("salt", F.pmod(F.hash("ingest_seq"), n_salts))
+    return copies.join(spread, [*keys, "salt"], how).drop("salt")
+
+
+def with_next_time(
+    anchors: DataFrame, events: DataFrame, since: str, name: str, salts: Mapping[str, int]
+) -> DataFrame:
+    """Add as ``name`` each user's earliest ``event_ts`` at or after their time ``since``."""
+    times = events.select("user_id", "event_ts", "ingest_seq")
     in_time = F.when(F.col("event_ts") >= F.col(since), F.col("event_ts"))
     return (
-        copies.join(events.select(*keys, "event_ts"), keys, "left")
+        salted_join(anchors, times, ["user_id"], "left", salts)
         .groupBy(*anchors.columns)
         .agg(F.min(in_time).alias(name))
     )

@@ -1,12 +1,21 @@
 -- Hours from signup to every completed onboarding: the mean, the value at place n/2 rounded
 -- down, and the true median. Nothing sorts all the waits: totals per ten-second bucket show
 -- where the middle lies, and only the buckets there are put in order.
-WITH waits AS (
+WITH completions AS (
+    SELECT user_id, event_ts, pmod(hash(ingest_seq), 1024) AS salt
+    FROM IDENTIFIER(:events)
+    WHERE event_name = 'onboarding_completed'
+),
+-- A signup date goes to each salt that its user occurs in, which spreads a busy account.
+signups AS (
+    SELECT user_id, salt, CAST(signup_date AS TIMESTAMP_NTZ) AS signed_up
+    FROM (SELECT DISTINCT user_id, salt FROM completions) JOIN IDENTIFIER(:users) USING (user_id)
+),
+waits AS (
     SELECT seconds, floor(seconds / 10) AS bucket, count(*) AS n
     FROM (
-        SELECT CAST(event_ts - CAST(signup_date AS TIMESTAMP_NTZ) AS DECIMAL(18, 6)) AS seconds
-        FROM IDENTIFIER(:events) JOIN IDENTIFIER(:users) USING (user_id)
-        WHERE event_name = 'onboarding_completed'
+        SELECT CAST(event_ts - signed_up AS DECIMAL(18, 6)) AS seconds
+        FROM completions JOIN signups USING (user_id, salt)
     )
     GROUP BY seconds
 ),
@@ -20,6 +29,7 @@ buckets AS (
     FROM waits
     GROUP BY bucket
 ),
+-- The null-safe join implies no filter on the waits, so both of their uses share one shuffle.
 middle AS (
     SELECT
         CAST(w.seconds AS DOUBLE) AS seconds,

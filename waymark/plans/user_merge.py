@@ -50,7 +50,8 @@ class CanonicalUsers:
         self._rejected.write(unusable, len(self._rejected.batches()))
 
         usable = revisions.dropna(subset=list(_REQUIRED))
-        stored = self._users.read(lambda rows: rows.join(usable, "user_id", "left_semi"))
+        revised = usable.select("user_id").distinct()
+        stored = self._users.read(lambda rows: rows.join(revised, "user_id", "left_semi"))
         # Nulls sort first: a user never revised loses to any revision, and a stored row, which
         # has no arrival, precedes all of them.
         merged = (

@@ -14,11 +14,12 @@ from waymark.functions.columns import is_event
 from waymark.operators import assistant, journeys
 from waymark.operators.grouping import stack
 from waymark.operators.periods import touched_periods
+from waymark.operators.skew import salts_for_busy_users
 from waymark.sources.batch_tables import REMOVED, AppendTable, UpsertTable
 from waymark.streaming.runtime import StreamJob
 
-# A batch of up to this many events has its user ids broadcast.
-SMALL_BATCH = 200_000
+# A batch of up to this many events has its user ids broadcast, and needs no salting.
+SMALL_BATCH = 100_000
 
 
 def _of_batch_users(updates: DataFrame) -> Callable[[DataFrame], DataFrame]:
@@ -122,8 +123,9 @@ class UnansweredQueries(StreamJob):
             assistant.queries_of(updates).withColumn(REMOVED, F.lit(False)),
         )
         responses = concerned(self.responses.read(), "event_ts")
+        salts = salts_for_busy_users(updates) if updates.count() > SMALL_BATCH else {}
         # An alert goes if it is now answered, and a new query gets one if it is not.
-        changes = assistant.with_answered(queries, responses, self.within_seconds).where(
+        changes = assistant.with_answered(queries, responses, salts, self.within_seconds).where(
             F.col("answered") == F.col(REMOVED)
         )
         self.table.write(changes.drop("answered"), batch)
