@@ -39,6 +39,14 @@ def test_etl_stores_three_tables_and_a_second_run_replaces_them(
     assert column(etl.etl_processed_tables(spark, tiny_dir, output), "rows_written") == [1, 1, 1]
 
 
+def test_a_job_does_not_replace_what_it_did_not_write(spark, tiny_dir, tmp_path):
+    foreign = Path(tables.CLEAN_EVENTS.path(str(tmp_path)))
+    foreign.write_text("somebody else's file")
+    with pytest.raises(FileExistsError):
+        etl.etl_processed_tables(spark, tiny_dir, str(tmp_path))
+    assert foreign.read_text() == "somebody else's file"
+
+
 def test_etl_from_csv_files(spark, tmp_path):
     # Made-up exports, each with a repeated key and a damaged line.
     users = [
@@ -93,6 +101,11 @@ def test_the_restart_drill_reuses_exactly_the_processed_tables(spark, sample_dir
     assert [outputs[name].n_rows for name in ("funnel", "rice_roadmap", "ab_test")] == [6, 5, 1]
 
 
+def test_a_refresh_of_empty_tables(spark, empty_dir, tmp_path):
+    outputs = refresh.refresh(spark, empty_dir, str(tmp_path), [funnels.funnel])
+    assert column(outputs, "n_rows") == [0, 0, 0, 1, 6]
+
+
 def test_a_refresh_that_fails_midway_is_finished_by_the_next(spark, awkward_dir, tmp_path):
     def kpi_summary(session, data_dir):
         return kpis.kpi_summary(session, data_dir).withColumn(

@@ -98,7 +98,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     values = {name: value for name, value in vars(options).items() if name in accepted}
     try:
         result = options.function(SparkSession.getActiveSession() or get_session(), **values)
-    except (tables.MissingInputError, ValueError) as error:
+    except (tables.MissingInputError, FileExistsError, ValueError) as error:
         print(f"waymark: {error}", file=sys.stderr)
         return 2
     if options.save:

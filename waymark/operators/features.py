@@ -59,14 +59,12 @@ def attach_facts(
     With ``keep_unknown``, ids that occur only in the events get a row too. The added column
     ``registered`` tells the two kinds apart.
     """
-    per_user = events.groupBy("user_id").agg(*aliased(facts))
+    rows = users.withColumn("registered", F.lit(True))
+    if facts:
+        per_user = events.groupBy("user_id").agg(*aliased(facts))
+        rows = rows.join(per_user, "user_id", "full" if keep_unknown else "left")
     filled = ["registered", *facts]
-    return (
-        users.withColumn("registered", F.lit(True))
-        .join(per_user, "user_id", "full" if keep_unknown else "left")
-        .fillna(0, filled)
-        .fillna(False, filled)
-    )
+    return rows.fillna(0, filled).fillna(False, filled)
 
 
 def tally(
@@ -79,8 +77,7 @@ def tally(
     """:func:`attach_facts` for flags and counts of named events; no other event is read."""
     counts = counts or {}
     named = events.where(is_event(*sorted({*flags.values(), *counts.values()})))
-    facts = {**flags_of(flags), **counts_of(counts)} or {"n_named_events": count_rows()}
-    return attach_facts(users, named, facts, keep_unknown)
+    return attach_facts(users, named, flags_of(flags) | counts_of(counts), keep_unknown)
 
 
 def user_features(users: DataFrame, events: DataFrame, only: Sequence[str] = ()) -> DataFrame:

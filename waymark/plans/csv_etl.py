@@ -10,7 +10,7 @@ from waymark.operators.cleaning import keep_first
 from waymark.operators.grouping import stack
 from waymark.plans.etl import write_processed_tables
 from waymark.reports.processed import USER_FEATURES_SQL
-from waymark.sources import csv_exports, schemas, tables
+from waymark.sources import csv_exports, files, schemas, tables
 from waymark.sources.scratch import materialize, scratch_folder
 
 
@@ -37,7 +37,8 @@ def write_tables_from_lines(user_lines: DataFrame, event_lines: DataFrame, outpu
         )
         for name, lines in exports.items()
     ]
-    tables.replace(stack(*rejected).write, tables.table_path(output_dir, "rejected_lines"))
+    rejected_path = tables.table_path(output_dir, "rejected_lines")
+    files.replace(event_lines.sparkSession, rejected_path, stack(*rejected).write)
     users = keep_first(exports["users"].where(readable), "user_id", "line_id")
     raw = exports["events"].where(readable).withColumnRenamed("line_id", "ingest_seq")
     write_processed_tables(

@@ -9,7 +9,7 @@ from waymark.operators import cleaning, features
 from waymark.operators.grouping import stack
 from waymark.reports import sql_fragments as sql
 from waymark.session import map_concurrently
-from waymark.sources import tables
+from waymark.sources import files, tables
 from waymark.sources.scratch import scratch_folder
 
 
@@ -33,13 +33,13 @@ def write_processed_tables(users: DataFrame, raw: DataFrame, output_dir: str) ->
     """
     spark = raw.sparkSession
     writer = clean_events_writer(cleaning.clean_events(raw))
-    tables.replace(writer, tables.CLEAN_EVENTS.path(output_dir))
+    files.replace(spark, tables.CLEAN_EVENTS.path(output_dir), writer)
     events = tables.CLEAN_EVENTS.read(spark, output_dir)
     derived = {
         tables.DAILY_ACTIVITY.path(output_dir): features.user_daily_activity(events),
         tables.USER_FEATURES.path(output_dir): features.user_features(users, events),
     }
-    map_concurrently(spark, lambda path: tables.replace(derived[path].write, path), derived)
+    map_concurrently(spark, lambda path: files.replace(spark, path, derived[path].write), derived)
 
 
 def row_counts(users: DataFrame, raw: DataFrame, output_dir: str) -> DataFrame:

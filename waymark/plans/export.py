@@ -19,7 +19,7 @@ from waymark.reports import (
     segments,
 )
 from waymark.session import map_concurrently
-from waymark.sources import tables
+from waymark.sources import files, tables
 from waymark.sources.scratch import materialize, scratch_folder
 
 SERVED_REPORTS = (
@@ -48,16 +48,14 @@ def export_json(report: DataFrame, path: str) -> DataFrame:
     JSON has no NaN or infinity, so those are written as null. Returns one row: ``n_records``
     read back, and ``n_different`` rows that are only in the report or only in the files.
     """
+    spark = report.sparkSession
     doubles = [name for name, kind in report.dtypes if kind in ("double", "float")]
     records = materialize(report.withColumns({name: _finite(name) for name in doubles}))
-    tables.replace(records.write.option("ignoreNullFields", False), path, "json")
-    read_back = report.sparkSession.read.schema(records.schema).json(path)
+    files.replace(spark, path, records.write.option("ignoreNullFields", False), "json")
+    read_back = spark.read.schema(records.schema).json(path).withColumn("in_files", F.lit(True))
     in_files = F.col("in_files")
     return (
-        stack(
-            records.withColumn("in_files", F.lit(False)),
-            read_back.withColumn("in_files", F.lit(True)),
-        )
+        stack(records.withColumn("in_files", F.lit(False)), read_back)
         .groupBy(*records.columns)
         .agg(F.count_if(in_files).alias("read"), F.count_if(~in_files).alias("written"))
         .agg(

@@ -24,18 +24,24 @@ def _checked(namespace: str) -> str:
     return namespace
 
 
-def publish_tables(inputs: Inputs, location: str, namespace: str = NAMESPACE) -> dict[str, str]:
+def publish_tables(
+    inputs: Inputs, location: str | None = None, namespace: str = NAMESPACE
+) -> dict[str, str]:
     """Store ``users``, ``events``, ``user_features`` and ``user_daily_activity`` in the catalog.
 
-    The data goes under ``location``, and tables of an earlier load are replaced. Returns the
-    full name of each table.
+    The data goes under ``location``, and tables of an earlier load are replaced. Without a
+    location it lasts only as long as the application, and the namespace gets the ending
+    ``_trial`` so that lasting tables stay untouched. Returns the full name of each table.
     """
     spark = inputs.spark
+    if location is None:
+        location, namespace = scratch_folder(spark, "catalog"), f"{namespace}_trial"
     folder = files.qualified(spark, f"{location}/{_checked(namespace)}.db")
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION {{folder}}", folder=folder)
 
     def store(name: str, rows: DataFrame) -> str:
         full_name = f"{namespace}.{name}"
+        files.claim(spark, f"{folder}/{name}")
         rows.write.saveAsTable(full_name, "parquet", mode="overwrite", path=f"{folder}/{name}")
         return full_name
 
@@ -63,8 +69,7 @@ def sql_tables_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, namespace: str = NAMESPACE
 ) -> DataFrame:
     """Publish the four tables, and count their rows and users through the published names."""
-    location = output_dir or scratch_folder(spark, "catalog")
-    published = publish_tables(Inputs(spark, data_dir), location, namespace)
+    published = publish_tables(Inputs(spark, data_dir), output_dir, namespace)
     counts = [
         spark.table(full_name).agg(
             F.lit(name).alias("table_name"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waymark.operators import cleaning
 from waymark.reports import sql_fragments as sql
-from waymark.sources import tables
+from waymark.sources import files, tables
 from waymark.sources.scratch import scratch_folder
 
 
@@ -12,7 +12,7 @@ def rejected_events(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Quarantine every raw row that cleaning removes, whole, and list them with their reasons."""
     path = tables.table_path(output_dir or scratch_folder(spark, "quarantine"), "rejected_events")
     rejected = cleaning.rejected_events(tables.EVENTS.read(spark, data_dir))
-    tables.replace(rejected.write, path)
+    files.replace(spark, path, rejected.write)
     stored = spark.read.schema(rejected.schema).parquet(path)
     identity = ["ingest_seq", "event_id", "user_id", "event_ts"]
     return stored.select(*identity, "first_ingest_seq", "reason", "lost_sound_copy")

@@ -65,6 +65,13 @@ def _ensure(
     return dict(zip(outputs, map_concurrently(spark, build, outputs), strict=True))
 
 
+def read_output(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
+    """A table or report that :func:`refresh` stored."""
+    if name == tables.CLEAN_EVENTS.name:
+        return tables.CLEAN_EVENTS.read(spark, output_dir).drop(tables.EVENT_MONTH)
+    return spark.read.parquet(tables.table_path(output_dir, name))
+
+
 def refresh(
     spark: SparkSession, data_dir: str, output_dir: str, reports: Sequence[Report] = STORED_REPORTS
 ) -> DataFrame:
@@ -81,7 +88,7 @@ def refresh(
     built |= _ensure(spark, output_dir, outputs)
 
     def summary(name: str) -> DataFrame:
-        return spark.read.parquet(tables.table_path(output_dir, name)).agg(
+        return read_output(spark, output_dir, name).agg(
             F.lit(name).alias("output_name"),
             count_rows().alias("n_rows"),
             F.lit(not built[name]).alias("reused"),

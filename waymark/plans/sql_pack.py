@@ -19,7 +19,7 @@ from waymark.reports import sql_fragments as sql
 from waymark.reports.funnels import FUNNEL_SQL
 from waymark.reports.inputs import Inputs
 from waymark.reports.retention import COHORT_RETENTION_SQL
-from waymark.sources.scratch import materialize, scratch_folder
+from waymark.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -78,8 +78,7 @@ def sql_pack_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, namespace: str = NAMESPACE
 ) -> DataFrame:
     """Publish the four tables and run all six analyses over them, going on past a failing one."""
-    location = output_dir or scratch_folder(spark, "catalog")
-    published = publish_tables(Inputs(spark, data_dir), location, namespace)
+    published = publish_tables(Inputs(spark, data_dir), output_dir, namespace)
     return run_statements(spark, [(f"sql_{name}", statement(name)) for name in PACK], published)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from waymark.operators import engagement, journeys, sketches
 from waymark.reports import sql_fragments as sql
 from waymark.reports.inputs import Inputs
-from waymark.sources import tables
+from waymark.sources import files, tables
 from waymark.sources.scratch import scratch_folder
 
 
@@ -92,7 +92,7 @@ def approx_active_users(
     """Store a small sketch per day, and estimate active users of any period from the sketches."""
     path = tables.table_path(output_dir or scratch_folder(spark, "sketches"), "daily_user_sketches")
     daily = sketches.daily_user_sketches(Inputs(spark, data_dir).events)
-    tables.replace(daily.write, path)
+    files.replace(spark, path, daily.write)
     return sketches.active_users_from_sketches(spark.read.schema(daily.schema).parquet(path))
 
 

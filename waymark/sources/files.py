@@ -3,7 +3,7 @@
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -57,6 +57,25 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def claim(spark: SparkSession, target: str) -> None:
+    """Note beside ``target`` that it is a job's output. Refuse if something else lies there."""
+    parent, name = target.rsplit("/", 1)
+    note = f"{parent}/_outputs/{name}"
+    if exists(spark, target) and not exists(spark, note):
+        raise FileExistsError(
+            f"{target} is not the output of an earlier run, so it is not replaced"
+        )
+    make_folder(spark, note)
+
+
+def replace(
+    spark: SparkSession, target: str, writer: DataFrameWriter, data_format: str = "parquet"
+) -> None:
+    """Save a job's output in place of its earlier version, partitions included."""
+    claim(spark, target)
+    writer.option("partitionOverwriteMode", "static").save(target, data_format, mode="overwrite")
+
+
 def write_once(spark: SparkSession, target: str, write: Callable[[str], None]) -> bool:
     """Have ``write`` produce the folder ``target``, unless it exists. Returns whether it ran.
 

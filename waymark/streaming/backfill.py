@@ -2,15 +2,15 @@
 
 This fills a job's tables and state before it goes live. The history lands in several loads, and
 the job is stopped and started again before the last one, which also proves that it can resume.
-Each function returns the job's table.
+Each function returns the job's table. With an ``output_dir``, the job stays there and can go on
+with new files in its ``landing`` folder.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from contextlib import ExitStack
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from waymark.plans.csv_etl import CSV_EVENTS_READ_SQL
 from waymark.reports import sql_fragments as sql
@@ -56,45 +56,50 @@ def _deliver(
                 follower.processAllAvailable()
 
 
-def backfill(raw: DataFrame, first: StreamJob, followers: Chain = ()) -> None:
+def backfill(
+    raw: DataFrame, first: StreamJob, followers: Chain = (), n_loads: int = N_LOADS
+) -> None:
     """Run raw events, in order of arrival, through a job and those that follow its table."""
     spark = raw.sparkSession
-    loads = split_into_loads(raw, "ingest_seq", N_LOADS)
-    staged = {f"{first.folder}/_staged/{number}": load for number, load in enumerate(loads)}
+    loads = split_into_loads(raw, "ingest_seq", n_loads)
+    staged = {f"{first.folder}/staged/{number}": load for number, load in enumerate(loads)}
     map_concurrently(spark, lambda path: staged[path].write.parquet(path), staged)
     landing = f"{first.folder}/landing"
     chain = [(first, follow_folder(spark, landing, schemas.EVENTS)), *followers]
     _deliver(list(staged), landing, chain, _state_partitions(raw))
 
 
-def _after_cleaning(
-    spark: SparkSession, data_dir: str, make_job: Callable[
-        ...,
-        StreamJob,
-    ], needs: Sequence[str], **static: DataFrame
-) -> DataFrame:
-    """Backfill a job on clean events, delivering only the columns that it and cleaning need."""
-    cleaner = ingest.CleanEvents(spark, scratch_folder(spark, "cleaning"))
-    job = make_job(spark, scratch_folder(spark, "stream"), **static)
-    columns = dict.fromkeys([*_CLEANING_NEEDS, "event_name", *needs])
-    raw = tables.EVENTS.read(spark, data_dir).select(*columns)
+def _after_cleaning(job: StreamJob, data_dir: str, needs: Sequence[str] = ()) -> DataFrame:
+    """Backfill a job behind a cleaning job of its own, with all columns or just those it needs."""
+    raw = tables.EVENTS.read(job.spark, data_dir)
+    if needs:
+        raw = raw.select(*_CLEANING_NEEDS, *needs)
+    cleaner = ingest.CleanEvents(job.spark, f"{job.folder}/cleaning")
     backfill(raw, cleaner, [(job, cleaner.follow())])
     return job.read()
 
 
-def stream_clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def _folder(spark: SparkSession, output_dir: str | None) -> str:
+    return output_dir or scratch_folder(spark, "stream")
+
+
+def stream_clean_events(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Clean events as they arrive and append them to the clean table exactly once."""
-    cleaner = ingest.CleanEvents(spark, scratch_folder(spark, "cleaning"))
-    backfill(tables.EVENTS.read(spark, data_dir), cleaner)
-    return cleaner.read()
+    job = ingest.CleanEvents(spark, _folder(spark, output_dir))
+    backfill(tables.EVENTS.read(spark, data_dir), job)
+    return job.read()
 
 
-def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quality_monitor(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Monitor the quality of arriving raw events per day of arrival."""
     users = tables.USERS.read(spark, data_dir)
-    monitor = ingest.QualityMonitor(spark, scratch_folder(spark, "stream"), users)
-    backfill(tables.EVENTS.read(spark, data_dir).select(*_CLEANING_NEEDS, "received_at"), monitor)
-    return monitor.read()
+    job = ingest.QualityMonitor(spark, _folder(spark, output_dir), users)
+    backfill(tables.EVENTS.read(spark, data_dir).select(*_CLEANING_NEEDS, "received_at"), job)
+    return job.read()
 
 
 STREAM_QUALITY_MONITOR_SQL = """
@@ -110,29 +115,41 @@ FROM deliveries e LEFT JOIN app_users u ON u.user_id = e.user_id GROUP BY ALL
 """
 
 
-def stream_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_activity(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep events, sessions and AI queries per user and day current."""
-    return _after_cleaning(spark, data_dir, metrics.DailyActivity, ["session_id"])
+    job = metrics.DailyActivity(spark, _folder(spark, output_dir))
+    return _after_cleaning(job, data_dir, ["event_name", "session_id"])
 
 
-def stream_north_star(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_north_star(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep the weekly count of users with an AI response current."""
-    return _after_cleaning(spark, data_dir, metrics.NorthStar, [])
+    job = metrics.NorthStar(spark, _folder(spark, output_dir))
+    return _after_cleaning(job, data_dir, ["event_name"])
 
 
 STREAM_NORTH_STAR_SQL = f"SELECT week_start, north_star_wau FROM ({NORTH_STAR_SQL})"
 
 
-def stream_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_user_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep each user's milestone flags and AI counts current."""
     users = tables.USERS.read(spark, data_dir)
-    return _after_cleaning(spark, data_dir, metrics.UserFeatures, [], users=users)
+    job = metrics.UserFeatures(spark, _folder(spark, output_dir), users)
+    return _after_cleaning(job, data_dir, ["event_name"])
 
 
-def stream_ab_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ab_monitor(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Watch the running experiment: the funnel per arm, with lift and z at every stage."""
     users = tables.USERS.read(spark, data_dir)
-    return _after_cleaning(spark, data_dir, metrics.ExperimentMonitor, [], users=users)
+    job = metrics.ExperimentMonitor(spark, _folder(spark, output_dir), users)
+    return _after_cleaning(job, data_dir, ["event_name"])
 
 
 STREAM_AB_MONITOR_SQL = f"""
@@ -149,10 +166,10 @@ FROM tested
 """
 
 
-def stream_ai_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ai_spend(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Track AI cost over sliding 24-hour windows, setting aside queries that arrive too late."""
-    whole_rows = StructType.fromDDL(schemas.EVENTS).names
-    return _after_cleaning(spark, data_dir, metrics.AiSpend, whole_rows)
+    job = metrics.AiSpend(spark, _folder(spark, output_dir))
+    return _after_cleaning(job, data_dir)
 
 
 STREAM_AI_SPEND_SQL = f"""
@@ -169,14 +186,18 @@ FROM windows GROUP BY window_start
 """
 
 
-def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Group arriving events into visits, which end after 30 minutes without activity."""
-    return _after_cleaning(spark, data_dir, revisable.Visits, [])
+    job = revisable.Visits(spark, _folder(spark, output_dir))
+    return _after_cleaning(job, data_dir, ["event_name"])
 
 
-def stream_unanswered_queries(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_unanswered_queries(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Raise an alert for every AI query that gets no response within a minute."""
-    return _after_cleaning(spark, data_dir, revisable.UnansweredQueries, ["session_id"])
+    job = revisable.UnansweredQueries(spark, _folder(spark, output_dir))
+    return _after_cleaning(job, data_dir, ["event_name", "session_id"])
 
 
 STREAM_UNANSWERED_QUERIES_SQL = f"""
@@ -209,9 +230,11 @@ def _restore_export_files(lines: DataFrame, folder: str) -> list[str]:
     return sorted(loads)
 
 
-def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_csv_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Pick up event CSV files as they land, each once, and set unreadable lines aside."""
-    job = ingest.CsvIngest(spark, scratch_folder(spark, "csv-stream"))
+    job = ingest.CsvIngest(spark, _folder(spark, output_dir))
     loads = _restore_export_files(tables.EVENT_LINES.read(spark, data_dir), f"{job.folder}/staged")
     landing = f"{job.folder}/landing"
     _deliver(loads, landing, [(job, ingest.follow_csv_exports(spark, landing))])
