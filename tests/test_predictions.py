@@ -46,12 +46,9 @@ def test_adjusted_retention_uses_the_exact_optimum(spark, awkward_dir):
     adopter, kept = users["ai_adopter"].to_numpy(), 100 * users["kept"].to_numpy()
     odds = np.exp(gradient_descent(inputs, adopter))
     weighted = np.average(kept[~adopter], weights=odds[~adopter])
-    expected = adopter.sum(), (
-        ~adopter
-    ).sum(), kept[adopter].mean(), kept[~adopter].mean(), weighted
-    assert tuple(
-        adjusted_adopter_retention(spark, awkward_dir).first()
-    ) == pytest.approx(expected, 1e-9)
+    sizes, plain = (adopter.sum(), (~adopter).sum()), (kept[adopter].mean(), kept[~adopter].mean())
+    result = adjusted_adopter_retention(spark, awkward_dir).first()
+    assert tuple(result) == pytest.approx((*sizes, *plain, weighted), rel=1e-9)
 
 
 @pytest.mark.parametrize(

@@ -89,6 +89,12 @@ def user_features(users: DataFrame, events: DataFrame, only: Sequence[str] = ())
     return tally(users, events, flags, counts).select(*users.columns, *flags, *counts)
 
 
+def event_features(events: DataFrame) -> DataFrame:
+    """The flags and counts of :func:`user_features` for each id that has any, batch or stream."""
+    relevant = events.where(is_event(*MILESTONES.values(), *AI_COUNTS.values()))
+    return relevant.groupBy("user_id").agg(*aliased(flags_of(MILESTONES) | counts_of(AI_COUNTS)))
+
+
 def segmentation_features(users: DataFrame, events: DataFrame) -> DataFrame:
     """Per user, the milestones and the volumes of use that segmentations work on."""
     facts = {

@@ -158,11 +158,9 @@ def uplift_validation(features: DataFrame, traits: Sequence[str] = SIGNUP_TRAITS
     is read out in each band. Targeting is worthwhile if the measured lift rises with the band.
     """
     halves = materialize(
-        features.where(F.col("experiment_group").isin(*ARMS)).select(
-            *traits, "experiment_group", "activated", (
-                F.xxhash64("user_id") < 0
-            ).alias("first_half")
-        )
+        features.where(F.col("experiment_group").isin(*ARMS))
+        .withColumn("first_half", F.xxhash64("user_id") < 0)
+        .select(*traits, "experiment_group", "activated", "first_half")
     )
     first, second = halves.where("first_half"), halves.where(~F.col("first_half"))
     scored = activation_uplift(first, second, traits).unionByName(

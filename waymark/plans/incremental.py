@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waymark.functions.columns import aliased, is_event, total
+from waymark.functions.columns import aliased, total
 from waymark.operators import cleaning, features
 from waymark.operators.features import AI_COUNTS, MILESTONES
 from waymark.operators.grouping import stack
@@ -91,26 +91,23 @@ class IncrementalTables:
     def _changed_users(self, users: DataFrame, new: DataFrame) -> DataFrame:
         """The rows of users who have new events, or who are new or changed in the users table."""
         traits = F.struct(*schemas.USER_COLUMNS[1:])
-        facts = {**features.flags_of(MILESTONES), **features.counts_of(AI_COUNTS)}
-        relevant = new.where(is_event(*MILESTONES.values(), *AI_COUNTS.values()))
+        facts = [*MILESTONES, *AI_COUNTS]
+        merged = {
+            **{name: F.max(name) for name in ("stored", "current", "has_news")},
+            **{name: F.count_if(name) > 0 for name in MILESTONES},
+            **{name: total(name) for name in AI_COUNTS},
+        }
         return (
             stack(
                 self._features.read().select("user_id", traits.alias("stored"), *facts),
                 users.select("user_id", traits.alias("current")),
-                relevant.groupBy("user_id").agg(*aliased(facts), F.lit(True).alias("has_news")),
+                features.event_features(new).withColumn("has_news", F.lit(True)),
             )
             .groupBy("user_id")
-            .agg(
-                *[
-                    F.max(name).alias(name)
-                    for name in ("stored", "current", "has_news", *MILESTONES)
-                ],
-                *[total(name).alias(name) for name in AI_COUNTS],
-            )
-            .select("user_id", "current.*", *facts, "stored", "has_news")
+            .agg(*aliased(merged))
+            .select("*", "current.*")
             .where(F.col("has_news") | ~traits.eqNullSafe(F.col("stored")))
-            .drop("stored", "has_news")
-            .fillna(False, list(MILESTONES))
+            .select(*schemas.USER_COLUMNS, *facts)
         )
 
 

@@ -28,7 +28,11 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
+    hadoop = spark._jvm.org.apache.hadoop
+    paths = hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    # Joined in the JVM, so that a long listing is one call and not one per entry.
+    listing = hadoop.util.StringUtils.join("\0\0", spark._jvm.java.util.Arrays.asList(paths))
+    names = (path.rsplit("/", 1)[1] for path in listing.split("\0\0") if path)
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 

@@ -30,9 +30,6 @@ class CleanEvents(StreamJob):
         firsts = updates.select(F.col("first_seq").alias("ingest_seq"))
         self.table.write(updates.drop("first_seq").join(firsts, "ingest_seq", "left_semi"), batch)
 
-    def read(self) -> DataFrame:
-        return self.table.read()
-
     def follow(self) -> DataFrame:
         """The clean table as a stream, for the jobs that build on it."""
         return follow_folder(self.spark, self.table.path, schemas.EVENTS)
@@ -45,8 +42,9 @@ class QualityMonitor(StreamJob):
         super().__init__(spark, folder)
         self.users = users
         counts = ", ".join(f"{name} bigint" for name in ("total_events", *quality.DEFECTS))
+        schema = f"received_date date, {counts}"
         self.table = CounterTable(
-            spark, f"{folder}/daily_quality", f"received_date date, {counts}", ["received_date"], 1
+            spark, f"{folder}/daily_quality", schema, ["received_date"], snapshot_every=1
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -67,9 +65,6 @@ class QualityMonitor(StreamJob):
         )
         self.table.write(counts.drop("count"), batch)
 
-    def read(self) -> DataFrame:
-        return self.table.read()
-
 
 def follow_csv_exports(spark: SparkSession, folder: str) -> DataFrame:
     """A stream of ``file_name, line_text`` from the export files that land under a folder."""

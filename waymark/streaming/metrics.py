@@ -52,9 +52,6 @@ class DailyActivity(StreamJob):
         counts = [F.count_if(name).alias(name) for name in ("n_events", "n_sessions", "ai_events")]
         self.table.write(updates.groupBy(*self.table.keys).agg(*counts), batch)
 
-    def read(self) -> DataFrame:
-        return self.table.read()
-
 
 class NorthStar(StreamJob):
     """The exact number of users with an AI response in each week."""
@@ -62,7 +59,9 @@ class NorthStar(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = "week_start date, north_star_wau bigint"
-        self.table = CounterTable(spark, f"{folder}/north_star", schema, ["week_start"], 1)
+        self.table = CounterTable(
+            spark, f"{folder}/north_star", schema, ["week_start"], snapshot_every=1
+        )
 
     def transform(self, stream: DataFrame) -> DataFrame:
         responses = stream.where(is_event(RESPONSE_RECEIVED))
@@ -73,9 +72,6 @@ class NorthStar(StreamJob):
         newcomers = updates.groupBy("week_start").agg(count_rows().alias("north_star_wau"))
         self.table.write(newcomers, batch)
 
-    def read(self) -> DataFrame:
-        return self.table.read()
-
 
 class UserFeatures(StreamJob):
     """Every user's milestone flags and AI counts. A batch upserts the users that it changes."""
@@ -93,16 +89,11 @@ class UserFeatures(StreamJob):
         self.table.write(self.users.withColumns(flags | counts), INITIAL_BATCH)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        facts = {**features.flags_of(MILESTONES), **features.counts_of(AI_COUNTS)}
-        relevant = stream.where(is_event(*MILESTONES.values(), *AI_COUNTS.values()))
-        return relevant.groupBy("user_id").agg(*aliased(facts))
+        return features.event_features(stream)
 
     def store(self, updates: DataFrame, batch: int) -> None:
         self.table.write(self.users.join(updates, "user_id"), batch)
 
-    def read(self) -> DataFrame:
-        return self.table.read()
-
 
 class ExperimentMonitor(StreamJob):
     """The funnel of each arm, with the lift and the test statistic at every stage."""
@@ -116,7 +107,9 @@ class ExperimentMonitor(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, users: DataFrame):
         super().__init__(spark, folder)
         self.users = users
-        self.table = UpsertTable(spark, f"{folder}/experiment_monitor", self._SCHEMA, ["stage"], 1)
+        self.table = UpsertTable(
+            spark, f"{folder}/experiment_monitor", self._SCHEMA, ["stage"], snapshot_every=1
+        )
 
     def prepare(self) -> None:
         nobody = self.users.withColumn("reached", F.lit(False))
@@ -139,9 +132,6 @@ class ExperimentMonitor(StreamJob):
         counts = stack(arrivals, self.table.read()).groupBy("stage").agg(*aliased(sizes | reached))
         self._publish(counts, batch)
 
-    def read(self) -> DataFrame:
-        return self.table.read()
-
     def _publish(self, counts: DataFrame, batch: int) -> None:
         result = experiments.with_two_proportion_test(counts).select(
             "stage",
@@ -172,9 +162,8 @@ class AiSpend(StreamJob):
         super().__init__(spark, folder)
         self.cost_per_query = Decimal(str(cost_per_query))
         self.late = AppendTable(spark, f"{folder}/late_queries", schemas.EVENTS)
-        self.table = CounterTable(
-            spark, f"{folder}/ai_spend", self._SCHEMA, ["window_start", "window_end"], 1
-        )
+        keys = ["window_start", "window_end"]
+        self.table = CounterTable(spark, f"{folder}/ai_spend", self._SCHEMA, keys, snapshot_every=1)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         queries = stream.where(is_event(QUERY_SUBMITTED))

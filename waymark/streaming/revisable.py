@@ -78,9 +78,6 @@ class Visits(StreamJob):
         )
         self.table.write(changes, batch)
 
-    def read(self) -> DataFrame:
-        return self.table.read()
-
 
 class UnansweredQueries(StreamJob):
     """An alert for every AI query that has no response in its session within the time limit.
@@ -88,6 +85,9 @@ class UnansweredQueries(StreamJob):
     The alert is raised with the query's batch and withdrawn if the response turns up later.
     """
 
+    _RESPONSES = "user_id string, session_id string, event_ts timestamp_ntz"
+    _ALERTS = "ingest_seq bigint, user_id string, session_id string, query_ts timestamp_ntz"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -96,15 +96,8 @@ class UnansweredQueries(StreamJob):
     ):
         super().__init__(spark, folder)
         self.within_seconds = within_seconds
-        session = "user_id string, session_id string"
-        self.responses = AppendTable(
-            spark, f"{folder}/responses", f"{session}, event_ts timestamp_ntz"
-        )
-        self.table = UpsertTable(
-            spark, f"{folder}/alerts", f"ingest_seq bigint, {session}, query_ts timestamp_ntz", [
-                "ingest_seq"
-            ]
-        )
+        self.responses = AppendTable(spark, f"{folder}/responses", self._RESPONSES)
+        self.table = UpsertTable(spark, f"{folder}/alerts", self._ALERTS, ["ingest_seq"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         dialogue = stream.where(is_event(QUERY_SUBMITTED, RESPONSE_RECEIVED))
@@ -129,6 +122,3 @@ class UnansweredQueries(StreamJob):
             F.col("answered") == F.col(REMOVED)
         )
         self.table.write(changes.drop("answered"), batch)
-
-    def read(self) -> DataFrame:
-        return self.table.read()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from waymark.sources import files
+from waymark.sources.batch_tables import AppendTable, KeyedTable
 
 # Used unless the session says otherwise.
 DEFAULTS = {
@@ -74,6 +75,8 @@ class StreamJob(ABC):
     Starting it again on the same folder resumes it, without loss or double counting.
     """
 
+    table: AppendTable | KeyedTable
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
 
@@ -88,9 +91,9 @@ class StreamJob(ABC):
     def store(self, updates: DataFrame, batch: int) -> None:
         """Write one batch of :meth:`transform`. A repeated batch must change nothing."""
 
-    @abstractmethod
     def read(self) -> DataFrame:
         """The job's table as of the last complete batch."""
+        return self.table.read()
 
     def start(
         self, stream: DataFrame, every: str | None = None, state_partitions: int | None = None
