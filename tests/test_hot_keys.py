@@ -57,18 +57,23 @@ def test_only_busy_users_are_salted(spark):
     assert skew.salts_for_busy_users(events_frame(spark, events)) == {"hot": 3}
 
 
-@pytest.mark.parametrize("salts", [{}, {"hot": 5}])
-def test_salting_does_not_change_the_next_time(spark, salts):
-    events = [event("hot", moment=f"2025-01-{day:02}") for day in range(1, 29)] + [event("early")]
-    anchors = [(name, at("2025-01-09 12:00")) for name in ("hot", "early", "silent")]
-    result = skew.with_next_time(
+@pytest.mark.parametrize("salts", [{}, {"hot": 5}, {"early": 2, "hot": 5, "silent": 3}])
+def test_salting_does_not_change_the_next_times(spark, monkeypatch, salts):
+    monkeypatch.setattr(ordering, "salts_for_busy_users", lambda events: salts)
+    events = [event("hot", ("even", "odd")[day % 2], f"2025-01-{day:02}") for day in range(1, 29)]
+    events += [event("early", "even", "2025-01-02"), event("early", "odd", "2025-01-21")]
+    anchors = [(name, at("2025-01-09")) for name in ("hot", "early", "silent")]
+    result = ordering.with_next_times(
         frame(spark, "user_id string, since timestamp_ntz", anchors),
         events_frame(spark, events),
         "since",
-        "next",
-        salts,
+        {"first": "even", "second": "odd"},
     )
-    assert column(result, "next", "user_id") == [None, at("2025-01-10"), None]
+    assert sorted(result.drop("since").collect()) == [
+        ("early", None, None),
+        ("hot", at("2025-01-10"), at("2025-01-11")),
+        ("silent", None, None),
+    ]
 
 
 def test_heavy_users_are_found_among_many_light_ones(spark):

@@ -17,8 +17,7 @@ from waymark.functions.ratios import percent, priced, ratio
 from waymark.functions.times import day_of, month_of
 from waymark.operators.features import AI_COUNTS, MILESTONES, tally
 from waymark.operators.grouping import stack
-from waymark.operators.ordering import EVENT_ORDER
-from waymark.operators.skew import salts_for_busy_users, with_next_time
+from waymark.operators.ordering import EVENT_ORDER, with_next_times
 from waymark.sources.scratch import materialize
 
 
@@ -248,8 +247,8 @@ def subscription_survival(events: DataFrame, horizon: Column) -> DataFrame:
         .where(F.col("started_at").isNotNull())
     )
     cancellations = known.where(is_event(SUBSCRIPTION_CANCELLED))
-    salts = salts_for_busy_users(cancellations)
-    spells = with_next_time(starts, cancellations, "started_at", "cancelled_at", salts)
+    ending = {"cancelled_at": SUBSCRIPTION_CANCELLED}
+    spells = with_next_times(starts, cancellations, "started_at", ending)
 
     length = F.datediff(day_of(F.coalesce("cancelled_at", horizon)), day_of("started_at"))
     group = Window.partitionBy("ai_adopter")

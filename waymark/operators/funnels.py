@@ -17,8 +17,8 @@ from waymark.functions.ratios import percent
 from waymark.functions.times import MICROS_PER_HOUR, MICROS_PER_SECOND, micros_between, midnight
 from waymark.operators.features import flags_of, tally
 from waymark.operators.grouping import SEGMENT_KEYS, one_row, require_columns, segment_totals
+from waymark.operators.ordering import EVENT_ORDER, with_next_times
 from waymark.operators.percentiles import exact_percentiles
-from waymark.operators.skew import salts_for_busy_users, with_next_time
 from waymark.sources.scratch import materialize
 
 _WAIT_BUCKET = 10 * MICROS_PER_SECOND
@@ -167,18 +167,10 @@ def stage_times(
     The first stage is reached at the start of the signup date. Each later one is reached at the
     user's earliest event of its name that is not before the stage ahead of it.
     """
-    columns = _stage_columns(stages)
-    steps = materialize(
-        events.where(is_event(*stages[1:])).select(
-            "user_id", "event_name", "event_ts", "ingest_seq"
-        )
-    )
-    salts = salts_for_busy_users(steps)
-    progress = users.select("user_id", midnight("signup_date").alias("stage_1"))
-    for previous, current in pairwise(columns):
-        candidates = steps.where(is_event(columns[current]))
-        progress = with_next_time(progress, candidates, previous, current, salts)
-    return progress
+    (start, _), *steps = _stage_columns(stages).items()
+    relevant = events.where(is_event(*stages[1:])).select("user_id", "event_name", *EVENT_ORDER)
+    signups = users.select("user_id", midnight("signup_date").alias(start))
+    return with_next_times(signups, materialize(relevant), start, dict(steps))
 
 
 def ordered_funnel(

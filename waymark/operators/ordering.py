@@ -1,11 +1,13 @@
 """Looking backward and forward along a user's events without giving the user to one task."""
 
 from collections.abc import Mapping, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waymark.functions.columns import aliased
+from waymark.functions.columns import aliased, is_event
+from waymark.operators.skew import salted_join, salts_for_busy_users
 from waymark.session import shuffle_partitions
 from waymark.sources.scratch import materialize
 
@@ -56,3 +58,41 @@ def with_preceding(
         .join(F.broadcast(carried), "slice")
         .select(*events.columns, *[or_carried(name).alias(name) for name in values])
     )
+
+
+def with_next_times(
+    anchors: DataFrame, events: DataFrame, since: str, steps: Mapping[str, str]
+) -> DataFrame:
+    """Follow each user from their time ``since`` through ``steps``, columns with event names.
+
+    Each added column is the user's earliest event of that name that is not before the column
+    ahead of it. ``anchors`` has one row per user; ``events`` is read several times.
+
+    Ordinary users take all steps after one shuffle. Users with more events than a task's fair
+    share take one salted join per step instead.
+    """
+    salts = salts_for_busy_users(events)
+    busy = F.col("user_id").isin(*salts)
+    chain = list(pairwise([since, *steps]))
+
+    def earliest(previous: str, current: str) -> Column:
+        in_time = is_event(steps[current]) & (F.col("event_ts") >= F.col(previous))
+        return F.min(F.when(in_time, F.col("event_ts")))
+
+    ordinary = anchors.where(~busy).join(events.where(~busy), "user_id", "left")
+    for previous, current in chain:
+        reached = earliest(previous, current).over(Window.partitionBy("user_id"))
+        ordinary = ordinary.withColumn(current, reached)
+    ordinary = ordinary.select(*anchors.columns, *steps).distinct()
+    if not salts:
+        return ordinary
+
+    progress = anchors.where(busy)
+    for previous, current in chain:
+        candidates = events.where(busy & is_event(steps[current]))
+        progress = (
+            salted_join(progress, candidates, ["user_id"], "left", salts)
+            .groupBy(*progress.columns)
+            .agg(earliest(previous, current).alias(current))
+        )
+    return ordinary.unionByName(progress)

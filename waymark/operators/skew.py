@@ -75,16 +75,3 @@ def salted_join(
     copies = per_key.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     spread = events.withColumn("salt", F.pmod(F.hash("ingest_seq"), n_salts))
     return copies.join(spread, [*keys, "salt"], how).drop("salt")
-
-
-def with_next_time(
-    anchors: DataFrame, events: DataFrame, since: str, name: str, salts: Mapping[str, int]
-) -> DataFrame:
-    """Add as ``name`` each user's earliest ``event_ts`` at or after their time ``since``."""
-    times = events.select("user_id", "event_ts", "ingest_seq")
-    in_time = F.when(F.col("event_ts") >= F.col(since), F.col("event_ts"))
-    return (
-        salted_join(anchors, times, ["user_id"], "left", salts)
-        .groupBy(*anchors.columns)
-        .agg(F.min(in_time).alias(name))
-    )
