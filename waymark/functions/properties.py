@@ -19,8 +19,10 @@ def assistant_properties(properties: ColumnOrName) -> Column:
     Spark's reader ignores whatever follows the first value and salvages the start of a cut-off
     one. Reading the text as a member of an envelope, followed by an end mark, exposes both.
     """
+    text = as_column(properties)
     # The reader would also turn a latency of -0 into the valid text "0".
-    body = F.regexp_replace(as_column(properties), r'("latency_ms"\s*:\s*-0)(?=\s*[,}])', "$1.0")
+    signed_zero = r'("latency_ms"\s*:\s*-0)(?=\s*[,}])'
+    body = F.when(text.contains("-0"), F.regexp_replace(text, signed_zero, "$1.0")).otherwise(text)
     envelope = F.concat(F.lit('{"body":'), body, F.lit(',"complete":true}'))
     schema = f"body struct<{_FIELDS}>, complete boolean, broken string"
     read = F.array(F.from_json(envelope, schema, _STRICT_JSON))

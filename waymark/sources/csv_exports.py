@@ -104,8 +104,13 @@ def parse_users(lines: DataFrame) -> DataFrame:
 
 
 def _records(lines: DataFrame, header: Sequence[str]) -> DataFrame:
+    """Add the struct ``record`` of a line's fields as text; null for a malformed line."""
     text = F.col("line_text")
-    sound = text.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(header) - 1}}}\z")
+    grammar = rf"\A{_FIELD}(?:,{_FIELD}){{{len(header) - 1}}}\z"
+    # Most lines have no quotes, and counting their commas is much cheaper than the grammar.
+    sound = F.when(text.contains('"'), text.rlike(grammar)).otherwise(
+        F.size(F.split(text, ",")) == len(header)
+    )
     schema = ", ".join(f"`{name}` string" for name in header)
     return lines.where(~text.isin("", ",".join(header))).withColumn(
         "record", F.when(sound, F.from_csv(text, schema, _RFC_4180))
@@ -113,7 +118,7 @@ def _records(lines: DataFrame, header: Sequence[str]) -> DataFrame:
 
 
 def _fields(header: Sequence[str]) -> dict[str, Column]:
-    return {name: F.nullif(F.col("record")[name], F.lit("")) for name in header}
+    return {name: F.col("record")[name] for name in header}
 
 
 def _typed(text: Column, pattern: str, data_type: str) -> Column:
