@@ -78,3 +78,11 @@ def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
     first, second = (scratch.scratch_folder(spark, "test") for _ in range(2))
     assert first != second
     assert first.startswith(scratch.checkpoint_root(spark))
+
+
+def test_a_work_folder_takes_only_itself_away(spark):
+    neighbour = scratch.scratch_folder(spark, "test")
+    with scratch.work_folder(spark, "test") as folder:
+        files.make_folder(spark, f"{folder}/inner")
+    assert not files.exists(spark, folder)
+    assert files.exists(spark, neighbour)

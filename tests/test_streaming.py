@@ -7,9 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import arrow_table, at, column, event, user, users_frame
+from tests.builders import arrow_table, at, column, event, user, users_frame, write_folder
 from waymark.sources import schemas
 from waymark.streaming import ingest, metrics, revisable
+from waymark.streaming.backfill import stream_north_star
 from waymark.streaming.live import run_stream
 from waymark.streaming.runtime import StreamJob, follow_folder
 
@@ -112,6 +113,20 @@ def test_a_query_that_arrives_too_late_goes_to_the_side_table(spark, tmp_path):
     assert {row[2:] for row in job.read().collect()} == {(1, 1, 0.012)}
 
 
+def test_a_backfilled_job_goes_on_live(spark, tmp_path):
+    def response(user_id, **columns):
+        return event(user_id, "ai_response_received", **columns)
+
+    history = [response("a", event_id="old"), response("b"), response("a")]
+    output = tmp_path / "north_star"
+    stream_north_star(spark, write_folder(tmp_path / "raw", app_events=history), str(output))
+    news = [response("copy", event_id="old"), response("a"), response("c")]
+    pq.write_table(arrow_table(schemas.EVENTS, news), output / "landing" / "news.parquet")
+    run_stream(spark, "clean_events", f"{output}/landing", f"{output}/cleaning")
+    weeks = run_stream(spark, "north_star", f"{output}/cleaning/clean_events", str(output))
+    assert column(weeks, "north_star_wau") == [3]
+
+
 def test_each_csv_file_is_picked_up_once(spark, tmp_path):
     landing, output = tmp_path / "landing", str(tmp_path / "output")
     landing.mkdir()

@@ -20,7 +20,7 @@ from waymark.reports import (
 )
 from waymark.session import map_concurrently
 from waymark.sources import files, tables
-from waymark.sources.scratch import materialize, scratch_folder
+from waymark.sources.scratch import materialize, scratch_folder, work_folder
 
 SERVED_REPORTS = (
     segments.segment_counts,
@@ -72,14 +72,14 @@ def report_json_export(
     reports: Sequence[Report] = SERVED_REPORTS,
 ) -> DataFrame:
     """Export each served report to a folder of its name. Raw tables are processed once, first."""
-    output_dir = output_dir or scratch_folder(spark, "export")
-    processed_dir = data_dir
     if not tables.CLEAN_EVENTS.exists(spark, data_dir):
-        processed_dir = scratch_folder(spark, "processed")
-        ensure_processed_tables(spark, data_dir, processed_dir)
+        with work_folder(spark, "processed") as processed_dir:
+            ensure_processed_tables(spark, data_dir, processed_dir)
+            return report_json_export(spark, processed_dir, output_dir, reports)
+    output_dir = output_dir or scratch_folder(spark, "export")
 
     def export(report: Report) -> DataFrame:
-        check = export_json(report(spark, processed_dir), f"{output_dir}/{report.__name__}")
+        check = export_json(report(spark, data_dir), f"{output_dir}/{report.__name__}")
         return check.select(F.lit(report.__name__).alias("report_name"), "*")
 
     return stack(*map_concurrently(spark, export, reports))

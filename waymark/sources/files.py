@@ -1,7 +1,8 @@
 """Folder operations on any file system that the session's Hadoop configuration can reach."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrameWriter, SparkSession
 
@@ -47,6 +48,17 @@ def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     return folder
 
 
+@contextmanager
+def passing_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+    """Like :func:`make_temporary_folder`, but the new folder is removed when the block ends."""
+    folder = make_temporary_folder(spark, parent, label)
+    file_system, location = _locate(spark, folder)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a name that is not taken yet."""
     file_system, destination = _locate(spark, target)

@@ -1,6 +1,7 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder."""
 
 import tempfile
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,6 +28,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return files.make_temporary_folder(spark, checkpoint_root(spark), f"waymark-{label}")
 
 
+def work_folder(spark: SparkSession, label: str) -> AbstractContextManager[str]:
+    """A new shared folder that lasts as long as a ``with`` block."""
+    return files.passing_folder(spark, checkpoint_root(spark), f"waymark-{label}")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage. The copy survives the loss of any executor."""
     checkpoint_root(rows.sparkSession)

@@ -6,8 +6,9 @@ Each function returns the job's table. With an ``output_dir``, the job stays the
 with new files in its ``landing`` folder.
 """
 
-from collections.abc import Sequence
-from contextlib import ExitStack
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack, nullcontext
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from waymark.reports.experiments import TESTED_SQL, arm_counts_sql
 from waymark.session import map_concurrently, shuffle_partitions
 from waymark.sources import files, schemas, tables
 from waymark.sources.loads import split_into_loads
-from waymark.sources.scratch import scratch_folder
+from waymark.sources.scratch import scratch_folder, work_folder
 from waymark.streaming import ingest, metrics, revisable
 from waymark.streaming.runtime import StreamJob, follow_folder
 
@@ -56,50 +57,55 @@ def _deliver(
                 follower.processAllAvailable()
 
 
-def backfill(
-    raw: DataFrame, first: StreamJob, followers: Chain = (), n_loads: int = N_LOADS
-) -> None:
-    """Run raw events, in order of arrival, through a job and those that follow its table."""
-    spark = raw.sparkSession
+def backfill(job: StreamJob, raw: DataFrame, work_dir: str, n_loads: int = N_LOADS) -> None:
+    """Run raw events through a job in order of arrival, by way of ``work_dir/landing``.
+
+    A job that follows the clean table gets a cleaning job ahead of it, in ``work_dir/cleaning``.
+    """
+    spark = job.spark
     loads = split_into_loads(raw, "ingest_seq", n_loads)
-    staged = {f"{first.folder}/staged/{number}": load for number, load in enumerate(loads)}
+    staged = {f"{work_dir}/staged/{number}": load for number, load in enumerate(loads)}
     map_concurrently(spark, lambda path: staged[path].write.parquet(path), staged)
-    landing = f"{first.folder}/landing"
-    chain = [(first, follow_folder(spark, landing, schemas.EVENTS)), *followers]
+    landing = f"{work_dir}/landing"
+    deliveries = follow_folder(spark, landing, schemas.EVENTS)
+    chain = [(job, deliveries)]
+    if job.follows_clean_table:
+        cleaner = ingest.CleanEvents(spark, f"{work_dir}/cleaning")
+        chain = [(cleaner, deliveries), (job, cleaner.follow())]
     _deliver(list(staged), landing, chain, _state_partitions(raw))
 
 
-def _after_cleaning(job: StreamJob, data_dir: str, needs: Sequence[str] = ()) -> DataFrame:
-    """Backfill a job behind a cleaning job of its own, with all columns or just those it needs."""
-    raw = tables.EVENTS.read(job.spark, data_dir)
-    if needs:
-        raw = raw.select(*_CLEANING_NEEDS, *needs)
-    cleaner = ingest.CleanEvents(job.spark, f"{job.folder}/cleaning")
-    backfill(raw, cleaner, [(job, cleaner.follow())])
+def _backfilled(
+    make_job: Callable[[SparkSession, str], StreamJob], raw: DataFrame, output_dir: str | None
+) -> DataFrame:
+    spark = raw.sparkSession
+    job = make_job(spark, output_dir or scratch_folder(spark, "stream"))
+    with nullcontext(output_dir) if output_dir else work_folder(spark, "backfill") as work_dir:
+        backfill(job, raw, work_dir)
     return job.read()
 
 
-def _folder(spark: SparkSession, output_dir: str | None) -> str:
-    return output_dir or scratch_folder(spark, "stream")
+def _history(spark: SparkSession, data_dir: str, *needed: str) -> DataFrame:
+    """The raw events with the columns that cleaning and a job need; whole if it names none."""
+    raw = tables.EVENTS.read(spark, data_dir)
+    return raw.select(*_CLEANING_NEEDS, *needed) if needed else raw
 
 
 def stream_clean_events(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Clean events as they arrive and append them to the clean table exactly once."""
-    job = ingest.CleanEvents(spark, _folder(spark, output_dir))
-    backfill(tables.EVENTS.read(spark, data_dir), job)
-    return job.read()
+    raw = _history(spark, data_dir)
+    return _backfilled(ingest.CleanEvents, raw, output_dir)
 
 
 def stream_quality_monitor(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Monitor the quality of arriving raw events per day of arrival."""
-    users = tables.USERS.read(spark, data_dir)
-    job = ingest.QualityMonitor(spark, _folder(spark, output_dir), users)
-    backfill(tables.EVENTS.read(spark, data_dir).select(*_CLEANING_NEEDS, "received_at"), job)
-    return job.read()
+    raw = _history(spark, data_dir, "received_at")
+    job = partial(ingest.QualityMonitor, users=tables.USERS.read(spark, data_dir))
+    return _backfilled(job, raw, output_dir)
 
 
 STREAM_QUALITY_MONITOR_SQL = """
@@ -119,16 +125,16 @@ def stream_daily_activity(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep events, sessions and AI queries per user and day current."""
-    job = metrics.DailyActivity(spark, _folder(spark, output_dir))
-    return _after_cleaning(job, data_dir, ["event_name", "session_id"])
+    raw = _history(spark, data_dir, "event_name", "session_id")
+    return _backfilled(metrics.DailyActivity, raw, output_dir)
 
 
 def stream_north_star(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep the weekly count of users with an AI response current."""
-    job = metrics.NorthStar(spark, _folder(spark, output_dir))
-    return _after_cleaning(job, data_dir, ["event_name"])
+    raw = _history(spark, data_dir, "event_name")
+    return _backfilled(metrics.NorthStar, raw, output_dir)
 
 
 STREAM_NORTH_STAR_SQL = f"SELECT week_start, north_star_wau FROM ({NORTH_STAR_SQL})"
@@ -138,18 +144,18 @@ def stream_user_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep each user's milestone flags and AI counts current."""
-    users = tables.USERS.read(spark, data_dir)
-    job = metrics.UserFeatures(spark, _folder(spark, output_dir), users)
-    return _after_cleaning(job, data_dir, ["event_name"])
+    raw = _history(spark, data_dir, "event_name")
+    job = partial(metrics.UserFeatures, users=tables.USERS.read(spark, data_dir))
+    return _backfilled(job, raw, output_dir)
 
 
 def stream_ab_monitor(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Watch the running experiment: the funnel per arm, with lift and z at every stage."""
-    users = tables.USERS.read(spark, data_dir)
-    job = metrics.ExperimentMonitor(spark, _folder(spark, output_dir), users)
-    return _after_cleaning(job, data_dir, ["event_name"])
+    raw = _history(spark, data_dir, "event_name")
+    job = partial(metrics.ExperimentMonitor, users=tables.USERS.read(spark, data_dir))
+    return _backfilled(job, raw, output_dir)
 
 
 STREAM_AB_MONITOR_SQL = f"""
@@ -168,8 +174,8 @@ FROM tested
 
 def stream_ai_spend(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Track AI cost over sliding 24-hour windows, setting aside queries that arrive too late."""
-    job = metrics.AiSpend(spark, _folder(spark, output_dir))
-    return _after_cleaning(job, data_dir)
+    raw = _history(spark, data_dir)
+    return _backfilled(metrics.AiSpend, raw, output_dir)
 
 
 STREAM_AI_SPEND_SQL = f"""
@@ -188,16 +194,16 @@ FROM windows GROUP BY window_start
 
 def stream_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Group arriving events into visits, which end after 30 minutes without activity."""
-    job = revisable.Visits(spark, _folder(spark, output_dir))
-    return _after_cleaning(job, data_dir, ["event_name"])
+    raw = _history(spark, data_dir, "event_name")
+    return _backfilled(revisable.Visits, raw, output_dir)
 
 
 def stream_unanswered_queries(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Raise an alert for every AI query that gets no response within a minute."""
-    job = revisable.UnansweredQueries(spark, _folder(spark, output_dir))
-    return _after_cleaning(job, data_dir, ["event_name", "session_id"])
+    raw = _history(spark, data_dir, "event_name", "session_id")
+    return _backfilled(revisable.UnansweredQueries, raw, output_dir)
 
 
 STREAM_UNANSWERED_QUERIES_SQL = f"""
@@ -234,7 +240,7 @@ def stream_csv_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Pick up event CSV files as they land, each once, and set unreadable lines aside."""
-    job = ingest.CsvIngest(spark, _folder(spark, output_dir))
+    job = ingest.CsvIngest(spark, output_dir or scratch_folder(spark, "stream"))
     loads = _restore_export_files(tables.EVENT_LINES.read(spark, data_dir), f"{job.folder}/staged")
     landing = f"{job.folder}/landing"
     _deliver(loads, landing, [(job, ingest.follow_csv_exports(spark, landing))])

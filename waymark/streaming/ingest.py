@@ -18,6 +18,8 @@ class CleanEvents(StreamJob):
     by the state, and meet its verdicts within their batch.
     """
 
+    follows_clean_table = False
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.table = AppendTable(spark, f"{folder}/clean_events", schemas.EVENTS)
@@ -38,6 +40,8 @@ class CleanEvents(StreamJob):
 class QualityMonitor(StreamJob):
     """Count the raw events and their defects per day of arrival."""
 
+    follows_clean_table = False
+
     def __init__(self, spark: SparkSession, folder: str, users: DataFrame):
         super().__init__(spark, folder)
         self.users = users
@@ -76,6 +80,8 @@ def follow_csv_exports(spark: SparkSession, folder: str) -> DataFrame:
 class CsvIngest(StreamJob):
     """Type the lines of arriving event exports, and quarantine those that cannot be read."""
 
+    follows_clean_table = False
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.events = AppendTable(

@@ -76,6 +76,8 @@ class StreamJob(ABC):
     """
 
     table: AppendTable | KeyedTable
+    # Whether the job's input is the clean table rather than raw deliveries.
+    follows_clean_table = True
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
