@@ -1,4 +1,4 @@
-"""Comparing a Spark result with rows stated in DuckDB's SQL."""
+"""Comparing a Spark result with rows stated in DuckDB's SQL, and measuring its scan."""
 
 import math
 from collections.abc import Iterable, Sequence
@@ -61,3 +61,9 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
     columns, rows = run_sql(data_dir, statement)
     assert result.dtypes == columns, f"{result.dtypes} != {columns}"
     assert_same_rows(result.collect(), rows)
+
+
+def rows_scanned(collected: DataFrame) -> int:
+    """How many rows a plan without shuffles took from its files when it was collected."""
+    scan = collected._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()

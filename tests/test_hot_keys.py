@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import at, column, event, events_frame, frame
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, rows_scanned
 from waymark.operators import ordering, skew
 from waymark.operators.percentiles import exact_percentiles
-from waymark.operators.periods import MAX_PERIODS, touched_periods
+from waymark.operators.periods import MAX_PERIODS, dated, touched_periods
 from waymark.sources.scratch import materialize
 
 
@@ -115,7 +115,20 @@ def test_touched_periods_stay_few_and_cover_every_event(spark):
     events = events_frame(spark, [event("a", moment=f"{day} 23:59:59") for day in days])
     periods = touched_periods(events)
     assert len(periods.runs) == MAX_PERIODS
-    assert events.where(periods.contain("event_ts")).count() == 50
-    just_before = events_frame(spark, [event("a", moment=f"{days[-1] - timedelta(days=1)} 23:59")])
-    assert just_before.where(periods.contain("event_ts", margin_seconds=59)).isEmpty()
-    assert not just_before.where(periods.contain("event_ts", margin_seconds=60)).isEmpty()
+    assert dated(events).where(periods.contain()).count() == 50
+
+
+@pytest.mark.parametrize(("margin", "last_day"), [(59, 1), (60, 2)])
+def test_a_margin_reaches_over_midnight(spark, margin, last_day):
+    events = events_frame(spark, [event("a", moment="2025-01-01 23:59")])
+    assert touched_periods(events, margin).runs == ((date(2025, 1, 1), date(2025, 1, last_day)),)
+
+
+def test_a_stored_table_is_scanned_only_in_the_touched_periods(spark, tmp_path):
+    moment = F.expr("timestamp_ntz'2025-01-01' + make_dt_interval(id % 200)")
+    history = spark.range(0, 400_000, numPartitions=1).select(moment.alias("event_ts"))
+    dated(history).write.parquet(str(tmp_path / "history"))
+    periods = touched_periods(events_frame(spark, [event("a", moment="2025-02-02")]))
+    nearby = spark.read.parquet(str(tmp_path / "history")).where(periods.contain())
+    assert len(nearby.collect()) == 2000
+    assert rows_scanned(nearby) <= 40_000

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import at, column, event, events_frame, frame, user, users_frame, write_folder
-from tests.comparison import assert_matches_sql, assert_same_rows, sql_rows
+from tests.comparison import assert_matches_sql, assert_same_rows, rows_scanned, sql_rows
 from waymark.plans import csv_etl, etl, export, publish, quarantine, refresh, sql_pack
 from waymark.plans.incremental import IncrementalTables, incremental_event_merge
 from waymark.plans.user_merge import CanonicalUsers
@@ -39,6 +39,28 @@ def test_etl_stores_three_tables_and_a_second_run_replaces_them(
     assert column(etl.etl_processed_tables(spark, tiny_dir, output), "rows_written") == [1, 1, 1]
 
 
+def test_reports_refuse_the_output_of_a_failed_etl_run(spark, tiny_dir, tmp_path):
+    output = str(tmp_path / "processed")
+    users, raw = (table.read(spark, tiny_dir) for table in (tables.USERS, tables.EVENTS))
+    failing_users = users.withColumn("plan", F.raise_error("lost").cast("string"))
+    with pytest.raises(Exception, match="lost"):
+        etl.write_processed_tables(failing_users, raw, output)
+    with pytest.raises(tables.MissingInputError, match="running or has failed"):
+        funnels.funnel(spark, output)
+    etl.write_processed_tables(users, raw, output)
+    assert funnels.funnel(spark, output).first().users_reached == 1
+
+
+def test_readers_of_stored_clean_events_can_skip_other_events(spark, tmp_path):
+    events = spark.range(0, 400_000, numPartitions=1).selectExpr(
+        "timestamp_ntz'2025-01-01' AS event_ts", "string(id % 20) AS event_name"
+    )
+    etl.clean_events_writer(events).parquet(tables.CLEAN_EVENTS.path(str(tmp_path)))
+    one_kind = tables.CLEAN_EVENTS.read(spark, str(tmp_path)).where("event_name = '7'")
+    assert len(one_kind.collect()) == 20_000
+    assert rows_scanned(one_kind) <= 40_000
+
+
 def test_a_job_does_not_replace_what_it_did_not_write(spark, tiny_dir, tmp_path):
     foreign = Path(tables.CLEAN_EVENTS.path(str(tmp_path)))
     foreign.write_text("somebody else's file")

@@ -1,7 +1,11 @@
-"""The stretches of time that a batch of events touches, to read only those of a stored table."""
+"""The stretches of time that a batch of events touches, to read only those of a stored table.
+
+Spark lets Parquet skip data by a date but not by a zone-less time, so such tables store date
+columns and are sorted by them.
+"""
 
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 from functools import reduce
 from itertools import pairwise
 from operator import or_
@@ -9,7 +13,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waymark.functions.times import day_of, midnight, seconds
+from waymark.functions.times import day_of, seconds
 
 # Beyond this many periods the shortest gaps are closed, which only makes a filter pass more.
 MAX_PERIODS = 32
@@ -17,32 +21,34 @@ MAX_PERIODS = 32
 
 @dataclass(frozen=True)
 class Periods:
-    """Runs of whole days, each given by its first day and the day after its last."""
+    """Runs of days, each given by its first and its last."""
 
     runs: tuple[tuple[date, date], ...]
 
-    def overlap(self, start: str, end: str, margin_seconds: int = 0) -> Column:
-        """Whether a span comes within the margin of a period. Parquet can evaluate this filter."""
-        margin = seconds(margin_seconds)
-        tests = [
-            (F.col(end) >= midnight(F.lit(first)) - margin)
-            & (F.col(start) < midnight(F.lit(after)) + margin)
-            for first, after in self.runs
-        ]
+    def overlap(self, start_date: str, end_date: str) -> Column:
+        """Whether a span of dates shares a day with a period."""
+        start, end = F.col(start_date), F.col(end_date)
+        tests = [(end >= first) & (start <= last) for first, last in self.runs]
         return reduce(or_, tests, F.lit(False))
 
-    def contain(self, moment: str, margin_seconds: int = 0) -> Column:
-        """Whether a time lies within the margin of a period."""
-        return self.overlap(moment, moment, margin_seconds)
+    def contain(self, day: str = "event_date") -> Column:
+        """Whether a date lies in a period."""
+        return self.overlap(day, day)
+
+
+def dated(rows: DataFrame, moment: str = "event_ts") -> DataFrame:
+    """Rows with the ``event_date`` of a time, and sorted by it within each task."""
+    return rows.withColumn("event_date", day_of(moment)).sortWithinPartitions("event_date")
 
 
-def touched_periods(events: DataFrame) -> Periods:
-    """Periods that cover the dates of all these clean events, of which there are at most 3,653."""
-    days = sorted(row[0] for row in events.select(day_of("event_ts")).distinct().collect())
+def touched_periods(events: DataFrame, margin_seconds: int = 0) -> Periods:
+    """Periods that cover these clean events and a margin around each: some 3,653 days at most."""
+    moment, margin = F.col("event_ts"), seconds(margin_seconds)
+    touched = F.explode(F.sequence(day_of(moment - margin), day_of(moment + margin)))
+    days = sorted(row[0] for row in events.select(touched).distinct().collect())
     if not days:
         return Periods(())
-    one_day = timedelta(days=1)
-    gaps = [(last + one_day, first) for last, first in pairwise(days) if first - last > one_day]
+    gaps = [(last, first) for last, first in pairwise(days) if (first - last).days > 1]
     longest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_PERIODS - 1]
-    edges = [days[0], *(edge for gap in sorted(longest) for edge in gap), days[-1] + one_day]
+    edges = [days[0], *(edge for gap in sorted(longest) for edge in gap), days[-1]]
     return Periods(tuple(zip(edges[::2], edges[1::2], strict=True)))

@@ -29,17 +29,19 @@ def clean_events_writer(events: DataFrame) -> DataFrameWriter:
 def write_processed_tables(users: DataFrame, raw: DataFrame, output_dir: str) -> None:
     """Write clean events, daily activity and user features, replacing those of an earlier run.
 
-    The raw events are cleaned once; the other two tables are built from the stored result.
+    The raw events are cleaned once; the other two tables are built from the stored result. Until
+    all three are written, reports refuse the folder.
     """
     spark = raw.sparkSession
-    writer = clean_events_writer(cleaning.clean_events(raw))
-    files.replace(spark, tables.CLEAN_EVENTS.path(output_dir), writer)
-    events = tables.CLEAN_EVENTS.read(spark, output_dir)
-    derived = {
-        tables.DAILY_ACTIVITY.path(output_dir): features.user_daily_activity(events),
-        tables.USER_FEATURES.path(output_dir): features.user_features(users, events),
-    }
-    map_concurrently(spark, lambda path: files.replace(spark, path, derived[path].write), derived)
+    with files.updating(spark, output_dir):
+        writer = clean_events_writer(cleaning.clean_events(raw))
+        files.replace(spark, tables.CLEAN_EVENTS.path(output_dir), writer)
+        events = tables.CLEAN_EVENTS.read(spark, output_dir)
+        derived = {
+            tables.DAILY_ACTIVITY.path(output_dir): features.user_daily_activity(events).write,
+            tables.USER_FEATURES.path(output_dir): features.user_features(users, events).write,
+        }
+        map_concurrently(spark, lambda path: files.replace(spark, path, derived[path]), derived)
 
 
 def row_counts(users: DataFrame, raw: DataFrame, output_dir: str) -> DataFrame:

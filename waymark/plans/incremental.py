@@ -9,7 +9,7 @@ from waymark.functions.columns import aliased, total
 from waymark.operators import cleaning, features
 from waymark.operators.features import AI_COUNTS, MILESTONES
 from waymark.operators.grouping import stack
-from waymark.operators.periods import touched_periods
+from waymark.operators.periods import dated, touched_periods
 from waymark.session import map_concurrently
 from waymark.sources import files, schemas, tables
 from waymark.sources.batch_tables import AppendTable, UpsertTable
@@ -29,7 +29,9 @@ class IncrementalTables:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
         # Damaged first deliveries are kept too: their ids must still turn later copies away.
-        self._deliveries = AppendTable(spark, f"{folder}/first_deliveries", schemas.EVENTS)
+        self._deliveries = AppendTable(
+            spark, f"{folder}/first_deliveries", f"{schemas.EVENTS}, event_date date"
+        )
         self._daily = UpsertTable(
             spark, f"{folder}/user_daily_activity", schemas.DAILY_ACTIVITY, schemas.DAILY_KEY
         )
@@ -39,7 +41,7 @@ class IncrementalTables:
 
     def clean_events(self) -> DataFrame:
         """The clean events of all loads so far."""
-        return self._deliveries.read().where(cleaning.is_sound())
+        return self._deliveries.read().where(cleaning.is_sound()).drop("event_date")
 
     def user_daily_activity(self) -> DataFrame:
         """The current daily activity."""
@@ -56,7 +58,7 @@ class IncrementalTables:
             self._enter_stored_ids(ledger)
             firsts = raw.groupBy("event_id").agg(F.min("ingest_seq").alias("ingest_seq"))
             new = cleaning.pick_rows(raw, ledger.unseen(firsts, "event_id"), "ingest_seq")
-            self._deliveries.write(new, batch)
+            self._deliveries.write(dated(new), batch)
         changes = {
             self._daily: self._changed_days,
             self._features: partial(self._changed_users, users),
@@ -84,7 +86,8 @@ class IncrementalTables:
 
     def _changed_days(self, new: DataFrame) -> DataFrame:
         """Recount the user-days that new events fall on; distinct sessions cannot be added up."""
-        same_dates = self.clean_events().where(touched_periods(new).contain("event_ts"))
+        touched = touched_periods(new).contain()
+        same_dates = self._deliveries.read().where(touched & cleaning.is_sound())
         affected = features.activity_of(new).distinct()
         return features.user_daily_activity(same_dates).join(affected, self._daily.keys)
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waymark.operators import cleaning, features
-from waymark.sources import tables
+from waymark.sources import files, tables
 from waymark.sources.schemas import USER_COLUMNS
 
 
@@ -16,6 +16,8 @@ class Inputs:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark, self.data_dir = spark, data_dir
         self.processed = tables.CLEAN_EVENTS.exists(spark, data_dir)
+        if self.processed and files.is_updating(spark, data_dir):
+            raise tables.MissingInputError(f"the ETL job into {data_dir} is running or has failed")
 
     def read(self, table: tables.Table) -> DataFrame:
         """A table as it is stored."""

@@ -55,6 +55,7 @@ class KeyedTable(ABC):
 
     Every ``snapshot_every``-th batch is stored as a new snapshot, which bounds the work of a
     read. Folders older than the latest snapshot are not read again and are left in place.
+    Sorting the files by a column lets readers that filter on it skip most of them.
     """
 
     def __init__(
@@ -64,9 +65,10 @@ class KeyedTable(ABC):
         schema: str,
         keys: Sequence[str],
         snapshot_every: int = 32,
+        sort_by: str | None = None,
     ):
         self.spark, self.schema, self.keys = spark, schema, list(keys)
-        self.snapshot_every = snapshot_every
+        self.snapshot_every, self.sort_by = snapshot_every, sort_by
         self._snapshots, self._changes = f"{path}/snapshots", f"{path}/changes"
 
     def batches(self) -> list[int]:
@@ -84,6 +86,8 @@ class KeyedTable(ABC):
             versions = self._versions(snapshot, changes)
             rows = self._merge(versions.unionByName(newest, allowMissingColumns=True))
             folder = self._snapshots
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(self.sort_by)
         files.write_once(self.spark, f"{folder}/batch={batch}", rows.write.parquet)
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:

@@ -88,6 +88,19 @@ def replace(
     writer.option("partitionOverwriteMode", "static").save(target, data_format, mode="overwrite")
 
 
+@contextmanager
+def updating(spark: SparkSession, folder: str) -> Iterator[None]:
+    """Mark a folder while several of its outputs are replaced. A failure leaves the mark there."""
+    make_folder(spark, f"{folder}/_updating")
+    yield
+    move(spark, f"{folder}/_updating", f"{folder}/_updates/{uuid.uuid4().hex}")
+
+
+def is_updating(spark: SparkSession, folder: str) -> bool:
+    """Whether an update of the folder has begun and not succeeded."""
+    return exists(spark, f"{folder}/_updating")
+
+
 def write_once(spark: SparkSession, target: str, write: Callable[[str], None]) -> bool:
     """Have ``write`` produce the folder ``target``, unless it exists. Returns whether it ran.
 

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from waymark.definitions import QUERY_SUBMITTED, RESPONSE_RECEIVED
 from waymark.functions.columns import is_event
+from waymark.functions.times import day_of
 from waymark.operators import assistant, journeys
 from waymark.operators.grouping import stack
-from waymark.operators.periods import touched_periods
+from waymark.operators.periods import dated, touched_periods
 from waymark.operators.skew import salts_for_busy_users
 from waymark.sources.batch_tables import REMOVED, AppendTable, UpsertTable
 from waymark.streaming.runtime import StreamJob
@@ -38,7 +39,7 @@ class Visits(StreamJob):
 
     _SCHEMA = (
         "user_id string, started_at timestamp_ntz, ended_at timestamp_ntz, "
-        "n_events bigint, ai_queries bigint"
+        "n_events bigint, ai_queries bigint, start_date date, end_date date"
     )
 
     def __init__(
@@ -46,14 +47,15 @@ class Visits(StreamJob):
     ):
         super().__init__(spark, folder)
         self.gap_seconds = gap_seconds
-        self.table = UpsertTable(spark, f"{folder}/visits", self._SCHEMA, ["user_id", "started_at"])
+        keys = ["user_id", "started_at"]
+        self.table = UpsertTable(spark, f"{folder}/visits", self._SCHEMA, keys, sort_by="end_date")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.select("user_id", "event_ts", "event_name")
 
     def store(self, updates: DataFrame, batch: int) -> None:
         # A visit's end only moves later, also in its removal, so this never picks a stale version.
-        nearby = touched_periods(updates).overlap("started_at", "ended_at", self.gap_seconds)
+        nearby = touched_periods(updates, self.gap_seconds).overlap("start_date", "end_date")
         concerned = _of_batch_users(updates)
         stored = self.table.read(lambda rows: concerned(rows.where(nearby)))
         fresh = journeys.activity_spans(updates, self.gap_seconds).withColumn("fresh", F.lit(True))
@@ -75,9 +77,13 @@ class Visits(StreamJob):
             )
             .where(F.col("fresh") | F.col(REMOVED))
             .drop("fresh")
+            .withColumns({"start_date": day_of("started_at"), "end_date": day_of("ended_at")})
         )
         self.table.write(changes, batch)
 
+    def read(self) -> DataFrame:
+        return self.table.read().drop("start_date", "end_date")
+
 
 class UnansweredQueries(StreamJob):
     """An alert for every AI query that has no response in its session within the time limit.
@@ -85,8 +91,9 @@ class UnansweredQueries(StreamJob):
     The alert is raised with the query's batch and withdrawn if the response turns up later.
     """
 
-    _RESPONSES = "user_id string, session_id string, event_ts timestamp_ntz"
-    _ALERTS = "ingest_seq bigint, user_id string, session_id string, query_ts timestamp_ntz"
+    _SESSION = "user_id string, session_id string"
+    _RESPONSES = f"{_SESSION}, event_ts timestamp_ntz, event_date date"
+    _ALERTS = f"ingest_seq bigint, {_SESSION}, query_ts timestamp_ntz, event_date date"
 
     def __init__(
         self,
@@ -97,28 +104,29 @@ class UnansweredQueries(StreamJob):
         super().__init__(spark, folder)
         self.within_seconds = within_seconds
         self.responses = AppendTable(spark, f"{folder}/responses", self._RESPONSES)
-        self.table = UpsertTable(spark, f"{folder}/alerts", self._ALERTS, ["ingest_seq"])
+        self.table = UpsertTable(
+            spark, f"{folder}/alerts", self._ALERTS, ["ingest_seq"], sort_by="event_date"
+        )
 
     def transform(self, stream: DataFrame) -> DataFrame:
         dialogue = stream.where(is_event(QUERY_SUBMITTED, RESPONSE_RECEIVED))
         return dialogue.select("ingest_seq", *assistant.SESSION, "event_ts", "event_name")
 
     def store(self, updates: DataFrame, batch: int) -> None:
-        self.responses.write(assistant.responses_of(updates), batch)
-        periods, of_batch_users = touched_periods(updates), _of_batch_users(updates)
-
-        def concerned(rows: DataFrame, moment: str) -> DataFrame:
-            return of_batch_users(rows.where(periods.contain(moment, self.within_seconds)))
-
-        alerts = self.table.read(lambda rows: concerned(rows, "query_ts"))
-        queries = stack(
-            alerts.withColumn(REMOVED, F.lit(True)),
-            assistant.queries_of(updates).withColumn(REMOVED, F.lit(False)),
+        self.responses.write(dated(assistant.responses_of(updates)), batch)
+        nearby = touched_periods(updates, self.within_seconds).contain()
+        concerned = _of_batch_users(updates)
+        alerts = self.table.read(lambda rows: concerned(rows.where(nearby)))
+        new_queries = assistant.queries_of(updates).withColumn("event_date", day_of("query_ts"))
+        judged = assistant.with_answered(
+            stack(alerts.withColumn(REMOVED, F.lit(True)), new_queries).fillna(False, [REMOVED]),
+            concerned(self.responses.read().where(nearby)),
+            salts_for_busy_users(updates) if updates.count() > SMALL_BATCH else {},
+            self.within_seconds,
         )
-        responses = concerned(self.responses.read(), "event_ts")
-        salts = salts_for_busy_users(updates) if updates.count() > SMALL_BATCH else {}
         # An alert goes if it is now answered, and a new query gets one if it is not.
-        changes = assistant.with_answered(queries, responses, salts, self.within_seconds).where(
-            F.col("answered") == F.col(REMOVED)
-        )
-        self.table.write(changes.drop("answered"), batch)
+        changes = judged.where(F.col("answered") == F.col(REMOVED)).drop("answered")
+        self.table.write(changes, batch)
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop("event_date")
