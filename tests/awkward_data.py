@@ -57,6 +57,7 @@ PROPERTIES = [
     '[{"model":"array","latency_ms":%d}]',
     "%d",
 ]
+FILE_NAMES = ["export 1+é%.csv", "_hidden", "node:1/all*[a].csv.gz", "", "plain.csv"]
 TIME_TEXTS = [
     *["2025-01-05 10:00:00", "2025-03-09 02:30:00.5", "2025-01-06 23:59:59.123456"] * 4,
     *["", "2099-01-01 00:00:00", "2025-02-30 10:00:00", "2025-01-05T10:00:00", "2025-01-05"],
@@ -183,7 +184,7 @@ def _lines(chance: random.Random, header: tuple[str, ...], records: list[list[st
             for field in fields
         )
         damaged = ["", ",".join(header), text[:-9], f"{text},extra", f'"{text}', f'{text}"x']
-        file_name = f"export {number * 4 // len(records)}+é%.csv"
+        file_name = FILE_NAMES[number * len(FILE_NAMES) // len(records)]
         lines.append((2 * number, file_name, chance.choice([*[text] * 24, *damaged])))
     return lines
 

@@ -183,12 +183,15 @@ def test_publishing_again_replaces_the_tables(spark, awkward_dir, tiny_dir, tmp_
     assert spark.sql("SELECT activated FROM republished.user_features").collect() == [(True,)]
 
 
-def test_the_sql_pack_runs_over_the_published_tables(spark, sample_dir):
+def test_the_sql_pack_runs_over_the_published_tables(spark, sample_dir, tmp_path):
+    own = tmp_path / "own.sql"
+    own.write_text("SELECT DISTINCT activated FROM IDENTIFIER(:user_features)")
     sizes = {
         f"sql_{name}": len(sql_rows(sample_dir, getattr(sql_pack, f"SQL_{name.upper()}_SQL")))
         for name in sql_pack.PACK
     }
-    assert sql_pack.sql_pack_run(spark, sample_dir).collect() == [
+    sizes["own"] = 2
+    assert sql_pack.sql_pack_run(spark, sample_dir, sql_files=[str(own)]).collect() == [
         (number, label, "ok", size, min(size, 15), None)
         for number, (label, size) in enumerate(sizes.items(), 1)
     ]

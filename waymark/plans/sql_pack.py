@@ -8,6 +8,7 @@ import logging
 import uuid
 from collections.abc import Mapping, Sequence
 from importlib import resources
+from pathlib import Path
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
@@ -75,11 +76,20 @@ def run_statements(
 
 
 def sql_pack_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, namespace: str = NAMESPACE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    namespace: str = NAMESPACE,
+    sql_files: Sequence[str] = (),
 ) -> DataFrame:
-    """Publish the four tables and run all six analyses over them, going on past a failing one."""
+    """Publish the four tables and run all six analyses over them, going on past a failing one.
+
+    ``sql_files`` are local files of one statement each, which run after the six.
+    """
+    statements = [(f"sql_{name}", statement(name)) for name in PACK]
+    statements += [(path.stem, path.read_text(encoding="utf-8")) for path in map(Path, sql_files)]
     published = publish_tables(Inputs(spark, data_dir), output_dir, namespace)
-    return run_statements(spark, [(f"sql_{name}", statement(name)) for name in PACK], published)
+    return run_statements(spark, statements, published)
 
 
 def _run_alone(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

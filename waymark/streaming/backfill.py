@@ -9,11 +9,9 @@ with new files in its ``landing`` folder.
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack, nullcontext
 from functools import partial
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waymark.plans.csv_etl import CSV_EVENTS_READ_SQL
 from waymark.reports import sql_fragments as sql
 from waymark.reports.engagement import NORTH_STAR_SQL
 from waymark.reports.experiments import TESTED_SQL, arm_counts_sql
@@ -38,7 +36,7 @@ def _state_partitions(history: DataFrame) -> int:
     return min(shuffle_partitions(spark), needed)
 
 
-def _deliver(
+def deliver(
     loads: Sequence[str], landing: str, chain: Chain, partitions: int | None = None
 ) -> None:
     """Move folders into ``landing`` one by one, and wait for the chain of jobs to work them off."""
@@ -72,7 +70,7 @@ def backfill(job: StreamJob, raw: DataFrame, work_dir: str, n_loads: int = N_LOA
     if job.follows_clean_table:
         cleaner = ingest.CleanEvents(spark, f"{work_dir}/cleaning")
         chain = [(cleaner, deliveries), (job, cleaner.follow())]
-    _deliver(list(staged), landing, chain, _state_partitions(raw))
+    deliver(list(staged), landing, chain, _state_partitions(raw))
 
 
 def _backfilled(
@@ -216,41 +214,3 @@ FROM clean q WHERE event_name = 'ai_query_submitted' AND NOT EXISTS (
         AND r.event_ts BETWEEN q.event_ts AND q.event_ts + INTERVAL 60 SECOND
 )
 """
-
-
-def _restore_export_files(lines: DataFrame, folder: str) -> list[str]:
-    """Write archived lines back to files of their names, spread over a few folders.
-
-    Tasks write a large file as several pieces, which all get its name, each in its own subfolder.
-    """
-    spark = lines.sparkSession
-    by_name = f"{folder}/by-name"
-    ordered = lines.sortWithinPartitions("file_name", "line_id").drop("line_id")
-    ordered.write.partitionBy("file_name").text(by_name)
-    loads = set()
-    for number, partition in enumerate(files.children(spark, by_name)):
-        load, name = f"{folder}/{number % N_LOADS}", unquote(partition.removeprefix("file_name="))
-        loads.add(load)
-        for piece, part in enumerate(files.children(spark, f"{by_name}/{partition}")):
-            files.move(spark, f"{by_name}/{partition}/{part}", f"{load}/piece-{piece}/{name}")
-    return sorted(loads)
-
-
-def stream_csv_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Pick up event CSV files as they land, each once, and set unreadable lines aside."""
-    job = ingest.CsvIngest(spark, output_dir or scratch_folder(spark, "stream"))
-    loads = _restore_export_files(tables.EVENT_LINES.read(spark, data_dir), f"{job.folder}/staged")
-    landing = f"{job.folder}/landing"
-    _deliver(loads, landing, [(job, ingest.follow_csv_exports(spark, landing))])
-    return job.read()
-
-
-STREAM_CSV_INGEST_SQL = f"""
-SELECT file_name, count(*) FILTER (status = 'ok') AS n_ok,
-    count(*) FILTER (status = 'bad_fields') AS n_bad_fields,
-    count(*) FILTER (status = 'bad_time') AS n_bad_time,
-    min(event_ts) AS min_event_ts, max(event_ts) AS max_event_ts
-FROM ({CSV_EVENTS_READ_SQL}) JOIN event_lines USING (line_id) GROUP BY file_name
-"""
