@@ -65,8 +65,7 @@ def test_clean_and_rejected_rows_make_up_the_raw_table(spark, awkward_dir):
 
 
 def test_a_raw_row_can_fail_several_quality_checks(spark):
-    raw = [
-        event("a", moment="1970-01-01", event_id="x") for _ in range(2)
-    ] + [event(None, moment=None)]
+    raw = [event("a", moment="1970-01-01", event_id="x") for _ in range(2)]
+    raw.append(event(None, moment=None))
     report = quality_report(users_frame(spark, [user("a")]), events_frame(spark, raw))
     assert tuple(report.first()) == (3, 1, 33.333, 1, 33.333, 2, 66.667, 2, 66.667)

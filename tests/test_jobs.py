@@ -113,12 +113,12 @@ def test_a_missing_input_is_named_with_its_maker(spark, tmp_path):
         tables.USER_FEATURES.read(spark, str(tmp_path))
 
 
-def test_the_restart_drill_reuses_exactly_the_processed_tables(spark, sample_dir):
-    outputs = {row.output_name: row for row in refresh.full_refresh(spark, sample_dir).collect()}
+def test_the_restart_drill_reuses_exactly_the_processed_tables(spark, awkward_dir):
+    outputs = {row.output_name: row for row in refresh.full_refresh(spark, awkward_dir).collect()}
     assert len(outputs) == 16
     reused = {name for name, row in outputs.items() if row.reused}
     assert reused == {"clean_events", "user_daily_activity", "user_features"}
-    assert outputs["clean_events"].n_rows == len(sql_rows(sample_dir, processed.CLEAN_EVENTS_SQL))
+    assert outputs["clean_events"].n_rows == len(sql_rows(awkward_dir, processed.CLEAN_EVENTS_SQL))
     assert outputs["rule_segments"].n_rows == outputs["user_features"].n_rows
     assert [outputs[name].n_rows for name in ("funnel", "rice_roadmap", "ab_test")] == [6, 5, 1]
 
@@ -157,8 +157,8 @@ def records_in(folder: Path) -> list[dict]:
     return [json.loads(line, parse_constant=pytest.fail) for line in lines]
 
 
-def test_every_served_report_survives_the_trip_through_json(spark, sample_dir, tmp_path):
-    checks = export.report_json_export(spark, sample_dir, str(tmp_path)).collect()
+def test_every_served_report_survives_the_trip_through_json(spark, awkward_dir, tmp_path):
+    checks = export.report_json_export(spark, awkward_dir, str(tmp_path)).collect()
     assert len(checks) == 12
     for name, n_records, n_different in checks:
         assert (n_records, n_different) == (len(records_in(tmp_path / name)), 0)
@@ -183,15 +183,15 @@ def test_publishing_again_replaces_the_tables(spark, awkward_dir, tiny_dir, tmp_
     assert spark.sql("SELECT activated FROM republished.user_features").collect() == [(True,)]
 
 
-def test_the_sql_pack_runs_over_the_published_tables(spark, sample_dir, tmp_path):
+def test_the_sql_pack_runs_over_the_published_tables(spark, awkward_dir, tmp_path):
     own = tmp_path / "own.sql"
     own.write_text("SELECT DISTINCT activated FROM IDENTIFIER(:user_features)")
     sizes = {
-        f"sql_{name}": len(sql_rows(sample_dir, getattr(sql_pack, f"SQL_{name.upper()}_SQL")))
+        f"sql_{name}": len(sql_rows(awkward_dir, getattr(sql_pack, f"SQL_{name.upper()}_SQL")))
         for name in sql_pack.PACK
     }
     sizes["own"] = 2
-    assert sql_pack.sql_pack_run(spark, sample_dir, sql_files=[str(own)]).collect() == [
+    assert sql_pack.sql_pack_run(spark, awkward_dir, sql_files=[str(own)]).collect() == [
         (number, label, "ok", size, min(size, 15), None)
         for number, (label, size) in enumerate(sizes.items(), 1)
     ]

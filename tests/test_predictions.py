@@ -12,6 +12,7 @@ from waymark.operators import predictions
 from waymark.operators.logistic import area_under_roc, fit_logistic, indicators
 from waymark.reports import predictions as reports
 from waymark.reports import sql_fragments as sql
+from waymark.reports.experiments import ab_test
 from waymark.reports.inputs import Inputs
 from waymark.reports.retention import adjusted_adopter_retention
 
@@ -142,3 +143,51 @@ def test_uplift_finds_a_planted_effect_and_confirms_it_on_held_out_users(spark):
     bands = sorted(predictions.uplift_validation(features, ["device"]).collect())
     assert sum(band.n_control + band.n_treatment for band in bands) == 8000
     assert bands[0].ci_high_pp < bands[-1].ci_low_pp
+
+
+def test_propensity_learns_a_signal_that_the_event_count_misses(spark):
+    random = np.random.default_rng(4)
+    users, events = [user("odd", "2025-02-01", country="never seen"), user("blank")], []
+    for number in range(600):
+        name, month, keen = str(number), 1 + number % 2, random.random() < 0.4
+        users.append(user(name, f"2025-0{month}-01", country="US"))
+        events.append(event(name, "output_saved" if keen else None, f"2025-0{month}-02"))
+        if random.random() < (0.8 if keen else 0.05):
+            events.append(event(name, "subscription_started", f"2025-0{month}-20"))
+    tables = users_frame(spark, users), events_frame(spark, events)
+    scored = predictions.subscription_propensity(*tables).toPandas()
+    assert len(scored) == 301 and scored["score"].between(0, 1).all()
+    assert pairwise_auc(scored["first_week_events"], scored["label"]) < 0.51
+    assert pairwise_auc(scored["score"], scored["label"]) > 0.85
+
+
+def test_every_awkward_user_gets_an_uplift_that_averages_to_the_experiment(spark, awkward_dir):
+    scored = reports.activation_uplift(spark, awkward_dir).toPandas()
+    measured = ab_test(spark, awkward_dir).first()
+    assert len(scored) == Inputs(spark, awkward_dir).users.count()
+    assert list(scored["targeted"]) == list(scored["chance_treatment"] > scored["chance_control"])
+    for arm in ("control", "treatment"):
+        predicted = 100 * scored.loc[scored["experiment_group"] == arm, f"chance_{arm}"].mean()
+        assert predicted == pytest.approx(measured[f"{arm}_rate_pct"], abs=0.005)
+
+
+@pytest.mark.parametrize(
+    "report", [reports.subscription_propensity_accuracy, reports.activation_uplift_validation]
+)
+def test_without_users_there_is_nothing_to_validate(spark, empty_dir, report):
+    assert report(spark, empty_dir).collect() == []
+
+
+@pytest.mark.parametrize(
+    "outcomes",
+    [
+        [("treatment", True), ("treatment", False)],
+        [("control", True), ("control", False)],
+        [("control", False), ("treatment", True)],
+    ],
+)
+def test_a_lopsided_experiment_still_gives_chances(spark, outcomes):
+    rows = [(*outcome, None) for outcome in outcomes]
+    features = frame(spark, "experiment_group string, activated boolean, device string", rows)
+    scored = predictions.activation_uplift(features, features, ["device"]).toPandas()
+    assert scored[["chance_control", "chance_treatment"]].stack().between(0, 1).sum() == 4

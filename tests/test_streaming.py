@@ -22,7 +22,8 @@ def feed(job: StreamJob, *events: dict) -> None:
     landing = Path(job.folder) / "landing"
     landing.mkdir(exist_ok=True)
     pq.write_table(arrow_table(schemas.EVENTS, events), landing / f"{next(_files)}.parquet")
-    job.start(follow_folder(job.spark, str(landing), schemas.EVENTS)).awaitTermination()
+    stream = follow_folder(job.spark, str(landing), schemas.EVENTS)
+    job.start(stream, state_partitions=2).awaitTermination()
 
 
 def feed_and_crash(job: StreamJob, *events: dict, after_storing: bool = True) -> None:

@@ -111,14 +111,13 @@ def _experiment_rule(caveat: Column) -> Column:
         "cohens_h",
     )
     go = F.format_string(
-        "The treatment lifts activation by %.2f pp (p = %.3g, 95%% interval %.2f to %.2f). %s",
+        "The treatment lifts activation by %.2f pp (p = %.3g, 95%% interval %.2f to %.2f). "
+        "Roll it out%s.",
         lift,
         p_value,
         "ci_low_pp",
         "ci_high_pp",
-        F.when(caveat, "Roll it out with care: at least one segment gains nothing.").otherwise(
-            "Roll it out."
-        ),
+        F.when(caveat, ", with care: at least one segment gains nothing").otherwise(""),
     )
     wait = F.format_string(
         "A difference of %.2f pp in activation could be chance (p = %.3g). Hold the rollout.",

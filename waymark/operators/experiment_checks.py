@@ -111,19 +111,19 @@ def ab_guardrails(
         "waited_ms": total("latency_ms"),
         "timed": F.count("latency_ms"),
     }
+    # Per metric: y and x as whole numbers, which add up exactly, and what one y is worth.
     metrics = {
-        "cost_per_user": (F.col("queries") * cost_per_query, F.lit(1)),
-        "error_rate": (F.col("errors"), F.col("with_status")),
-        "latency_ms": (F.col("waited_ms"), F.col("timed")),
+        "cost_per_user": ("queries", F.lit(1), cost_per_query),
+        "error_rate": ("errors", "with_status", 1.0),
+        "latency_ms": ("waited_ms", "timed", 1.0),
     }
+    record = "struct<metric string, y bigint, x bigint, unit double>"
     pairs = [
-        F.struct(
-            F.lit(name).alias("metric"), y.cast("double").alias("y"), x.cast("long").alias("x")
-        )
-        for name, (y, x) in metrics.items()
+        F.struct(F.lit(name), y, x, F.lit(unit)).cast(record)
+        for name, (y, x, unit) in metrics.items()
     ]
     usage = with_telemetry(events.where(is_event(QUERY_SUBMITTED, RESPONSE_RECEIVED)))
-    arm = ["metric", "experiment_group"]
+    arm = ["metric", "unit", "experiment_group"]
     histogram = materialize(
         attach_facts(users.where(F.col("experiment_group").isin(*ARMS)), usage, facts)
         .select("experiment_group", F.inline(F.array(*pairs)))
@@ -141,6 +141,8 @@ def ab_guardrails(
         histogram.join(levels, arm)
         .groupBy(*levels.columns)
         .agg(ratio(squares, F.pow("mean_x", 2) * n * (n - 1)).alias("variance"))
+        .withColumn("value", F.col("value") * F.col("unit"))
+        .withColumn("variance", F.col("variance") * F.pow("unit", 2))
     )
     names = one_row(users.sparkSession).select(F.explode(F.lit(list(metrics))).alias("metric"))
     return (
@@ -204,9 +206,8 @@ def ab_incremental_roi(
     cost_per_query: float = COST_PER_QUERY_USD,
 ) -> DataFrame:
     """The revenue and the AI cost per user that the treatment causes, and the return on it."""
-    net = F.col("subscribed").cast("double") * monthly_price - F.col(
-        "ai_query_count"
-    ) * cost_per_query
+    income = F.when(F.col("subscribed"), monthly_price).otherwise(0.0)
+    net = income - F.col("ai_query_count") * cost_per_query
     per_arm = features.groupBy("experiment_group").agg(
         count_rows().alias("n"),
         ratio(F.count_if("subscribed"), count_rows()).alias("subscriptions"),

@@ -107,9 +107,8 @@ def with_two_proportion_test(counts: DataFrame) -> DataFrame:
         "p_value": two_sided_p(z),
         "cohens_h": F.round(2 * (F.asin(F.sqrt(p2)) - F.asin(F.sqrt(p1))), 3),
     }
-    return counts.withColumns(shares).withColumns(spread).withColumns(statistics).drop(
-        *shares, *spread
-    )
+    tested = counts.withColumns(shares).withColumns(spread).withColumns(statistics)
+    return tested.drop(*shares, *spread)
 
 
 def ab_test(features: DataFrame, outcome: str = "activated") -> DataFrame:
@@ -235,20 +234,10 @@ def with_heterogeneity_summary(verdicts: DataFrame) -> DataFrame:
     caution = F.when(F.col("all_significant"), "").otherwise(
         " Some segments are not significant alone; they may just be too small to tell."
     )
-    summary = F.when(
-        verdict == "no_data", F.format_string(
-            "Every %s segment is too small to test.", "segment_col"
-        )
-    ).otherwise(
-        F.format_string(
-            "By %s, lifts run from %.2f to %.2f pp: %s.%s",
-            "segment_col",
-            "min_lift_pp",
-            "max_lift_pp",
-            advice,
-            caution,
-        )
-    )
+    untested = F.format_string("Every %s segment is too small to test.", "segment_col")
+    figures = ("segment_col", "min_lift_pp", "max_lift_pp", advice, caution)
+    tested = F.format_string("By %s, lifts run from %.2f to %.2f pp: %s.%s", *figures)
+    summary = F.when(verdict == "no_data", untested).otherwise(tested)
     return verdicts.withColumn("summary", summary)
 
 

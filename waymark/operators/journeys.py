@@ -129,9 +129,8 @@ def with_visit_start(spans: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) ->
     in_order = Window.partitionBy("user_id").orderBy("started_at")
     last_activity = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     continues = is_true(F.col("started_at") <= last_activity + seconds(gap_seconds))
-    return spans.withColumn("visit_start", F.when(~continues, F.col("started_at"))).withColumn(
-        "visit_start", F.max("visit_start").over(in_order)
-    )
+    openings = spans.withColumn("visit_start", F.when(~continues, F.col("started_at")))
+    return openings.withColumn("visit_start", F.max("visit_start").over(in_order))
 
 
 def visits(events: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:

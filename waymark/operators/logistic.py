@@ -23,6 +23,7 @@ from waymark.sources.scratch import materialize
 MAX_INDICATORS = 4096
 MAX_STEPS = 100
 _CONVERGED_STEP = 1e-7
+_TRACE = 1e-4
 # Scores are ranked at this many decimals, which bounds the table that the ranking sorts.
 _SCORE_DIGITS = 6
 
@@ -62,12 +63,14 @@ def fit_logistic(
     numbers: Sequence[str] = (),
     weight: str | None = None,
     penalty: float = 0.001,
+    exempt: Sequence[str] = (),
 ) -> LogisticModel:
     """Fit the chance of a boolean label from the indicators in ``present`` and ``numbers``.
 
     The fit minimises the mean log loss plus ``penalty / 2`` times the squared coefficients, the
-    intercept excepted; inputs are not scaled. Equal rows are fitted as one weighted row. With
-    only one label to learn from, the model always predicts it.
+    intercept excepted; inputs are not scaled. ``exempt`` indicators keep just a trace of the
+    penalty, so that they stay finite. Equal rows are fitted as one weighted row. With only one
+    label to learn from, the model always predicts it.
     """
     cells = materialize(
         rows.groupBy(present.alias("present"), F.col(label).alias("label"), *numbers).agg(
@@ -83,7 +86,8 @@ def fit_logistic(
         raise ValueError(f"the traits have more than {MAX_INDICATORS} distinct values")
     names = sorted(row[0] for row in seen)
 
-    ridge = np.r_[0, np.full(len(numbers) + len(names), penalty * n)]
+    shares = [_TRACE if name in exempt else 1 for name in (*numbers, *names)]
+    ridge = penalty * n * np.array([0, *shares])
     beta = np.r_[np.log(n_positive / (n - n_positive)), np.zeros(len(ridge) - 1)]
     lowest, step = np.inf, np.zeros(len(ridge))
     for _ in range(MAX_STEPS):

@@ -80,13 +80,8 @@ def subscription_propensity(users: DataFrame, events: DataFrame) -> DataFrame:
     """
     latest_month = users.agg(F.max(month_of("signup_date"))).first()[0]
     is_latest = month_of("signup_date") == F.lit(latest_month)
-    volumes = {
-        f"log_{name}": F.log1p(name) for name in (
-            "first_week_events",
-            "first_week_days",
-            *EARLY_SIGNALS,
-        )
-    }
+    counts = ("first_week_events", "first_week_days", *EARLY_SIGNALS)
+    volumes = {f"log_{name}": F.log1p(name) for name in counts}
     candidates = materialize(subscription_candidates(users, events)).withColumns(volumes)
     traits = indicators([*SIGNUP_TRAITS, "experiment_group"])
     model = fit_logistic(candidates.where(~is_latest), "label", traits, list(volumes))
@@ -108,9 +103,8 @@ def adjusted_adopter_retention(
         .groupBy(*traits, "activated", "ai_adopter", "retained")
         .count()
     )
-    present = F.when(F.col("activated"), F.array_append(indicators(traits), "activated")).otherwise(
-        indicators(traits)
-    )
+    own = indicators(traits)
+    present = F.when(F.col("activated"), F.array_append(own, "activated")).otherwise(own)
     model = fit_logistic(cells, "ai_adopter", present, weight="count")
     adopter, size = F.col("ai_adopter"), F.col("count")
     adopters, others = F.when(adopter, size), F.when(~adopter, size)
@@ -143,7 +137,7 @@ def activation_uplift(
     treated = F.array_append(F.concat(untreated, indicators(traits, "treated:")), "treated")
     randomised = training.where(F.col("experiment_group").isin(*ARMS))
     as_assigned = F.when(in_arm(TREATMENT), treated).otherwise(untreated)
-    model = fit_logistic(randomised, "activated", as_assigned)
+    model = fit_logistic(randomised, "activated", as_assigned, exempt=["treated"])
     chances = {"chance_control": model.chance(untreated), "chance_treatment": model.chance(treated)}
     return scored.withColumns(chances).withColumn(
         "uplift", F.col("chance_treatment") - F.col("chance_control")

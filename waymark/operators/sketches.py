@@ -45,14 +45,9 @@ def active_users_from_sketches(sketches: DataFrame) -> DataFrame:
     day = F.col("activity_date")
     periods = {"day": day, "week": week_of(day), "month": month_of(day), "all": F.lit(None)}
     measures = ("active_users", "ai_users")
+    by_grain = F.explode(F.map_from_arrays(F.lit(list(periods)), F.array(*periods.values())))
     return (
-        sketches.select(
-            day,
-            *measures,
-            F.explode(F.map_from_arrays(F.lit(list(periods)), F.array(*periods.values()))).alias(
-                "grain", "period"
-            ),
-        )
+        sketches.select(day, *measures, by_grain.alias("grain", "period"))
         .groupBy("grain", "period")
         .agg(
             F.coalesce("period", F.min(day)).alias("period_start"),

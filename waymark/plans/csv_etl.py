@@ -29,12 +29,9 @@ def write_tables_from_lines(user_lines: DataFrame, event_lines: DataFrame, outpu
         name: materialize(lines.withColumn("line_text", F.when(~readable, F.col("line_text"))))
         for name, lines in parsed.items()
     }
+    evidence = ["line_id", "file_name", "line_text", F.col("status").alias("reason")]
     rejected = [
-        lines.where(~readable).select(
-            F.lit(name).alias(
-                "export"
-            ), "line_id", "file_name", "line_text", F.col("status").alias("reason")
-        )
+        lines.where(~readable).select(F.lit(name).alias("export"), *evidence)
         for name, lines in exports.items()
     ]
     rejected_path = tables.table_path(output_dir, "rejected_lines")

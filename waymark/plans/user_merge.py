@@ -73,9 +73,8 @@ def user_upsert(
     """Store the users, merge all stored revisions into them load by load, and return the table."""
     users = CanonicalUsers(spark, output_dir or scratch_folder(spark, "users"))
     users.start_from(tables.USERS.read(spark, data_dir))
-    for load in split_into_loads(
-        tables.USER_REVISIONS.read(spark, data_dir), "revision_id", n_loads
-    ):
+    revisions = tables.USER_REVISIONS.read(spark, data_dir)
+    for load in split_into_loads(revisions, "revision_id", n_loads):
         users.merge(load)
     return users.read()
 

@@ -71,7 +71,7 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 def claim(spark: SparkSession, target: str) -> None:
     """Note beside ``target`` that it is a job's output. Refuse if something else lies there."""
-    parent, name = target.rsplit("/", 1)
+    parent, name = qualified(spark, target).rsplit("/", 1)
     note = f"{parent}/_outputs/{name}"
     if exists(spark, target) and not exists(spark, note):
         raise FileExistsError(

@@ -74,7 +74,7 @@ class NorthStar(StreamJob):
 
 
 class UserFeatures(StreamJob):
-    """Every user's milestone flags and AI counts. A batch upserts the users that it changes."""
+    """Milestone flags and AI counts of a fixed set of users. A batch upserts those it changes."""
 
     def __init__(self, spark: SparkSession, folder: str, users: DataFrame):
         super().__init__(spark, folder)
@@ -96,7 +96,7 @@ class UserFeatures(StreamJob):
 
 
 class ExperimentMonitor(StreamJob):
-    """The funnel of each arm, with the lift and the test statistic at every stage."""
+    """The funnel of each arm of a fixed set of users, with lift and z at every stage."""
 
     STAGES = FUNNEL_STAGES[1:]
     _SCHEMA = (
@@ -123,9 +123,8 @@ class ExperimentMonitor(StreamJob):
 
     def store(self, updates: DataFrame, batch: int) -> None:
         reached = {
-            f"k_{arm}": F.sum(f"reached_{arm}") + F.count_if(
-                experiments.in_arm(arm)
-            ) for arm in ARMS
+            f"k_{arm}": F.sum(f"reached_{arm}") + F.count_if(experiments.in_arm(arm))
+            for arm in ARMS
         }
         sizes = {name: F.sum(name) for name in experiments.ARM_SIZES}
         arrivals = self.users.select("user_id", "experiment_group").join(updates, "user_id")
