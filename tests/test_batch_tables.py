@@ -1,5 +1,7 @@
 """Tables that are kept current by numbered batches, and the storage helpers under them."""
 
+from types import SimpleNamespace
+
 import pytest
 
 from tests.builders import column, frame
@@ -86,3 +88,10 @@ def test_a_work_folder_takes_only_itself_away(spark):
         files.make_folder(spark, f"{folder}/inner")
     assert not files.exists(spark, folder)
     assert files.exists(spark, neighbour)
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_checkpoint_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.checkpoint_root(SimpleNamespace(sparkContext=context, conf={}))

@@ -22,7 +22,7 @@ from waymark.operators.experiments import (
     too_small,
     with_two_proportion_test,
 )
-from waymark.operators.features import AI_COUNTS, MILESTONES, tally
+from waymark.operators.features import MILESTONES, QUERY_COUNT, tally
 from waymark.operators.funnels import event_audiences, stage_counts, stage_flags, weakest_stage
 from waymark.operators.grouping import SEGMENT_KEYS, is_overall, require_columns, segment_totals
 
@@ -50,7 +50,7 @@ def scorecards(
 ) -> DataFrame:
     """One wide row of evidence per segment: funnel, experiment and economics, from one pass."""
     require_columns(users, segment_by)
-    facts = tally(users, events, {**MILESTONES, **stage_flags()}, AI_COUNTS, keep_unknown=overall)
+    facts = tally(users, events, {**MILESTONES, **stage_flags()}, QUERY_COUNT, keep_unknown=overall)
     totals = {"stage_counts": stage_counts(), **arm_counts(), **usage_totals()}
     figures = {
         "weakest": weakest_stage(F.col("stage_counts")),

@@ -15,7 +15,7 @@ from waymark.definitions import (
 from waymark.functions.columns import aliased, count_rows, is_event, is_true, total
 from waymark.functions.ratios import percent, priced, ratio
 from waymark.functions.times import day_of, month_of
-from waymark.operators.features import AI_COUNTS, MILESTONES, tally
+from waymark.operators.features import AI_COUNTS, MILESTONES, QUERY_COUNT, tally
 from waymark.operators.grouping import stack
 from waymark.operators.ordering import EVENT_ORDER, with_next_times
 from waymark.sources.scratch import materialize
@@ -90,7 +90,7 @@ def business_impact(
 ) -> DataFrame:
     """One month's revenue from everybody who ever subscribed, set against all AI cost."""
     return (
-        tally(users, events, MILESTONES, AI_COUNTS, keep_unknown=True)
+        tally(users, events, MILESTONES, QUERY_COUNT, keep_unknown=True)
         .agg(*aliased(usage_totals()))
         .select(*aliased(impact_figures(monthly_price, cost_per_query)))
     )

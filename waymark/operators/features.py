@@ -27,7 +27,8 @@ MILESTONES = {
     "ai_adopter": ASSISTANT_OPENED,
     "subscribed": SUBSCRIPTION_STARTED,
 }
-AI_COUNTS = {"ai_query_count": QUERY_SUBMITTED, "ai_rating_count": RESPONSE_RATED}
+QUERY_COUNT = {"ai_query_count": QUERY_SUBMITTED}
+AI_COUNTS = {**QUERY_COUNT, "ai_rating_count": RESPONSE_RATED}
 WORK_COUNTS = {"n_projects": PROJECT_CREATED, "n_documents": DOCUMENT_UPLOADED}
 
 

@@ -9,7 +9,7 @@ from waymark.definitions import TRAIT_SEGMENTS
 from waymark.functions.columns import aliased, count_rows
 from waymark.functions.ratios import percent, ratio
 from waymark.operators.economics import usage_totals
-from waymark.operators.features import AI_COUNTS, MILESTONES, activity_of, tally
+from waymark.operators.features import MILESTONES, QUERY_COUNT, activity_of, tally
 from waymark.operators.funnels import stage_counts, stage_flags, weakest_stage
 from waymark.operators.grouping import require_columns, side_by_side, stack
 
@@ -31,11 +31,19 @@ def _mean_daily_users(user_days: DataFrame) -> DataFrame:
     return daily.agg(ratio(F.sum("count"), count_rows(), 1).alias("dau_avg"))
 
 
-def kpi_summary(users: DataFrame, events: DataFrame) -> DataFrame:
-    """The headline KPIs in one row. Daily users and AI queries include unregistered ids."""
-    facts = tally(users, events, MILESTONES, AI_COUNTS, keep_unknown=True)
-    daily_users = _mean_daily_users(activity_of(events).distinct())
-    return side_by_side(facts.agg(*aliased(usage_totals())), daily_users).select(*aliased(_kpis()))
+def kpi_summary(
+    users: DataFrame, events: DataFrame, activity: DataFrame | None = None
+) -> DataFrame:
+    """The headline KPIs in one row. Daily users and AI queries include unregistered ids.
+
+    With the stored daily ``activity`` at hand, only the events of a few names are read.
+    """
+    totals = tally(users, events, MILESTONES, QUERY_COUNT, keep_unknown=True).agg(
+        *aliased(usage_totals())
+    )
+    activity = activity_of(events) if activity is None else activity
+    daily_users = _mean_daily_users(activity.select("user_id", "activity_date").distinct())
+    return side_by_side(totals, daily_users).select(*aliased(_kpis()))
 
 
 def scoped_kpi(users: DataFrame, events: DataFrame, devices: Sequence[str]) -> DataFrame:
@@ -43,7 +51,7 @@ def scoped_kpi(users: DataFrame, events: DataFrame, devices: Sequence[str]) -> D
     if not devices:
         raise ValueError("choose at least one device")
     scope = users.where(F.col("device").isin(*devices))
-    totals = tally(scope, events, {**MILESTONES, **stage_flags()}, AI_COUNTS).agg(
+    totals = tally(scope, events, {**MILESTONES, **stage_flags()}, QUERY_COUNT).agg(
         *aliased(usage_totals()), stage_counts().alias("stage_counts")
     )
     user_days = activity_of(events).distinct().join(scope.select("user_id"), "user_id")

@@ -14,7 +14,7 @@ from waymark.reports.inputs import Inputs
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Acquisition, activation, engagement, monetisation and AI use in one row."""
     inputs = Inputs(spark, data_dir)
-    return kpis.kpi_summary(inputs.users, inputs.events)
+    return kpis.kpi_summary(inputs.users, inputs.events, inputs.activity)
 
 
 KPI_SUMMARY_SQL = f"""
