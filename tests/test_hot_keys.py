@@ -88,8 +88,8 @@ def test_heavy_users_are_found_among_many_light_ones(spark):
     assert_same_rows(found, [("bot", 100_000, 300_000), ("busy", 400, 300_000)])
 
 
-@pytest.mark.parametrize("bucket_width", [1, 7, 10_000])
-def test_exact_percentiles_equal_numpy(spark, bucket_width):
+@pytest.mark.parametrize("bucket_widths", [(), (1,), (7,), (10_000,), (3, 4, 5)])
+def test_exact_percentiles_equal_numpy(spark, bucket_widths):
     chance = random.Random(2)
     samples = {
         "spread": [chance.randrange(-500, 500) for _ in range(301)],
@@ -106,7 +106,7 @@ def test_exact_percentiles_equal_numpy(spark, bucket_width):
         (name, len(values), *np.quantile(values, list(fractions.values())).tolist())
         for name, values in samples.items()
     ]
-    result = exact_percentiles(histogram, ["name"], "value", "n", fractions, bucket_width)
+    result = exact_percentiles(histogram, ["name"], "value", "n", fractions, bucket_widths)
     assert_same_rows(result.collect(), expected)
 
 

@@ -1,6 +1,7 @@
 """The batch jobs: replacing, resuming and repeating them."""
 
 import json
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -197,6 +198,22 @@ def test_the_sql_pack_runs_over_the_published_tables(spark, awkward_dir, tmp_pat
     ]
 
 
+@pytest.mark.parametrize(
+    ("hours", "expected"),
+    [
+        ([5], (1, 5.0, None, 5.0)),
+        ([-3, 100], (2, 48.5, -3.0, 48.5)),
+        ([1, 50, 300], (3, 117.0, 1.0, 50.0)),
+        ([-0.005, -0.005, 0.5, 0.75], (4, 0.31, -0.01, 0.25)),
+    ],
+)
+def test_the_middle_wait_is_found_across_hours(spark, tmp_path, hours, expected):
+    moments = [at("2025-01-01") + timedelta(hours=wait) for wait in hours]
+    events = [event("a", "onboarding_completed", moment) for moment in moments]
+    raw = write_folder(tmp_path, app_users=[user("a")], app_events=events)
+    assert tuple(sql_pack.sql_time_to_activation(spark, raw).first()) == expected
+
+
 def test_a_failing_statement_does_not_stop_the_others(spark):
     statements = [
         ("misspelt", "SELEC 1"),

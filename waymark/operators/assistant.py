@@ -20,7 +20,7 @@ ANSWER_WITHIN_SECONDS = 60
 SESSION = ("user_id", "session_id")
 _LATENCY_PERCENTILES = {"latency_p50_ms": 0.5, "latency_p95_ms": 0.95}
 # Latencies have at most nine digits, so there are about as many buckets as values in one.
-_LATENCY_BUCKET = 30_000
+_LATENCY_BUCKETS = (30_000,)
 
 
 def with_telemetry(events: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def ai_response_quality(events: DataFrame) -> DataFrame:
         )
     )
     latencies = exact_percentiles(
-        histogram, keys, "latency_ms", "responses", _LATENCY_PERCENTILES, _LATENCY_BUCKET
+        histogram, keys, "latency_ms", "responses", _LATENCY_PERCENTILES, _LATENCY_BUCKETS
     )
     return (
         stack(histogram, latencies)

@@ -21,7 +21,8 @@ from waymark.operators.ordering import EVENT_ORDER, with_next_times
 from waymark.operators.percentiles import exact_percentiles
 from waymark.sources.scratch import materialize
 
-_WAIT_BUCKET = 10 * MICROS_PER_SECOND
+# A median wait is searched by hour, then by second, then by microsecond.
+_WAIT_BUCKETS = (MICROS_PER_SECOND, 3600)
 
 
 def _stage_columns(stages: Sequence[str]) -> dict[str, str]:
@@ -184,7 +185,7 @@ def ordered_funnel(
         .groupBy("index", "wait")
         .count()
     )
-    medians = exact_percentiles(histogram, ["index"], "wait", "count", {"wait": 0.5}, _WAIT_BUCKET)
+    medians = exact_percentiles(histogram, ["index"], "wait", "count", {"wait": 0.5}, _WAIT_BUCKETS)
     names = one_row(users.sparkSession).select(
         F.posexplode(F.lit(list(stages))).alias("index", "stage")
     )

@@ -1,6 +1,6 @@
 """Exact percentiles of values that are too many, and too varied, for one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -14,37 +14,21 @@ def exact_percentiles(
     value: str,
     weight: str,
     fractions: Mapping[str, float],
-    bucket_width: int,
+    bucket_widths: Sequence[int],
 ) -> DataFrame:
     """Per group, ``n_values`` and the named percentiles, interpolated at ``p * (n - 1)``.
 
     ``histogram`` has one row per group and whole-number ``value``, which occurs ``weight``
-    times. It is read twice. Totals per bucket of ``bucket_width`` values show where each wanted
-    rank lies, and only those buckets are sorted. No task sees more rows than a bucket is wide or
-    a group has buckets, so the square root of the values' range is a good width.
+    times. It is read twice. Values are added up in buckets of the first width, those buckets in
+    buckets of the next, and so on. The search then goes from coarse to fine and sorts only the
+    buckets that hold a wanted rank, so no task sees more rows than a bucket is wide or a group
+    has coarsest buckets.
     """
     counts = histogram.where(F.col(value).isNotNull()).select(
-        F.struct(*keys).alias("group"),
-        F.floor(F.col(value) / bucket_width).alias("bucket"),
-        F.col(value).alias("value"),
-        F.col(weight).alias("weight"),
+        F.struct(*keys).alias("group"), F.col(value).alias("value"), F.col(weight).alias("weight")
     )
     places = {name: (F.col("n_values") - 1) * fraction for name, fraction in fractions.items()}
 
-    def touches_bucket(place: Column) -> Column:
-        return (F.ceil(place) >= F.col("before")) & (F.floor(place) < F.col("through"))
-
-    group = Window.partitionBy("group")
-    wanted = (
-        counts.groupBy("group", "bucket")
-        .agg(F.sum("weight").alias("size"))
-        .withColumn("n_values", F.sum("size").over(group))
-        .withColumn("through", F.sum("size").over(group.orderBy("bucket")))
-        .withColumn("before", F.col("through") - F.col("size"))
-        .where(reduce(or_, map(touches_bucket, places.values())))
-        .select("group", "bucket", "before", "n_values")
-    )
-
     def interpolated(place: Column) -> Column:
         low, high = (
             F.min(F.when(F.col("through") > rank, F.col("value")))
@@ -52,11 +36,38 @@ def exact_percentiles(
         )
         return low + (high - low) * (place - F.floor(place))
 
-    in_bucket = Window.partitionBy("group", "bucket").orderBy("value")
     return (
-        counts.join(wanted, ["group", "bucket"])
-        .withColumn("through", F.col("before") + F.sum("weight").over(in_bucket))
+        _values_around(counts, places.values(), bucket_widths)
         .groupBy("group", "n_values")
         .agg(*[interpolated(place).alias(name) for name, place in places.items()])
         .select("group.*", "n_values", *fractions)
     )
+
+
+def _values_around(
+    counts: DataFrame, places: Collection[Column], widths: Sequence[int]
+) -> DataFrame:
+    """The rows next to the places, with their group's weight ``before`` and ``through`` each."""
+    if widths:
+        bucket = F.floor(F.col("value") / widths[0])
+        coarser = counts.groupBy("group", bucket.alias("value")).agg(
+            F.sum("weight").alias("weight")
+        )
+        wanted = _values_around(coarser, places, widths[1:]).select(
+            "group", F.col("value").alias("bucket"), F.col("before").alias("offset"), "n_values"
+        )
+        scope = Window.partitionBy("group", "bucket")
+        candidates = counts.withColumn("bucket", bucket).join(wanted, ["group", "bucket"])
+    else:
+        scope = Window.partitionBy("group")
+        candidates = counts.withColumns(
+            {"offset": F.lit(0), "n_values": F.sum("weight").over(scope)}
+        )
+    before, through = F.col("before"), F.col("through")
+    near = [(F.ceil(place) >= before) & (F.floor(place) < through) for place in places]
+    running = F.sum("weight").over(scope.orderBy("value"))
+    return (
+        candidates.withColumn("through", F.col("offset") + running)
+        .withColumn("before", through - F.col("weight"))
+        .where(reduce(or_, near))
+    )
