@@ -61,6 +61,7 @@ def test_the_ledger_remembers_keys_and_is_never_shuffled(spark, tmp_path):
         ledger.add(frame(spark, SCHEMA, [("a", 1), (None, 2)]), "key")
     resized = spark.newSession()
     resized.conf.set("spark.sql.shuffle.partitions", 13)
+    resized.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     with open_ledger(resized, str(tmp_path)) as ledger:
         rows = frame(resized, SCHEMA, [("a", 1), (None, 2), ("", 3), ("A", 4)])
         unseen = ledger.unseen(rows, "key")
@@ -68,6 +69,17 @@ def test_the_ledger_remembers_keys_and_is_never_shuffled(spark, tmp_path):
         assert column(unseen, "value") == [3, 4]
 
 
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_rows_are_never_shuffled_to_the_ledger_unreduced(spark, tmp_path, broadcast_limit):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    rows = frame(session, SCHEMA, [("hot", number) for number in range(9)])
+    with open_ledger(session, str(tmp_path)) as ledger:
+        unseen = ledger.unseen(rows.groupBy("key").min("value"), "key")
+        plan = unseen._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan[plan.index("partial_min") :]
+
+
 @pytest.mark.parametrize("values", [[], [5], [5, 5, 5, 9], list(range(-10, 20))])
 def test_loads_hold_every_row_once_in_ascending_ranges(spark, values):
     loads = split_into_loads(

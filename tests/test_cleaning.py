@@ -64,7 +64,7 @@ def test_clean_and_rejected_rows_make_up_the_raw_table(spark, awkward_dir):
     assert_same_rows(both.collect(), raw.collect())
 
 
-def test_a_raw_row_can_fail_several_quality_checks(spark):
+def test_a_raw_row_can_fail_several_quality_rules(spark):
     raw = [event("a", moment="1970-01-01", event_id="x") for _ in range(2)]
     raw.append(event(None, moment=None))
     report = quality_report(users_frame(spark, [user("a")]), events_frame(spark, raw))

@@ -7,7 +7,7 @@ import pytest
 
 from tests.builders import frame
 from tests.comparison import assert_same_rows
-from waymark.operators import experiment_checks, experiments
+from waymark.operators import experiment_diagnostics, experiments
 
 COUNTS = "k_control bigint, n_control bigint, k_treatment bigint, n_treatment bigint"
 FEATURES = "user_id string, experiment_group string, device string, activated boolean"
@@ -126,7 +126,7 @@ def test_the_bootstrap_agrees_with_resampling_users_one_by_one(spark):
         ("treatment", "tablet"): (40, 80),
     }
     features = population(spark, cells)
-    results = experiment_checks.ab_bootstrap_interval(features).collect()
+    results = experiment_diagnostics.ab_bootstrap_interval(features).collect()
     by_segment = {row.segment_value: row for row in results}
 
     mobile = features.where("device = 'mobile'").toPandas()
@@ -142,5 +142,5 @@ def test_the_bootstrap_agrees_with_resampling_users_one_by_one(spark):
     assert bounds == pytest.approx([low, high], abs=0.08 * (high - low))
     assert found.relative_lift_pct == pytest.approx(100 * (130 / 220 / 0.45 - 1))
     assert by_segment["tablet"].ci_low_pct is None
-    reordered = experiment_checks.ab_bootstrap_interval(features.repartition(5)).collect()
+    reordered = experiment_diagnostics.ab_bootstrap_interval(features.repartition(5)).collect()
     assert sorted(reordered) == sorted(results)

@@ -8,9 +8,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.builders import arrow_table, at, column, event, user, users_frame, write_folder
+from tests.comparison import assert_matches_sql
+from waymark.reports.engagement import USER_VISITS_SQL
+from waymark.reports.inputs import Inputs
 from waymark.sources import schemas
+from waymark.sources.scratch import materialize
 from waymark.streaming import ingest, metrics, revisable
-from waymark.streaming.backfill import stream_north_star
+from waymark.streaming.backfill import STREAM_UNANSWERED_QUERIES_SQL, stream_north_star
 from waymark.streaming.live import run_stream
 from waymark.streaming.runtime import StreamJob, follow_folder
 
@@ -103,6 +107,25 @@ def test_a_response_counts_whether_it_arrives_early_or_late(
     assert column(job.read(), "user_id") == ["never"]
 
 
+@pytest.mark.parametrize(
+    ("make_job", "statement"),
+    [
+        (revisable.Visits, USER_VISITS_SQL),
+        (revisable.UnansweredQueries, STREAM_UNANSWERED_QUERIES_SQL),
+    ],
+    ids=["visits", "alerts"],
+)
+def test_other_cuts_and_snapshots_give_the_same_table(
+    spark, awkward_dir, tmp_path, make_job, statement
+):
+    job = make_job(spark, str(tmp_path))
+    job.table.snapshot_every = 3
+    events = materialize(Inputs(spark, awkward_dir).events)
+    for batch in range(7):
+        job.store(job.transform(events.where(f"pmod(hash(ingest_seq), 7) = {batch}")), batch)
+    assert_matches_sql(job.read(), awkward_dir, statement)
+
+
 def test_a_query_that_arrives_too_late_goes_to_the_side_table(spark, tmp_path):
     def query(user_id, arrival):
         return event(user_id, "ai_query_submitted", "2025-01-01 06:00", received_at=at(arrival))

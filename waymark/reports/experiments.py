@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from waymark.definitions import SIGNIFICANCE_LEVEL, TRAIT_SEGMENTS
-from waymark.operators import experiment_checks, experiments
+from waymark.operators import experiment_diagnostics, experiments
 from waymark.reports import sql_fragments as sql
 from waymark.reports.inputs import Inputs
 
@@ -202,7 +202,7 @@ def sample_ratio_check(
     spark: SparkSession, data_dir: str, segment_by: Sequence[str] = TRAIT_SEGMENTS
 ) -> DataFrame:
     """Whether assignment is really 50/50: overall, per segment and per signup month."""
-    return experiment_checks.sample_ratio_check(Inputs(spark, data_dir).users, segment_by)
+    return experiment_diagnostics.sample_ratio_check(Inputs(spark, data_dir).users, segment_by)
 
 
 SAMPLE_RATIO_CHECK_SQL = f"""
@@ -229,7 +229,7 @@ def ab_stratified_lift(
     spark: SparkSession, data_dir: str, strata: Sequence[str] = TRAIT_SEGMENTS
 ) -> DataFrame:
     """The lift corrected for any chance imbalance of device, channel and country between arms."""
-    return experiment_checks.ab_stratified_lift(_activation(spark, data_dir), strata)
+    return experiment_diagnostics.ab_stratified_lift(_activation(spark, data_dir), strata)
 
 
 AB_STRATIFIED_LIFT_SQL = f"""
@@ -262,7 +262,7 @@ FROM combined
 def ab_guardrails(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the treatment worsens AI cost per user, error rate or latency."""
     inputs = Inputs(spark, data_dir)
-    return experiment_checks.ab_guardrails(inputs.users, inputs.events)
+    return experiment_diagnostics.ab_guardrails(inputs.users, inputs.events)
 
 
 AB_GUARDRAILS_SQL = f"""
@@ -295,7 +295,7 @@ LEFT JOIN arms t ON t.metric = m.metric AND t.arm = 'treatment'
 def ab_sequential(spark: SparkSession, data_dir: str) -> DataFrame:
     """The experiment day by day, with a p-value that stays valid under daily looks."""
     inputs = Inputs(spark, data_dir)
-    return experiment_checks.ab_sequential(inputs.users, inputs.events)
+    return experiment_diagnostics.ab_sequential(inputs.users, inputs.events)
 
 
 AB_SEQUENTIAL_SQL = f"""
@@ -327,7 +327,7 @@ FROM looks
 def ab_incremental_roi(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue that the treatment causes, set against the AI cost that it causes."""
     features = Inputs(spark, data_dir).features("subscribed", "ai_query_count")
-    return experiment_checks.ab_incremental_roi(features)
+    return experiment_diagnostics.ab_incremental_roi(features)
 
 
 AB_INCREMENTAL_ROI_SQL = f"""
@@ -361,6 +361,6 @@ def ab_bootstrap_interval(
     resamples: int = 1000,
 ) -> DataFrame:
     """A bootstrap interval for the relative lift, overall and per device."""
-    return experiment_checks.ab_bootstrap_interval(
+    return experiment_diagnostics.ab_bootstrap_interval(
         _activation(spark, data_dir), segment_by, resamples
     )

@@ -28,8 +28,12 @@ class KeyLedger:
         entries.repartition(self.n_buckets, "entry").write.insertInto(self.table)
 
     def unseen(self, rows: DataFrame, key: str) -> DataFrame:
-        """The rows, one per key, whose key was never added. Only they travel, to the buckets."""
-        known = self.spark.table(self.table).hint("merge")
+        """The rows, one per key, whose key was never added. Only they travel, to the buckets.
+
+        This join takes no hint. While the ledger's files are small, Spark moves the join ahead of
+        the caller's aggregation in order to broadcast them; a shuffle there would meet hot keys.
+        """
+        known = self.spark.table(self.table)
         return rows.join(known, _entry(key) == F.col("entry"), "left_anti")
 
 
