@@ -1,8 +1,11 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.builders import at, column, event, user, write_folder
+from waymark.catalogue import REPORTS
 from waymark.cli import build_parser, main
 
 
@@ -34,6 +37,8 @@ def test_mistakes_are_explained_without_a_stack_trace(raw_dir, tmp_path, capsys)
     mistakes = {
         "app_users is missing": ["report", "funnel", str(tmp_path)],
         "cannot segment by": ["report", "ab_by_segment", raw_dir, "--segment-by", "browser"],
+        "CSV file is missing": ["etl-csv", f"{tmp_path}/*.csv", f"{tmp_path}/*.csv", raw_dir],
+        "exists already": ["report", "funnel", raw_dir, "--save", raw_dir],
         "unknown job": ["stream", "typo", raw_dir, raw_dir],
         "needs the folder": ["stream", "ab_monitor", raw_dir, raw_dir],
     }
@@ -47,3 +52,8 @@ def test_help(arguments, capsys):
     with pytest.raises(SystemExit, match="0"):
         build_parser().parse_args([*arguments, "--help"])
     assert "usage: waymark" in capsys.readouterr().out
+
+
+def test_the_readme_lists_every_report():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in REPORTS if f"`{name}`" not in readme] == []

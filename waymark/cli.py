@@ -14,7 +14,7 @@ from waymark.plans import csv_etl, etl, export, publish, quarantine, refresh, sq
 from waymark.plans.incremental import IncrementalTables
 from waymark.plans.user_merge import CanonicalUsers
 from waymark.session import get_session
-from waymark.sources import tables
+from waymark.sources import files, tables
 from waymark.streaming.live import run_stream
 
 
@@ -96,8 +96,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger(__package__).setLevel(logging.INFO)
     accepted = inspect.signature(options.function).parameters
     values = {name: value for name, value in vars(options).items() if name in accepted}
+    spark = SparkSession.getActiveSession() or get_session()
     try:
-        result = options.function(SparkSession.getActiveSession() or get_session(), **values)
+        if options.save and files.exists(spark, options.save):
+            raise FileExistsError(f"{options.save} exists already")
+        result = options.function(spark, **values)
     except (tables.MissingInputError, FileExistsError, ValueError) as error:
         print(f"waymark: {error}", file=sys.stderr)
         return 2

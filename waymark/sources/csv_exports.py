@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from waymark.functions.columns import count_rows
 from waymark.sources.schemas import USER_COLUMNS
 from waymark.sources.scratch import materialize
+from waymark.sources.tables import explaining_absence
 
 OK = "ok"
 BAD_FIELDS = "bad_fields"
@@ -45,9 +46,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     files are still read in parallel: each block numbers its own lines, and a table with one row
     per block supplies the offsets.
     """
+    with explaining_absence("a CSV file", path, "the app's CSV export"):
+        text = spark.read.text(path)
     block = ["file_path", "file_block_start"]
     lines = materialize(
-        spark.read.text(path).select(
+        text.select(
             *[f"_metadata.{name}" for name in block],
             source_file_name().alias("file_name"),
             F.monotonically_increasing_id().alias("place"),

@@ -1,5 +1,7 @@
 """The named Parquet tables of a data folder. Table ``NAME`` is ``FOLDER/NAME.parquet``."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -15,6 +17,17 @@ class MissingInputError(FileNotFoundError):
     """A job's input has not been produced yet."""
 
 
+@contextmanager
+def explaining_absence(what: str, path: str, made_by: str) -> Iterator[None]:
+    """Turn Spark's error about a missing path into one that says how to get the input."""
+    try:
+        yield
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise MissingInputError(f"{what} is missing at {path}; it is made by {made_by}") from None
+
+
 def table_path(folder: str, name: str) -> str:
     """Where a table lies: a Parquet file, or a folder of them."""
     return f"{str(folder).rstrip('/')}/{name}.parquet"
@@ -38,14 +51,8 @@ class Table:
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """The table's rows, or an error that says how to get them."""
-        try:
+        with explaining_absence(f"table {self.name}", self.path(folder), self.made_by):
             return spark.read.schema(self.schema).parquet(self.path(folder))
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            raise MissingInputError(
-                f"table {self.name} is missing at {self.path(folder)}; it is made by {self.made_by}"
-            ) from None
 
 
 _ETL = "the ETL job (python -m waymark etl)"
