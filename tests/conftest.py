@@ -33,16 +33,22 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     return session
 
 
+def _stored_tables(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Realistic tables with about a thousand users."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _stored_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
     """Realistic tables with about ten thousand users."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _stored_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
