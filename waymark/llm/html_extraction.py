@@ -8,8 +8,9 @@ change from page to page without being the article, and two articles may quote t
 """
 
 import statistics
+from bisect import bisect_left, bisect_right
 from collections import Counter, deque
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import batched, chain, groupby
 from os.path import commonprefix
@@ -31,14 +32,15 @@ _URL = r"^\s*(?:[A-Za-z][\w+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)[^/?#]*([^#]*)"
 _PAGES_AT_ONCE = 256
 
 
-def extract_main_text(pages: DataFrame) -> DataFrame:
+def extract_main_text(pages: DataFrame, use_markup: bool = True) -> DataFrame:
     """The article of each row of ``(page_id, url, html)``, its blocks joined by line breaks.
 
     Returns ``page_id``, ``url``, ``text``, ``partner_id`` (the page it was held against) and
     ``n_shared_lines`` (deleted for being on that page too). The partner is the neighbour on the
     same host with the longest common path that is not a copy; ties go to the closer, then to the
     earlier one. Without one, as with a null URL, the markup alone decides. Null HTML gives an empty
-    text, and a repeated row gives a result row of its own.
+    text, and a repeated row gives a result row of its own. Without ``use_markup`` the text is
+    simply every visible line that is not shared.
 
     Pages are cut into even ranges of host and path, so a large host spreads over many tasks. The
     few pages next to a cut also visit the adjoining range, which makes the result independent of
@@ -72,7 +74,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         .select("key", "page_id", "url", "html", "home", F.explode("ranges").alias("range"))
         .repartitionById(max(len(first_keys), 1), "range")
         .sortWithinPartitions("range", "key", "html")
-        .mapInArrow(_difference_ranges, EXTRACTED)
+        .mapInArrow(lambda batches: _difference_ranges(batches, use_markup), EXTRACTED)
     )
 
 
@@ -89,8 +91,8 @@ def _ranges(keys: DataFrame) -> tuple[list[str], dict[str, list[int]]]:
     """
     cut = materialize(keys.repartitionByRange("key").withColumn("part", F.spark_partition_id()))
     in_order = Window.partitionBy("part").orderBy("key")
-    near_end = F.lag("key", REACH).over(in_order).isNull() | F.lead("key", REACH).over(in_order).isNull()
-    ends = sorted(cut.select("key", "part", near_end.alias("near")).where("near").collect())
+    first, last = (shift("key", REACH).over(in_order).isNull() for shift in (F.lag, F.lead))
+    ends = sorted(cut.select("key", "part", (first | last).alias("near")).where("near").collect())
     first_keys = {part: next(rows).key for part, rows in groupby(ends, lambda row: row.part)}
     numbers = {part: number for number, part in enumerate(first_keys)}
     visits = {
@@ -111,7 +113,9 @@ class _Page:
     texts: set[str]
 
 
-def _difference_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _difference_ranges(
+    batches: Iterator[pa.RecordBatch], use_markup: bool
+) -> Iterator[pa.RecordBatch]:
     def parsed(row: dict) -> _Page:
         host, path = row["key"].rpartition("\0")[0].split("\0", 1)
         lines = text_lines(decompress(row["html"]).decode("utf-8-sig", "replace"))
@@ -121,7 +125,7 @@ def _difference_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     decompress = zstandard.ZstdDecompressor().decompress
     rows = chain.from_iterable(batch.to_pylist() for batch in batches)
     results = (
-        _extracted(page, neighbours)
+        _extracted(page, neighbours, use_markup)
         for _, in_range in groupby(rows, lambda row: row["range"])
         for page, neighbours in _with_neighbours(map(parsed, in_range))
         if not page.is_visitor
@@ -143,14 +147,16 @@ def _with_neighbours(pages: Iterable[_Page]) -> Iterator[tuple[_Page, list[_Page
             yield page, sorted(near, key=lambda other: -len(commonprefix([page.path, other.path])))
 
 
-def _extracted(page: _Page, neighbours: Sequence[_Page]) -> tuple:
-    content = _outside_furniture(page.lines)
+def _extracted(page: _Page, neighbours: Sequence[_Page], use_markup: bool) -> tuple:
+    content = _outside_furniture(page.lines) if use_markup else page.lines
     partner = _partner(content, neighbours)
     aligned = common_subsequence(
         [line.text for line in page.lines], [line.text for line in partner.lines] if partner else []
     )
     shared = {page.lines[i] for i in aligned}
-    kept = _article(content, shared)
+    kept = [line for line in content if line not in shared]
+    if use_markup:
+        kept = _article(content, kept)
     text = "\n".join(line.text for line in kept)
     return page.page_id, page.url, text, partner and partner.page_id, len(shared.difference(kept))
 
@@ -168,45 +174,64 @@ def _partner(content: Sequence[Line], neighbours: Sequence[_Page]) -> _Page | No
 def _outside_furniture(lines: Sequence[Line]) -> list[Line]:
     """The lines that markup does not declare a menu, advert, comment or the like.
 
-    Such a mark on a wrapper of the whole article, as with a form around the page, does not count.
+    The mark does not count on a wrapper of the whole article, such as a form around the page. That
+    is one with a headline, and either a declared article around it or most of the page's prose.
     """
-    articles = Counter()
-    for line in lines:
-        articles[line.block.article] += line.block.tag == "h1"
-    wrappers = {article.furniture for article, headlines in articles.items() if article and headlines}
-    return [line for line in lines if not line.block.furniture or line.block.furniture in wrappers]
-
-
-def _article(content: Sequence[Line], shared: set[Line]) -> list[Line]:
-    """What is left of the content once the shared lines are deleted.
-
-    The element with most of the remaining prose is the body. Other remains count only if they lie
-    in the declared article around the body, or failing that in the element that joins body and
-    headline. In a declared article, the headline and the body's own blocks stay even if shared.
+    prose = _prose_by(lines, lambda block: block.furniture)
+    wrappers = {None}
+    for headline in (line.block for line in lines if line.block.tag == "h1"):
+        around = headline.furniture
+        if around and around.tag in ("article", "div", "form", "main", "section"):
+            declared = headline.article and around.holds(headline.article)
+            if declared or 2 * prose[around] > prose.total():
+                wrappers.add(around)
+    return [line for line in lines if line.block.furniture in wrappers]
+
+
+def _article(content: Sequence[Line], own: Sequence[Line]) -> list[Line]:
+    """Check against the markup what differencing has left of the content: its ``own`` lines.
+
+    The element with most of their prose is the body. Other lines count only if they lie in the
+    declared article around it, or failing that in the element that joins it with the headline. In a
+    declared article, the headline and the body's ordinary paragraphs stay even if they are shared.
     """
-    own = [line for line in content if line not in shared]
-    prose: Counter[Element] = Counter()
-    for line in [line for line in own if line.block.article] or own:
-        prose[line.block.parent or line.block] += 0 if line.mostly_links else len(line.text)
+    headed = {line.block.article for line in content if line.block.tag == "h1"} - {None}
+    declared = [line for line in content if line.block.article in headed]
+    own_lines = set(own)
+    likely = [line for line in declared if line in own_lines] or declared or own
+    prose = _prose_by(likely, lambda it: it if it is it.article else it.parent or it)
     if not prose:
         return []
     body = max(prose, key=prose.get)
-    headlines = (line.block for line in own if line.block.tag == "h1")
-    frames = (body.common_ancestor(headline) for headline in headlines)
-    frame = body.article or max(frames, key=lambda element: element.depth, default=None)
+    frame = body.article or _joining(body, [line.block for line in own if line.block.tag == "h1"])
+    ordinary = {("p", "")} | {(x.block.tag, x.block.classes) for x in own if x.block.parent is body}
 
     def belongs(line: Line) -> bool:
         block = line.block
-        if frame and frame.common_ancestor(block) is not frame:
-            return False
-        is_paragraph = block.parent is body and block.tag != "div"
-        if body.article and (is_paragraph or block.tag == "h1"):
+        if block.tag == "h1" and block.article and block.article.holds(body):
             return True
-        return line not in shared and (is_paragraph or not line.mostly_links)
+        if block.parent is body and (block.tag, block.classes) in ordinary and block.tag != "div":
+            return line in own_lines or body.article is not None
+        return line in own_lines and frame.holds(block) and not line.mostly_links
 
     return [line for line in content if belongs(line)]
 
 
+def _prose_by(lines: Sequence[Line], owner: Callable[[Element], Element | None]) -> Counter:
+    prose = Counter()
+    for line in lines:
+        prose[owner(line.block)] += 0 if line.mostly_links else len(line.text)
+    return prose
+
+
+def _joining(body: Element, headlines: Sequence[Element]) -> Element:
+    """The smallest element around the body that holds a headline; the whole page if none does."""
+    numbers = sorted(headline.number for headline in headlines)
+    while body.parent and bisect_left(numbers, body.number) == bisect_right(numbers, body.last):
+        body = body.parent
+    return body
+
+
 def common_subsequence(first: Sequence[str], second: Sequence[str]) -> list[int]:
     """The indexes in ``first`` of a longest subsequence that ``second`` also has."""
     both = set(first).intersection(second)

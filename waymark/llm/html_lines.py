@@ -1,20 +1,27 @@
 """The text lines of a web page, each with the place where it stands in the markup."""
 
+import math
 import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
+
+def _names(listed: str) -> frozenset[str]:
+    return frozenset(listed.split())
+
+
 # HTML's elements that run within a line, that have no end tag, and that show no text.
-INLINE_TAGS = frozenset(
+INLINE_TAGS = _names(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark "
-    "nobr picture q rp rt ruby s samp small source span strike strong sub sup time tt u var wbr".split()
+    "nobr picture q rp rt ruby s samp small source span strike strong sub sup time tt u var wbr"
 )
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN_TAGS = frozenset(
+VOID_TAGS = _names("area base br col embed hr img input link meta param source track wbr")
+UNSEEN_TAGS = _names(
     "audio button canvas iframe noscript object script select style svg template textarea title "
-    "video".split()
+    "video"
 )
+HEADING_TAGS = _names("h1 h2 h3 h4 h5 h6")
 # Elements whose end tag may be left out before a sibling, with the siblings that end them.
 ENDED_BY = {
     "li": {"li"},
@@ -26,21 +33,21 @@ ENDED_BY = {
 }
 
 # What marks the parts of a page around its article: elements, roles, and words in a class or id.
-FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation "
-    "search".split()
+FURNITURE_TAGS = _names("aside dialog footer form header menu nav")
+FURNITURE_ROLES = _names(
+    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search"
 )
-FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent "
-    "cookie cookies disqus foot footer gdpr header masthead menu modal nav navbar navigation "
+FURNITURE_WORDS = _names(
+    "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments "
+    "consent cookie cookies foot footer gdpr header masthead menu modal nav navbar navigation "
     "newsletter notice pager pagination popup promo related replies share sharing sidebar social "
-    "sponsor sponsored subscribe toolbar topbar widget".split()
+    "sponsor sponsored subscribe toolbar topbar widget"
 )
 _NAME_PART = re.compile("[A-Z]?[a-z]+")
-# A class such as "has-sidebar" describes a wrapper, not the sidebar.
-_DESCRIPTIVE = re.compile(r"\S*\b(?:has|with|no|tag|category)[-_]\S*")
-_BLANKS = re.compile(r"[ \t\n\x0b\x0c\r]{2,}|[\t\n\x0b\x0c\r]")
+# "has-sidebar" describes a wrapper and not the sidebar, and "post-header" is part of the post.
+_DESCRIPTIVE = re.compile(
+    r"\b(?:(?:has|with|no|tag|category)[-_]\S*|(?:article|entry|post|story)[-_]+header)"
+)
 
 
 @dataclass(eq=False, slots=True)
@@ -48,20 +55,20 @@ class Element:
     """An element, with what it has inherited from those around it."""
 
     tag: str
+    classes: str = ""
     parent: "Element | None" = None
-    depth: int = 0
     unseen: bool = False
     linked: bool = False
     # The nearest elements at or above this one that markup declares as article or as furniture.
     article: "Element | None" = None
     furniture: "Element | None" = None
+    # Elements are numbered in page order: this one, and the last one inside it.
+    number: int = 0
+    last: float = math.inf
 
-    def common_ancestor(self, other: "Element") -> "Element":
-        """The deepest element that holds both."""
-        one = self
-        while one is not other:
-            one, other = (one.parent, other) if one.depth > other.depth else (one, other.parent)
-        return one
+    def holds(self, other: "Element") -> bool:
+        """Whether the other element is this one or lies inside it."""
+        return self.number <= other.number <= self.last
 
 
 @dataclass(eq=False, slots=True)
@@ -89,7 +96,7 @@ class _LineReader(HTMLParser):
         self.n_open: Counter[str] = Counter()
         self.lines: list[Line] = []
         self.pieces: list[str] = []
-        self.n_linked = 0
+        self.n_linked = self.n_elements = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         is_block = tag not in INLINE_TAGS and tag not in UNSEEN_TAGS
@@ -101,6 +108,7 @@ class _LineReader(HTMLParser):
             self.handle_endtag(self.current.tag)
         if tag not in VOID_TAGS and tag not in ("html", "head", "body"):
             self.current = _child(self.current, tag, dict(attrs), is_block)
+            self.current.number = self.n_elements = self.n_elements + 1
             self.n_open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -110,6 +118,7 @@ class _LineReader(HTMLParser):
             if closed not in INLINE_TAGS and not self.current.unseen:
                 self.end_line()
             self.n_open[closed] -= 1
+            self.current.last = self.n_elements
             self.current = self.current.parent
 
     def handle_data(self, data: str) -> None:
@@ -123,7 +132,7 @@ class _LineReader(HTMLParser):
 
     def end_line(self) -> None:
         if self.pieces:
-            text = _BLANKS.sub(" ", "".join(self.pieces)).strip()
+            text = " ".join("".join(self.pieces).split())
             block = self.current
             while block.tag in INLINE_TAGS:
                 block = block.parent
@@ -135,16 +144,16 @@ class _LineReader(HTMLParser):
 def _child(parent: Element, tag: str, attrs: dict[str, str | None], is_block: bool) -> Element:
     element = Element(
         tag,
+        attrs.get("class") or "",
         parent,
-        parent.depth + 1,
-        parent.unseen or tag in UNSEEN_TAGS,
-        tag == "a" and "href" in attrs or parent.linked,
-        parent.article,
-        parent.furniture,
+        unseen=parent.unseen or tag in UNSEEN_TAGS,
+        linked=parent.linked or (tag == "a" and "href" in attrs),
+        article=parent.article,
+        furniture=parent.furniture,
     )
     marks = {tag} & FURNITURE_TAGS
     if attrs:
-        names = _DESCRIPTIVE.sub("", f"{attrs.get('class') or ''} {attrs.get('id') or ''}")
+        names = _DESCRIPTIVE.sub("", f"{element.classes} {attrs.get('id') or ''}")
         marks |= FURNITURE_WORDS.intersection(map(str.lower, _NAME_PART.findall(names)))
         marks |= FURNITURE_ROLES & {attrs.get("role")}
         style = (attrs.get("style") or "").replace(" ", "").lower()
@@ -153,8 +162,8 @@ def _child(parent: Element, tag: str, attrs: dict[str, str | None], is_block: bo
         # An article's own header holds its headline.
         marks.discard("header")
 
-    if marks and is_block:
+    if marks and is_block and tag not in HEADING_TAGS:
         element.furniture = element
-    elif tag in ("article", "main") or attrs.get("role") in ("article", "main"):
+    if tag in ("article", "main") or attrs.get("role") in ("article", "main"):
         element.article = element
     return element
