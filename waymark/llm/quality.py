@@ -18,13 +18,13 @@ from waymark.llm.joins import lookup
 from waymark.sources.scratch import materialize
 
 # A character belongs to the first class that matches it, or else to a last class of all others.
+# Names and figures share a class, as prose that lacks the one may well have a few of the other.
 CHARACTER_CLASSES = {
     "letter": r"[a-z\p{Ll}\p{Lo}\p{Lm}\p{M}]",
     "space": r"\s",
-    "capital": r"\p{L}",
+    "capital_or_digit": r"[\p{L}\p{N}]",
     "symbol": r"[#*$%&|<>]",
     "punctuation": r"\p{P}",
-    "digit": r"\p{N}",
 }
 REPEAT_WINDOW = 5
 LENGTH_BANDS = 9
@@ -38,7 +38,7 @@ class QualityRules:
     min_words: int = 10
     max_repeat_percent: int = 20
     max_character_distance: float = 0.15
-    max_word_distance: float = 0.25
+    max_word_distance: float = 0.2
     # A short text strays by chance, so each limit widens by this many times the expected noise.
     noise_allowance: float = 2.0
     min_characters_to_compare: int = 100
@@ -220,14 +220,15 @@ def _shares(counts: Column) -> Column:
     return let(_total(counts), lambda total: F.transform(counts, lambda n: F.try_divide(n, total)))
 
 
-def _class_counts(text: Column, classes: tuple[str, ...] = (*CHARACTER_CLASSES.values(),)) -> Column:
+def _class_counts(text: Column, first: int = 0) -> Column:
     """Deletes class after class, so that only the first pattern has to read the whole text."""
-    if not classes:
+    patterns = list(CHARACTER_CLASSES.values())
+    if first == len(patterns):
         return F.array(F.length(text))
     return let(
-        F.regexp_replace(text, f"{classes[0]}++", ""),
+        F.regexp_replace(text, f"{patterns[first]}++", ""),
         lambda rest: F.concat(
-            F.array(F.length(text) - F.length(rest)), _class_counts(rest, classes[1:])
+            F.array(F.length(text) - F.length(rest)), _class_counts(rest, first + 1)
         ),
     )
 
