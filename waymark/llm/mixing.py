@@ -16,14 +16,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waymark.llm.columns import document_key, let, uniform
-from waymark.llm.joins import BROADCAST_ROWS, keep_documents, lookup
+from waymark.llm.joins import keep_documents, lookup
 from waymark.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-# Factors stay within this ratio of 1, so that targets that contradict each other cannot overflow.
+CELLS_IN_MEMORY = 100_000
+# Factors stay below this, so that targets that contradict each other cannot make them overflow.
 _FACTOR_LIMIT = 1e12
 
+Fit = tuple[DataFrame, float]
+
 
 @dataclass(frozen=True)
 class Margin:
@@ -51,7 +54,7 @@ class Recipe:
     token_share: float = 0.5
     max_epochs: float = 1.0
     seed: int = 0
-    tolerance: float = 1e-4
+    tolerance: float = 1e-3
     max_sweeps: int = 200
 
 
@@ -122,8 +125,10 @@ def keyword_topic(text: Column, n_topics: int = 8, min_letters: int = 6) -> Colu
 
             return F.array_max(F.transform(ends, run))["word"]
 
-        ends = F.transform(ordered, lambda word, i: F.when(~word.eqNullSafe(F.get(ordered, i + 1)), i))
-        return let(F.array_compact(ends), longest_run)
+        def if_last(word: Column, i: Column) -> Column:
+            return F.when(~word.eqNullSafe(F.get(ordered, i + 1)), i)
+
+        return let(F.array_compact(F.transform(ordered, if_last)), longest_run)
 
     long_words = F.regexp_extract_all(text, F.lit(rf"\p{{L}}{{{min_letters},}}+"), 0)
     hashes = F.sort_array(F.transform(long_words, lambda word: F.xxhash64(F.lower(word))))
@@ -137,7 +142,8 @@ def _with_targets(cells: DataFrame, recipe: Recipe) -> DataFrame:
         key = f"in_{name}"
         totals = materialize(cells.groupBy(key).agg(F.sum("tokens").alias("tokens")))
         target = _target(totals, F.col(key)["value"], margin, recipe)
-        targeted = lookup(targeted, totals.select(key, target.alias(f"{key}_target")), [key], "cell")
+        targets = totals.select(key, target.alias(f"{key}_target"))
+        targeted = lookup(targeted, targets, [key], "cell")
     return materialize(targeted)
 
 
@@ -163,52 +169,53 @@ def _target(totals: DataFrame, value: Column, margin: Margin, recipe: Recipe) ->
         per_weight, n_exhausted = raised, count
 
 
-def rake(cells: DataFrame, keys: Sequence[str], recipe: Recipe) -> tuple[DataFrame, float]:
+def rake(cells: DataFrame, keys: Sequence[str], recipe: Recipe) -> Fit:
     """The ``rate`` of each cell, and the largest relative miss of a target that remains.
 
     Cells have a hash ``cell``, ``tokens`` and for each key ``KEY_target``. A rate is the product of
     one factor per margin, cut off at ``max_epochs``. Cells that prove few are collected and swept
     in memory; otherwise the same sweeps run as aggregations and joins.
     """
-    sweep = _rake_in_memory if cells.count() <= BROADCAST_ROWS else _rake_in_spark
+    sweep = _rake_in_memory if cells.count() <= CELLS_IN_MEMORY else _rake_in_spark
     return sweep(cells, keys, recipe)
 
 
-def _rake_in_memory(cells: DataFrame, keys: Sequence[str], recipe: Recipe) -> tuple[DataFrame, float]:
+def _rake_in_memory(cells: DataFrame, keys: Sequence[str], recipe: Recipe) -> Fit:
     table = cells.toArrow().sort_by("cell")
     flat = table.flatten().to_pandas()
     tokens, factor = flat["tokens"].to_numpy(), np.ones(len(flat))
-    margins = [
-        (flat[f"{key}.value"].factorize(use_na_sentinel=False)[0], flat[f"{key}_target"].to_numpy())
-        for key in keys
-    ]
+    values = {key: flat[f"{key}.value"].factorize(use_na_sentinel=False)[0] for key in keys}
+    targets = {key: flat[f"{key}_target"].to_numpy() for key in keys}
 
     def rates() -> np.ndarray:
         return np.minimum(recipe.token_share * factor, recipe.max_epochs)
 
-    def shortfall(value: np.ndarray, target: np.ndarray) -> np.ndarray:
-        reached = np.bincount(value, tokens * rates())[value]
-        return np.divide(target, reached, out=np.ones(len(flat)), where=reached > 0)
+    def reached(key: str) -> np.ndarray:
+        return np.bincount(values[key], tokens * rates())[values[key]]
+
+    def ratio(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
+        return np.divide(part, whole, out=np.ones(len(flat)), where=whole > 0)
 
     for _ in range(recipe.max_sweeps):
         before = rates()
-        for margin in margins:
-            factor = np.minimum(factor * shortfall(*margin), _FACTOR_LIMIT)
+        for key in keys:
+            factor = np.minimum(factor * ratio(targets[key], reached(key)), _FACTOR_LIMIT)
         if np.abs(rates() - before).max(initial=0) <= _settled(recipe):
             break
-    gap = max(np.abs(1 - 1 / shortfall(*margin)).max(initial=0) for margin in margins)
+    gap = max(np.abs(1 - ratio(reached(key), targets[key])).max(initial=0) for key in keys)
     result = table.select(keys).append_column("rate", pa.array(rates()))
     return cells.sparkSession.createDataFrame(result), float(gap)
 
 
-def _rake_in_spark(cells: DataFrame, keys: Sequence[str], recipe: Recipe) -> tuple[DataFrame, float]:
+def _rake_in_spark(cells: DataFrame, keys: Sequence[str], recipe: Recipe) -> Fit:
     rate = F.least(recipe.token_share * F.col("factor"), F.lit(recipe.max_epochs))
 
-    def with_shortfall(cells: DataFrame, key: str) -> DataFrame:
-        reached = materialize(cells.groupBy(key).agg(F.sum(F.col("tokens") * rate).alias("reached")))
-        shortfall = F.coalesce(F.try_divide(f"{key}_target", "reached"), F.lit(1.0))
-        joined = lookup(cells, reached, [key], "cell")
-        return joined.withColumn("shortfall", shortfall).drop("reached")
+    def with_reached(cells: DataFrame, key: str) -> DataFrame:
+        sums = cells.groupBy(key).agg(F.sum(F.col("tokens") * rate).alias("reached"))
+        return lookup(cells.drop("reached"), materialize(sums), [key], "cell")
+
+    def ratio(part: str, whole: str) -> Column:
+        return F.coalesce(F.try_divide(part, whole), F.lit(1.0))
 
     def largest(cells: DataFrame, difference: Column) -> float:
         return cells.agg(F.max(F.abs(difference))).first()[0] or 0.0
@@ -217,12 +224,13 @@ def _rake_in_spark(cells: DataFrame, keys: Sequence[str], recipe: Recipe) -> tup
     for _ in range(recipe.max_sweeps):
         cells = cells.withColumn("before", rate)
         for key in keys:
-            scaled = F.least(F.col("factor") * F.col("shortfall"), F.lit(_FACTOR_LIMIT))
-            cells = materialize(with_shortfall(cells, key).withColumn("factor", scaled))
+            scaled = F.col("factor") * ratio(f"{key}_target", "reached")
+            factor = F.least(scaled, F.lit(_FACTOR_LIMIT))
+            cells = materialize(with_reached(cells, key).withColumn("factor", factor))
         if largest(cells, rate - F.col("before")) <= _settled(recipe):
             break
-    gap = max(largest(with_shortfall(cells, key), 1 - 1 / F.col("shortfall")) for key in keys)
-    return cells.select(*keys, rate.alias("rate")), gap
+    gaps = (largest(with_reached(cells, k), 1 - ratio("reached", f"{k}_target")) for k in keys)
+    return cells.select(*keys, rate.alias("rate")), max(gaps)
 
 
 def _settled(recipe: Recipe) -> float:
