@@ -5,7 +5,7 @@ A task splits a few megabytes of text into words, encodes each distinct word onc
 """
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
@@ -59,11 +59,14 @@ class Tokenizer:
         @F.arrow_udf("string")
         def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for batch in batches:
-                yield from map(self.decode_batch, portions(batch, batch.offsets.to_numpy(), _PORTION))
+                bounds = batch.offsets.to_numpy()
+                yield from map(self.decode_batch, portions(batch, bounds, _PORTION))
 
         return decoded(F.coalesce(ids, F.array()))
 
-    def _over_ids(self, text: Column, result_type: str, finish) -> Column:
+    def _over_ids(
+        self, text: Column, result_type: str, finish: Callable[[pa.ListArray], pa.Array]
+    ) -> Column:
         @F.arrow_udf(result_type)
         def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for batch in batches:
@@ -101,7 +104,7 @@ def load_tokenizer(path: str | None = None) -> Tokenizer:
     """The tokenizer of a JSON file; by default ``byte_bpe_50k.json`` in ``$TOKENIZER_DIR``."""
     if path is None:
         if "TOKENIZER_DIR" not in os.environ:
-            raise ValueError(f"name a tokenizer file, or set TOKENIZER_DIR to {DEFAULT_FILE}'s folder")
+            raise ValueError(f"name a file, or set TOKENIZER_DIR to the folder of {DEFAULT_FILE}")
         path = os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
     return _loaded(path, os.path.getmtime(path))
 

@@ -103,7 +103,7 @@ def _prefix_hashes(messages: DataFrame) -> DataFrame:
         lane: F.xxhash64(F.lit(lane), "position", "place.digest").cast("decimal(20,0)")
         for lane in ("high", "low")
     }
-    before = [(F.col(lane) - term).cast("decimal(38,0)").alias(lane) for lane, term in terms.items()]
+    before = [(F.col(lane) - terms[lane]).cast("decimal(38,0)").alias(lane) for lane in terms]
     through = [F.col(lane).cast("decimal(38,0)").alias(lane) for lane in terms]
     return materialize(
         with_running_sums(numbered, key, order, **terms).select(

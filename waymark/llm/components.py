@@ -8,7 +8,7 @@ from waymark.sources.scratch import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For links ``(a, b)`` between different integers, each ``node`` and its component's ``leader``.
+    """For links ``(a, b)`` between integers, each ``node`` and its component's ``leader``.
 
     In each round every node follows the node of lowest hash within two links, and nodes with the
     same leader merge. A constant share of the nodes goes per round, also on long chains, and the

@@ -82,7 +82,8 @@ def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
         for text in texts:
             data = text.as_py().translate(None, blanks)
             digests.append(hashlib.sha256(data).digest())
-            blocks.append([data[i : i + block_bytes] for i in range(0, len(data) or 1, block_bytes)])
+            starts = range(0, len(data) or 1, block_bytes)
+            blocks.append([data[start : start + block_bytes] for start in starts])
         columns = [pa.array(digests, pa.binary()), pa.array(blocks, pa.list_(pa.binary()))]
         return pa.StructArray.from_arrays(columns, ["sha256", "blocks"])
 
@@ -111,7 +112,7 @@ def _sort_prefix(value: Column) -> Column:
 
 
 def name_values(values: DataFrame) -> DataFrame:
-    """For rows ``(text, position, value)``, the rank of the value among all distinct ones: ``name``.
+    """For rows ``(text, position, value)``, the value's ``name``: its rank among distinct ones.
 
     The sort cuts its ranges through runs of equal values, so a block that fills a third of the
     corpus spreads over a third of the tasks. Each task ranks its own slice and reports the values

@@ -172,8 +172,8 @@ def _segments(
     document = np.repeat(np.arange(len(ids)), n_segments)
     offsets = capacity * spans(0, n_segments)
     bounds = np.append(bounds_of(lengths + 1)[document] + offsets, stream.size)
-    segments = binaries(stream, bounds).cast(pa.binary())
-    return pa.record_batch([doc_ids.take(document), offsets, segments], ["doc_id", "doc_offset", "ids"])
+    cut = binaries(stream, bounds).cast(pa.binary())
+    return pa.record_batch({"doc_id": doc_ids.take(document), "doc_offset": offsets, "ids": cut})
 
 
 def _packed_shard(segments: pa.Table, end_id: int, capacity: int, id_type: str) -> pa.Table:
@@ -196,7 +196,8 @@ def _packed_shard(segments: pa.Table, end_id: int, capacity: int, id_type: str)
 
     ids = flat_bytes(segments["ids"].chunk(0))[0].view(id_type)
     counting = np.arange(capacity, dtype=id_type)
-    ends_in_row = ends[spans(row_bounds[:-1], per_row + 1)] - ends[row_bounds[:-1]].repeat(per_row + 1)
+    firsts = row_bounds[:-1]
+    ends_in_row = ends[spans(firsts, per_row + 1)] - ends[firsts].repeat(per_row + 1)
     return pa.table(
         {
             "shard": pa.repeat(segments["shard"][0], per_row.size),

@@ -95,7 +95,9 @@ FROM judged GROUP BY doc_id
 """
 
 
-def token_digests(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+def token_digests(
+    spark: SparkSession, data_dir: str, tokenizer_file: str | None = None
+) -> DataFrame:
     """Each document's token count, and digests of its ids and of the text decoded from them."""
     return encoded_documents(DOCUMENTS.read(spark, data_dir), tokenizer_file).drop("token_ids")
 
@@ -113,11 +115,14 @@ def encoded_documents(docs: DataFrame, tokenizer_file: str | None = None) -> Dat
 
 
 def packed_sequences(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, tokenizer_file: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tokenizer_file: str | None = None,
 ) -> DataFrame:
     """All documents as stored training sequences of 2,048 ids, by default in a scratch folder."""
     docs, tokenizer = DOCUMENTS.read(spark, data_dir), bpe.load_tokenizer(tokenizer_file)
-    folder = out_dir or f"{scratch_folder(spark, 'packed')}/sequences.parquet"
+    folder = output_dir or f"{scratch_folder(spark, 'packed')}/sequences.parquet"
     return packing.write_sequences(packing.pack_documents(docs, tokenizer), folder)
 
 
@@ -171,7 +176,9 @@ def training_recipe(topic: Column | None = None) -> mixing.Recipe:
     return mixing.Recipe(margins, token_share=0.7)
 
 
-def mixture_sample(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+def mixture_sample(
+    spark: SparkSession, data_dir: str, tokenizer_file: str | None = None
+) -> DataFrame:
     """Each document's calibrated chance of entering the training mixture, and whether it does."""
     n_tokens = bpe.load_tokenizer(tokenizer_file).count(F.col("text"))
     docs = DOCUMENTS.read(spark, data_dir)

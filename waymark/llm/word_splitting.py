@@ -1,6 +1,6 @@
 """Where a byte-level tokenizer cuts text into the words that it then encodes one by one.
 
-The cuts are those of the usual pattern, but found for a whole batch by comparing neighbouring bytes:
+The cuts are those of the usual pattern, found for a whole batch by comparing adjacent bytes:
 
     's|'t|'re|'ve|'m|'ll|'d| ?\\p{L}+| ?\\p{N}+| ?[^\\s\\p{L}\\p{N}]+|\\s+(?!\\S)|\\s+
 """
