@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.builders import event, events_frame, frame, user, users_frame
 from tests.comparison import assert_same_rows, run_sql
 from waymark.definitions import SIGNUP_TRAITS
-from waymark.operators import predictions
+from waymark.operators import partial_sums, predictions
 from waymark.operators.logistic import area_under_roc, fit_logistic, indicators
 from waymark.reports import predictions as reports
 from waymark.reports import sql_fragments as sql
@@ -77,6 +77,28 @@ def test_the_fit_copes_with_rare_and_separable_traits(spark):
     assert predicted == pytest.approx(10**7 + 1, rel=1e-9)
 
 
+def test_ten_thousand_trait_values_are_fitted_to_the_optimum(spark, monkeypatch):
+    monkeypatch.setattr(partial_sums, "DIRECT_TASKS", 0)
+    rows = spark.range(50_000).selectExpr(
+        "id % 10000 AS town", "id % 7 AS weekday", "pmod(hash(id), 20) < id % 7 + id % 10 AS label"
+    )
+    present = indicators(["town", "weekday"])
+    model = fit_logistic(rows, "label", present, penalty=1e-5)
+    assert len(model.by_indicator) == 10_007
+    users = rows.withColumn("error", model.chance(present) - F.col("label").cast("int")).toPandas()
+    for trait in ("town", "weekday"):
+        pull = users.groupby(trait)["error"].sum() / len(users)
+        slopes = np.array([model.by_indicator[f"{trait}={value}"] for value in pull.index])
+        assert np.abs(pull + 1e-5 * slopes).max() < 1e-12
+
+
+def test_scores_that_barely_differ_are_ranked_exactly(spark):
+    scores = [(False, 1e-7, 0), (False, 2e-7, 1), (True, 3e-7, 1), (True, 4e-7, 2)]
+    rows = frame(spark, "label boolean, tiny double, tied int", scores)
+    areas = area_under_roc(rows, "label", ["tiny", "tied"]).collect()
+    assert sorted(areas) == [("tied", 2, 2, 0.875), ("tiny", 2, 2, 1.0)]
+
+
 def test_candidates_and_labels_follow_the_calendar(spark):
     subscribed = {
         "before signup": "2024-12-30",
@@ -95,7 +117,8 @@ def test_candidates_and_labels_follow_the_calendar(spark):
     )
 
 
-def test_the_propensity_model_holds_up_on_later_signups(spark, large_sample_dir):
+def test_the_propensity_model_holds_up_on_later_signups(spark, large_sample_dir, caplog):
+    caplog.set_level("INFO", reports.__name__)
     scores = reports.subscription_propensity(spark, large_sample_dir)
     users = scores.toPandas()
     assert users["score"].between(0, 1).all()
@@ -103,10 +126,13 @@ def test_the_propensity_model_holds_up_on_later_signups(spark, large_sample_dir)
         name: pairwise_auc(users[name], users["label"]) for name in ("score", "first_week_events")
     }
     assert exact["score"] >= max(0.7, exact["first_week_events"] - 0.05)
-    reported = {
-        row.ranked_by: row.auc for row in area_under_roc(scores, "label", list(exact)).collect()
-    }
-    assert reported == pytest.approx(exact, abs=1e-4)
+    logged = dict(record.args for record in caplog.records if record.name == reports.__name__)
+    assert logged == pytest.approx(exact, abs=1e-12)
+    sizes = users["label"].sum(), (~users["label"]).sum()
+    assert_same_rows(
+        reports.subscription_propensity_accuracy(spark, large_sample_dir).collect(),
+        [(name, *map(int, sizes), float(area)) for name, area in exact.items()],
+    )
 
 
 def test_scores_ignore_the_plan_and_what_scored_users_did_later(spark, sample_dir):

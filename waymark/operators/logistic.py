@@ -1,8 +1,9 @@
 """Penalised logistic regression on categorical traits and numbers, and how well it ranks.
 
-The fit uses Newton's method, at one pass over the data per step. With a few dozen inputs it is
-exact after about six passes, where a gradient method needs a hundred and converges worse the
-rarer a stray trait value is.
+The fit uses Newton's method, at one pass over the data per step. It is exact after about six
+passes, where a gradient method needs a hundred and converges worse the rarer a stray trait value
+is. Rows and the Hessian are sparse throughout: a pass returns one number for each pair of trait
+values that some user combines, and conjugate gradients solve for the step.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,21 +12,19 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waymark.functions.columns import count_rows, literal_map, total
+from waymark.functions.columns import count_rows, total
 from waymark.functions.ratios import ratio
-from waymark.operators.partial_sums import sum_over_batches
+from waymark.operators.partial_sums import Sparse, Summer
+from waymark.operators.running import in_slices, with_running_sums
 from waymark.sources.scratch import materialize
 
-# A step solves a square system of the inputs. More than this means that a trait is really an id.
-MAX_INDICATORS = 4096
 MAX_STEPS = 100
 _CONVERGED_STEP = 1e-7
+_SOLVED_RESIDUAL = 1e-12
 _TRACE = 1e-4
-# Scores are ranked at this many decimals, which bounds the table that the ranking sorts.
-_SCORE_DIGITS = 6
 
 
 def indicators(traits: Sequence[str], prefix: str = "") -> Column:
@@ -45,10 +44,17 @@ class LogisticModel:
     def log_odds(self, present: Column) -> Column:
         """The linear score of a row with these indicators. An unseen indicator adds nothing."""
         terms = [F.col(name) * slope for name, slope in self.by_column.items()]
+        names = pa.array(list(self.by_indicator), pa.string())
+        slopes = np.array([*self.by_indicator.values(), 0.0])
+
+        @F.arrow_udf("double")
+        def summed_slopes(lists: pa.Array) -> pa.Array:
+            places = pc.index_in(lists.flatten(), names).fill_null(len(names)).to_numpy()
+            row = np.repeat(np.arange(len(lists)), lists.value_lengths())
+            return pa.array(np.bincount(row, slopes[places], len(lists)), pa.float64())
+
         if self.by_indicator:
-            lookup = literal_map(self.by_indicator)
-            slopes = F.transform(present, lambda name: F.zeroifnull(F.try_element_at(lookup, name)))
-            terms.append(F.aggregate(slopes, F.lit(0.0), lambda so_far, slope: so_far + slope))
+            terms.append(summed_slopes(present))
         return sum(terms, F.lit(self.intercept))
 
     def chance(self, present: Column) -> Column:
@@ -81,10 +87,8 @@ def fit_logistic(
     n_positive, n = cells.agg(total(positive), total("weight")).first()
     if n_positive in (0, n):
         return LogisticModel(np.inf if n_positive else -np.inf, {}, {})
-    seen = cells.select(F.explode("present")).distinct().take(MAX_INDICATORS + 1)
-    if len(seen) > MAX_INDICATORS:
-        raise ValueError(f"the traits have more than {MAX_INDICATORS} distinct values")
-    names = sorted(row[0] for row in seen)
+    names = sorted(row[0] for row in cells.select(F.explode("present")).distinct().collect())
+    summer = Summer(cells)
 
     shares = [_TRACE if name in exempt else 1 for name in (*numbers, *names)]
     ridge = penalty * n * np.array([0, *shares])
@@ -92,13 +96,13 @@ def fit_logistic(
     lowest, step = np.inf, np.zeros(len(ridge))
     for _ in range(MAX_STEPS):
         trial = beta - step
-        loss, gradient, hessian = _loss_and_derivatives(cells, numbers, names, trial)
+        loss, gradient, hessian = _loss_and_derivatives(summer, numbers, names, trial)
         loss += ridge @ trial**2 / 2
         if loss > lowest * (1 + 1e-9):
             step /= 2
             continue
         beta, lowest = trial, loss
-        step = np.linalg.solve(hessian + np.diag(ridge), gradient + ridge * beta)
+        step = _solve(hessian, ridge, gradient + ridge * beta)
         if np.abs(step).max() < _CONVERGED_STEP:
             intercept, *slopes = (beta - step).tolist()
             by_indicator = dict(zip(names, slopes[len(numbers) :], strict=True))
@@ -107,47 +111,80 @@ def fit_logistic(
 
 
 def _loss_and_derivatives(
-    cells: DataFrame, numbers: Sequence[str], names: Sequence[str], beta: np.ndarray
-) -> tuple[float, np.ndarray, np.ndarray]:
-    """One pass: the summed log loss at ``beta``, its gradient and its Hessian."""
+    cells: Summer, numbers: Sequence[str], names: Sequence[str], beta: np.ndarray
+) -> tuple[float, np.ndarray, Sparse]:
+    """One pass: the summed log loss at ``beta``, its gradient and its Hessian.
+
+    They are summed at places: ``row * size + column`` for the Hessian, then gradient, then loss.
+    """
     size, first_indicator = len(beta), 1 + len(numbers)
+    known = pa.array(names, pa.string())
+
+    def contribution(batch: pa.RecordBatch) -> Sparse:
+        # Each row lists just the inputs that it has. Shorter lists are filled up with zeros.
+        lengths = batch["present"].value_lengths().to_numpy()
+        has = np.arange(lengths.max()) < lengths[:, None]
+        values = np.column_stack([np.ones(len(has)), *(batch[name] for name in numbers), has])
+        inputs = np.zeros(values.shape, np.int64)
+        inputs[:, :first_indicator] = np.arange(first_indicator)
+        found = pc.index_in(batch["present"].flatten(), known).to_numpy()
+        inputs[:, first_indicator:][has] = first_indicator + found
 
-    def contribution(batch: pa.RecordBatch) -> np.ndarray:
-        inputs = np.zeros((batch.num_rows, size))
-        inputs[:, 0] = 1
-        for place, name in enumerate(numbers, 1):
-            inputs[:, place] = batch[name]
-        places = pc.index_in(batch["present"].flatten(), pa.array(names, pa.string())).to_numpy()
-        inputs[pc.list_parent_indices(batch["present"]).to_numpy(), first_indicator + places] = 1
         label, weight = np.asarray(batch["label"], float), np.asarray(batch["weight"], float)
-        score = inputs @ beta
+        score = (values * beta[inputs]).sum(axis=1)
         softplus = np.logaddexp(0, score)
         chance = np.exp(score - softplus)
-        hessian = (inputs.T * (weight * chance * (1 - chance))) @ inputs
-        gradient = (weight * (chance - label)) @ inputs
-        return np.r_[weight @ (softplus - label * score), gradient, hessian.ravel()]
+        hessian = np.einsum("n,ni,nj->nij", weight * chance * (1 - chance), values, values)
+        gradient = (weight * (chance - label))[:, None] * values
+        pairs = size * inputs[:, :, None] + inputs[:, None, :]
+        return (
+            np.r_[pairs.ravel(), size * size + inputs.ravel(), size * size + size],
+            np.r_[hessian.ravel(), gradient.ravel(), weight @ (softplus - label * score)],
+        )
 
-    sums = sum_over_batches(cells, contribution, (1 + size + size * size,))
-    return sums[0], sums[1 : 1 + size], sums[1 + size :].reshape(size, size)
+    places, sums = cells.sparse(contribution)
+    n_pairs = len(places) - size - 1
+    return sums[-1], sums[n_pairs:-1], (places[:n_pairs], sums[:n_pairs])
+
+
+def _solve(hessian: Sparse, ridge: np.ndarray, gradient: np.ndarray) -> np.ndarray:
+    """The Newton step, by conjugate gradients preconditioned with the diagonal."""
+    size, entries = len(ridge), hessian[1]
+    row, column = np.divmod(hessian[0], size)
+    diagonal = np.bincount(row, entries * (row == column), size) + ridge
+    step, residual, direction = np.zeros(size), gradient, gradient / diagonal
+    left = at_start = residual @ direction
+    # Any iterate leads downhill, so stopping short costs another Newton step and no accuracy.
+    for _ in range(10 * size):
+        if left <= _SOLVED_RESIDUAL**2 * at_start:
+            break
+        bent = np.bincount(row, entries * direction[column], size) + ridge * direction
+        length = left / (direction @ bent)
+        step, residual = step + length * direction, residual - length * bent
+        before, left = left, residual @ (residual / diagonal)
+        direction = residual / diagonal + left / before * direction
+    return step
 
 
 def area_under_roc(rows: DataFrame, label: str, scores: Sequence[str]) -> DataFrame:
     """Per score column (``ranked_by``), the chance that it ranks a positive above a negative.
 
-    Ties count half. The figure comes from a histogram of the scores, not from sorted users.
+    Ties count half. The exact scores are ranked in slices, so no task sorts all of them.
     """
     positives, negatives = F.col("positives"), F.col("negatives")
-    below = F.sum(negatives).over(Window.partitionBy("ranked_by").orderBy("value")) - negatives / 2
-    rounded = [F.round(F.col(name).cast("double"), _SCORE_DIGITS).alias(name) for name in scores]
-    return (
-        rows.unpivot(label, rounded, "ranked_by", "value")
+    histogram = (
+        rows.unpivot(label, [F.col(name).cast("double") for name in scores], "ranked_by", "value")
         .groupBy("ranked_by", "value")
         .agg(F.count_if(label).alias("positives"), F.count_if(~F.col(label)).alias("negatives"))
-        .withColumn("wins", positives * below)
+    )
+    sliced = in_slices(histogram, "ranked_by", "value")
+    wins = positives * (F.col("not_above") - negatives / 2)
+    return (
+        with_running_sums(sliced, "ranked_by", "value", not_above=negatives)
         .groupBy("ranked_by")
         .agg(
             F.sum(positives).alias("n_positive"),
             F.sum(negatives).alias("n_negative"),
-            ratio(ratio(F.sum("wins"), F.sum(positives)), F.sum(negatives)).alias("auc"),
+            ratio(ratio(F.sum(wins), F.sum(positives)), F.sum(negatives)).alias("auc"),
         )
     )
