@@ -28,11 +28,6 @@ def document_key() -> Column:
     )
 
 
-def uniform(*values: Column) -> Column:
-    """A number strictly between 0 and 1 that looks random and depends on the values alone."""
-    return (F.shiftrightunsigned(F.xxhash64(*values), 12) + 0.5) / float(2**52)
-
-
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once, even if the body uses it inside a loop."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -1,18 +1,24 @@
-"""Joins and running totals that stay even when one key holds a third of the rows."""
+"""Joins that stay even when one key holds a third of the rows."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waymark.llm.columns import document_key
 from waymark.session import shuffle_partitions
-from waymark.sources.scratch import materialize
 
 # A table of short rows is broadcast up to this length.
 BROADCAST_ROWS = 100_000
 
 
+def with_salt(rows: DataFrame, spread_by: str) -> DataFrame:
+    """Add a ``salt`` from a column's hash, with enough values to reach nearly every task."""
+    n_salts = 2 * shuffle_partitions(rows.sparkSession)
+    # Declared never null, it gives joins no filter to push down, so their shuffles can be reused.
+    return rows.withColumn("salt", F.zeroifnull(F.pmod(F.xxhash64(spread_by), F.lit(n_salts))))
+
+
 def lookup(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
@@ -24,8 +30,7 @@ def lookup(
     """
     if per_key.count() <= BROADCAST_ROWS:
         return rows.join(F.broadcast(per_key), list(keys), how)
-    n_salts = 2 * shuffle_partitions(rows.sparkSession)
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(n_salts)))
+    salted = with_salt(rows, spread_by)
     per_salt = salted.select(*keys, "salt").distinct().join(per_key, list(keys))
     return salted.join(per_salt, [*keys, "salt"], how).drop("salt")
 
@@ -48,35 +53,3 @@ def keep_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
         .where(F.col("repeat") == 1)
         .select("row.*")
     )
-
-
-def in_slices(rows: DataFrame, key: str, order: str) -> DataFrame:
-    """Add ``slice``, which cuts the rows into even ranges of key and order, through long keys."""
-    return materialize(
-        rows.repartitionByRange(key, order).withColumn("slice", F.spark_partition_id())
-    )
-
-
-def with_running_sums(sliced: DataFrame, key: str, order: str, **terms: Column) -> DataFrame:
-    """Add each term's sum over the key's rows up to this one, to the result of ``in_slices``.
-
-    Windows run inside a slice. Only a slice's last key can go on in the next, so the totals that
-    cross the cuts are one row per slice, and are broadcast.
-    """
-    totals = sliced.groupBy("slice", key).agg(*[F.sum(term).alias(n) for n, term in terms.items()])
-    earlier = Window.partitionBy(key).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = totals.select(
-        "slice",
-        key,
-        F.count("*").over(earlier).alias("n_earlier"),
-        F.struct(*[F.sum(name).over(earlier).alias(name) for name in terms]).alias("carried"),
-    ).where(F.col("n_earlier") > 0)
-
-    so_far = Window.partitionBy("slice", key).orderBy(order)
-    so_far = so_far.rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        sliced.withColumns({name: F.sum(term).over(so_far) for name, term in terms.items()})
-        .join(F.broadcast(carried), ["slice", key], "left")
-        .withColumns({n: F.col(n) + F.coalesce(F.col("carried")[n], F.lit(0)) for n in terms})
-        .select(*sliced.columns, *terms)
-    )

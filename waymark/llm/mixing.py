@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waymark.llm.columns import document_key, let, uniform
+from waymark.functions.columns import uniform
+from waymark.llm.columns import document_key, let
 from waymark.llm.joins import keep_documents, lookup
 from waymark.sources.scratch import materialize
 

@@ -15,7 +15,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waymark.llm.columns import let, uniform
+from waymark.functions.columns import uniform
+from waymark.llm.columns import let
 from waymark.session import shuffle_partitions
 
 _LEAVES = "array<struct<path:string,weight:double,below:int>>"
