@@ -17,7 +17,8 @@ def assistant_properties(properties: ColumnOrName) -> Column:
     """A struct of model, status, latency_ms and rating as text; null unless the JSON is sound.
 
     Spark's reader ignores whatever follows the first value and salvages the start of a cut-off
-    one. Reading the text as a member of an envelope, followed by an end mark, exposes both.
+    one. Reading the text as a member of an envelope, followed by an end mark, exposes both. Text
+    that goes on with further members would fit into that envelope, but not into an array.
     """
     text = as_column(properties)
     # The reader would also turn a latency of -0 into the valid text "0".
@@ -26,7 +27,9 @@ def assistant_properties(properties: ColumnOrName) -> Column:
     envelope = F.concat(F.lit('{"body":'), body, F.lit(',"complete":true}'))
     schema = f"body struct<{_FIELDS}>, complete boolean, broken string"
     read = F.array(F.from_json(envelope, schema, _STRICT_JSON))
-    return F.get(F.filter(read, lambda it: it["complete"] & it["broken"].isNull()), 0)["body"]
+    sound = F.get(F.filter(read, lambda it: it["complete"] & it["broken"].isNull()), 0)
+    is_one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.when(is_one_value, sound["body"])
 
 
 def whole_number(text: Column) -> Column:
