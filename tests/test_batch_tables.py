@@ -1,12 +1,14 @@
 """Tables that are kept current by numbered batches, and the storage helpers under them."""
 
+import re
+from datetime import date
 from types import SimpleNamespace
 
 import pytest
 
 from tests.builders import column, frame
 from waymark.sources import files, scratch
-from waymark.sources.batch_tables import REMOVED, AppendTable, CounterTable, UpsertTable
+from waymark.sources.batch_tables import REMOVED, AppendTable, CounterTable, DatedTable, UpsertTable
 from waymark.sources.key_ledger import open_ledger
 from waymark.sources.loads import split_into_loads
 
@@ -42,6 +44,42 @@ def test_counters_add_each_batch_once(spark, tmp_path, snapshot_every):
     assert table.read().collect() == [("a", 111)]
 
 
+def test_superseded_batches_are_never_listed(spark, tmp_path, monkeypatch):
+    def counting(spark, folder):
+        listed.append(children(spark, folder))
+        return listed[-1]
+
+    listed, children = [], files.children
+    monkeypatch.setattr(files, "children", counting)
+    table = CounterTable(spark, str(tmp_path), SCHEMA, ["key"], snapshot_every=2)
+    for batch in range(13):
+        table.write(frame(spark, SCHEMA, [("a", 1)]), batch)
+        assert table.last_batch() == batch
+    assert table.read().collect() == [("a", 13)]
+    assert max(map(len, listed)) == 2
+
+
+def test_a_dated_table_finishes_filing_and_opens_only_the_days_asked_for(
+    spark, tmp_path, monkeypatch
+):
+    def failing_on_the_last_day(spark, source, target):
+        if str(days[-1]) in target:
+            raise ConnectionError
+        move(spark, source, target)
+
+    days, move = [date(2025, 1, day) for day in (1, 2, 3)], files.move
+    table = DatedTable(spark, str(tmp_path), SCHEMA)
+    rows = frame(spark, f"{SCHEMA}, event_date date", [("a", day.day, day) for day in days])
+    with monkeypatch.context() as broken, pytest.raises(ConnectionError):
+        broken.setattr(files, "move", failing_on_the_last_day)
+        table.write(rows, 0)
+    table.write(rows, 0)
+    table.write(rows.where("value = 1"), 1)
+    assert column(table.read(days), "value") == [1, 1, 2, 3]
+    assert len(table.read([days[1], date(2030, 1, 1)]).inputFiles()) == 1
+    assert table.read([]).isEmpty()
+
+
 def test_an_interrupted_write_leaves_no_result(spark, tmp_path):
     def interrupted(path: str) -> None:
         spark.range(1).write.parquet(path)
@@ -65,7 +103,8 @@ def test_the_ledger_remembers_keys_and_is_never_shuffled(spark, tmp_path):
     with open_ledger(resized, str(tmp_path)) as ledger:
         rows = frame(resized, SCHEMA, [("a", 1), (None, 2), ("", 3), ("A", 4)])
         unseen = ledger.unseen(rows, "key")
-        assert unseen._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+        plan = unseen._jdf.queryExecution().executedPlan().toString()
+        assert "Bucketed: true" in plan and "hashpartitioning(entry" not in plan
         assert column(unseen, "value") == [3, 4]
 
 
@@ -77,7 +116,8 @@ def test_rows_are_never_shuffled_to_the_ledger_unreduced(spark, tmp_path, broadc
     with open_ledger(session, str(tmp_path)) as ledger:
         unseen = ledger.unseen(rows.groupBy("key").min("value"), "key")
         plan = unseen._jdf.queryExecution().executedPlan().toString()
-    assert "hashpartitioning" not in plan[plan.index("partial_min") :]
+    shuffled = re.findall(r"Exchange hashpartitioning.*\n(.*)", plan)
+    assert shuffled and all("HashAggregate" in source for source in shuffled)
 
 
 @pytest.mark.parametrize("values", [[], [5], [5, 5, 5, 9], list(range(-10, 20))])

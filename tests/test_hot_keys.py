@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from datetime import date, timedelta
+from itertools import accumulate
 
 import numpy as np
 import pytest
@@ -13,6 +14,8 @@ from tests.comparison import assert_same_rows, rows_scanned
 from waymark.operators import ordering, skew
 from waymark.operators.percentiles import exact_percentiles
 from waymark.operators.periods import MAX_PERIODS, dated, touched_periods
+from waymark.operators.running import in_slices, with_running_sums
+from waymark.sources.key_filter import probably_among
 from waymark.sources.scratch import materialize
 
 
@@ -52,6 +55,33 @@ def test_one_key_at_one_instant_is_still_cut_evenly(spark, monkeypatch):
     assert max(Counter(column(stored[0], "slice")).values()) < 4000 / 5
 
 
+def test_ordinary_users_are_not_sliced(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "materialize", pytest.fail)
+    events = events_frame(spark, [event(str(number % 50)) for number in range(100)])
+    result = ordering.with_preceding(events, ["user_id"], {"before": F.col("event_name")})
+    assert result.where("before IS NULL").count() == 50
+
+
+def test_running_sums_carry_over_the_cuts_through_a_long_key(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    rows = [(key, i, i % 7) for key, n in [("a", 5), ("b", 900), ("c", 40)] for i in range(n)]
+    sliced = in_slices(frame(session, "key string, i int, x int", rows), "key", "i")
+    summed = sorted(with_running_sums(sliced, "key", "i", total=F.col("x")).collect())
+    assert len({row.slice for row in summed if row.key == "b"}) >= 6
+    for key in "abc":
+        own = [row for row in summed if row.key == key]
+        assert [row.total for row in own] == list(accumulate(row.x for row in own))
+
+
+@pytest.mark.parametrize(("n_words", "most"), [(1, 100_000), (256, 2000), (1 << 21, 1002)])
+def test_a_key_filter_of_any_size_passes_every_wanted_key(spark, n_words, most):
+    rows = spark.range(100_000).select(F.nullif("id", F.lit(7)).alias("key"))
+    wanted = rows.where("key % 100 = 0 OR key IS NULL")
+    passed = set(probably_among(rows, wanted, ["key"], n_words).collect())
+    assert set(wanted.collect()) <= passed and len(passed) <= most
+
+
 def test_only_busy_users_are_salted(spark):
     events = [event("hot") for _ in range(100)] + [event(str(number)) for number in range(200)]
     assert skew.salts_for_busy_users(events_frame(spark, events)) == {"hot": 3}

@@ -71,9 +71,25 @@ def test_the_experiment_monitor_counts_each_user_once(spark, tmp_path):
     assert job.read().where("stage = 'output_saved'").first()[1:] == (1, 2, 0, 1, 50.0, 0.866)
 
 
-@pytest.mark.parametrize("small_batch", [0, revisable.SMALL_BATCH])
-def test_late_events_unite_and_extend_visits(spark, tmp_path, monkeypatch, small_batch):
-    monkeypatch.setattr(revisable, "SMALL_BATCH", small_batch)
+def test_a_restart_with_more_signups_keeps_the_monitor_s_population(spark, tmp_path):
+    def monitor(treated: str):
+        arms = {"a": "control"} | dict.fromkeys(treated, "treatment")
+        users = users_frame(spark, [user(name, experiment_group=arm) for name, arm in arms.items()])
+        return metrics.ExperimentMonitor(spark, str(tmp_path), users)
+
+    feed(monitor("b"), event("b", "output_saved"))
+    feed(job := monitor("bcd"), event("c", "output_saved"), event("d", "output_saved"))
+    assert job.read().where("stage = 'output_saved'").first()[1:] == (1, 1, 0, 1, 100.0, 1.414)
+
+
+@pytest.fixture(params=["sharp", "saturated"])
+def user_filter(request, monkeypatch) -> None:
+    """The filter on a batch's users as it usually is, and once passing everybody."""
+    if request.param == "saturated":
+        monkeypatch.setattr(revisable, "probably_among", lambda rows, *_: rows)
+
+
+def test_late_events_unite_and_extend_visits(spark, tmp_path, user_filter):
     job = revisable.Visits(spark, str(tmp_path))
     bystander = event("b", moment="2025-01-02 00:00")
     feed(
@@ -88,17 +104,13 @@ def test_late_events_unite_and_extend_visits(spark, tmp_path, monkeypatch, small
     ]
 
 
-@pytest.mark.parametrize("small_batch", [0, revisable.SMALL_BATCH])
-def test_a_response_counts_whether_it_arrives_early_or_late(
-    spark, tmp_path, monkeypatch, small_batch
-):
+def test_a_response_counts_whether_it_arrives_early_or_late(spark, tmp_path, user_filter):
     def query(user_id):
         return event(user_id, "ai_query_submitted", "2025-01-01 23:59:30")
 
     def response(user_id):
         return event(user_id, "ai_response_received", "2025-01-02 00:00:30")
 
-    monkeypatch.setattr(revisable, "SMALL_BATCH", small_batch)
     job = revisable.UnansweredQueries(spark, str(tmp_path))
     feed(job, response("early"))
     feed_and_crash(job, query("early"), query("late"), query("never"))
@@ -143,7 +155,9 @@ def test_a_backfilled_job_goes_on_live(spark, tmp_path):
 
     history = [response("a", event_id="old"), response("b"), response("a")]
     output = tmp_path / "north_star"
-    stream_north_star(spark, write_folder(tmp_path / "raw", app_events=history), str(output))
+    raw = write_folder(tmp_path / "raw", app_events=history)
+    stream_north_star(spark, raw, str(output), state_partitions=3)
+    assert len(list(output.glob("_checkpoint/state/0/[0-9]*"))) == 3
     news = [response("copy", event_id="old"), response("a"), response("c")]
     pq.write_table(arrow_table(schemas.EVENTS, news), output / "landing" / "news.parquet")
     run_stream(spark, "clean_events", f"{output}/landing", f"{output}/cleaning")

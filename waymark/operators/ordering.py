@@ -6,7 +6,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waymark.functions.columns import aliased, is_event
+from waymark.functions.columns import aliased, is_event, is_true
 from waymark.operators.skew import salted_join, salts_for_busy_users
 from waymark.session import shuffle_partitions
 from waymark.sources.scratch import materialize
@@ -22,8 +22,30 @@ def with_preceding(
 
     With ``reverse`` it is the first occurrence among the later events.
 
-    A plain window would sort a hot key in one task. Here the events are cut by range into
-    slices of similar size, whatever their keys and times, and the window runs inside a slice.
+    The keys include ``user_id``. Ordinary users need just a window. Only those with more events
+    than a task's fair share are cut into slices.
+    """
+    salts = salts_for_busy_users(events)
+    busy = is_true(F.col("user_id").isin(*salts))
+    ordinary = events.where(~busy).withColumns(_preceding(keys, values, reverse))
+    if not salts:
+        return ordinary
+    return ordinary.unionByName(_preceding_in_slices(events.where(busy), keys, values, reverse))
+
+
+def _preceding(
+    keys: Sequence[str], values: Mapping[str, Column], reverse: bool
+) -> dict[str, Column]:
+    earlier = Window.partitionBy(*keys).orderBy(*map(F.desc if reverse else F.asc, EVENT_ORDER))
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    return {name: F.last(value, ignorenulls=True).over(earlier) for name, value in values.items()}
+
+
+def _preceding_in_slices(
+    events: DataFrame, keys: Sequence[str], values: Mapping[str, Column], reverse: bool
+) -> DataFrame:
+    """Cut the events by range into even slices, and run the window inside each.
+
     Only the key at a slice's end can go on in the next, so one row per slice carries the values
     across the cuts. That table is as long as the shuffle has partitions, and is broadcast.
     """
@@ -50,11 +72,8 @@ def with_preceding(
         across = F.col("carried")[name]
         return F.coalesce(name, F.when(across["key"] == key, across["value"]))
 
-    earlier = Window.partitionBy("slice", *keys).orderBy(*order)
-    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-    within = {name: F.last(value, ignorenulls=True).over(earlier) for name, value in values.items()}
     return (
-        sliced.withColumns(within)
+        sliced.withColumns(_preceding(["slice", *keys], values, reverse))
         .join(F.broadcast(carried), "slice")
         .select(*events.columns, *[or_carried(name).alias(name) for name in values])
     )

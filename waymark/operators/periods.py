@@ -5,7 +5,7 @@ columns and are sorted by them.
 """
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 from functools import reduce
 from itertools import pairwise
 from operator import or_
@@ -25,6 +25,11 @@ class Periods:
 
     runs: tuple[tuple[date, date], ...]
 
+    def days(self) -> list[date]:
+        """Every day of every period."""
+        lengths = {first: (last - first).days + 1 for first, last in self.runs}
+        return [first + timedelta(i) for first, length in lengths.items() for i in range(length)]
+
     def overlap(self, start_date: str, end_date: str) -> Column:
         """Whether a span of dates shares a day with a period."""
         start, end = F.col(start_date), F.col(end_date)

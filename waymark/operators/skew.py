@@ -1,6 +1,5 @@
 """Finding the accounts that dominate a table, and joining their events without a hot task."""
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -54,11 +53,13 @@ def heavy_users(rows: DataFrame, min_share: float = 0.002) -> DataFrame:
 def salts_for_busy_users(events: DataFrame) -> dict[str, int]:
     """For each user with more events than one task's fair share, how many tasks they need.
 
-    There cannot be more such users than the shuffle has partitions.
+    There cannot be more such users than the shuffle has partitions. The counts are exact, and
+    reduced on the map side.
     """
     tasks = shuffle_partitions(events.sparkSession)
-    busy = heavy_users(events, max(1 / tasks, 2 * SMALLEST_SHARE)).collect()
-    return {user.user_id: math.ceil(tasks * user.share_pct / 100) for user in busy}
+    counts = events.select("user_id").dropna().groupBy("user_id").count()
+    needed = F.ceil(tasks * F.col("count") / counts.agg(F.sum("count")).scalar())
+    return dict(counts.select("user_id", needed.alias("n")).where(F.col("n") > 1).collect())
 
 
 def salted_join(

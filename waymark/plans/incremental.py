@@ -13,6 +13,7 @@ from waymark.operators.periods import dated, touched_periods
 from waymark.session import map_concurrently
 from waymark.sources import files, schemas, tables
 from waymark.sources.batch_tables import AppendTable, UpsertTable
+from waymark.sources.key_filter import probably_among
 from waymark.sources.key_ledger import KeyLedger, open_ledger
 from waymark.sources.loads import split_into_loads
 from waymark.sources.scratch import scratch_folder
@@ -38,6 +39,18 @@ class IncrementalTables:
         self._features = UpsertTable(
             spark, f"{folder}/user_features", schemas.USER_FEATURES, ["user_id"]
         )
+        self._arrivals = AppendTable(spark, f"{folder}/last_arrivals", schemas.ARRIVALS)
+
+    def exists(self) -> bool:
+        """Whether a load was merged into the folder. Raises if the last one is half merged."""
+        loads = self._deliveries.batches()
+        if loads and min(self._daily.last_batch(), self._features.last_batch()) < loads[-1]:
+            raise tables.MissingInputError(f"a merge into {self.folder} is running or has failed")
+        return bool(loads)
+
+    def arrivals(self) -> DataFrame:
+        """For each load, the time at which its last raw event arrived."""
+        return self._arrivals.read()
 
     def clean_events(self) -> DataFrame:
         """The clean events of all loads so far."""
@@ -51,8 +64,13 @@ class IncrementalTables:
         """The current user features. Unregistered ids are tracked, and show once they sign up."""
         return self._features.read().where(F.col("signup_date").isNotNull())
 
-    def merge(self, users: DataFrame, raw: DataFrame) -> None:
-        """Merge one load of raw events. ``users`` is the current users table."""
+    def merge(self, accounts: DataFrame, raw: DataFrame) -> None:
+        """Merge one load of raw events, and the account rows that are new or have changed.
+
+        Unchanged account rows do no harm. Stored rows are scanned through filters of the load's
+        keys, so what is sorted and shuffled follows the size of the load and not of the history.
+        """
+        self._arrivals.write(cleaning.last_arrival(raw), len(self._arrivals.batches()))
         batch = len(self._deliveries.batches())
         with open_ledger(self.spark, f"{self.folder}/event_ids") as ledger:
             self._enter_stored_ids(ledger)
@@ -61,7 +79,7 @@ class IncrementalTables:
             self._deliveries.write(dated(new), batch)
         changes = {
             self._daily: self._changed_days,
-            self._features: partial(self._changed_users, users),
+            self._features: partial(self._changed_users, accounts),
         }
 
         def update(table: UpsertTable) -> None:
@@ -80,7 +98,7 @@ class IncrementalTables:
 
     def _pending(self, table: UpsertTable) -> DataFrame:
         """The clean events that a table does not reflect yet."""
-        applied = max(table.batches(), default=-1)
+        applied = table.last_batch()
         missing = [batch for batch in self._deliveries.batches() if batch > applied]
         return self._deliveries.read(missing).where(cleaning.is_sound())
 
@@ -88,29 +106,31 @@ class IncrementalTables:
         """Recount the user-days that new events fall on; distinct sessions cannot be added up."""
         touched = touched_periods(new).contain()
         same_dates = self._deliveries.read().where(touched & cleaning.is_sound())
-        affected = features.activity_of(new).distinct()
-        return features.user_daily_activity(same_dates).join(affected, self._daily.keys)
+        same_days = probably_among(same_dates, new, ["user_id", "event_date"])
+        # A day that passes the filter by chance passes whole, and is just written again unchanged.
+        return features.user_daily_activity(same_days)
 
-    def _changed_users(self, users: DataFrame, new: DataFrame) -> DataFrame:
-        """The rows of users who have new events, or who are new or changed in the users table."""
+    def _changed_users(self, accounts: DataFrame, new: DataFrame) -> DataFrame:
+        """The rows of the users who have new events or whose account row is new or different."""
         traits = F.struct(*schemas.USER_COLUMNS[1:])
         facts = [*MILESTONES, *AI_COUNTS]
+        news = stack(
+            accounts.select("user_id", traits.alias("given")),
+            features.event_features(new).withColumn("has_events", F.lit(True)),
+        )
+        stored = self._features.read(lambda rows: probably_among(rows, news, ["user_id"]))
         merged = {
-            **{name: F.max(name) for name in ("stored", "current", "has_news")},
+            **{name: F.max(name) for name in ("stored", "has_events")},
+            "current": F.coalesce(F.max("given"), F.max("stored")),
             **{name: F.count_if(name) > 0 for name in MILESTONES},
             **{name: total(name) for name in AI_COUNTS},
         }
         return (
-            stack(
-                self._features.read().select("user_id", traits.alias("stored"), *facts),
-                users.select("user_id", traits.alias("current")),
-                features.event_features(new).withColumn("has_news", F.lit(True)),
-            )
+            stack(stored.select("user_id", traits.alias("stored"), *facts), news)
             .groupBy("user_id")
             .agg(*aliased(merged))
-            .select("*", "current.*")
-            .where(F.col("has_news") | ~traits.eqNullSafe(F.col("stored")))
-            .select(*schemas.USER_COLUMNS, *facts)
+            .where(F.col("has_events") | ~F.col("current").eqNullSafe(F.col("stored")))
+            .select("user_id", "current.*", *facts)
         )
 
 
@@ -124,6 +144,6 @@ def incremental_event_merge(
     store = IncrementalTables(spark, output_dir or scratch_folder(spark, "incremental"))
     users = tables.USERS.read(spark, data_dir)
     loads = split_into_loads(tables.EVENTS.read(spark, data_dir), "ingest_seq", n_loads)
-    for load in [*loads, loads[-1]]:
-        store.merge(users, load)
+    for number, load in enumerate([*loads, loads[-1]]):
+        store.merge(users.limit(0) if number else users, load)
     return store.user_daily_activity()

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from waymark.operators.grouping import stack
 from waymark.sources import schemas, tables
 from waymark.sources.batch_tables import INITIAL_BATCH, AppendTable, UpsertTable
+from waymark.sources.key_filter import probably_among
 from waymark.sources.loads import split_into_loads
 from waymark.sources.scratch import scratch_folder
 
@@ -42,7 +43,7 @@ class CanonicalUsers:
         The latest export wins, then the latest arrival, whichever load brought it. A load that
         is merged again therefore changes nothing.
         """
-        batch = max(self._users.batches(), default=INITIAL_BATCH) + 1
+        batch = self._users.last_batch() + 1
         reason = F.coalesce(
             *[F.when(F.col(name).isNull(), f"missing_{name}") for name in _REQUIRED]
         )
@@ -50,8 +51,8 @@ class CanonicalUsers:
         self._rejected.write(unusable, len(self._rejected.batches()))
 
         usable = revisions.dropna(subset=list(_REQUIRED))
-        revised = usable.select("user_id").distinct()
-        stored = self._users.read(lambda rows: rows.join(revised, "user_id", "left_semi"))
+        # A stored user who passes the filter by chance is just written again unchanged.
+        stored = self._users.read(lambda rows: probably_among(rows, usable, ["user_id"]))
         # Nulls sort first: a user never revised loses to any revision, and a stored row, which
         # has no arrival, precedes all of them.
         merged = (

@@ -5,7 +5,10 @@ a batch after a failure is harmless. A write costs as much as its batch, not as
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Sequence
+from datetime import date
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,11 +53,35 @@ class AppendTable:
         return _scan(self.spark, self.path, self.schema, chosen).drop("batch")
 
 
+class DatedTable:
+    """A table to which each batch adds rows, filed by ``event_date`` and then by batch.
+
+    A reader lists only the days that it asks for, however long the table's history.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.spark, self.path, self.schema = spark, path, schema
+
+    def write(self, rows: DataFrame, batch: int) -> None:
+        """Store rows as this batch and file them. A repeat only files what an earlier try left."""
+        unfiled = f"{self.path}/_unfiled/batch={batch}"
+        by_day = rows.hint("rebalance", "event_date").write.partitionBy("event_date")
+        files.write_once(self.spark, unfiled, by_day.parquet)
+        for day in files.children(self.spark, unfiled):
+            files.move(self.spark, f"{unfiled}/{day}", f"{self.path}/{day}/batch={batch}")
+
+    def read(self, days: Iterable[date]) -> DataFrame:
+        """The rows of these days, without the column of the date."""
+        folders = (f"{self.path}/event_date={day}" for day in days)
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
+        return reader.parquet(*[folder for folder in folders if files.exists(self.spark, folder)])
+
+
 class KeyedTable(ABC):
     """A table with one row per key: its latest snapshot, merged with the changes since.
 
-    Every ``snapshot_every``-th batch is stored as a new snapshot, which bounds the work of a
-    read. Folders older than the latest snapshot are not read again and are left in place.
+    A snapshot and the changes that follow it make a generation, of ``snapshot_every`` batches at
+    most. That bounds the work of a read: earlier generations are left in place and never listed.
     Sorting the files by a column lets readers that filter on it skip most of them.
     """
 
@@ -67,44 +94,51 @@ class KeyedTable(ABC):
         snapshot_every: int = 32,
         sort_by: str | None = None,
     ):
-        self.spark, self.schema, self.keys = spark, schema, list(keys)
+        self.spark, self.path, self.schema, self.keys = spark, path, schema, list(keys)
         self.snapshot_every, self.sort_by = snapshot_every, sort_by
-        self._snapshots, self._changes = f"{path}/snapshots", f"{path}/changes"
 
-    def batches(self) -> list[int]:
-        """The numbers of the complete batches, ascending."""
-        return sorted(_numbers(self.spark, self._snapshots) + _numbers(self.spark, self._changes))
+    def last_batch(self) -> int:
+        """The number of the latest complete batch; ``INITIAL_BATCH`` before any data."""
+        return max(self._current()[1], default=INITIAL_BATCH)
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """Apply rows, at most one per key, as this batch, unless it was applied already."""
-        snapshot, changes = self._current_batches()
-        if any(applied >= batch for applied in snapshot + changes):
+        generation, batches = self._current()
+        if batches and batches[-1] >= batch:
             return
-        folder = self._changes
-        if len(changes) + 1 >= self.snapshot_every:
+        is_snapshot = len(batches) >= self.snapshot_every
+        if is_snapshot:
             newest = rows.withColumn("batch", F.lit(batch))
-            versions = self._versions(snapshot, changes)
+            versions = self._versions(generation, batches)
             rows = self._merge(versions.unionByName(newest, allowMissingColumns=True))
-            folder = self._snapshots
-        if self.sort_by:
-            rows = rows.sortWithinPartitions(self.sort_by)
-        files.write_once(self.spark, f"{folder}/batch={batch}", rows.write.parquet)
+        save = (rows.sortWithinPartitions(self.sort_by) if self.sort_by else rows).write.parquet
+        if is_snapshot:
+            following = self._folder(generation + 1)
+            files.write_once(self.spark, following, lambda new: save(f"{new}/batch={batch}"))
+        else:
+            files.write_once(self.spark, f"{self._folder(generation)}/batch={batch}", save)
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The current rows. ``narrow`` picks keys ahead of the merge, so only those are merged."""
-        versions = self._versions(*self._current_batches())
+        versions = self._versions(*self._current())
         return self._merge(narrow(versions) if narrow else versions)
 
-    def _current_batches(self) -> tuple[list[int], list[int]]:
-        changes = _numbers(self.spark, self._changes)
-        snapshot = _numbers(self.spark, self._snapshots)[-1:]
-        return snapshot, [batch for batch in changes if not snapshot or batch > snapshot[0]]
+    def _folder(self, generation: int) -> str:
+        return f"{self.path}/generation-{generation}"
 
-    def _versions(self, snapshot: list[int], changes: list[int]) -> DataFrame:
+    def _current(self) -> tuple[int, list[int]]:
+        """The latest generation and its batches. Numbers have no gaps, so bisection finds it."""
+
+        def is_missing(generation: int) -> bool:
+            return not files.exists(self.spark, self._folder(generation))
+
+        beyond = next(2**power for power in count() if is_missing(2**power))
+        generation = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+        return generation, _numbers(self.spark, self._folder(generation))
+
+    def _versions(self, generation: int, batches: list[int]) -> DataFrame:
         schema = f"{self.schema}, {REMOVED} boolean"
-        return _scan(self.spark, self._snapshots, schema, snapshot).unionByName(
-            _scan(self.spark, self._changes, schema, changes)
-        )
+        return _scan(self.spark, self._folder(generation), schema, batches)
 
     def _values(self, versions: DataFrame) -> list[str]:
         return [name for name in versions.columns if name not in (*self.keys, REMOVED, "batch")]

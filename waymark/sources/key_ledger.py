@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from waymark.session import shuffle_partitions
 from waymark.sources import files
+from waymark.sources.key_filter import probably_among
 
 
 def _entry(key: str) -> Column:
@@ -30,10 +31,12 @@ class KeyLedger:
     def unseen(self, rows: DataFrame, key: str) -> DataFrame:
         """The rows, one per key, whose key was never added. Only they travel, to the buckets.
 
-        This join takes no hint. While the ledger's files are small, Spark moves the join ahead of
+        The ledger is scanned through a filter of the rows' keys, so only its likely matches are
+        sorted. This join takes no hint: while the ledger's files are small, Spark moves it ahead of
         the caller's aggregation in order to broadcast them; a shuffle there would meet hot keys.
         """
-        known = self.spark.table(self.table)
+        asked = rows.select(_entry(key).alias("entry"))
+        known = probably_among(self.spark.table(self.table), asked, ["entry"])
         return rows.join(known, _entry(key) == F.col("entry"), "left_anti")
 
 

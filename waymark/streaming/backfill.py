@@ -3,7 +3,8 @@
 This fills a job's tables and state before it goes live. The history lands in several loads, and
 the job is stopped and started again before the last one, which also proves that it can resume.
 Each function returns the job's table. With an ``output_dir``, the job stays there and can go on
-with new files in its ``landing`` folder.
+with new files in its ``landing`` folder. Its ``state_partitions`` are then fixed for good, so
+choose them for the live load and not for the history.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from waymark.reports import sql_fragments as sql
 from waymark.reports.engagement import NORTH_STAR_SQL
 from waymark.reports.experiments import TESTED_SQL, arm_counts_sql
-from waymark.session import map_concurrently, shuffle_partitions
+from waymark.session import map_concurrently
 from waymark.sources import files, schemas, tables
 from waymark.sources.loads import split_into_loads
 from waymark.sources.scratch import scratch_folder, work_folder
@@ -23,19 +24,11 @@ from waymark.streaming import ingest, metrics, revisable
 from waymark.streaming.runtime import StreamJob, follow_folder
 
 N_LOADS = 3
-ROWS_PER_PARTITION = 100_000
 _CLEANING_NEEDS = ("ingest_seq", "event_id", "user_id", "event_ts")
 
 Chain = Sequence[tuple[StreamJob, DataFrame]]
 
 
-def _state_partitions(history: DataFrame) -> int:
-    """The session's shuffle width, or less for a short history: every partition costs a file."""
-    spark = history.sparkSession
-    needed = max(spark.sparkContext.defaultParallelism, history.count() // ROWS_PER_PARTITION)
-    return min(shuffle_partitions(spark), needed)
-
-
 def deliver(
     loads: Sequence[str], landing: str, chain: Chain, partitions: int | None = None
 ) -> None:
@@ -55,7 +48,13 @@ def deliver(
                 follower.processAllAvailable()
 
 
-def backfill(job: StreamJob, raw: DataFrame, work_dir: str, n_loads: int = N_LOADS) -> None:
+def backfill(
+    job: StreamJob,
+    raw: DataFrame,
+    work_dir: str,
+    state_partitions: int | None = None,
+    n_loads: int = N_LOADS,
+) -> None:
     """Run raw events through a job in order of arrival, by way of ``work_dir/landing``.
 
     A job that follows the clean table gets a cleaning job ahead of it, in ``work_dir/cleaning``.
@@ -70,16 +69,19 @@ def backfill(job: StreamJob, raw: DataFrame, work_dir: str, n_loads: int = N_LOA
     if job.follows_clean_table:
         cleaner = ingest.CleanEvents(spark, f"{work_dir}/cleaning")
         chain = [(cleaner, deliveries), (job, cleaner.follow())]
-    deliver(list(staged), landing, chain, _state_partitions(raw))
+    deliver(list(staged), landing, chain, state_partitions)
 
 
 def _backfilled(
-    make_job: Callable[[SparkSession, str], StreamJob], raw: DataFrame, output_dir: str | None
+    make_job: Callable[[SparkSession, str], StreamJob],
+    raw: DataFrame,
+    output_dir: str | None,
+    state_partitions: int | None,
 ) -> DataFrame:
     spark = raw.sparkSession
     job = make_job(spark, output_dir or scratch_folder(spark, "stream"))
     with nullcontext(output_dir) if output_dir else work_folder(spark, "backfill") as work_dir:
-        backfill(job, raw, work_dir)
+        backfill(job, raw, work_dir, state_partitions)
     return job.read()
 
 
@@ -90,20 +92,26 @@ def _history(spark: SparkSession, data_dir: str, *needed: str) -> DataFrame:
 
 
 def stream_clean_events(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Clean events as they arrive and append them to the clean table exactly once."""
     raw = _history(spark, data_dir)
-    return _backfilled(ingest.CleanEvents, raw, output_dir)
+    return _backfilled(ingest.CleanEvents, raw, output_dir, state_partitions)
 
 
 def stream_quality_monitor(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Monitor the quality of arriving raw events per day of arrival."""
     raw = _history(spark, data_dir, "received_at")
     job = partial(ingest.QualityMonitor, users=tables.USERS.read(spark, data_dir))
-    return _backfilled(job, raw, output_dir)
+    return _backfilled(job, raw, output_dir, state_partitions)
 
 
 STREAM_QUALITY_MONITOR_SQL = """
@@ -120,40 +128,52 @@ FROM deliveries e LEFT JOIN app_users u ON u.user_id = e.user_id GROUP BY ALL
 
 
 def stream_daily_activity(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep events, sessions and AI queries per user and day current."""
     raw = _history(spark, data_dir, "event_name", "session_id")
-    return _backfilled(metrics.DailyActivity, raw, output_dir)
+    return _backfilled(metrics.DailyActivity, raw, output_dir, state_partitions)
 
 
 def stream_north_star(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep the weekly count of users with an AI response current."""
     raw = _history(spark, data_dir, "event_name")
-    return _backfilled(metrics.NorthStar, raw, output_dir)
+    return _backfilled(metrics.NorthStar, raw, output_dir, state_partitions)
 
 
 STREAM_NORTH_STAR_SQL = f"SELECT week_start, north_star_wau FROM ({NORTH_STAR_SQL})"
 
 
 def stream_user_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep each user's milestone flags and AI counts current."""
     raw = _history(spark, data_dir, "event_name")
     job = partial(metrics.UserFeatures, users=tables.USERS.read(spark, data_dir))
-    return _backfilled(job, raw, output_dir)
+    return _backfilled(job, raw, output_dir, state_partitions)
 
 
 def stream_ab_monitor(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Watch the running experiment: the funnel per arm, with lift and z at every stage."""
     raw = _history(spark, data_dir, "event_name")
     job = partial(metrics.ExperimentMonitor, users=tables.USERS.read(spark, data_dir))
-    return _backfilled(job, raw, output_dir)
+    return _backfilled(job, raw, output_dir, state_partitions)
 
 
 STREAM_AB_MONITOR_SQL = f"""
@@ -170,10 +190,15 @@ FROM tested
 """
 
 
-def stream_ai_spend(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_ai_spend(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    state_partitions: int | None = None,
+) -> DataFrame:
     """Track AI cost over sliding 24-hour windows, setting aside queries that arrive too late."""
     raw = _history(spark, data_dir)
-    return _backfilled(metrics.AiSpend, raw, output_dir)
+    return _backfilled(metrics.AiSpend, raw, output_dir, state_partitions)
 
 
 STREAM_AI_SPEND_SQL = f"""
@@ -190,18 +215,26 @@ FROM windows GROUP BY window_start
 """
 
 
-def stream_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_sessions(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    state_partitions: int | None = None,
+) -> DataFrame:
     """Group arriving events into visits, which end after 30 minutes without activity."""
     raw = _history(spark, data_dir, "event_name")
-    return _backfilled(revisable.Visits, raw, output_dir)
+    return _backfilled(revisable.Visits, raw, output_dir, state_partitions)
 
 
 def stream_unanswered_queries(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Raise an alert for every AI query that gets no response within a minute."""
     raw = _history(spark, data_dir, "event_name", "session_id")
-    return _backfilled(revisable.UnansweredQueries, raw, output_dir)
+    return _backfilled(revisable.UnansweredQueries, raw, output_dir, state_partitions)
 
 
 STREAM_UNANSWERED_QUERIES_SQL = f"""

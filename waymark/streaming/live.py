@@ -29,13 +29,14 @@ def run_stream(
     output_dir: str,
     users_dir: str | None = None,
     every: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Run a streaming job on the files that land in a folder, and return its table.
 
     csv_ingest follows CSV exports; clean_events and quality_monitor follow Parquet files of raw
     events; every other job follows the folder clean_events inside the clean_events job's output.
     With an interval such as "1 minute" the job runs until it is stopped; without one it catches
-    up and ends.
+    up and ends. Its first start fixes the number of state partitions for good.
     """
     if name in JOBS:
         job = JOBS[name](spark, output_dir)
@@ -49,5 +50,5 @@ def run_stream(
         stream = ingest.follow_csv_exports(spark, source_dir)
     else:
         stream = follow_folder(spark, source_dir, schemas.EVENTS)
-    job.start(stream, every).awaitTermination()
+    job.start(stream, every, state_partitions).awaitTermination()
     return job.read()

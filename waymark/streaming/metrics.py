@@ -21,7 +21,7 @@ from waymark.functions.times import day_of, seconds, week_of
 from waymark.operators import experiments, features
 from waymark.operators.features import AI_COUNTS, MILESTONES
 from waymark.operators.grouping import stack
-from waymark.sources import schemas
+from waymark.sources import files, schemas
 from waymark.sources.batch_tables import INITIAL_BATCH, AppendTable, CounterTable, UpsertTable
 from waymark.streaming.runtime import StreamJob, first_sightings
 
@@ -73,12 +73,22 @@ class NorthStar(StreamJob):
         self.table.write(newcomers, batch)
 
 
+def _as_first_given(users: DataFrame, folder: str) -> DataFrame:
+    """The users with whom the job in this folder was first set up.
+
+    Counts and their bases must be of the same people, also if a restart finds more accounts.
+    """
+    spark, path = users.sparkSession, f"{folder}/population"
+    files.write_once(spark, path, users.write.parquet)
+    return spark.read.schema(users.schema).parquet(path)
+
+
 class UserFeatures(StreamJob):
-    """Milestone flags and AI counts of a fixed set of users. A batch upserts those it changes."""
+    """Milestone flags and AI counts of the users given first. A batch upserts those it changes."""
 
     def __init__(self, spark: SparkSession, folder: str, users: DataFrame):
         super().__init__(spark, folder)
-        self.users = users
+        self.users = _as_first_given(users, folder)
         self.table = UpsertTable(
             spark, f"{folder}/user_features", schemas.USER_FEATURES, ["user_id"]
         )
@@ -96,7 +106,7 @@ class UserFeatures(StreamJob):
 
 
 class ExperimentMonitor(StreamJob):
-    """The funnel of each arm of a fixed set of users, with lift and z at every stage."""
+    """The funnel of each arm of the users given first, with lift and z at every stage."""
 
     STAGES = FUNNEL_STAGES[1:]
     _SCHEMA = (
@@ -106,7 +116,7 @@ class ExperimentMonitor(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, users: DataFrame):
         super().__init__(spark, folder)
-        self.users = users
+        self.users = _as_first_given(users.select("user_id", "experiment_group"), folder)
         self.table = UpsertTable(
             spark, f"{folder}/experiment_monitor", self._SCHEMA, ["stage"], snapshot_every=1
         )
@@ -127,7 +137,7 @@ class ExperimentMonitor(StreamJob):
             for arm in ARMS
         }
         sizes = {name: F.sum(name) for name in experiments.ARM_SIZES}
-        arrivals = self.users.select("user_id", "experiment_group").join(updates, "user_id")
+        arrivals = self.users.join(updates, "user_id")
         counts = stack(arrivals, self.table.read()).groupBy("stage").agg(*aliased(sizes | reached))
         self._publish(counts, batch)
 

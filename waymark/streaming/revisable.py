@@ -1,11 +1,9 @@
 """Streaming jobs whose rows a late event can take back. Both follow the clean table.
 
 Spark's session windows and stream joins emit a row once and for all, behind a watermark. These
-jobs instead merge each batch with the stored rows of the days that it touches.
+jobs instead merge each batch with the stored rows of the days and users that it touches.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,24 +12,16 @@ from waymark.functions.columns import is_event
 from waymark.functions.times import day_of
 from waymark.operators import assistant, journeys
 from waymark.operators.grouping import stack
-from waymark.operators.periods import dated, touched_periods
+from waymark.operators.periods import touched_periods
 from waymark.operators.skew import salts_for_busy_users
-from waymark.sources.batch_tables import REMOVED, AppendTable, UpsertTable
+from waymark.sources.batch_tables import REMOVED, DatedTable, UpsertTable
+from waymark.sources.key_filter import probably_among
 from waymark.streaming.runtime import StreamJob
 
-# A batch of up to this many events has its user ids broadcast, and needs no salting.
-SMALL_BATCH = 100_000
-
 
-def _of_batch_users(updates: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A filter that keeps the stored rows of other users out of the shuffle, for a small batch.
-
-    A large batch concerns most users anyway and lets all rows through, with the same result.
-    """
-    if updates.count() > SMALL_BATCH:
-        return lambda rows: rows
-    user_ids = F.broadcast(updates.select("user_id"))
-    return lambda rows: rows.join(user_ids, "user_id", "left_semi")
+def _of_users(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """Keeps most rows of other users out of the shuffle. Those that pass change nothing."""
+    return probably_among(stored, updates, ["user_id"])
 
 
 class Visits(StreamJob):
@@ -56,8 +46,7 @@ class Visits(StreamJob):
     def store(self, updates: DataFrame, batch: int) -> None:
         # A visit's end only moves later, also in its removal, so this never picks a stale version.
         nearby = touched_periods(updates, self.gap_seconds).overlap("start_date", "end_date")
-        concerned = _of_batch_users(updates)
-        stored = self.table.read(lambda rows: concerned(rows.where(nearby)))
+        stored = self.table.read(lambda rows: _of_users(rows.where(nearby), updates))
         fresh = journeys.activity_spans(updates, self.gap_seconds).withColumn("fresh", F.lit(True))
         spans = journeys.with_visit_start(stack(stored, fresh), self.gap_seconds)
 
@@ -92,7 +81,7 @@ class UnansweredQueries(StreamJob):
     """
 
     _SESSION = "user_id string, session_id string"
-    _RESPONSES = f"{_SESSION}, event_ts timestamp_ntz, event_date date"
+    _RESPONSES = f"{_SESSION}, event_ts timestamp_ntz"
     _ALERTS = f"ingest_seq bigint, {_SESSION}, query_ts timestamp_ntz, event_date date"
 
     def __init__(
@@ -103,7 +92,7 @@ class UnansweredQueries(StreamJob):
     ):
         super().__init__(spark, folder)
         self.within_seconds = within_seconds
-        self.responses = AppendTable(spark, f"{folder}/responses", self._RESPONSES)
+        self.responses = DatedTable(spark, f"{folder}/responses", self._RESPONSES)
         self.table = UpsertTable(
             spark, f"{folder}/alerts", self._ALERTS, ["ingest_seq"], sort_by="event_date"
         )
@@ -113,15 +102,15 @@ class UnansweredQueries(StreamJob):
         return dialogue.select("ingest_seq", *assistant.SESSION, "event_ts", "event_name")
 
     def store(self, updates: DataFrame, batch: int) -> None:
-        self.responses.write(dated(assistant.responses_of(updates)), batch)
-        nearby = touched_periods(updates, self.within_seconds).contain()
-        concerned = _of_batch_users(updates)
-        alerts = self.table.read(lambda rows: concerned(rows.where(nearby)))
+        responses = assistant.responses_of(updates).withColumn("event_date", day_of("event_ts"))
+        self.responses.write(responses, batch)
+        nearby = touched_periods(updates, self.within_seconds)
+        alerts = self.table.read(lambda rows: _of_users(rows.where(nearby.contain()), updates))
         new_queries = assistant.queries_of(updates).withColumn("event_date", day_of("query_ts"))
         judged = assistant.with_answered(
             stack(alerts.withColumn(REMOVED, F.lit(True)), new_queries).fillna(False, [REMOVED]),
-            concerned(self.responses.read().where(nearby)),
-            salts_for_busy_users(updates) if updates.count() > SMALL_BATCH else {},
+            _of_users(self.responses.read(nearby.days()), updates),
+            salts_for_busy_users(updates),
             self.within_seconds,
         )
         # An alert goes if it is now answered, and a new query gets one if it is not.

@@ -21,6 +21,7 @@ DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.pollingDelay": "100ms",
 }
+_WIDTH = "spark.sql.shuffle.partitions"
 _starting = Lock()
 
 
@@ -54,8 +55,8 @@ def _settings_for_start(spark: SparkSession, state_partitions: int | None) -> It
     """Change the session's settings just while a query starts and takes its own copy of them."""
     with _starting:
         settings = {key: spark.conf.get(key, None) or value for key, value in DEFAULTS.items()}
-        if state_partitions:
-            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+        width = state_partitions or spark.conf.get(_WIDTH, None)
+        settings[_WIDTH] = str(width or spark.sparkContext.defaultParallelism)
         previous = {key: spark.conf.get(key, None) for key in settings}
         try:
             for key, value in settings.items():
@@ -102,7 +103,8 @@ class StreamJob(ABC):
     ) -> StreamingQuery:
         """Process new input at the interval ``every``; without one, catch up and then stop.
 
-        The first start fixes the number of state partitions, by default that of a shuffle.
+        The first start fixes the number of state partitions. By default it is the session's
+        ``spark.sql.shuffle.partitions`` or, if that was not set, its number of cores.
         """
         self.prepare()
         trigger = {"processingTime": every} if every else {"availableNow": True}
