@@ -80,6 +80,7 @@ def build(seed: int = 7) -> dict[str, list]:
         "event_lines": _lines(chance, EVENT_HEADER, [_event_fields(chance) for _ in range(600)]),
         "event_kinds": [(name, "area", needs) for name, needs in PREREQUISITES.items()],
         "funnel_steps": steps,
+        "acquisition_spend": _spend(random.Random(seed), users),
         "roadmap_ideas": [_idea(chance, number) for number in range(40)],
     }
 
@@ -189,6 +190,19 @@ def _lines(chance: random.Random, header: tuple[str, ...], records: list[list[st
     return lines
 
 
+def _spend(chance: random.Random, users: list[dict]) -> list[tuple]:
+    charges = [
+        (
+            number,
+            chance.choice([user["acquisition_channel"]] * 5 + [None, "podcast"]),
+            chance.choice([user["signup_date"]] * 5 + [None, date(2023, 1, 1)]),
+            chance.choice([None, 0, -701, 1009, 1009, 30_011]),
+        )
+        for number, user in enumerate(users[:90])
+    ]
+    return charges + charges[:10]
+
+
 def _idea(chance: random.Random, number: int) -> tuple:
     unusable = [None, float("nan"), float("inf")]
     return (

@@ -20,6 +20,7 @@ RAW_TABLES = (
     tables.EVENT_KINDS,
     tables.FUNNEL_STEPS,
     tables.ROADMAP_IDEAS,
+    tables.ACQUISITION_SPEND,
 )
 _ARROW_TYPES = {
     "bigint": pa.int64(),

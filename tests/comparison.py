@@ -67,3 +67,15 @@ def rows_scanned(collected: DataFrame) -> int:
     """How many rows a plan without shuffles took from its files when it was collected."""
     scan = collected._jdf.queryExecution().executedPlan().collectLeaves().head()
     return scan.metrics().apply("numOutputRows").value()
+
+
+def rows_shuffled(result: DataFrame) -> int:
+    """Run a plan, made without adaptive execution, and count the rows that enter its shuffles."""
+
+    def written(node) -> int:
+        metric = node.metrics().get("shuffleRecordsWritten")
+        own = metric.get().value() if metric.isDefined() else 0
+        return own + sum(written(node.children().apply(i)) for i in range(node.children().size()))
+
+    result.collect()
+    return written(result._jdf.queryExecution().executedPlan())

@@ -1,6 +1,7 @@
 """The batch jobs: replacing, resuming and repeating them."""
 
 import json
+import re
 from datetime import timedelta
 from pathlib import Path
 
@@ -8,13 +9,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import at, column, event, events_frame, frame, user, users_frame, write_folder
-from tests.comparison import assert_matches_sql, assert_same_rows, rows_scanned, sql_rows
+from tests.comparison import (
+    assert_matches_sql,
+    assert_same_rows,
+    rows_scanned,
+    rows_shuffled,
+    sql_rows,
+)
 from waymark.plans import csv_etl, etl, export, publish, quarantine, refresh, sql_pack
 from waymark.plans.incremental import IncrementalTables, incremental_event_merge
 from waymark.plans.user_merge import CanonicalUsers
 from waymark.reports import funnels, kpis, processed, quality
-from waymark.sources import csv_exports, schemas, tables
+from waymark.sources import csv_exports, files, schemas, tables
 from waymark.sources.batch_tables import UpsertTable
+from waymark.sources.key_ledger import KeyLedger
 
 
 @pytest.fixture
@@ -40,15 +48,29 @@ def test_etl_stores_three_tables_and_a_second_run_replaces_them(
     assert column(etl.etl_processed_tables(spark, tiny_dir, output), "rows_written") == [1, 1, 1]
 
 
-def test_reports_refuse_the_output_of_a_failed_etl_run(spark, tiny_dir, tmp_path):
+def test_a_failed_etl_run_leaves_the_last_good_tables(spark, tiny_dir, tmp_path):
     output = str(tmp_path / "processed")
     users, raw = (table.read(spark, tiny_dir) for table in (tables.USERS, tables.EVENTS))
+    etl.write_processed_tables(users, raw, output)
     failing_users = users.withColumn("plan", F.raise_error("lost").cast("string"))
     with pytest.raises(Exception, match="lost"):
-        etl.write_processed_tables(failing_users, raw, output)
+        etl.write_processed_tables(failing_users, raw.limit(0), output)
+    assert sum(column(funnels.funnel(spark, output), "users_reached")) == 2
+
+
+def test_reports_refuse_tables_that_are_half_replaced(spark, tiny_dir, tmp_path, monkeypatch):
+    def failing_at_the_features(spark, source, target):
+        if "user_features" in target:
+            raise ConnectionError
+        move(spark, source, target)
+
+    output, move = str(tmp_path / "processed"), files.move
+    with monkeypatch.context() as broken, pytest.raises(ConnectionError):
+        broken.setattr(files, "move", failing_at_the_features)
+        etl.etl_processed_tables(spark, tiny_dir, output)
     with pytest.raises(tables.MissingInputError, match="running or has failed"):
         funnels.funnel(spark, output)
-    etl.write_processed_tables(users, raw, output)
+    etl.etl_processed_tables(spark, tiny_dir, output)
     assert funnels.funnel(spark, output).first().users_reached == 1
 
 
@@ -214,7 +236,8 @@ def test_the_middle_wait_is_found_across_hours(spark, tmp_path, hours, expected)
     assert tuple(sql_pack.sql_time_to_activation(spark, raw).first()) == expected
 
 
-def test_a_failing_statement_does_not_stop_the_others(spark):
+def test_a_failing_statement_does_not_stop_the_others(spark, caplog):
+    caplog.set_level("INFO", sql_pack.__name__)
     statements = [
         ("misspelt", "SELEC 1"),
         ("unknown table", "SELECT * FROM nowhere"),
@@ -225,6 +248,7 @@ def test_a_failing_statement_does_not_stop_the_others(spark):
     outcomes = sql_pack.run_statements(spark, statements, published).collect()
     assert [row[2:5] for row in outcomes] == [*[("error", None, None)] * 3, ("ok", 20, 15)]
     assert "nowhere" in outcomes[1].error_message and "boom" in outcomes[2].error_message
+    assert caplog.messages[-1].splitlines() == ["fine: 20 rows", "id", *map(str, range(15))]
 
 
 def test_merged_loads_give_the_batch_tables(spark, awkward_dir, tmp_path):
@@ -232,6 +256,35 @@ def test_merged_loads_give_the_batch_tables(spark, awkward_dir, tmp_path):
     store = IncrementalTables(spark, str(tmp_path))
     assert_matches_sql(store.clean_events(), awkward_dir, processed.CLEAN_EVENTS_SQL)
     assert_matches_sql(store.user_features(), awkward_dir, processed.USER_FEATURES_SQL)
+    assert_matches_sql(funnels.funnel(spark, str(tmp_path)), awkward_dir, funnels.FUNNEL_SQL)
+
+
+def test_a_small_load_does_not_shuffle_or_sort_a_large_history(spark, tmp_path, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    store, ids = IncrementalTables(session, str(tmp_path)), list(map(str, range(5000)))
+    queries = [event(user_id, "ai_query_submitted") for user_id in (*ids, "1", "2")]
+    store.merge(users_frame(session, map(user, ids)), events_frame(session, queries[:-2]))
+
+    def measured_write(table, rows, batch):
+        shuffled.append(rows_shuffled(rows))
+        write(table, rows, batch)
+
+    def inspected_unseen(ledger, rows, key):
+        result = unseen(ledger, rows, key)
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert re.search(r"Sort \[entry.*\n.*BroadcastHashJoin.*filter_word.*LeftSemi", plan)
+        shuffled.append(rows_shuffled(result))
+        return result
+
+    shuffled, write, unseen = [], UpsertTable.write, KeyLedger.unseen
+    monkeypatch.setattr(UpsertTable, "write", measured_write)
+    monkeypatch.setattr(KeyLedger, "unseen", inspected_unseen)
+    store.merge(users_frame(session, [user("3", plan="pro")]), events_frame(session, queries[-3:]))
+    assert len(shuffled) == 3 and 0 < min(shuffled) <= max(shuffled) < 30
+    changed = store.user_features().where("ai_query_count != 1 OR plan IS NOT NULL")
+    assert column(changed, "user_id") == ["1", "2", "3"] and store.user_features().count() == 5000
 
 
 def test_a_merge_catches_up_after_a_stop_and_with_late_signups(spark, tmp_path, monkeypatch):
@@ -252,7 +305,9 @@ def test_a_merge_catches_up_after_a_stop_and_with_late_signups(spark, tmp_path,
     with monkeypatch.context() as broken, pytest.raises(ConnectionError):
         broken.setattr(UpsertTable, "write", lose_features)
         merge("a", [query("a", event_id="twice")])
-    merge("abc", [query("a", event_id="twice"), query("a", event_id="damaged")])
+    with pytest.raises(tables.MissingInputError, match="running or has failed"):
+        funnels.funnel(spark, str(tmp_path))
+    merge("bc", [query("a", event_id="twice"), query("a", event_id="damaged")])
 
     store = IncrementalTables(spark, str(tmp_path))
     assert column(store.user_features(), "ai_query_count", "user_id") == [2, 1, 0]

@@ -52,7 +52,9 @@ def test_no_cross_join_forced_broadcast_python_or_unused_column(plan_of, name):
     assert not re.findall(r"Cartesian|Broadcast|Python|properties#|feature#", plan_of(name))
 
 
-@pytest.mark.parametrize("name", ["north_star", "ab_test", "funnel", "sql_ab_lift"])
+@pytest.mark.parametrize(
+    "name", ["north_star", "ab_test", "funnel", "sql_ab_lift", "custom_funnels", "rice_backlog"]
+)
 def test_event_names_reach_the_scan_through_the_cleaning(plan_of, name):
     assert re.search(r"PushedFilters: \[.*(EqualTo|In)\(event_name", plan_of(name))
 
@@ -62,8 +64,13 @@ def test_event_ids_are_reduced_before_they_are_shuffled(plan_of):
     assert re.search(shuffle_and_child, plan_of("clean_events"))
 
 
-def test_all_recommendation_evidence_comes_from_one_pass(plan_of):
-    assert plan_of("recommendations").count("Exchange hashpartitioning(event_id") == 1
+@pytest.mark.parametrize("name", ["recommendations", "kpi_summary", "scoped_kpi", "kpi_cube"])
+def test_all_figures_come_from_one_pass(plan_of, name):
+    assert plan_of(name).count("Exchange hashpartitioning(event_id") == 1
+
+
+def test_distinct_counts_do_not_multiply_the_events(plan_of):
+    assert "Expand" not in plan_of("segmentation_features")
 
 
 def test_top_spenders_are_cut_before_a_month_is_gathered(plan_of):

@@ -10,7 +10,6 @@ from waymark.operators import sketches
 from waymark.reports import sql_fragments as sql
 from waymark.reports.engagement import approx_active_users
 from waymark.reports.funnels import approx_time_to_stage
-from waymark.reports.retention import approx_cohort_retention
 
 
 @pytest.fixture(params=["awkward_dir", "large_sample_dir"])
@@ -44,26 +43,6 @@ def test_the_empty_id_is_a_user_and_no_response_means_no_ai_users(spark):
     assert {row[2:] for row in sketches.active_users_from_sketches(daily).collect()} == {(1, 0)}
 
 
-def test_cohort_retention(spark, data_dir):
-    exact = sql_rows(
-        data_dir,
-        f"""WITH {sql.CLEAN}, {sql.ACTIVE_DAYS}, cohorts AS (
-            SELECT *, date_trunc('week', signup_date)::DATE AS monday,
-                count(*) OVER (PARTITION BY acquisition_channel, monday) AS size
-            FROM app_users WHERE acquisition_channel IS NOT NULL
-        )
-        SELECT acquisition_channel, monday, day // 7, size, count(DISTINCT user_id)
-        FROM cohorts JOIN active_days USING (user_id) WHERE day >= 0 GROUP BY ALL""",
-    )
-    rows = approx_cohort_retention(spark, data_dir).collect()
-    assert {row[:4]: row.active_users for row in rows} == {
-        row[:4]: close_to(row[4]) for row in exact
-    }
-    for row in rows:
-        assert 1 <= row.active_users <= row.cohort_size
-        assert row.retention_pct == pytest.approx(100 * row.active_users / row.cohort_size)
-
-
 def test_time_to_stage(spark, data_dir):
     exact = sql_rows(
         data_dir,

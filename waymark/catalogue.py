@@ -14,6 +14,7 @@ from waymark.plans import (
     publish,
     quarantine,
     refresh,
+    scoped,
     sql_pack,
     user_merge,
 )
@@ -67,7 +68,7 @@ REPORTS = _entry_points(
     decisions,
 )
 JOBS = _entry_points(
-    etl, csv_etl, quarantine, refresh, export, publish, sql_pack, incremental, user_merge
+    etl, csv_etl, quarantine, refresh, scoped, export, publish, sql_pack, incremental, user_merge
 )
 BACKFILLS = _entry_points(backfill)
 QUERIES = REPORTS | JOBS | BACKFILLS

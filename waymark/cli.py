@@ -9,17 +9,18 @@ from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waymark.catalogue import QUERIES
-from waymark.plans import csv_etl, etl, export, publish, quarantine, refresh, sql_pack
+from waymark.catalogue import QUERIES, REPORTS
+from waymark.plans import csv_etl, etl, export, publish, quarantine, refresh, scoped, sql_pack
 from waymark.plans.incremental import IncrementalTables
 from waymark.plans.user_merge import CanonicalUsers
+from waymark.reports.inputs import Scope
 from waymark.session import get_session
 from waymark.sources import files, tables
 from waymark.streaming.live import run_stream
 
 
 def merge_events(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
-    """Merge one load of raw events into the incremental tables."""
+    """Merge one load of raw events, and of new or changed accounts, into the incremental tables."""
     store = IncrementalTables(spark, output_dir)
     store.merge(tables.USERS.read(spark, data_dir), tables.EVENTS.read(spark, data_dir))
     return store.user_features()
@@ -38,6 +39,7 @@ JOBS = {
     "etl-csv": csv_etl.etl_from_csv_files,
     "quarantine": quarantine.rejected_events,
     "refresh": refresh.refresh,
+    "scope": scoped.scoped_reports,
     "export": export.report_json_export,
     "publish": publish.sql_tables_load,
     "sql-pack": sql_pack.sql_pack_run,
@@ -76,7 +78,7 @@ def _add_command(
 def build_parser() -> argparse.ArgumentParser:
     """The parser of the whole command line."""
     parser = argparse.ArgumentParser(prog="waymark", description="Product analytics on Spark.")
-    parser.set_defaults(save=None)
+    parser.set_defaults(save=None, scope=None)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, function in JOBS.items():
         _add_command(commands, name, function, needs_output=True)
@@ -86,6 +88,9 @@ def build_parser() -> argparse.ArgumentParser:
         command = _add_command(reports, name, function, needs_output=False)
         command.add_argument("--save", metavar="PATH", help="write the result to this new folder")
         command.add_argument("--format", choices=("parquet", "json", "csv"), default="parquet")
+        if name in REPORTS and "devices" not in inspect.signature(function).parameters:
+            only = "count only the users of these devices"
+            command.add_argument("--devices", dest="scope", metavar="DEVICE", nargs="+", help=only)
     return parser
 
 
@@ -96,6 +101,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger(__package__).setLevel(logging.INFO)
     accepted = inspect.signature(options.function).parameters
     values = {name: value for name, value in vars(options).items() if name in accepted}
+    if options.scope:
+        values["data_dir"] = Scope(options.data_dir, options.scope)
     spark = SparkSession.getActiveSession() or get_session()
     try:
         if options.save and files.exists(spark, options.save):

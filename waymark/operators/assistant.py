@@ -5,19 +5,31 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waymark.definitions import OUTPUT_SAVED, QUERY_SUBMITTED, RESPONSE_RATED, RESPONSE_RECEIVED
-from waymark.functions.columns import is_event, is_true
+from waymark.definitions import (
+    COST_PER_QUERY_USD,
+    MONTHLY_PRICE_USD,
+    OUTPUT_SAVED,
+    QUERY_SUBMITTED,
+    RESPONSE_RATED,
+    RESPONSE_RECEIVED,
+)
+from waymark.functions.columns import count_rows, is_event, is_true, total
 from waymark.functions.properties import assistant_properties, whole_number
-from waymark.functions.ratios import percent, ratio
-from waymark.functions.times import seconds, seconds_between, slot_of, week_of
+from waymark.functions.ratios import percent, priced, ratio
+from waymark.functions.times import day_of, seconds, seconds_between, slot_of, week_of
 from waymark.operators.grouping import stack
 from waymark.operators.ordering import EVENT_ORDER, with_preceding
 from waymark.operators.percentiles import exact_percentiles
+from waymark.operators.retention import with_retention
 from waymark.operators.skew import salted_join
 from waymark.sources.scratch import materialize
 
 ANSWER_WITHIN_SECONDS = 60
 SESSION = ("user_id", "session_id")
+VALUE_CHAIN_NOTE = (
+    "A saved output is only a proxy for a successful task. The comparison is not causal: "
+    "users sort themselves into these groups."
+)
 _LATENCY_PERCENTILES = {"latency_p50_ms": 0.5, "latency_p95_ms": 0.95}
 # Latencies have at most nine digits, so there are about as many buckets as values in one.
 _LATENCY_BUCKETS = (30_000,)
@@ -110,6 +122,56 @@ def ai_turns(events: DataFrame) -> DataFrame:
     )
 
 
+def ai_value_chain(
+    users: DataFrame,
+    events: DataFrame,
+    monthly_price: float = MONTHLY_PRICE_USD,
+    cost_per_query: float = COST_PER_QUERY_USD,
+) -> DataFrame:
+    """Day-30 retention, revenue and AI cost by how the first week with the assistant went.
+
+    A task is a turn, and it succeeds if an output is saved. Users ``succeeded``, ``tried`` or made
+    ``no_use`` on days 0 to 6; their tasks and cost are counted over all time.
+    """
+
+    def in_first_week(dates: str) -> Column:
+        return F.exists(dates, lambda date: F.datediff(date, "signup_date").between(0, 6))
+
+    asked_on = day_of("query_ts")
+    tasks = (
+        ai_turns(events)
+        .groupBy("user_id")
+        .agg(
+            count_rows().alias("tasks"),
+            F.count_if("saved").alias("successes"),
+            F.collect_set(asked_on).alias("tried_on"),
+            F.collect_set(F.when(F.col("saved"), asked_on)).alias("succeeded_on"),
+        )
+    )
+    outcome = (
+        F.when(in_first_week("succeeded_on"), "succeeded")
+        .when(in_first_week("tried_on"), "tried")
+        .otherwise("no_use")
+    )
+    n_tasks, n_successes, subscribers = total("tasks"), total("successes"), F.count_if("subscribed")
+    return (
+        with_retention(users, events, day=30)
+        .join(tasks, "user_id", "left")
+        .groupBy(outcome.alias("first_week_outcome"))
+        .agg(
+            count_rows().alias("n_users"),
+            n_tasks.alias("n_tasks"),
+            n_successes.alias("n_successful_tasks"),
+            percent(F.count_if("retained"), count_rows()).alias("retention_pct"),
+            percent(subscribers, count_rows()).alias("subscribed_pct"),
+            priced(subscribers, monthly_price).alias("revenue_usd"),
+            priced(n_tasks, cost_per_query).alias("ai_cost_usd"),
+            priced(n_tasks, cost_per_query, per=n_successes).alias("cost_per_successful_task_usd"),
+            F.lit(VALUE_CHAIN_NOTE).alias("note"),
+        )
+    )
+
+
 def queries_of(events: DataFrame) -> DataFrame:
     """The AI queries as ``ingest_seq, user_id, session_id, query_ts``."""
     return events.where(is_event(QUERY_SUBMITTED)).select(

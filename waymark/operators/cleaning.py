@@ -93,3 +93,8 @@ def rejected_events(raw: DataFrame) -> DataFrame:
             *raw.columns, "first_ingest_seq", reason.alias("reason"), lost.alias("lost_sound_copy")
         )
     )
+
+
+def last_arrival(raw: DataFrame) -> DataFrame:
+    """One row with the latest ``received_at``, of sound and damaged deliveries alike."""
+    return raw.agg(F.max("received_at").alias("received_at"))

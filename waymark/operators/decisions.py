@@ -228,7 +228,7 @@ def rice_backlog(users: DataFrame, events: DataFrame, ideas: DataFrame) -> DataF
     for estimate in ("reach_share", "impact", "confidence", "effort"):
         usable &= F.abs(estimate) < float("inf")
     everybody = {"event_name": F.lit(None).cast("string"), "audience": count_rows()}
-    audiences = event_audiences(events.dropna(subset=["event_name"])).unionByName(
+    audiences = event_audiences(events, ideas.select("reach_event")).unionByName(
         users.agg(*aliased(everybody))
     )
     reach = F.floor(F.coalesce("audience", F.lit(0)) * F.col("reach_share"))

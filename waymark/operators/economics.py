@@ -197,6 +197,41 @@ def cohort_lifetime_value(
     )
 
 
+def acquisition_payback(cohort_values: DataFrame, spend: DataFrame) -> DataFrame:
+    """Per channel and signup month, what a signup cost, what it has earned and when it paid back.
+
+    ``cohort_values`` are the rows of :func:`cohort_lifetime_value`. A charge that is listed twice
+    counts once. No money is lost: spend that matches no cohort, be it for a month without signups
+    or for a missing or misspelt channel, has a row without users. ``payback_month`` is the first
+    month since signup whose margin so far covers the spend; null while none does or without spend.
+    """
+    charges = spend.distinct().select(
+        "acquisition_channel", month_of("spend_month").alias("cohort_start"), "amount_cents"
+    )
+    month = F.struct("months_since_signup", "value_per_user_usd")
+    cost, size, margin = map(F.col, ("spend_usd", "cohort_size", "margin_usd"))
+    covered = F.filter("months", lambda it: it["value_per_user_usd"] >= ratio(cost, size))
+    return (
+        stack(cohort_values, charges)
+        .groupBy("acquisition_channel", "cohort_start")
+        .agg(
+            F.zeroifnull(F.max("cohort_size")).alias("cohort_size"),
+            (total("amount_cents") / 100).alias("spend_usd"),
+            total("margin_usd").alias("margin_usd"),
+            F.collect_list(F.when(size.isNotNull(), month)).alias("months"),
+        )
+        .withColumns(
+            {
+                "cost_per_signup_usd": ratio(cost, size),
+                "value_per_signup_usd": ratio(margin, size),
+                "value_to_cost": F.when(cost > 0, ratio(margin, cost)),
+                "payback_month": F.when(cost > 0, F.array_min(covered)["months_since_signup"]),
+            }
+        )
+        .drop("months")
+    )
+
+
 def top_ai_spenders(
     users: DataFrame, events: DataFrame, top: int = 10, cost_per_query: float = COST_PER_QUERY_USD
 ) -> DataFrame:

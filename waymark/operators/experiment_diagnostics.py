@@ -32,7 +32,6 @@ from waymark.operators.experiments import (
     arm_sizes,
     in_arm,
     is_significant,
-    too_small,
 )
 from waymark.operators.features import attach_facts
 from waymark.operators.grouping import SEGMENT_KEYS, one_row, require_columns, segment_totals, stack
@@ -65,27 +64,25 @@ def sample_ratio_check(users: DataFrame, segment_by: Sequence[str] = TRAIT_SEGME
 def ab_stratified_lift(features: DataFrame, strata: Sequence[str] = TRAIT_SEGMENTS) -> DataFrame:
     """The activation lift, plain and with the arms compared only among users of equal traits.
 
-    Weighting each stratum's own lift by its size (post-stratification) removes the effect of a
-    chance imbalance in the traits. Strata with too few users in an arm are pooled into one; if
-    even that lacks two users in an arm, it has no variance and is reported as ``n_unmatched``.
+    Averaging the strata's own lifts with Mantel-Haenszel weights removes the effect of a chance
+    imbalance in the traits. The interval uses Sato's variance (1989), which holds for many tiny
+    strata as for a few large ones. Users of a stratum that lacks an arm have nobody to be compared
+    with, and are reported as ``n_unmatched``.
     """
     require_columns(features, strata)
     counts = arm_counts()
     n1, n2, k1, k2 = map(F.col, counts)
-    own_stratum = F.when(~too_small(), F.struct(*strata))
-    pooled = (
-        features.groupBy(*strata)
-        .agg(*aliased(counts))
-        .groupBy(own_stratum)
-        .agg(*[F.sum(name).alias(name) for name in counts])
-    )
-    p1, p2 = ratio(k1, n1), ratio(k2, n2)
-    size = F.when(F.least(n1, n2) >= 2, n1 + n2)
-    variance = ratio(p1 * (1 - p1), n1 - 1) + ratio(p2 * (1 - p2), n2 - 1)
-    lift = percent(F.sum(size * (p2 - p1)), F.sum(size))
-    margin = Z_95 * percent(F.sqrt(F.sum(variance * size * size)), F.sum(size))
+    p1, p2, treated = ratio(k1, n1), ratio(k2, n2), ratio(n2, n1 + n2)
+    size = F.when(F.least(n1, n2) > 0, n1 + n2)
+    weight = size * treated * (1 - treated)
+    difference = ratio(F.sum(weight * (p2 - p1)), F.sum(weight))
+    tilt = F.sum(weight * (treated * p1 - (1 - treated) * p2 + 0.5 - treated))
+    discord = F.sum(weight * (p2 * (1 - p1) + p1 * (1 - p2)) / 2)
+    lift = 100 * difference
+    margin = Z_95 * percent(F.sqrt(F.abs(difference * tilt + discord)), F.sum(weight))
     plain = percent(F.sum(k2), F.sum(n2)) - percent(F.sum(k1), F.sum(n1))
-    return pooled.agg(
+    per_stratum = features.groupBy(*strata).agg(*aliased(counts))
+    return per_stratum.agg(
         F.count(size).alias("n_strata"),
         total(size).alias("n_users"),
         (total(n1 + n2) - total(size)).alias("n_unmatched"),

@@ -103,7 +103,7 @@ def segmentation_features(users: DataFrame, events: DataFrame) -> DataFrame:
         **counts_of(AI_COUNTS),
         "n_sessions": F.count_distinct("session_id"),
         "n_events": count_rows(),
-        "n_active_days": F.count_distinct(day_of("event_ts")),
+        "n_active_days": F.size(active_dates()).cast("long"),
         **counts_of(WORK_COUNTS),
     }
     return attach_facts(users, events, facts).select(*users.columns, *facts)

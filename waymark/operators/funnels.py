@@ -23,6 +23,7 @@ from waymark.sources.scratch import materialize
 
 # A median wait is searched by hour, then by second, then by microsecond.
 _WAIT_BUCKETS = (MICROS_PER_SECOND, 3600)
+NAMES_IN_FILTER = 1000
 
 
 def _stage_columns(stages: Sequence[str]) -> dict[str, str]:
@@ -139,15 +140,22 @@ def event_funnel(
     return _stage_rows(totals, split_by, stages)
 
 
-def event_audiences(events: DataFrame) -> DataFrame:
-    """Per event name, the ``audience`` of distinct users who sent it."""
-    return events.groupBy("event_name").agg(F.count_distinct("user_id").alias("audience"))
+def event_audiences(events: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Per event name, the ``audience`` of distinct users, for at least the names in ``wanted``.
+
+    Names that prove few become a filter on the scan. Otherwise all names are counted.
+    """
+    names = [name for (name,) in wanted.dropna().distinct().take(NAMES_IN_FILTER + 1)]
+    is_few = len(names) <= NAMES_IN_FILTER
+    named = events.where(is_event(*names) if is_few else F.col("event_name").isNotNull())
+    return named.groupBy("event_name").agg(F.count_distinct("user_id").alias("audience"))
 
 
 def custom_funnels(users: DataFrame, events: DataFrame, steps: DataFrame) -> DataFrame:
     """All funnels of a table of ``funnel_name, step_no, event_name``, from one pass."""
     signups = users.agg(F.lit(SIGNUP).alias("event_name"), count_rows().alias("audience"))
-    audiences = event_audiences(events.where(~is_event(SIGNUP))).unionByName(signups)
+    later_stages = events.where(~is_event(SIGNUP))
+    audiences = event_audiences(later_stages, steps.select("event_name")).unionByName(signups)
     in_funnel = Window.partitionBy("funnel_name").orderBy("step_no")
     reached = F.coalesce("audience", F.lit(0))
     previous, first = F.lag(reached).over(in_funnel), F.first(reached).over(in_funnel)

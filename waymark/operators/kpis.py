@@ -1,17 +1,24 @@
 """Headline figures for acquisition, activation, engagement, monetisation and AI use."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waymark.definitions import TRAIT_SEGMENTS
-from waymark.functions.columns import aliased, count_rows
+from waymark.functions.columns import aliased
 from waymark.functions.ratios import percent, ratio
 from waymark.operators.economics import usage_totals
-from waymark.operators.features import MILESTONES, QUERY_COUNT, activity_of, tally
+from waymark.operators.features import (
+    MILESTONES,
+    QUERY_COUNT,
+    active_dates,
+    attach_facts,
+    counts_of,
+    flags_of,
+)
 from waymark.operators.funnels import stage_counts, stage_flags, weakest_stage
-from waymark.operators.grouping import require_columns, side_by_side, stack
+from waymark.operators.grouping import require_columns
 
 
 def _kpis() -> dict[str, Column]:
@@ -26,24 +33,38 @@ def _kpis() -> dict[str, Column]:
     }
 
 
-def _mean_daily_users(user_days: DataFrame) -> DataFrame:
-    daily = user_days.groupBy("activity_date").count()
-    return daily.agg(ratio(F.sum("count"), count_rows(), 1).alias("dau_avg"))
-
-
-def kpi_summary(
-    users: DataFrame, events: DataFrame, activity: DataFrame | None = None
+def _users_and_days(
+    users: DataFrame,
+    events: DataFrame,
+    flags: Mapping[str, str],
+    traits: Sequence[str] = (),
+    keep_unknown: bool = False,
 ) -> DataFrame:
-    """The headline KPIs in one row. Daily users and AI queries include unregistered ids.
+    """Each user's flags and query count, followed by a row for each ``activity_date`` of theirs.
 
-    With the stored daily ``activity`` at hand, only the events of a few names are read.
+    Those rows are null but for the date and the ``traits``. One aggregate, after one pass over the
+    events, can thus give both the figures per user and the daily users.
     """
-    totals = tally(users, events, MILESTONES, QUERY_COUNT, keep_unknown=True).agg(
-        *aliased(usage_totals())
-    )
-    activity = activity_of(events) if activity is None else activity
-    daily_users = _mean_daily_users(activity.select("user_id", "activity_date").distinct())
-    return side_by_side(totals, daily_users).select(*aliased(_kpis()))
+    facts = {**flags_of(flags), **counts_of(QUERY_COUNT)}
+    per_user = attach_facts(users, events, facts | {"dates": active_dates()}, keep_unknown)
+    dates = F.concat(F.array(F.lit(None)), F.coalesce("dates", F.array()))
+    own = {
+        name: F.when(F.col("activity_date").isNull(), F.col(name))
+        for name in ("user_id", "registered", *facts)
+    }
+    dated = per_user.withColumn("activity_date", F.explode(dates))
+    return dated.select(*traits, "activity_date", *aliased(own))
+
+
+def _totals() -> list[Column]:
+    daily_users = ratio(F.count("activity_date"), F.size(F.collect_set("activity_date")), 1)
+    return aliased({**usage_totals(), "dau_avg": daily_users})
+
+
+def kpi_summary(users: DataFrame, events: DataFrame) -> DataFrame:
+    """The headline KPIs in one row. Daily users and AI queries include unregistered ids."""
+    rows = _users_and_days(users, events, MILESTONES, keep_unknown=True)
+    return rows.agg(*_totals()).select(*aliased(_kpis()))
 
 
 def scoped_kpi(users: DataFrame, events: DataFrame, devices: Sequence[str]) -> DataFrame:
@@ -51,12 +72,9 @@ def scoped_kpi(users: DataFrame, events: DataFrame, devices: Sequence[str]) -> D
     if not devices:
         raise ValueError("choose at least one device")
     scope = users.where(F.col("device").isin(*devices))
-    totals = tally(scope, events, {**MILESTONES, **stage_flags()}, QUERY_COUNT).agg(
-        *aliased(usage_totals()), stage_counts().alias("stage_counts")
-    )
-    user_days = activity_of(events).distinct().join(scope.select("user_id"), "user_id")
     return (
-        side_by_side(totals, _mean_daily_users(user_days))
+        _users_and_days(scope, events, {**MILESTONES, **stage_flags()})
+        .agg(*_totals(), stage_counts().alias("stage_counts"))
         .withColumn("weakest", weakest_stage(F.col("stage_counts")))
         .select(
             *aliased(_kpis()),
@@ -68,25 +86,23 @@ def scoped_kpi(users: DataFrame, events: DataFrame, devices: Sequence[str]) -> D
 
 
 def kpi_cube(
-    features: DataFrame, activity: DataFrame, dimensions: Sequence[str] = TRAIT_SEGMENTS
+    users: DataFrame, events: DataFrame, dimensions: Sequence[str] = TRAIT_SEGMENTS
 ) -> DataFrame:
     """KPIs for every combination of the dimensions, with all subtotals.
 
     ``rolled_up`` has a bit set for each dimension that a row sums over, which tells a subtotal
     from a null value. The cube expands the finest cells, not users or events.
     """
-    require_columns(features, dimensions)
-    user_cells = features.groupBy(*dimensions).agg(
-        count_rows().alias("n_users"),
-        *[F.count_if(flag).alias(flag) for flag in MILESTONES],
-        F.sum("ai_query_count").alias("ai_queries"),
-    )
-    day_cells = (
-        activity.select("user_id", "activity_date")
-        .distinct()
-        .join(features.select("user_id", *dimensions), "user_id")
+    require_columns(users, dimensions)
+    cells = (
+        _users_and_days(users, events, MILESTONES, dimensions)
         .groupBy(*dimensions, "activity_date")
-        .agg(count_rows().alias("active_users"))
+        .agg(
+            F.count("user_id").alias("n_users"),
+            *[F.count_if(flag).alias(flag) for flag in MILESTONES],
+            F.sum("ai_query_count").alias("ai_queries"),
+            F.count("activity_date").alias("active_users"),
+        )
     )
     n_users = F.sum("n_users")
     figures = {
@@ -98,8 +114,7 @@ def kpi_cube(
         "dau_avg": ratio(F.sum("active_users"), F.count_distinct("activity_date")),
     }
     return (
-        stack(user_cells, day_cells)
-        .cube(*dimensions)
+        cells.cube(*dimensions)
         .agg(F.grouping_id().cast("int").alias("rolled_up"), *aliased(figures))
         .select("rolled_up", *dimensions, *figures)
     )

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waymark.definitions import SUBSCRIPTION_CANCELLED, SUBSCRIPTION_STARTED
@@ -10,11 +10,14 @@ from waymark.functions.columns import aliased, count_rows, is_event, total
 from waymark.functions.ratios import percent
 from waymark.functions.times import day_of
 from waymark.operators.cleaning import has_plausible_time
-from waymark.operators.grouping import side_by_side
+from waymark.operators.grouping import side_by_side, stack
 from waymark.operators.ordering import EVENT_ORDER
 from waymark.operators.skew import broadcast_if_small
 
 DEFECTS = ("duplicate_events", "missing_user_ids", "invalid_timestamps", "events_before_signup")
+# Below this many events a day, chance alone can halve or double a count.
+MIN_DAILY_EVENTS = 30
+BASELINE_WEEKS = 4
 
 
 def defect_counts(users: DataFrame, raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -148,3 +151,38 @@ def plan_reconciliation(users: DataFrame, events: DataFrame) -> DataFrame:
             F.col("last.event_ts").alias("last_event_ts"),
         )
     )
+
+
+def event_volume_alerts(raw: DataFrame, events: DataFrame, event_kinds: DataFrame) -> DataFrame:
+    """Each planned event's clean volume per day of arrival, judged against earlier weeks.
+
+    The expectation is the median of the same weekday in the four weeks before. The calendar spans
+    the ``raw`` arrivals without gaps, as a day on which nothing arrives is the worst outage.
+    """
+    day, keys = day_of("received_at"), ["event_name", "received_date"]
+    all_days = raw.agg(F.sequence(F.min(day), F.max(day))).scalar()
+    calendar = event_kinds.select("event_name", all_days.alias("days")).select(
+        "event_name", F.explode("days").alias("received_date"), F.lit(True).alias("planned")
+    )
+    counted = events.groupBy("event_name", day.alias("received_date")).count()
+
+    by_day = Window.partitionBy("event_name").orderBy("received_date")
+    earlier = [F.lag("n_events", 7 * week).over(by_day) for week in range(1, BASELINE_WEEKS + 1)]
+    ordered = F.sort_array(F.array(*earlier))
+    median = (ordered[(BASELINE_WEEKS - 1) // 2] + ordered[BASELINE_WEEKS // 2]) / 2
+    seen, expected = F.col("n_events"), F.col("expected_events")
+    status = (
+        F.when(expected.isNull(), "no_history")
+        .when(F.greatest(seen, expected) < MIN_DAILY_EVENTS, "too_few")
+        .when(seen < expected / 2, "drop")
+        .when(seen > expected * 2, "spike")
+        .otherwise("normal")
+    )
+    return (
+        stack(calendar, counted)
+        .groupBy(*keys)
+        .agg(total("count").alias("n_events"), F.bool_or("planned").alias("planned"))
+        .where("planned")
+        .withColumn("expected_events", F.when(earlier[-1].isNotNull(), median))
+        .select(*keys, seen, expected, status.alias("status"))
+    )

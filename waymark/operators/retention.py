@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from waymark.definitions import ALL_SEGMENTS
 from waymark.functions.columns import count_rows
 from waymark.functions.ratios import percent
-from waymark.functions.times import month_label, weeks_between
+from waymark.functions.times import month_label, week_of, weeks_between
 from waymark.operators.features import (
     MILESTONES,
     active_dates,
@@ -56,23 +56,44 @@ def active_weeks() -> Column:
     return F.filter(F.array_distinct(weeks), lambda week: week >= 0)
 
 
-def cohort_retention(users: DataFrame, activity: DataFrame) -> DataFrame:
-    """The active users of each signup month in each week since their signup."""
-    members = users.select(
-        "user_id", "signup_date", month_label("signup_date").alias("cohort_month")
-    )
-    sizes = members.groupBy("cohort_month").agg(count_rows().alias("cohort_size"))
+def _weekly_retention(members: DataFrame, activity: DataFrame, cohort: list[str]) -> DataFrame:
+    sizes = members.groupBy(*cohort).agg(count_rows().alias("cohort_size"))
     return (
         members.join(calendars(activity), "user_id")
-        .select("cohort_month", F.explode(active_weeks()).alias("weeks_since_signup"))
-        .groupBy("cohort_month", "weeks_since_signup")
+        .select(*cohort, F.explode(active_weeks()).alias("weeks_since_signup"))
+        .groupBy(*cohort, "weeks_since_signup")
         .agg(count_rows().alias("active_users"))
-        .join(sizes, "cohort_month")
+        .join(sizes, cohort)
+    )
+
+
+def cohort_retention(users: DataFrame, activity: DataFrame) -> DataFrame:
+    """The active users of each signup month in each week since their signup."""
+    members = users.withColumn("cohort_month", month_label("signup_date"))
+    return (
+        _weekly_retention(members, activity, ["cohort_month"])
         .withColumn("retention_pct", percent("active_users", "cohort_size", 2))
         .orderBy("cohort_month", "weeks_since_signup")
     )
 
 
+def channel_cohort_retention(users: DataFrame, activity: DataFrame) -> DataFrame:
+    """The weekly retention of each acquisition channel's signup weeks.
+
+    The counts are exact. A week since signup is known only after the join with the users, and by
+    then each user is one row, so a sketch would save nothing.
+    """
+    cohort = ["acquisition_channel", "cohort_week"]
+    members = users.dropna(subset=["acquisition_channel"]).withColumn(
+        "cohort_week", week_of("signup_date")
+    )
+    return (
+        _weekly_retention(members, activity, cohort)
+        .select(*cohort, "weeks_since_signup", "cohort_size", "active_users")
+        .withColumn("retention_pct", percent("active_users", "cohort_size"))
+    )
+
+
 def with_retention(users: DataFrame, events: DataFrame, day: int) -> DataFrame:
     """The users with their milestone flags and whether they were ``retained`` on that day."""
     facts = {**flags_of(MILESTONES), "active_dates": active_dates()}

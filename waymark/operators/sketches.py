@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from waymark.definitions import ARMS, FUNNEL_STAGES, RESPONSE_RECEIVED
 from waymark.functions.columns import aliased, count_rows, is_event
-from waymark.functions.ratios import percent
 from waymark.functions.times import (
     MICROS_PER_HOUR,
     day_of,
@@ -16,8 +15,6 @@ from waymark.functions.times import (
     month_of,
     week_of,
 )
-from waymark.operators.features import calendars
-from waymark.operators.retention import active_weeks
 
 # 2^14 registers: about 8 KB per sketch and a standard error of 0.8 %.
 HLL_BITS = 14
@@ -57,25 +54,6 @@ def active_users_from_sketches(sketches: DataFrame) -> DataFrame:
     )
 
 
-def approx_cohort_retention(users: DataFrame, activity: DataFrame) -> DataFrame:
-    """Estimated weekly retention of each acquisition channel's signup weeks."""
-    cohort = ["acquisition_channel", "cohort_week"]
-    members = users.dropna(subset=["acquisition_channel"]).withColumn(
-        "cohort_week", week_of("signup_date")
-    )
-    sizes = members.groupBy(*cohort).agg(count_rows().alias("cohort_size"))
-    active = F.least("estimate", "cohort_size")
-    return (
-        members.join(calendars(activity), "user_id")
-        .select(*cohort, "user_id", F.explode(active_weeks()).alias("weeks_since_signup"))
-        .groupBy(*cohort, "weeks_since_signup")
-        .agg(F.hll_sketch_estimate(_user_sketch()).alias("estimate"))
-        .join(sizes, cohort)
-        .withColumns({"active_users": active, "retention_pct": percent(active, "cohort_size")})
-        .drop("estimate")
-    )
-
-
 def approx_time_to_stage(
     users: DataFrame, events: DataFrame, stages: Sequence[str] = FUNNEL_STAGES[1:]
 ) -> DataFrame:

@@ -26,22 +26,27 @@ def clean_events_writer(events: DataFrame) -> DataFrameWriter:
     )
 
 
+def write_tables(users: DataFrame, events: DataFrame, last_arrival: DataFrame, folder: str) -> None:
+    """Store clean events in a folder without tables, and build the others from the stored rows."""
+    spark = events.sparkSession
+    clean_events_writer(events).parquet(tables.CLEAN_EVENTS.path(folder))
+    stored = tables.CLEAN_EVENTS.read(spark, folder)
+    derived = {
+        tables.DAILY_ACTIVITY: features.user_daily_activity(stored),
+        tables.USER_FEATURES: features.user_features(users, stored),
+        tables.LAST_ARRIVAL: last_arrival,
+    }
+    map_concurrently(spark, lambda table: derived[table].write.parquet(table.path(folder)), derived)
+
+
 def write_processed_tables(users: DataFrame, raw: DataFrame, output_dir: str) -> None:
     """Write clean events, daily activity and user features, replacing those of an earlier run.
 
-    The raw events are cleaned once; the other two tables are built from the stored result. Until
-    all three are written, reports refuse the folder.
+    The earlier tables serve reports until all new ones are complete, and go on if the run fails.
     """
-    spark = raw.sparkSession
-    with files.updating(spark, output_dir):
-        writer = clean_events_writer(cleaning.clean_events(raw))
-        files.replace(spark, tables.CLEAN_EVENTS.path(output_dir), writer)
-        events = tables.CLEAN_EVENTS.read(spark, output_dir)
-        derived = {
-            tables.DAILY_ACTIVITY.path(output_dir): features.user_daily_activity(events).write,
-            tables.USER_FEATURES.path(output_dir): features.user_features(users, events).write,
-        }
-        map_concurrently(spark, lambda path: files.replace(spark, path, derived[path]), derived)
+    names = [tables.file_name(table.name) for table in tables.PROCESSED]
+    with files.replacing(raw.sparkSession, output_dir, names) as staging:
+        write_tables(users, cleaning.clean_events(raw), cleaning.last_arrival(raw), staging)
 
 
 def row_counts(users: DataFrame, raw: DataFrame, output_dir: str) -> DataFrame:

@@ -18,8 +18,9 @@ from waymark.reports import (
     retention,
     segments,
 )
+from waymark.reports.inputs import Inputs
 from waymark.session import map_concurrently
-from waymark.sources import files, tables
+from waymark.sources import files
 from waymark.sources.scratch import materialize, scratch_folder, work_folder
 
 SERVED_REPORTS = (
@@ -72,7 +73,7 @@ def report_json_export(
     reports: Sequence[Report] = SERVED_REPORTS,
 ) -> DataFrame:
     """Export each served report to a folder of its name. Raw tables are processed once, first."""
-    if not tables.CLEAN_EVENTS.exists(spark, data_dir):
+    if not Inputs(spark, data_dir).store:
         with work_folder(spark, "processed") as processed_dir:
             ensure_processed_tables(spark, data_dir, processed_dir)
             return report_json_export(spark, processed_dir, output_dir, reports)

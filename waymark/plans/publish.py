@@ -12,7 +12,7 @@ from waymark.operators.grouping import stack
 from waymark.reports import sql_fragments as sql
 from waymark.reports.inputs import Inputs
 from waymark.session import map_concurrently
-from waymark.sources import files, tables
+from waymark.sources import files
 from waymark.sources.scratch import scratch_folder
 
 NAMESPACE = "waymark"
@@ -46,8 +46,8 @@ def publish_tables(
         return full_name
 
     events_table = store("events", inputs.events.sortWithinPartitions("event_name"))
-    if inputs.processed:
-        user_features, daily = inputs.features(), inputs.read(tables.DAILY_ACTIVITY)
+    if inputs.store:
+        user_features, daily = inputs.features(), inputs.daily_activity
     else:
         events = spark.table(events_table)
         user_features = features.user_features(inputs.users, events)

@@ -45,6 +45,7 @@ STORED_REPORTS = (
 def ensure_processed_tables(spark: SparkSession, data_dir: str, output_dir: str) -> dict[str, bool]:
     """Build the processed tables that ``output_dir`` lacks. Returns whether each one was built."""
     users, raw = tables.USERS.read(spark, data_dir), tables.EVENTS.read(spark, data_dir)
+    _ensure(spark, output_dir, {tables.LAST_ARRIVAL.name: lambda: cleaning.last_arrival(raw)})
     writer = clean_events_writer(cleaning.clean_events(raw))
     cleaned = files.write_once(spark, tables.CLEAN_EVENTS.path(output_dir), writer.parquet)
     events = tables.CLEAN_EVENTS.read(spark, output_dir)

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from waymark.definitions import COST_PER_QUERY_USD, MONTHLY_PRICE_USD
 from waymark.operators import assistant
 from waymark.reports import sql_fragments as sql
-from waymark.reports.inputs import Inputs
+from waymark.reports.inputs import DataDir, Inputs
 
 
-def ai_turns(spark: SparkSession, data_dir: str) -> DataFrame:
+def ai_turns(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Every AI query paired with its response, rating and saved output."""
     return assistant.ai_turns(Inputs(spark, data_dir).events)
 
@@ -35,7 +36,39 @@ WHERE q.event_name = 'ai_query_submitted' GROUP BY ALL
 """
 
 
-def ai_response_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def ai_value_chain(
+    spark: SparkSession,
+    data_dir: DataDir,
+    monthly_price: float = MONTHLY_PRICE_USD,
+    cost_per_query: float = COST_PER_QUERY_USD,
+) -> DataFrame:
+    """From first-week AI use through task success to retention and revenue; an association only."""
+    inputs = Inputs(spark, data_dir)
+    return assistant.ai_value_chain(inputs.users, inputs.events, monthly_price, cost_per_query)
+
+
+# All of ai_value_chain but its free text.
+FIRST_WEEK_OUTCOMES_SQL = f"""
+WITH {sql.CLEAN}, {sql.FEATURES}, {sql.ACTIVE_DAYS},
+outcomes AS (
+    SELECT user_id, subscribed, count(ingest_seq) AS tasks, count(*) FILTER (saved) AS successes,
+        CASE bool_or(saved) FILTER (query_ts::DATE - signup_date BETWEEN 0 AND 6)
+            WHEN true THEN 'succeeded' WHEN false THEN 'tried' ELSE 'no_use' END AS outcome
+    FROM features LEFT JOIN ({AI_TURNS_SQL}) USING (user_id) GROUP BY ALL
+)
+SELECT outcome AS first_week_outcome, count(*) AS n_users, sum(tasks)::BIGINT AS n_tasks,
+    sum(successes)::BIGINT AS n_successful_tasks,
+    100 * count(*) FILTER (user_id IN (SELECT user_id FROM active_days WHERE day = 30)) / n_users
+        AS retention_pct,
+    100 * count(*) FILTER (subscribed) / n_users AS subscribed_pct,
+    (29 * count(*) FILTER (subscribed))::DOUBLE AS revenue_usd,
+    0.012 * n_tasks::DOUBLE AS ai_cost_usd,
+    ai_cost_usd / nullif(n_successful_tasks, 0) AS cost_per_successful_task_usd
+FROM outcomes GROUP BY outcome
+"""
+
+
+def ai_response_quality(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Weekly error rate, latency percentiles and ratings per AI model."""
     return assistant.ai_response_quality(Inputs(spark, data_dir).events)
 

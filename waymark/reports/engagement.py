@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waymark.operators import engagement, journeys, sketches
 from waymark.reports import sql_fragments as sql
-from waymark.reports.inputs import Inputs
+from waymark.reports.inputs import DataDir, Inputs
 from waymark.sources import files, tables
 from waymark.sources.scratch import scratch_folder
 
 
-def north_star(spark: SparkSession, data_dir: str) -> DataFrame:
+def north_star(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The north-star metric: weekly users who received an AI response."""
     return engagement.north_star(Inputs(spark, data_dir).events)
 
@@ -23,7 +23,7 @@ FROM clean WHERE event_name = 'ai_response_received' GROUP BY week_start
 """
 
 
-def north_star_paired(spark: SparkSession, data_dir: str) -> DataFrame:
+def north_star_paired(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The stricter north star: weekly users with a query followed by a response."""
     return engagement.north_star_paired(Inputs(spark, data_dir).events)
 
@@ -43,7 +43,7 @@ FROM responses GROUP BY week_start
 """
 
 
-def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_active_users(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Exact daily, trailing 7-day and trailing 30-day active users, with stickiness."""
     return engagement.rolling_active_users(Inputs(spark, data_dir).activity)
 
@@ -61,7 +61,7 @@ GROUP BY activity_date
 """
 
 
-def growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+def growth_accounting(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each week's active users as new, retained or returning, and those who lapsed."""
     return engagement.growth_accounting(Inputs(spark, data_dir).activity)
 
@@ -87,7 +87,7 @@ GROUP BY week_start
 
 
 def approx_active_users(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None
 ) -> DataFrame:
     """Store a small sketch per day, and estimate active users of any period from the sketches."""
     path = tables.table_path(output_dir or scratch_folder(spark, "sketches"), "daily_user_sketches")
@@ -96,7 +96,7 @@ def approx_active_users(
     return sketches.active_users_from_sketches(spark.read.schema(daily.schema).parquet(path))
 
 
-def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_summary(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """One row per session: length, first and last event, AI use and whether an output was saved."""
     return journeys.session_summary(Inputs(spark, data_dir).events)
 
@@ -114,7 +114,7 @@ FROM clean WHERE session_id IS NOT NULL GROUP BY user_id, session_id
 
 
 def user_visits(
-    spark: SparkSession, data_dir: str, gap_seconds: int = journeys.VISIT_GAP_SECONDS
+    spark: SparkSession, data_dir: DataDir, gap_seconds: int = journeys.VISIT_GAP_SECONDS
 ) -> DataFrame:
     """Every user's visits, cut at pauses instead of by the session ids that clients supply."""
     return journeys.visits(Inputs(spark, data_dir).events, gap_seconds)
@@ -138,7 +138,7 @@ FROM numbered GROUP BY user_id, visit
 """
 
 
-def event_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_transitions(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """What users do next after each kind of event, and where sessions end."""
     return journeys.event_transitions(Inputs(spark, data_dir).events)
 
@@ -157,7 +157,7 @@ FROM steps GROUP BY from_event, to_event
 """
 
 
-def journey_success_chance(spark: SparkSession, data_dir: str) -> DataFrame:
+def journey_success_chance(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Per arm, the chance of eventually saving an output from each point of the journey."""
     inputs = Inputs(spark, data_dir)
     return journeys.journey_success_chance(

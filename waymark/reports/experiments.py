@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from waymark.definitions import SIGNIFICANCE_LEVEL, TRAIT_SEGMENTS
 from waymark.operators import experiment_diagnostics, experiments
 from waymark.reports import sql_fragments as sql
-from waymark.reports.inputs import Inputs
+from waymark.reports.inputs import DataDir, Inputs
 
 
 def arm_counts_sql(success: str) -> str:
@@ -48,11 +48,11 @@ segment_counts AS (
 )"""
 
 
-def _activation(spark: SparkSession, data_dir: str) -> DataFrame:
+def _activation(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return Inputs(spark, data_dir).features("activated")
 
 
-def ab_test(spark: SparkSession, data_dir: str) -> DataFrame:
+def ab_test(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Activation per arm, with lift, confidence interval, significance and effect size."""
     return experiments.ab_test(_activation(spark, data_dir))
 
@@ -65,7 +65,7 @@ SELECT * EXCLUDE (k1, k2) FROM tested
 
 
 def ab_by_segment(
-    spark: SparkSession, data_dir: str, segment_by: Sequence[str] = TRAIT_SEGMENTS
+    spark: SparkSession, data_dir: DataDir, segment_by: Sequence[str] = TRAIT_SEGMENTS
 ) -> DataFrame:
     """The experiment within every segment, with small samples flagged instead of tested."""
     return experiments.ab_by_segment(_activation(spark, data_dir), segment_by)
@@ -83,7 +83,7 @@ SELECT * EXCLUDE (k1, k2) FROM tested
 
 
 def ab_interpretation(
-    spark: SparkSession, data_dir: str, segment_by: Sequence[str] = TRAIT_SEGMENTS
+    spark: SparkSession, data_dir: DataDir, segment_by: Sequence[str] = TRAIT_SEGMENTS
 ) -> DataFrame:
     """A hedged reading of the experiment, overall and per segment."""
     return experiments.ab_interpretation(_activation(spark, data_dir), segment_by)
@@ -104,7 +104,7 @@ FROM (
 
 def heterogeneity(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     segment_by: Sequence[str] = TRAIT_SEGMENTS,
     with_summary: bool = False,
 ) -> DataFrame:
@@ -126,7 +126,7 @@ LEFT JOIN ({AB_BY_SEGMENT_SQL}) USING (segment_col) GROUP BY segment_col
 
 
 def ab_segments_corrected(
-    spark: SparkSession, data_dir: str, segment_by: Sequence[str] = TRAIT_SEGMENTS
+    spark: SparkSession, data_dir: DataDir, segment_by: Sequence[str] = TRAIT_SEGMENTS
 ) -> DataFrame:
     """The per-segment results, corrected for multiple testing."""
     return experiments.correct_for_multiple_tests(ab_by_segment(spark, data_dir, segment_by))
@@ -151,7 +151,7 @@ SELECT *, p_holm < 0.05 AS significant_holm, p_bh < 0.05 AS significant_bh FROM
 
 def power_by_segment(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     segment_by: Sequence[str] = TRAIT_SEGMENTS,
     effect: float = 0.05,
     alpha: float = SIGNIFICANCE_LEVEL,
@@ -177,7 +177,7 @@ FROM rates
 """
 
 
-def ab_secondary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def ab_secondary_metrics(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The experiment on first project, AI adoption, day-7 retention and subscription."""
     inputs = Inputs(spark, data_dir)
     return experiments.ab_secondary_metrics(inputs.users, inputs.events)
@@ -199,7 +199,7 @@ SELECT * EXCLUDE (k1, k2) FROM tested
 
 
 def sample_ratio_check(
-    spark: SparkSession, data_dir: str, segment_by: Sequence[str] = TRAIT_SEGMENTS
+    spark: SparkSession, data_dir: DataDir, segment_by: Sequence[str] = TRAIT_SEGMENTS
 ) -> DataFrame:
     """Whether assignment is really 50/50: overall, per segment and per signup month."""
     return experiment_diagnostics.sample_ratio_check(Inputs(spark, data_dir).users, segment_by)
@@ -226,7 +226,7 @@ SELECT *, coalesce(p_value < 0.001, false) AS mismatch FROM tested
 
 
 def ab_stratified_lift(
-    spark: SparkSession, data_dir: str, strata: Sequence[str] = TRAIT_SEGMENTS
+    spark: SparkSession, data_dir: DataDir, strata: Sequence[str] = TRAIT_SEGMENTS
 ) -> DataFrame:
     """The lift corrected for any chance imbalance of device, channel and country between arms."""
     return experiment_diagnostics.ab_stratified_lift(_activation(spark, data_dir), strata)
@@ -234,32 +234,31 @@ def ab_stratified_lift(
 
 AB_STRATIFIED_LIFT_SQL = f"""
 WITH {sql.CLEAN}, {sql.FEATURES},
-placed AS (
-    SELECT 100 * activated::INT AS y,
-        experiment_group = 'control' AS c, experiment_group = 'treatment' AS t,
-        CASE WHEN least(count(*) FILTER (c) OVER alike, count(*) FILTER (t) OVER alike) >= 30
-            THEN [device, acquisition_channel, country] END AS stratum
-    FROM features WHERE c OR t WINDOW alike AS (PARTITION BY device, acquisition_channel, country)
-),
 strata AS (
-    SELECT count(*) AS n, avg(y) FILTER (t) - avg(y) FILTER (c) AS lift,
-        var_samp(y) FILTER (t) / count(*) FILTER (t) + var_samp(y) FILTER (c) / count(*) FILTER (c)
-            AS v
-    FROM placed GROUP BY stratum HAVING v IS NOT NULL
+    SELECT {arm_counts_sql("activated")}, n_control + n_treatment AS n
+    FROM features GROUP BY device, acquisition_channel, country
 ),
-combined AS (
+matched AS (
     SELECT count(*) AS n_strata, coalesce(sum(n), 0)::BIGINT AS n_users,
-        sum(n * lift) / sum(n) AS lift, 1.96 * sqrt(sum(n * n * v)) / sum(n) AS margin
-    FROM strata
+        sum(n_control * n_treatment / n) AS weight,
+        sum((k2 * n_control - k1 * n_treatment) / n) / weight AS lift,
+        sum((n_treatment ** 2 * k1 - n_control ** 2 * k2
+            + n_treatment * n_control * (n_control - n_treatment) / 2) / n ** 2) AS p,
+        sum((k2 * (n_control - k1) + k1 * (n_treatment - k2)) / (2 * n)) AS q,
+        1.96 * sqrt(abs(lift * p + q)) / weight AS margin
+    FROM strata WHERE n_control > 0 AND n_treatment > 0
 )
-SELECT n_strata, n_users, (SELECT count(*) FROM placed) - n_users AS n_unmatched,
-    (SELECT avg(y) FILTER (t) - avg(y) FILTER (c) FROM placed) AS plain_lift_pp,
-    lift AS stratified_lift_pp, lift - margin AS ci_low_pp, lift + margin AS ci_high_pp
-FROM combined
+SELECT n_strata, n_users,
+    (SELECT coalesce(sum(n), 0)::BIGINT FROM strata) - n_users AS n_unmatched,
+    (SELECT {sql.percent("sum(k2)", "sum(n_treatment)")}
+        - {sql.percent("sum(k1)", "sum(n_control)")} FROM strata) AS plain_lift_pp,
+    100 * lift AS stratified_lift_pp,
+    100 * (lift - margin) AS ci_low_pp, 100 * (lift + margin) AS ci_high_pp
+FROM matched
 """
 
 
-def ab_guardrails(spark: SparkSession, data_dir: str) -> DataFrame:
+def ab_guardrails(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Whether the treatment worsens AI cost per user, error rate or latency."""
     inputs = Inputs(spark, data_dir)
     return experiment_diagnostics.ab_guardrails(inputs.users, inputs.events)
@@ -292,7 +291,7 @@ LEFT JOIN arms t ON t.metric = m.metric AND t.arm = 'treatment'
 """
 
 
-def ab_sequential(spark: SparkSession, data_dir: str) -> DataFrame:
+def ab_sequential(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The experiment day by day, with a p-value that stays valid under daily looks."""
     inputs = Inputs(spark, data_dir)
     return experiment_diagnostics.ab_sequential(inputs.users, inputs.events)
@@ -324,7 +323,7 @@ FROM looks
 """
 
 
-def ab_incremental_roi(spark: SparkSession, data_dir: str) -> DataFrame:
+def ab_incremental_roi(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The revenue that the treatment causes, set against the AI cost that it causes."""
     features = Inputs(spark, data_dir).features("subscribed", "ai_query_count")
     return experiment_diagnostics.ab_incremental_roi(features)
@@ -356,7 +355,7 @@ FROM lifts
 
 def ab_bootstrap_interval(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     segment_by: Sequence[str] = ("device",),
     resamples: int = 1000,
 ) -> DataFrame:

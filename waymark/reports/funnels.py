@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from waymark.definitions import ALL_SEGMENTS, FUNNEL_STAGES
 from waymark.operators import funnels, sketches
 from waymark.reports import sql_fragments as sql
-from waymark.reports.inputs import Inputs
+from waymark.reports.inputs import DataDir, Inputs
 from waymark.sources import tables
 
 
@@ -27,7 +27,9 @@ CASE WHEN stage = 'signup' THEN (SELECT count(*) FROM app_users)
     ELSE (SELECT count(DISTINCT user_id) FROM clean WHERE event_name = stage) END"""
 
 
-def funnel(spark: SparkSession, data_dir: str, stages: Sequence[str] = FUNNEL_STAGES) -> DataFrame:
+def funnel(
+    spark: SparkSession, data_dir: DataDir, stages: Sequence[str] = FUNNEL_STAGES
+) -> DataFrame:
     """The activation funnel: users per stage, and conversions step by step and from signup."""
     inputs = Inputs(spark, data_dir)
     return funnels.funnel(inputs.users, inputs.events, stages)
@@ -42,7 +44,7 @@ reached AS (SELECT *, {_REACHED_SQL} AS users_reached FROM stages)
 
 def funnel_by_segment(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     segment_by: Sequence[str] = ALL_SEGMENTS,
     stages: Sequence[str] = FUNNEL_STAGES,
 ) -> DataFrame:
@@ -65,7 +67,7 @@ reached AS (
 
 
 def funnel_by_platform(
-    spark: SparkSession, data_dir: str, stages: Sequence[str] = FUNNEL_STAGES
+    spark: SparkSession, data_dir: DataDir, stages: Sequence[str] = FUNNEL_STAGES
 ) -> DataFrame:
     """The funnel from events alone, for each platform that they came from."""
     return funnels.event_funnel(Inputs(spark, data_dir).events, ["platform"], stages)
@@ -82,7 +84,7 @@ reached AS (
 """
 
 
-def custom_funnels(spark: SparkSession, data_dir: str) -> DataFrame:
+def custom_funnels(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Every funnel that analysts have defined, each with its own stages."""
     inputs = Inputs(spark, data_dir)
     return funnels.custom_funnels(inputs.users, inputs.events, inputs.read(tables.FUNNEL_STEPS))
@@ -102,7 +104,7 @@ reached AS (SELECT *, {_REACHED_SQL} AS users_reached FROM stages)
 
 
 def funnel_bottleneck(
-    spark: SparkSession, data_dir: str, segment_by: Sequence[str] = ALL_SEGMENTS
+    spark: SparkSession, data_dir: DataDir, segment_by: Sequence[str] = ALL_SEGMENTS
 ) -> DataFrame:
     """The stage with the worst conversion, overall and in every segment."""
     inputs = Inputs(spark, data_dir)
@@ -124,7 +126,7 @@ QUALIFY row_number() OVER (
 
 
 def ordered_funnel(
-    spark: SparkSession, data_dir: str, stages: Sequence[str] = FUNNEL_STAGES
+    spark: SparkSession, data_dir: DataDir, stages: Sequence[str] = FUNNEL_STAGES
 ) -> DataFrame:
     """The funnel in strict time order, with the median wait between stages."""
     inputs = Inputs(spark, data_dir)
@@ -151,7 +153,7 @@ FROM stages LEFT JOIN progress USING (stage_order) GROUP BY stage_order, stage
 """
 
 
-def approx_time_to_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_time_to_stage(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Approximate percentiles of the hours from signup to each stage, per experiment arm."""
     inputs = Inputs(spark, data_dir)
     return sketches.approx_time_to_stage(inputs.users, inputs.events)

@@ -1,59 +1,110 @@
-"""Where a report gets its tables: stored if the ETL job has run, derived on the way if not."""
+"""Where a report gets its tables: stored if a job has built them, derived on the way if not."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waymark.operators import cleaning, features
-from waymark.sources import files, tables
+from waymark.operators.skew import salted_join, salts_for_busy_users
+from waymark.plans.incremental import IncrementalTables
+from waymark.sources import tables
 from waymark.sources.schemas import USER_COLUMNS
 
 
+@dataclass(frozen=True)
+class Scope:
+    """A data folder seen through the users of some devices. Any report takes it for a folder.
+
+    Events are cleaned first and scoped afterwards, so an event is never revived because its first
+    delivery named somebody outside the scope.
+    """
+
+    data_dir: str
+    devices: Sequence[str]
+
+    def __post_init__(self) -> None:
+        if not self.devices or isinstance(self.devices, str):
+            raise ValueError("choose a list of at least one device")
+
+
+DataDir = str | Scope
+
+
 class Inputs:
-    """The tables of a raw or a processed data folder."""
+    """The tables of a raw, a processed or an incrementally merged data folder."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark, self.data_dir = spark, data_dir
-        self.processed = tables.CLEAN_EVENTS.exists(spark, data_dir)
-        if self.processed and files.is_updating(spark, data_dir):
-            raise tables.MissingInputError(f"the ETL job into {data_dir} is running or has failed")
+    def __init__(self, spark: SparkSession, data_dir: DataDir):
+        self.spark = spark
+        self.scope = data_dir if isinstance(data_dir, Scope) else None
+        self.data_dir = self.scope.data_dir if self.scope else data_dir
+        layouts = (tables.ProcessedTables, IncrementalTables)
+        stores = (layout(spark, self.data_dir) for layout in layouts)
+        self.store = next((store for store in stores if store.exists()), None)
 
     def read(self, table: tables.Table) -> DataFrame:
-        """A table as it is stored."""
+        """A table as it is stored, whatever the scope."""
         return table.read(self.spark, self.data_dir)
 
     @cached_property
     def users(self) -> DataFrame:
         """One row per account."""
-        return self.read(
-            tables.USER_FEATURES if self.processed else tables.USERS
-        ).select(*USER_COLUMNS)
+        accounts = self.store.user_features() if self.store else self.read(tables.USERS)
+        return self._on_devices(accounts).select(*USER_COLUMNS)
+
+    @cached_property
+    def raw_events(self) -> DataFrame:
+        """Every delivery, or in a scope those that name one of its users."""
+        raw = self.read(tables.EVENTS)
+        return self._of_users(raw, like=raw)
 
     @cached_property
     def events(self) -> DataFrame:
         """The clean events."""
-        if self.processed:
-            return self.read(tables.CLEAN_EVENTS).drop(tables.EVENT_MONTH)
-        return cleaning.clean_events(self.read(tables.EVENTS))
+        stored = self.store.clean_events() if self.store else self.read(tables.EVENTS)
+        return self._of_users(stored if self.store else cleaning.clean_events(stored), like=stored)
+
+    @cached_property
+    def daily_activity(self) -> DataFrame:
+        """Events, sessions and AI queries per user and day."""
+        if not self.store:
+            return features.user_daily_activity(self.events)
+        daily = self.store.user_daily_activity()
+        return daily.join(self.users, "user_id", "left_semi") if self.scope else daily
 
     @cached_property
     def activity(self) -> DataFrame:
         """The dates on which each user was active, possibly repeated."""
-        if self.processed:
-            return self.read(tables.DAILY_ACTIVITY).select("user_id", "activity_date")
+        if self.store:
+            return self.daily_activity.select("user_id", "activity_date")
         return features.activity_of(self.events)
 
+    @cached_property
+    def last_arrival(self) -> DataFrame:
+        """One row with the latest ``received_at`` of any raw event, whatever the scope."""
+        arrivals = self.store.arrivals() if self.store else self.read(tables.EVENTS)
+        return cleaning.last_arrival(arrivals)
+
     @cached_property
     def horizon(self) -> Column:
-        """The latest arrival of a raw event, or of a clean one where no raw events are at hand."""
-        has_raw = tables.EVENTS.exists(self.spark, self.data_dir)
-        arrivals = self.read(tables.EVENTS) if has_raw else self.events
-        latest = arrivals.agg(F.max("received_at").cast("string")).first()[0]
+        """The last arrival as a constant: the time up to which events are known."""
+        latest = self.last_arrival.select(F.col("received_at").cast("string")).first()[0]
         return F.lit(latest).cast("timestamp_ntz")
 
     def features(self, *needed: str) -> DataFrame:
         """The users with at least the named features; with all of them if none is named."""
-        if self.processed:
-            return self.read(tables.USER_FEATURES)
+        if self.store:
+            return self._on_devices(self.store.user_features())
         return features.user_features(self.users, self.events, only=needed)
+
+    def _on_devices(self, accounts: DataFrame) -> DataFrame:
+        return accounts.where(F.col("device").isin(*self.scope.devices)) if self.scope else accounts
+
+    def _of_users(self, events: DataFrame, like: DataFrame) -> DataFrame:
+        """The scope's events. Busy accounts are measured in ``like``, which is cheaper to read."""
+        if not self.scope:
+            return events
+        ids, salts = self.users.select("user_id"), salts_for_busy_users(like)
+        return salted_join(ids, events, ["user_id"], "inner", salts).select(*events.columns)

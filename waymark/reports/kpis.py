@@ -8,13 +8,13 @@ from waymark.definitions import TRAIT_SEGMENTS
 from waymark.operators import kpis
 from waymark.reports import sql_fragments as sql
 from waymark.reports.funnels import FUNNEL_SQL
-from waymark.reports.inputs import Inputs
+from waymark.reports.inputs import DataDir, Inputs
 
 
-def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_summary(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Acquisition, activation, engagement, monetisation and AI use in one row."""
     inputs = Inputs(spark, data_dir)
-    return kpis.kpi_summary(inputs.users, inputs.events, inputs.activity)
+    return kpis.kpi_summary(inputs.users, inputs.events)
 
 
 KPI_SUMMARY_SQL = f"""
@@ -33,7 +33,7 @@ FROM features
 
 
 def scoped_kpi(
-    spark: SparkSession, data_dir: str, devices: Sequence[str] = ("mobile", "tablet")
+    spark: SparkSession, data_dir: DataDir, devices: Sequence[str] = ("mobile", "tablet")
 ) -> DataFrame:
     """The KPIs and the funnel's weakest stage for the users of chosen devices."""
     inputs = Inputs(spark, data_dir)
@@ -58,11 +58,11 @@ SELECT * FROM (
 
 
 def kpi_cube(
-    spark: SparkSession, data_dir: str, dimensions: Sequence[str] = TRAIT_SEGMENTS
+    spark: SparkSession, data_dir: DataDir, dimensions: Sequence[str] = TRAIT_SEGMENTS
 ) -> DataFrame:
     """The KPIs of every combination of device, channel and country, with all subtotals."""
     inputs = Inputs(spark, data_dir)
-    return kpis.kpi_cube(inputs.features(), inputs.activity, dimensions)
+    return kpis.kpi_cube(inputs.users, inputs.events, dimensions)
 
 
 KPI_CUBE_SQL = f"""

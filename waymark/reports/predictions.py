@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from waymark.definitions import SIGNUP_TRAITS
 from waymark.operators import predictions
 from waymark.operators.logistic import area_under_roc
-from waymark.reports.inputs import Inputs
+from waymark.reports.inputs import DataDir, Inputs
 from waymark.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 
-def _propensity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def _propensity_scores(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     return predictions.subscription_propensity(inputs.users, inputs.events)
 
@@ -22,7 +22,7 @@ def _accuracy(scores: DataFrame) -> DataFrame:
     return area_under_roc(scores, "label", ["score", "first_week_events"])
 
 
-def subscription_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+def subscription_propensity(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """From the first week, each new user's chance to subscribe by day 30. Logs the held-out AUC."""
     scores = materialize(_propensity_scores(spark, data_dir))
     for ranking in _accuracy(scores).collect():
@@ -30,12 +30,12 @@ def subscription_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores
 
 
-def subscription_propensity_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def subscription_propensity_accuracy(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Held-out AUC of the subscription model, beside that of just counting first-week events."""
     return _accuracy(_propensity_scores(spark, data_dir))
 
 
-def activation_uplift(spark: SparkSession, data_dir: str, min_uplift: float = 0.0) -> DataFrame:
+def activation_uplift(spark: SparkSession, data_dir: DataDir, min_uplift: float = 0.0) -> DataFrame:
     """How much the treatment raises each user's chance of activation, given traits at signup.
 
     ``targeted`` marks the users whose uplift exceeds ``min_uplift``: those to roll out to.
@@ -46,6 +46,6 @@ def activation_uplift(spark: SparkSession, data_dir: str, min_uplift: float = 0.
     return scored.withColumn("targeted", scored["uplift"] > min_uplift)
 
 
-def activation_uplift_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def activation_uplift_validation(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Predicted against measured lift on held-out users, in bands of predicted uplift."""
     return predictions.uplift_validation(Inputs(spark, data_dir).features("activated"))

@@ -2,12 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waymark.operators import features
 from waymark.reports import sql_fragments as sql
-from waymark.reports.inputs import Inputs
+from waymark.reports.inputs import DataDir, Inputs
 
 
-def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_events(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The raw events without repeats, events that lack a user, and implausible times."""
     return Inputs(spark, data_dir).events
 
@@ -15,9 +14,9 @@ def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
 CLEAN_EVENTS_SQL = f"WITH {sql.CLEAN} SELECT * FROM clean"
 
 
-def user_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_daily_activity(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Events, sessions and AI queries per user and day."""
-    return features.user_daily_activity(Inputs(spark, data_dir).events)
+    return Inputs(spark, data_dir).daily_activity
 
 
 USER_DAILY_ACTIVITY_SQL = f"""
@@ -29,7 +28,7 @@ FROM clean GROUP BY ALL
 """
 
 
-def user_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_features(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Every user with activation, adoption and subscription flags and AI usage counts."""
     return Inputs(spark, data_dir).features()
 

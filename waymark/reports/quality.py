@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waymark.operators import quality, skew
 from waymark.reports import sql_fragments as sql
-from waymark.reports.inputs import Inputs
+from waymark.reports.inputs import DataDir, Inputs
 from waymark.sources import tables
 
 
-def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_report(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Duplicates, missing users, implausible times and events before signup in the raw events."""
     inputs = Inputs(spark, data_dir)
-    return quality.quality_report(inputs.users, inputs.read(tables.EVENTS))
+    return quality.quality_report(inputs.users, inputs.raw_events)
 
 
 QUALITY_REPORT_SQL = f"""
@@ -36,7 +36,7 @@ FROM counts
 """
 
 
-def event_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_consistency(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Per day of arrival, clean events with unknown values, a wrong arm or a wrong clock."""
     inputs = Inputs(spark, data_dir)
     return quality.event_consistency(inputs.users, inputs.events, inputs.read(tables.EVENT_KINDS))
@@ -57,7 +57,7 @@ GROUP BY ALL
 """
 
 
-def impossible_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+def impossible_sequences(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Users with an event that comes without, or before, the event it requires."""
     inputs = Inputs(spark, data_dir)
     return quality.impossible_sequences(inputs.events, inputs.read(tables.EVENT_KINDS))
@@ -75,7 +75,7 @@ WHERE p.ts IS NULL OR p.ts > f.ts
 """
 
 
-def plan_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def plan_reconciliation(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Users whose stored plan disagrees with their subscription events."""
     inputs = Inputs(spark, data_dir)
     return quality.plan_reconciliation(inputs.users, inputs.events)
@@ -95,9 +95,11 @@ WHERE plan IS DISTINCT FROM expected_plan AND plan IS DISTINCT FROM 'enterprise'
 """
 
 
-def approx_heavy_users(spark: SparkSession, data_dir: str, min_share: float = 0.002) -> DataFrame:
+def approx_heavy_users(
+    spark: SparkSession, data_dir: DataDir, min_share: float = 0.002
+) -> DataFrame:
     """Automation accounts: the users who hold at least ``min_share`` of the raw events."""
-    return skew.heavy_users(tables.EVENTS.read(spark, data_dir), min_share)
+    return skew.heavy_users(Inputs(spark, data_dir).raw_events, min_share)
 
 
 APPROX_HEAVY_USERS_SQL = """
@@ -108,3 +110,38 @@ WITH counts AS (
 SELECT *, 100 * estimated_rows / total_rows AS share_pct
 FROM counts WHERE 500 * estimated_rows >= total_rows
 """
+
+
+def event_volume_alerts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Tracking outages and floods: each event's daily volume against the same earlier weekdays."""
+    inputs = Inputs(spark, data_dir)
+    raw, kinds = inputs.read(tables.EVENTS), inputs.read(tables.EVENT_KINDS)
+    return quality.event_volume_alerts(raw, inputs.events, kinds)
+
+
+EVENT_VOLUME_ALERTS_SQL = f"""
+WITH {sql.CLEAN},
+days AS (
+    SELECT unnest(generate_series(min(received_at)::DATE, max(received_at)::DATE, INTERVAL 1 DAY))
+        ::DATE AS received_date
+    FROM app_events
+),
+volumes AS (
+    SELECT k.event_name, received_date, count(ingest_seq) AS n_events
+    FROM event_kinds k CROSS JOIN days
+    LEFT JOIN clean e ON e.event_name = k.event_name AND received_at::DATE = received_date
+    GROUP BY ALL
+),
+compared AS (
+    SELECT v.*, CASE WHEN count(*) = 4 THEN median(past.n_events) END AS expected_events
+    FROM volumes v LEFT JOIN volumes past ON past.event_name = v.event_name
+        AND v.received_date - past.received_date IN (7, 14, 21, 28)
+    GROUP BY ALL
+)
+SELECT *,
+    CASE WHEN expected_events IS NULL THEN 'no_history'
+        WHEN n_events < 30 AND expected_events < 30 THEN 'too_few'
+        WHEN 2 * n_events < expected_events THEN 'drop'
+        WHEN n_events > 2 * expected_events THEN 'spike' ELSE 'normal' END AS status
+FROM compared
+"""

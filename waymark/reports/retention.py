@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from waymark.definitions import ALL_SEGMENTS
-from waymark.operators import predictions, retention, sketches
+from waymark.operators import predictions, retention
 from waymark.reports import sql_fragments as sql
-from waymark.reports.inputs import Inputs
+from waymark.reports.inputs import DataDir, Inputs
 
 
 def retention_curve(
-    spark: SparkSession, data_dir: str, days: Sequence[int] = retention.RETENTION_DAYS
+    spark: SparkSession, data_dir: DataDir, days: Sequence[int] = retention.RETENTION_DAYS
 ) -> DataFrame:
     """The share of all users who are active exactly so many days after signup."""
     inputs = Inputs(spark, data_dir)
@@ -27,7 +27,7 @@ GROUP BY wanted.day
 """
 
 
-def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_retention(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The retention matrix of signup months by weeks since signup."""
     inputs = Inputs(spark, data_dir)
     return retention.cohort_retention(inputs.users, inputs.activity)
@@ -48,7 +48,7 @@ GROUP BY cohort_month, weeks_since_signup, cohort_size
 """
 
 
-def behavioural_cohorts(spark: SparkSession, data_dir: str, day: int = 30) -> DataFrame:
+def behavioural_cohorts(spark: SparkSession, data_dir: DataDir, day: int = 30) -> DataFrame:
     """Retention of AI adopters and of activated users beside the rest; an association only."""
     inputs = Inputs(spark, data_dir)
     return retention.behavioural_cohorts(inputs.users, inputs.events, day)
@@ -71,7 +71,7 @@ FROM cohorts GROUP BY cohort
 
 def retention_by_segment(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     segment_by: Sequence[str] = ALL_SEGMENTS,
     last_day: int = 30,
 ) -> DataFrame:
@@ -92,13 +92,26 @@ GROUP BY segment_col, segment_value, c.day
 """
 
 
-def approx_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated weekly retention of each acquisition channel's signup weeks."""
+def approx_cohort_retention(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Weekly retention of each acquisition channel's signup weeks; exact, as that costs no more."""
     inputs = Inputs(spark, data_dir)
-    return sketches.approx_cohort_retention(inputs.users, inputs.activity)
+    return retention.channel_cohort_retention(inputs.users, inputs.activity)
 
 
-def adjusted_adopter_retention(spark: SparkSession, data_dir: str, day: int = 30) -> DataFrame:
+APPROX_COHORT_RETENTION_SQL = f"""
+WITH {sql.CLEAN}, {sql.ACTIVE_DAYS},
+cohorts AS (
+    SELECT *, date_trunc('week', signup_date)::DATE AS cohort_week,
+        count(*) OVER (PARTITION BY acquisition_channel, cohort_week) AS cohort_size
+    FROM app_users WHERE acquisition_channel IS NOT NULL
+)
+SELECT acquisition_channel, cohort_week, (day // 7)::INT AS weeks_since_signup, cohort_size,
+    count(DISTINCT user_id) AS active_users, 100 * active_users / cohort_size AS retention_pct
+FROM cohorts JOIN active_days USING (user_id) WHERE day >= 0 GROUP BY 1, 2, 3, 4
+"""
+
+
+def adjusted_adopter_retention(spark: SparkSession, data_dir: DataDir, day: int = 30) -> DataFrame:
     """Retention of AI adopters beside that of non-adopters who resemble them."""
     inputs = Inputs(spark, data_dir)
     return predictions.adjusted_adopter_retention(inputs.users, inputs.events, day)

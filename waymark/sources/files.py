@@ -1,7 +1,7 @@
 """Folder operations on any file system that the session's Hadoop configuration can reach."""
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrameWriter, SparkSession
@@ -80,20 +80,42 @@ def claim(spark: SparkSession, target: str) -> None:
     make_folder(spark, note)
 
 
+@contextmanager
+def replacing(spark: SparkSession, folder: str, names: Sequence[str]) -> Iterator[str]:
+    """A hidden folder in which to write outputs, which take their places when the block succeeds.
+
+    A failure while writing leaves the earlier outputs as they were. Only during the few renames at
+    the end is the folder marked as updating. Replaced outputs stay under ``_replaced``.
+    """
+    for name in names:
+        claim(spark, f"{folder}/{name}")
+    run = uuid.uuid4().hex
+    staging, retired = f"{folder}/_unfinished-{run}", f"{folder}/_replaced/{run}"
+    make_folder(spark, staging)
+    yield staging
+    make_folder(spark, f"{folder}/_updating")
+    for name in names:
+        _swap(spark, f"{staging}/{name}", f"{folder}/{name}", f"{retired}/{name}")
+    move(spark, staging, f"{retired}/_staging")
+    move(spark, f"{folder}/_updating", f"{retired}/_updated")
+
+
 def replace(
     spark: SparkSession, target: str, writer: DataFrameWriter, data_format: str = "parquet"
 ) -> None:
-    """Save a job's output in place of its earlier version, partitions included."""
+    """Save one output of a job beside its earlier version, and then swap the two."""
+    folder, name = qualified(spark, target).rsplit("/", 1)
     claim(spark, target)
-    writer.option("partitionOverwriteMode", "static").save(target, data_format, mode="overwrite")
+    run = uuid.uuid4().hex
+    writer.save(f"{folder}/_unfinished-{run}", data_format)
+    _swap(spark, f"{folder}/_unfinished-{run}", target, f"{folder}/_replaced/{run}/{name}")
 
 
-@contextmanager
-def updating(spark: SparkSession, folder: str) -> Iterator[None]:
-    """Mark a folder while several of its outputs are replaced. A failure leaves the mark there."""
-    make_folder(spark, f"{folder}/_updating")
-    yield
-    move(spark, f"{folder}/_updating", f"{folder}/_updates/{uuid.uuid4().hex}")
+def _swap(spark: SparkSession, new: str, target: str, retired: str) -> None:
+    if exists(spark, target):
+        move(spark, target, retired)
+    if exists(spark, new):
+        move(spark, new, target)
 
 
 def is_updating(spark: SparkSession, folder: str) -> bool:

@@ -28,7 +28,11 @@ ROADMAP_IDEAS = (
     "idea_id bigint, title string, reach_event string, reach_share double, "
     "impact double, confidence double, effort double"
 )
+ACQUISITION_SPEND = (
+    "spend_id bigint, acquisition_channel string, spend_month date, amount_cents bigint"
+)
 
+ARRIVALS = "received_at timestamp_ntz"
 DAILY_KEY = ("user_id", "activity_date")
 DAILY_ACTIVITY = (
     "user_id string, activity_date date, n_events bigint, n_sessions bigint, ai_events bigint"

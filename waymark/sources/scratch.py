@@ -17,7 +17,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         if context.master.split("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="waymark-")
+        root = files.make_temporary_folder(spark, tempfile.gettempdir(), "waymark")
     if not context.getCheckpointDir():
         context.setCheckpointDir(root)
     return root

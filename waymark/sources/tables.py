@@ -28,9 +28,14 @@ def explaining_absence(what: str, path: str, made_by: str) -> Iterator[None]:
         raise MissingInputError(f"{what} is missing at {path}; it is made by {made_by}") from None
 
 
+def file_name(name: str) -> str:
+    """What a table is called in its folder: a Parquet file, or a folder of them."""
+    return f"{name}.parquet"
+
+
 def table_path(folder: str, name: str) -> str:
-    """Where a table lies: a Parquet file, or a folder of them."""
-    return f"{str(folder).rstrip('/')}/{name}.parquet"
+    """Where a table lies."""
+    return f"{str(folder).rstrip('/')}/{file_name(name)}"
 
 
 @dataclass(frozen=True)
@@ -65,7 +70,41 @@ EVENT_LINES = Table("event_lines", schemas.EXPORT_LINES, "the app's CSV export")
 EVENT_KINDS = Table("event_kinds", schemas.EVENT_KINDS, "the owners of the tracking plan")
 FUNNEL_STEPS = Table("funnel_steps", schemas.FUNNEL_STEPS, "the analysts who define funnels")
 ROADMAP_IDEAS = Table("roadmap_ideas", schemas.ROADMAP_IDEAS, "the analysts who keep the backlog")
+ACQUISITION_SPEND = Table("acquisition_spend", schemas.ACQUISITION_SPEND, "the marketing ledger")
 
 CLEAN_EVENTS = Table("clean_events", schemas.EVENTS, _ETL)
 DAILY_ACTIVITY = Table("user_daily_activity", schemas.DAILY_ACTIVITY, _ETL)
 USER_FEATURES = Table("user_features", schemas.USER_FEATURES, _ETL)
+# Cleaning may remove the very row that arrived last, so its time is kept beside the tables.
+LAST_ARRIVAL = Table("last_arrival", schemas.ARRIVALS, _ETL)
+PROCESSED = (CLEAN_EVENTS, DAILY_ACTIVITY, USER_FEATURES, LAST_ARRIVAL)
+
+
+@dataclass(frozen=True)
+class ProcessedTables:
+    """The output of the ETL job in a folder."""
+
+    spark: SparkSession
+    folder: str
+
+    def exists(self) -> bool:
+        """Whether the folder holds such output. Raises if it is half replaced."""
+        if files.is_updating(self.spark, self.folder):
+            raise MissingInputError(f"a job into {self.folder} is running or has failed")
+        return CLEAN_EVENTS.exists(self.spark, self.folder)
+
+    def clean_events(self) -> DataFrame:
+        """The clean events."""
+        return CLEAN_EVENTS.read(self.spark, self.folder).drop(EVENT_MONTH)
+
+    def user_daily_activity(self) -> DataFrame:
+        """The daily activity."""
+        return DAILY_ACTIVITY.read(self.spark, self.folder)
+
+    def user_features(self) -> DataFrame:
+        """The user features."""
+        return USER_FEATURES.read(self.spark, self.folder)
+
+    def arrivals(self) -> DataFrame:
+        """The time at which the last raw event arrived."""
+        return LAST_ARRIVAL.read(self.spark, self.folder)
