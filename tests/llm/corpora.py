@@ -76,7 +76,8 @@ def by_id(result: DataFrame, key: str = "doc_id") -> dict[int, Row]:
 
 def stored(data_dir: str, table: str, key: str, value: str) -> dict:
     """Two columns of a stored table, read without Spark."""
-    return {row[key]: row[value] for row in pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()}
+    rows = pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
+    return {row[key]: row[value] for row in rows}
 
 
 def components_of(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, int]:

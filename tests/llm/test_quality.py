@@ -35,7 +35,7 @@ def plain_measures(text: str | None) -> tuple:
 
 def test_measures_of_repetitive_and_odd_rows(spark):
     draw = random.Random(8)
-    pieces = ["a ", "a ", "b ", "A\n", "\n", " \n", "#é\t", " "]
+    pieces = ["a ", "a ", "b ", "A\n", "\n", " \n", "#é\t", "\xa0"]
     rows = [(100 + n, "".join(draw.choices(pieces, k=n % 70))) for n in range(210)]
     rows += [(400 + n, "x " * n) for n in (4, 5, 6, 30_000)] + corpora.ODD_DOCUMENTS
     found = quality.assess_quality(corpora.with_clashes(documents(spark, rows))).collect()
