@@ -40,7 +40,7 @@ class QualityRules:
     max_character_distance: float = 0.15
     max_word_distance: float = 0.2
     # A short text strays by chance, so each limit widens by this many times the expected noise.
-    noise_allowance: float = 2.0
+    noise_allowance: float = 1.5
     min_characters_to_compare: int = 100
     min_words_to_compare: int = 50
     min_reference_documents: int = 10
@@ -173,19 +173,17 @@ def _judged(docs: DataFrame, rules: QualityRules, references: DataFrame | None)
         ),
     }
 
-    def too_far(distance: str, limit: float, n_bins: int, n_items: Column) -> Column:
-        # A sample of n items over k bins diverges from its source by about (k - 1) / 8n nats.
-        noise = F.try_divide(F.lit((n_bins - 1) / (8 * math.log(2))), n_items)
+    def too_far(distance: str, limit: float, n_bins: int) -> Column:
+        # A sample of n items over k bins diverges from its source by about (k - 1) / 8n nats. The
+        # items are words for both histograms, as the characters of a name or number come together.
+        noise = F.try_divide(F.lit((n_bins - 1) / (8 * math.log(2))), "n_words")
         return F.col(distance) > F.sqrt(limit**2 + rules.noise_allowance * noise)
 
     too_short = F.col("n_words") < rules.min_words
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
-    odd_characters = too_far(
-        "character_distance", rules.max_character_distance, len(CHARACTER_CLASSES) + 1, n_characters
-    )
-    odd_words = too_far(
-        "word_distance", rules.max_word_distance, rules.n_common_words + 1, F.col("n_words")
-    )
+    n_classes = len(CHARACTER_CLASSES) + 1
+    odd_characters = too_far("character_distance", rules.max_character_distance, n_classes)
+    odd_words = too_far("word_distance", rules.max_word_distance, rules.n_common_words + 1)
     reason = (
         F.when(too_short, "too_short")
         .when(repetitive, "repetitive")
