@@ -98,6 +98,36 @@ def test_markup_removes_what_varies_and_keeps_what_articles_share(spark):
         assert row.text == f"Title {i}\n{prose(i)}\nA common quote.\nPoint {i}"
 
 
+# Layouts around a headline (H), two paragraphs (P, Q), a menu (M), a notice that every page of the
+# site has (N), and an advert (A) and a comment (C) that change from page to page.
+LAYOUTS = [
+    "<div>{M}</div><div>{N}</div><div>{H}{P}{Q}</div><div><div><p>{C}</div></div><div>{A}</div>",
+    "<table><tr><td colspan=3>{N}<tr><td>{M}<td>{H}{P}{Q}<td>{A}<tr><td><p>{C}</table>",
+    "<main><div>{H}<div>{P}<div>{N}</div>{Q}</div></div><div><p>{C}</div></main><div>{M}</div>",
+    "<article>{H}{P}{Q}<div><h3>1 Comment</h3><p>{C}</div></article><div id=sideBar>{A}</div>",
+    "<article>{H}<section>{P}</section><section>{Q}</section><article><p>{C}</article></article>",
+    "<div class=text>{H}{P}</div><div><p>{A}</div><div class=text>{Q}</div><p>{N}",
+    "<form><nav>{M}</nav><div>{H}{P}{Q}</div><div role=dialog>{A}</div></form>",
+    "{M}<br>{N}{H}{P}<form><p>{C}<button>Send</button></form>{Q}<footer>{A}</footer>",
+]
+
+
+def test_common_layouts(spark):
+    def page(layout: str, i: int) -> str:
+        menu = f"<a href=/>Home</a> | <a href=/{i}>Topic {i}</a>"
+        article = {"H": f"<h1>Title {i}</h1>", "P": f"<p>{prose(i)}", "Q": f"<p>The end {i}.</p>"}
+        return layout.format(M=menu, N="We use cookies.", A=f"Buy {i}", C=prose(-i, 40), **article)
+
+    rows = [
+        (10 * site + i, f"http://{site}.test/{i}", page(layout, i))
+        for site, layout in enumerate(LAYOUTS)
+        for i in (1, 2)
+    ]
+    assert {row.page_id: row.text for row in extracted(spark, rows).collect()} == {
+        n: f"Title {n % 10}\n{prose(n % 10)}\nThe end {n % 10}." for n, *_ in rows
+    }
+
+
 def test_nulls_repeats_and_a_very_long_page(spark):
     cells = "".join(f"<div>cell {i % 50}" for i in range(20_000))
     rows = [

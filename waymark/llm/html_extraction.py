@@ -8,9 +8,8 @@ change from page to page without being the article, and two articles may quote t
 """
 
 import statistics
-from bisect import bisect_left, bisect_right
-from collections import Counter, deque
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections import deque
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import batched, chain, groupby
 from os.path import commonprefix
@@ -21,7 +20,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waymark.llm.html_lines import Element, Line, text_lines
+from waymark.llm.html_lines import Line, text_lines
+from waymark.llm.html_markup import article_lines, outside_furniture
 from waymark.sources.scratch import materialize
 
 # How many pages on either side are considered, so that copies of a page can be passed over.
@@ -148,7 +148,7 @@ def _with_neighbours(pages: Iterable[_Page]) -> Iterator[tuple[_Page, list[_Page
 
 
 def _extracted(page: _Page, neighbours: Sequence[_Page], use_markup: bool) -> tuple:
-    content = _outside_furniture(page.lines) if use_markup else page.lines
+    content = outside_furniture(page.lines) if use_markup else page.lines
     partner = _partner(content, neighbours)
     aligned = common_subsequence(
         [line.text for line in page.lines], [line.text for line in partner.lines] if partner else []
@@ -156,7 +156,7 @@ def _extracted(page: _Page, neighbours: Sequence[_Page], use_markup: bool) -> tu
     shared = {page.lines[i] for i in aligned}
     kept = [line for line in content if line not in shared]
     if use_markup:
-        kept = _article(content, kept)
+        kept = article_lines(content, kept)
     text = "\n".join(line.text for line in kept)
     return page.page_id, page.url, text, partner and partner.page_id, len(shared.difference(kept))
 
@@ -171,67 +171,6 @@ def _partner(content: Sequence[Line], neighbours: Sequence[_Page]) -> _Page | No
     return next((other for other, n in zip(neighbours, left_over) if 2 * n > usual), None)
 
 
-def _outside_furniture(lines: Sequence[Line]) -> list[Line]:
-    """The lines that markup does not declare a menu, advert, comment or the like.
-
-    The mark does not count on a wrapper of the whole article, such as a form around the page. That
-    is one with a headline, and either a declared article around it or most of the page's prose.
-    """
-    prose = _prose_by(lines, lambda block: block.furniture)
-    wrappers = {None}
-    for headline in (line.block for line in lines if line.block.tag == "h1"):
-        around = headline.furniture
-        if around and around.tag in ("article", "div", "form", "main", "section"):
-            declared = headline.article and around.holds(headline.article)
-            if declared or 2 * prose[around] > prose.total():
-                wrappers.add(around)
-    return [line for line in lines if line.block.furniture in wrappers]
-
-
-def _article(content: Sequence[Line], own: Sequence[Line]) -> list[Line]:
-    """Check against the markup what differencing has left of the content: its ``own`` lines.
-
-    The element with most of their prose is the body. Other lines count only if they lie in the
-    declared article around it, or failing that in the element that joins it with the headline. In a
-    declared article, the headline and the body's ordinary paragraphs stay even if they are shared.
-    """
-    headed = {line.block.article for line in content if line.block.tag == "h1"} - {None}
-    declared = [line for line in content if line.block.article in headed]
-    own_lines = set(own)
-    likely = [line for line in declared if line in own_lines] or declared or own
-    prose = _prose_by(likely, lambda it: it if it is it.article else it.parent or it)
-    if not prose:
-        return []
-    body = max(prose, key=prose.get)
-    frame = body.article or _joining(body, [line.block for line in own if line.block.tag == "h1"])
-    ordinary = {("p", "")} | {(x.block.tag, x.block.classes) for x in own if x.block.parent is body}
-
-    def belongs(line: Line) -> bool:
-        block = line.block
-        if block.tag == "h1" and block.article and block.article.holds(body):
-            return True
-        if block.parent is body and (block.tag, block.classes) in ordinary and block.tag != "div":
-            return line in own_lines or body.article is not None
-        return line in own_lines and frame.holds(block) and not line.mostly_links
-
-    return [line for line in content if belongs(line)]
-
-
-def _prose_by(lines: Sequence[Line], owner: Callable[[Element], Element | None]) -> Counter:
-    prose = Counter()
-    for line in lines:
-        prose[owner(line.block)] += 0 if line.mostly_links else len(line.text)
-    return prose
-
-
-def _joining(body: Element, headlines: Sequence[Element]) -> Element:
-    """The smallest element around the body that holds a headline; the whole page if none does."""
-    numbers = sorted(headline.number for headline in headlines)
-    while body.parent and bisect_left(numbers, body.number) == bisect_right(numbers, body.last):
-        body = body.parent
-    return body
-
-
 def common_subsequence(first: Sequence[str], second: Sequence[str]) -> list[int]:
     """The indexes in ``first`` of a longest subsequence that ``second`` also has."""
     both = set(first).intersection(second)

@@ -22,6 +22,7 @@ UNSEEN_TAGS = _names(
     "video"
 )
 HEADING_TAGS = _names("h1 h2 h3 h4 h5 h6")
+PROSE_TAGS = HEADING_TAGS | _names("blockquote li p pre")
 # Elements whose end tag may be left out before a sibling, with the siblings that end them.
 ENDED_BY = {
     "li": {"li"},
@@ -38,10 +39,16 @@ FURNITURE_ROLES = _names(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search"
 )
 FURNITURE_WORDS = _names(
-    "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments "
-    "consent cookie cookies foot footer gdpr header masthead menu modal nav navbar navigation "
-    "newsletter notice pager pagination popup promo related replies share sharing sidebar social "
-    "sponsor sponsored subscribe toolbar topbar widget"
+    "ad ads advert advertisement advertising aside banner breadcrumb breadcrumbs comment comments "
+    "consent cookie cookies copyright disclaimer foot footer gdpr header login masthead menu modal "
+    "nav navbar navigation newsletter notice pager pagination popup promo rail recommended related "
+    "replies reply share sharing side sidebar signup social sponsor sponsored subscribe toolbar "
+    "topbar widget"
+)
+# A heading such as "3 Comments" marks the element that it opens in the same way.
+_FURNITURE_HEADING = re.compile(
+    r"[\W\d]*(?:(?:reader )?comments?|replies|leave a (?:comment|reply)|related posts)[\W\d]*",
+    re.IGNORECASE,
 )
 _NAME_PART = re.compile("[A-Z]?[a-z]+")
 # "has-sidebar" describes a wrapper and not the sidebar, and "post-header" is part of the post.
@@ -136,6 +143,9 @@ class _LineReader(HTMLParser):
             block = self.current
             while block.tag in INLINE_TAGS:
                 block = block.parent
+            if block.tag in HEADING_TAGS and _FURNITURE_HEADING.fullmatch(text):
+                if self.lines and not block.parent.holds(self.lines[-1].block):
+                    block.furniture = block.parent.furniture = block.parent
             if text:
                 self.lines.append(Line(text, block, 2 * self.n_linked > len(text)))
             self.pieces, self.n_linked = [], 0
