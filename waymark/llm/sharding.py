@@ -115,10 +115,11 @@ def assign_shards(docs: DataFrame, tree: ShardTree, seed: int = 0) -> DataFrame:
     placed = docs.drop("shard", "slot").select(F.struct("*").alias("row"))
     placed = placed.withColumns({"shard": tree.shard_of(doc_id), "band": F.floor(draw * n_bands)})
 
+    content = F.xxhash64(F.col("row").cast("string"))
     through_band = F.sum("count").over(Window.partitionBy("shard").orderBy("band"))
     bands = placed.groupBy("shard", "band").count()
     bands = bands.select("shard", "band", (through_band - F.col("count")).alias("first_slot"))
-    in_band = Window.partitionBy("shard", "band").orderBy(draw, doc_id, F.hash(F.to_json("row")))
+    in_band = Window.partitionBy("shard", "band").orderBy(draw, doc_id, content)
     return (
         placed.withColumn("rank", F.row_number().over(in_band))
         .join(F.broadcast(bands), ["shard", "band"], "left")
