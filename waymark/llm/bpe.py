@@ -34,7 +34,8 @@ class Tokenizer:
     def encode(self, text: Column) -> Column:
         """The text's ids; none if it is null or empty.
 
-        The spelling of a special token becomes that token. Invalid UTF-8 is read as U+FFFD.
+        The spelling of a special token becomes that token. Invalid UTF-8 is read as U+FFFD. Each
+        row is encoded whole and on its own, so repeated rows and other columns play no part.
         """
         return self._over_ids(text, "array<int>", lambda ids: ids)
 

@@ -45,7 +45,8 @@ def format_conversations(
     Conversations are compared by their sequence of roles and texts, whatever the turn numbers. Of
     equal ones the smallest id stays. A repeated row counts once. Messages with the same turn
     number go by ``ROLE_ORDER`` and then by digest, and those without one come last. A null role is
-    ``unknown``, a null text is empty, and rows without an id form one conversation.
+    ``unknown``, a null text is empty, and rows without an id form one conversation. Other columns
+    are ignored, no text is cut, and an empty log gives no rows.
     """
     if turns_per_part < 1:
         raise ValueError("turns_per_part must be positive")

@@ -29,7 +29,8 @@ def exact_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFra
     In each group the text with the most code points stays, and of those the smallest id. Returns
     one row per document: ``document`` (its key), ``doc_id``, ``keep_id``, ``group_size``, ``kept``
     and ``text_sha256`` of the text without white space. The digest plays no part in the grouping.
-    Null, empty and blank texts form one group. Rows that repeat a document count once.
+    Null, empty and blank texts form one group. Rows that repeat a document count once. Texts count
+    whole, other columns are ignored, and an empty table gives no rows.
     """
     identified = text_identities(docs, block_bytes)
     best = F.min(F.struct((-F.col("n_chars")).alias("shortness"), "document"))

@@ -40,7 +40,8 @@ def extract_main_text(pages: DataFrame, use_markup: bool = True) -> DataFrame:
     same host with the longest common path that is not a copy; ties go to the closer, then to the
     earlier one. Without one, as with a null URL, the markup alone decides. Null HTML gives an empty
     text, and a repeated row gives a result row of its own. Without ``use_markup`` the text is
-    simply every visible line that is not shared.
+    simply every visible line that is not shared. No page is cut short, other columns are ignored,
+    and an empty table gives no rows.
 
     Pages are cut into even ranges of host and path, so a large host spreads over many tasks. The
     few pages next to a cut also visit the adjoining range, which makes the result independent of

@@ -20,6 +20,7 @@ def drop_repeated_lines(
     document of smallest id that holds a key keeps all its lines with that key.
 
     Returns for each row ``doc_id``, the remaining ``text``, ``n_lines`` (before) and ``n_dropped``.
+    No text is cut short, other columns are ignored, and an empty table gives no rows.
     A null or empty text is one empty line. Repeated rows count as one document and get equal
     results. Lines travel as 128-bit hashes, and each text is shuffled at most once.
     """

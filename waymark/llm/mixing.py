@@ -70,6 +70,7 @@ def sample_mixture(docs: DataFrame, n_tokens: Column, recipe: Recipe) -> DataFra
 
     The draw is a hash of the document, so reruns agree. Null is a value like any other on every
     margin, documents without tokens are drawn at their cell's rate, and repeated rows count once.
+    Columns that the recipe does not name are ignored, and an empty table gives no rows.
     """
     if not recipe.margins or recipe.token_share <= 0 or recipe.max_epochs <= 0:
         raise ValueError("a recipe needs a margin, a positive token_share and positive max_epochs")

@@ -46,6 +46,7 @@ def pack_documents(
     A longer document is cut into full sequences and a rest. A null or empty text is the end token
     alone, and a repeated row is packed again. Segments are dealt by hash into shards of about
     ``shard_bytes`` of text, each packed by one task; the result does not depend on partitioning.
+    Equal lengths go by id and offset. Other columns are ignored, and an empty table gives no rows.
     """
     if sequence_length < 1 or shard_bytes < 1:
         raise ValueError("sequence_length and shard_bytes must be positive")

@@ -67,7 +67,8 @@ def assess_quality(
 
     ``references`` default to :func:`language_references` of the documents themselves. A null or
     empty text has no words and fails. A document whose language is null or has no reference is
-    held against the characters of all languages only. Repeated rows get equal results.
+    held against the characters of all languages only. Repeated rows get equal results. Texts count
+    whole, other columns are ignored, and an empty table gives no rows.
     """
     return _judged(docs.select("doc_id", "text", "lang"), rules, references).drop("row")
 

@@ -105,6 +105,7 @@ def assign_shards(docs: DataFrame, tree: ShardTree, seed: int = 0) -> DataFrame:
     The id and the tree alone decide the shard, so neither a large source nor a large group of
     copies can overfill one. Slots number a shard's rows from 0 without gaps, shuffled by ``seed``.
     Rows that share an id, or lack one, share a shard and get consecutive slots, ordered by content.
+    All other columns pass through whatever they hold, and an empty table gives no rows.
 
     No task sorts a whole shard: the shuffled order is cut into bands, whose sizes are counted from
     the ids alone. That table has a few rows per task or one per shard, and is broadcast.

@@ -42,7 +42,8 @@ def near_duplicates(
     Returns for each row ``document`` (its key), ``doc_id``, ``fingerprint``, ``component_id`` (the
     smallest id in the group) and ``kept`` (whether it is that document). Texts without words, null
     included, have the fingerprint zero and link like any other. Repeated rows get equal results.
-    ``bucket_size`` affects the work only, never the groups.
+    Texts count whole, other columns are ignored, and an empty table gives no rows. ``bucket_size``
+    affects the work only, never the groups.
     """
     if shingle_words < 1 or radius < 0 or bucket_size < 2**radius:
         raise ValueError("need shingle_words >= 1, radius >= 0 and bucket_size >= 2 ** radius")
