@@ -2,12 +2,11 @@
 
 import string
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waymark.llm.columns import WHITE_SPACE, document_key, let, whole_text, with_computed
-from waymark.llm.joins import lookup
-from waymark.sources.scratch import materialize
+from waymark.llm.joins import with_salt
 
 
 def drop_repeated_lines(
@@ -22,26 +21,35 @@ def drop_repeated_lines(
     Returns for each row ``doc_id``, the remaining ``text``, ``n_lines`` (before) and ``n_dropped``.
     No text is cut short, other columns are ignored, and an empty table gives no rows.
     A null or empty text is one empty line. Repeated rows count as one document and get equal
-    results. Lines travel as 128-bit hashes, and each text is shuffled at most once.
+    results.
+
+    Lines travel as 128-bit hashes, salted by document so that a common line spreads over all tasks.
+    The same shuffle serves to count them and to drop them. Each text is shuffled at most once.
     """
     lines = F.split(whole_text(), "\n")
-    hashed = materialize(
-        docs.select(
-            document_key().alias("document"),
-            F.transform(lines, lambda line: _key_hash(line, min_length)).alias("hashes"),
-        )
+    hashes = F.transform(lines, lambda line: _key_hash(line, min_length))
+    cell = ["hash", "salt"]
+    occurrences = (
+        with_computed(docs.select("doc_id", "text"), document=document_key(), hashes=hashes)
+        .select("document", F.posexplode("hashes").alias("position", "hash"))
+        .where(F.col("hash").isNotNull())
+        .transform(with_salt, "document")
+        .repartition(*cell)
     )
-    occurrences = hashed.select("document", F.posexplode("hashes").alias("position", "hash"))
-    occurrences = occurrences.where(F.col("hash").isNotNull())
-    repeated = materialize(
-        occurrences.select("hash", "document")
-        .distinct()
-        .groupBy("hash")
-        .agg(F.count("*").alias("n_documents"), F.min("document").alias("first"))
+    # A document lies in one cell of a hash, so distinct counts of the cells add up.
+    same_line = Window.partitionBy("hash")
+    earliest = F.min(F.struct("document", "position"))
+    repeated = (
+        occurrences.groupBy(*cell)
+        .agg(F.count_distinct("document").alias("n_documents"), earliest.alias("earliest"))
+        .select(
+            *cell,
+            F.sum("n_documents").over(same_line).alias("n_documents"),
+            F.min("earliest.document").over(same_line).alias("first"),
+        )
         .where(F.col("n_documents") >= min_documents)
-        .select("hash", "first")
     )
-    dropped = lookup(occurrences, repeated, ["hash"], "document")
+    dropped = occurrences.join(repeated, cell)
     if keep_first:
         dropped = dropped.where(F.col("document") != F.col("first"))
     dropped = dropped.groupBy("document").agg(F.collect_set("position").alias("dropped"))
