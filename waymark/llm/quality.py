@@ -26,6 +26,7 @@ CHARACTER_CLASSES = {
     "symbol": r"[#*$%&|<>]",
     "punctuation": r"\p{P}",
 }
+_CLASS_NAMES = list(CHARACTER_CLASSES)
 REPEAT_WINDOW = 5
 LENGTH_BANDS = 9
 _SHARE_STEPS = 2000
@@ -157,7 +158,7 @@ def _judged(docs: DataFrame, rules: QualityRules, references: DataFrame | None)
     rows = lookup(rows, references, ["lang"], "doc_id", "left")
     rows = with_computed(rows, words=words_of(text), classes=_class_counts(text))
     n_words, n_characters = F.size(words).cast("long"), _total(classes).cast("long")
-    class_count = {name: classes[i].cast("long") for i, name in enumerate(CHARACTER_CLASSES)}
+    class_count = {name: classes[i].cast("long") for i, name in enumerate(_CLASS_NAMES)}
     measures = {
         "n_words": n_words,
         "word_chars": n_characters - class_count["space"],
@@ -219,28 +220,42 @@ def _shares(counts: Column) -> Column:
     return let(_total(counts), lambda total: F.transform(counts, lambda n: F.try_divide(n, total)))
 
 
-def _class_counts(text: Column, first: int = 0) -> Column:
-    """Deletes class after class, so that only the first pattern has to read the whole text."""
-    patterns = list(CHARACTER_CLASSES.values())
-    if first == len(patterns):
-        return F.array(F.length(text))
-    return let(
-        F.regexp_replace(text, f"{patterns[first]}++", ""),
-        lambda rest: F.concat(
-            F.array(F.length(text) - F.length(rest)), _class_counts(rest, first + 1)
-        ),
-    )
+def _class_counts(text: Column) -> Column:
+    """Deletes class after class, so that only the first pattern has to read the whole text.
+
+    Plain spaces go beforehand, which joins the letters into a few long runs.
+    """
+
+    def peeled(left: Column, patterns: list[str]) -> Column:
+        if not patterns:
+            return F.array(F.length(left))
+        return let(
+            F.regexp_replace(left, f"{patterns[0]}++", ""),
+            lambda rest: F.concat(
+                F.array(F.length(left) - F.length(rest)), peeled(rest, patterns[1:])
+            ),
+        )
+
+    def with_spaces(joined: Column) -> Column:
+        n_spaces, place = F.octet_length(text) - F.octet_length(joined), _CLASS_NAMES.index("space")
+        counts = peeled(joined, list(CHARACTER_CLASSES.values()))
+        return F.transform(counts, lambda n, i: F.when(i == place, n + n_spaces).otherwise(n))
+
+    return let(F.replace(text, F.lit(" ")), with_spaces)
 
 
 def _word_shares(words: Column, common: Column) -> Column:
     """The share of each common word, and last that of all other words."""
 
     def histogram(hits: Column) -> Column:
-        each = F.transform(common, lambda word: F.size(hits) - F.size(F.array_remove(hits, word)))
+        each = F.transform(common, lambda _, i: F.size(hits) - F.size(F.array_remove(hits, i + 1)))
         counts = F.array_append(each, F.size(words) - F.size(hits))
         return F.transform(counts, lambda n: F.try_divide(n, F.size(words)))
 
-    return let(F.filter(words, lambda word: F.array_contains(common, word)), histogram)
+    def places_in(listed: Column) -> Column:
+        return F.array_remove(F.transform(words, lambda word: F.find_in_set(word, listed)), 0)
+
+    return let(let(F.array_join(common, ","), places_in), histogram)
 
 
 def _duplicate_lines(text: Column) -> Column:
@@ -249,7 +264,7 @@ def _duplicate_lines(text: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sorts the windows, if any repeat, so that even a very long text takes n log n steps."""
+    """Sorts the windows' 64-bit hashes, if any repeat, so that a long text takes n log n steps."""
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(item: Column, i: Column) -> Column:
@@ -268,8 +283,11 @@ def _repeated_words(words: Column) -> Column:
         all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
         return F.when(all_differ, 0).otherwise(let(starts, covered))
 
-    windows = F.transform(
-        F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW),
-        lambda start: F.concat_ws(" ", *[words[start + i] for i in range(REPEAT_WINDOW)]),
-    )
+    def windows_of(hashes: Column) -> Column:
+        return F.transform(
+            F.sequence(F.lit(0), F.size(hashes) - REPEAT_WINDOW),
+            lambda start: F.xxhash64(*[F.get(hashes, start + i) for i in range(REPEAT_WINDOW)]),
+        )
+
+    windows = let(F.transform(words, lambda word: F.xxhash64(word)), windows_of)
     return F.when(F.size(words) > REPEAT_WINDOW, let(windows, count_in)).otherwise(0)
