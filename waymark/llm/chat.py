@@ -4,9 +4,10 @@ A service that logs every request stores a conversation again after each turn. T
 those snapshots would repeat the opening turns many times. Only built-in functions are used.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waymark.llm.joins import lookup
@@ -16,6 +17,7 @@ from waymark.sources.scratch import materialize
 UNKNOWN_ROLE = "unknown"
 # The order of messages that share a turn number. Other roles follow.
 ROLE_ORDER = ("system", "user", "assistant")
+_KEY, _ORDER = "conversation", "place"
 
 
 @dataclass(frozen=True)
@@ -40,7 +42,7 @@ def format_conversations(
     Returns ``conv_id``, ``part``, the conversation's ``n_turns`` and ``n_copies``, ``text``, and
     ``loss_spans``: the half-open ranges of code points that hold a trained role's text and end
     mark. A conversation is one row, with part 0, unless it exceeds ``turns_per_part``; then it
-    goes on in parts 1, 2, ..., whose texts add up to the whole.
+    goes on in parts 1, 2, ..., whose texts add up to the whole, and no task ever holds all of it.
 
     Conversations are compared by their sequence of roles and texts, whatever the turn numbers. Of
     equal ones the smallest id stays. A repeated row counts once. Messages with the same turn
@@ -51,17 +53,24 @@ def format_conversations(
     if turns_per_part < 1:
         raise ValueError("turns_per_part must be positive")
     messages = _messages(log)
-    prefixes = _prefix_hashes(messages)
-    part = F.floor((F.col("position") - 1) / turns_per_part).alias("part")
-    kept_parts = _maximal(prefixes).withColumn(
-        "part", F.explode(F.sequence(F.lit(0), F.floor((F.col("n_turns") - 1) / turns_per_part)))
-    )
-    later_parts = prefixes.select("conversation", "place", part).where(F.col("part") > 0)
+    places, key = messages.select(_KEY, _ORDER), [_KEY]
+    long = materialize(places.groupBy(_KEY).count().where(F.col("count") > turns_per_part))
+    ordinary = lookup(places, long, key, _ORDER, "left_anti").repartition(_KEY).distinct()
+    prefixes = _prefix_hashes(ordinary, _with_window_sums)
+    parted = messages.withColumn("part", F.lit(0).cast("long"))
+    if not long.isEmpty():
+        sliced = in_slices(lookup(places, long, key, _ORDER, "left_semi").distinct(), _KEY, _ORDER)
+        of_long = materialize(_prefix_hashes(sliced, with_running_sums))
+        prefixes = prefixes.unionByName(of_long)
+        part = F.floor((F.col("position") - 1) / turns_per_part)
+        parts = of_long.select(_KEY, _ORDER, part.alias("part"))
+        parted = lookup(messages, parts, [_KEY, _ORDER], _ORDER, "left").fillna({"part": 0})
+
+    last_part = F.floor((F.col("n_turns") - 1) / turns_per_part)
+    kept_parts = _maximal(prefixes).withColumn("part", F.explode(F.sequence(F.lit(0), last_part)))
     in_order = F.sort_array(F.collect_set(F.struct("place", "role", "text")))
     return (
-        lookup(messages, later_parts, ["conversation", "place"], "place", "left")
-        .fillna({"part": 0})
-        .join(kept_parts, ["conversation", "part"])
+        parted.join(kept_parts, ["conversation", "part"])
         .groupBy("conversation", "part", "n_turns", "n_copies")
         .agg(in_order.alias("messages"))
         .select(
@@ -82,7 +91,7 @@ def _messages(log: DataFrame) -> DataFrame:
         F.col("turn").isNull().alias("lacks_turn"),
         "turn",
         (-F.array_position(F.lit(list(reversed(ROLE_ORDER))), role)).alias("role_order"),
-        F.sha2(F.concat_ws(":", F.length(role), role, text), 256).alias("digest"),
+        F.sha2(F.concat_ws(":", F.length(role), role, text), 256).substr(1, 32).alias("digest"),
     )
     return log.select(
         F.struct(F.col("conv_id").isNull().alias("lacks_id"), "conv_id").alias("conversation"),
@@ -92,29 +101,30 @@ def _messages(log: DataFrame) -> DataFrame:
     )
 
 
-def _prefix_hashes(messages: DataFrame) -> DataFrame:
+def _with_window_sums(rows: DataFrame, key: str, order: str, **terms: Column) -> DataFrame:
+    so_far = Window.partitionBy(key).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    return rows.withColumns({name: F.sum(term).over(so_far) for name, term in terms.items()})
+
+
+def _prefix_hashes(places: DataFrame, with_sums: Callable[..., DataFrame]) -> DataFrame:
     """Each message's ``position`` and the hashes of the turns ``before`` and ``through`` it.
 
     The hash rolls by addition, in two lanes of 64 bits. Each term covers a message together with
     its position, so order counts, and yet a long conversation can be summed in several tasks.
     """
-    key, order = "conversation", "place"
-    sliced = in_slices(messages.select(key, order).distinct(), key, order)
-    numbered = with_running_sums(sliced, key, order, position=F.lit(1))
     terms = {
         lane: F.xxhash64(F.lit(lane), "position", "place.digest").cast("decimal(20,0)")
         for lane in ("high", "low")
     }
     before = [(F.col(lane) - terms[lane]).cast("decimal(38,0)").alias(lane) for lane in terms]
     through = [F.col(lane).cast("decimal(38,0)").alias(lane) for lane in terms]
-    return materialize(
-        with_running_sums(numbered, key, order, **terms).select(
-            key,
-            order,
-            "position",
-            F.struct(*before).alias("before"),
-            F.struct(*through).alias("through"),
-        )
+    numbered = with_sums(places, _KEY, _ORDER, position=F.lit(1))
+    return with_sums(numbered, _KEY, _ORDER, **terms).select(
+        _KEY,
+        _ORDER,
+        "position",
+        F.struct(*before).alias("before"),
+        F.struct(*through).alias("through"),
     )
 
 
