@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from waymark.llm.html_lines import Line, text_lines
 from waymark.llm.html_markup import article_lines, outside_furniture
+from waymark.session import shuffle_partitions
 from waymark.sources.scratch import materialize
 
 # How many pages on either side are considered, so that copies of a page can be passed over.
@@ -90,7 +91,9 @@ def _ranges(keys: DataFrame) -> tuple[list[str], dict[str, list[int]]]:
 
     This reads only ids and URLs, and collects ``2 * REACH`` keys per shuffle partition.
     """
-    cut = materialize(keys.repartitionByRange("key").withColumn("part", F.spark_partition_id()))
+    # Left to itself, Spark would choose the number of ranges for the keys and not for their pages.
+    ranged = keys.repartitionByRange(shuffle_partitions(keys.sparkSession), "key")
+    cut = materialize(ranged.withColumn("part", F.spark_partition_id()))
     in_order = Window.partitionBy("part").orderBy("key")
     first, last = (shift("key", REACH).over(in_order).isNull() for shift in (F.lag, F.lead))
     ends = sorted(cut.select("key", "part", (first | last).alias("near")).where("near").collect())
