@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 
 from waymark.llm.bpe import Tokenizer, encodable
 from waymark.llm.buffers import binaries, bounds_of, flat_bytes, spans
+from waymark.session import shuffle_partitions
 from waymark.sources import files
 
 SEQUENCES = (
-    "shard long, row int, n_tokens int, id_type string, input_ids binary, position_ids binary, "
+    "shard int, row int, n_tokens int, id_type string, input_ids binary, position_ids binary, "
     "cu_seqlens array<int>, doc_ids array<long>, doc_offsets array<long>"
 )
-MANIFEST = "shard long, n_sequences long, n_tokens long, files array<string>"
+MANIFEST = "shard int, n_sequences long, n_tokens long, files array<string>"
 
 
 def pack_documents(
@@ -67,9 +68,11 @@ def pack_documents(
     def pack(segments: pa.Table) -> pa.Table:
         return _packed_shard(segments, end_id, sequence_length, id_type)
 
+    shard = F.pmod(F.xxhash64("doc_id", "doc_offset", "ids"), F.lit(n_shards))
     return (
         texts.mapInArrow(cut, "doc_id long, doc_offset long, ids binary")
-        .withColumn("shard", F.pmod(F.xxhash64("doc_id", "doc_offset", "ids"), F.lit(n_shards)))
+        .withColumn("shard", shard.cast("int"))
+        .repartitionById(min(n_shards, shuffle_partitions(docs.sparkSession)), "shard")
         .groupBy("shard")
         .applyInArrow(pack, SEQUENCES)
     )
@@ -111,10 +114,8 @@ def write_matrices(sequences: DataFrame, folder: str) -> DataFrame:
             with file_system.open_output_stream(unfinished) as stream:
                 np.save(stream, np.asarray(array))
             file_system.move(unfinished, f"{root}/{name}")
-        n_tokens = pc.sum(shard["n_tokens"]).as_py()
-        return pa.Table.from_pylist(
-            [{"shard": number, "n_sequences": len(shard), "n_tokens": n_tokens, "files": names}]
-        )
+        sizes = {"n_sequences": [len(shard)], "n_tokens": [pc.sum(shard["n_tokens"])]}
+        return pa.table({"shard": shard["shard"][:1], **sizes, "files": [names]})
 
     manifest = f"{target}/manifest.parquet"
     sequences.groupBy("shard").applyInArrow(write, MANIFEST).write.parquet(manifest)
