@@ -34,6 +34,9 @@ def unmarked_page(site: str, *paragraphs: str) -> str:
         ('<p title="a>b">a<span hidden>b</span><i style="display: none">c</i></p>', ["a"]),
         ("<ul><li>a<li>b</ul><table><tr><td>c<td>d<tr><td>e</table>", list("abcde")),
         ("</div></p>a < b<![endif]--><![x]>", ["a < b"]),
+        ("<p>fish &chips", ["fish &chips"]),
+        pytest.param("<p>cut off" + "<a " * 50_000, ["cut off"], id="endless tag"),
+        pytest.param("<p>cut off" + "<!--" * 50_000, ["cut off"], id="endless comment"),
     ],
 )
 def test_text_lines(markup, lines):

@@ -50,6 +50,7 @@ _FURNITURE_HEADING = re.compile(
     r"[\W\d]*(?:(?:reader )?comments?|replies|leave a (?:comment|reply)|related posts)[\W\d]*",
     re.IGNORECASE,
 )
+_MARKUP_START = re.compile("<[A-Za-z!/?]")
 _NAME_PART = re.compile("[A-Z]?[a-z]+")
 # "has-sidebar" describes a wrapper and not the sidebar, and "post-header" is part of the post.
 _DESCRIPTIVE = re.compile(
@@ -91,7 +92,9 @@ def text_lines(html: str) -> list[Line]:
     """The visible lines in page order, with references decoded and white space collapsed."""
     reader = _LineReader()
     reader.feed(html)
-    reader.close()
+    # Browsers drop a tag or comment that never ends. The parser would retry it in quadratic time.
+    if not _MARKUP_START.match(reader.rawdata):
+        reader.close()
     reader.end_line()
     return reader.lines
 
