@@ -7,7 +7,9 @@ proved right pair by pair, and only words whose guess fails need to be merged st
 
 import heapq
 import json
+from array import array
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -196,26 +198,31 @@ class Vocabulary:
             stays[first + 1] = False
             at, ranks, lengths = at[stays], ranks[stays], lengths[merging] - 1
 
-    def _merge_by_heap(self, word: np.ndarray) -> list[int]:
-        """Exact merging of one long word in n log n steps."""
-        tokens = self.byte_token[word].tolist()
-        after, before = list(range(1, len(tokens) + 1)), list(range(-1, len(tokens)))
+    @cached_property
+    def _rank_of(self) -> dict[int, int]:
+        return {pair: rank for rank, pair in enumerate(self.pairs.tolist())}
 
-        def rank_at(i: int) -> int:
-            if i < 0 or after[i] == len(tokens):
-                return self.never
-            key = tokens[i] * self.size + tokens[after[i]]
-            return self.pairs.get_loc(key) if key in self.pairs else self.never
+    def _merge_by_heap(self, word: np.ndarray) -> array:
+        """Exact merging of one long word in n log n steps. A heap entry is ``rank * n + place``."""
+        n, tokens, heap = len(word), array("i", self.byte_token[word]), []
+        after, before = array("i", range(1, n + 1)), array("i", range(-1, n))
 
-        heap = [(rank, i) for i in range(len(tokens)) if (rank := rank_at(i)) < self.never]
-        heapq.heapify(heap)
+        def rank_at(i: int) -> int | None:
+            has_pair = i >= 0 and after[i] < n
+            return self._rank_of.get(tokens[i] * self.size + tokens[after[i]]) if has_pair else None
+
+        def offer(i: int) -> None:
+            if (rank := rank_at(i)) is not None:
+                heapq.heappush(heap, rank * n + i)
+
+        for i in range(n):
+            offer(i)
         while heap:
-            rank, i = heapq.heappop(heap)
+            rank, i = divmod(heapq.heappop(heap), n)
             if rank == rank_at(i):
-                tokens[i], tokens[after[i]] = int(self.merged[rank]), _NO_TOKEN
+                tokens[i], tokens[after[i]] = self.merged[rank], _NO_TOKEN
                 after[i] = after[after[i]]
                 before[after[i]] = i
-                for changed in (before[i], i):
-                    if (rank := rank_at(changed)) < self.never:
-                        heapq.heappush(heap, (rank, changed))
+                offer(before[i])
+                offer(i)
         return tokens
