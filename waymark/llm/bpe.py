@@ -18,8 +18,29 @@ from waymark.llm.vocabulary import Vocabulary
 from waymark.llm.word_splitting import code_point_kinds, split_words
 
 DEFAULT_FILE = "byte_bpe_50k.json"
-# The bytes or ids worked on at once. Larger portions repeat more words, and need more memory.
+# The bytes or ids worked on at once.
 _PORTION = 4 << 20
+_REMEMBERED_WORDS = 1_000_000
+_NOTHING = pa.array([], pa.large_binary())
+
+
+class _WordMemory:
+    """The words met so far and their ids, so that each is encoded once. When full, it restarts."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.vocabulary, self.words, self.ids = vocabulary, _NOTHING, _NOTHING
+
+    def ids_of(self, words: pa.Array) -> pa.Array:
+        """For each word, the bytes of its 32-bit ids."""
+        if len(self.words) > _REMEMBERED_WORDS:
+            self.words = self.ids = _NOTHING
+        n_known, asked = len(self.words), words.dictionary_encode()
+        merged = pa.concat_arrays([self.words, asked.dictionary]).dictionary_encode()
+        if len(merged.dictionary) > n_known:
+            new = self.vocabulary.encode_words(merged.dictionary[n_known:])
+            new_ids = binaries(new.values.to_numpy(), new.offsets.to_numpy())
+            self.words, self.ids = merged.dictionary, pa.concat_arrays([self.ids, new_ids])
+        return self.ids.take(merged.indices[n_known:]).take(asked.indices)
 
 
 class Tokenizer:
@@ -77,14 +98,13 @@ class Tokenizer:
 
     def encode_batch(self, texts: pa.Array) -> Iterator[pa.ListArray]:
         """The ids of texts that :func:`encodable` has prepared, a portion of them at a time."""
+        memory = _WordMemory(self.vocabulary)
         for some in portions(texts, flat_bytes(texts)[1], _PORTION):
             words, text_bounds = split_words(some, self.kinds, self.vocabulary.specials)
-            per_word = [pa.array([], pa.large_list(pa.int32()))]
-            for part in portions(words, flat_bytes(words)[1], _PORTION):
-                part = part.dictionary_encode()
-                per_word.append(self.vocabulary.encode_words(part.dictionary).take(part.indices))
-            ids = pa.concat_arrays(per_word)
-            yield pa.ListArray.from_arrays(ids.offsets.to_numpy()[text_bounds], ids.values)
+            parts = map(memory.ids_of, portions(words, flat_bytes(words)[1], _PORTION))
+            data, bounds = flat_bytes(pa.concat_arrays([_NOTHING, *parts]))
+            ids = data.view(np.int32)
+            yield pa.ListArray.from_arrays(bounds[text_bounds] // ids.itemsize, ids)
 
     def decode_batch(self, ids: pa.ListArray) -> pa.Array:
         """The texts of arrays of ids."""

@@ -16,10 +16,12 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from waymark.llm.buffers import bounds_of, flat_bytes, spans
+from waymark.llm.buffers import bounds_of, flat_bytes, portions, spans
 
 # Array steps run once per byte of the longest word, so longer words are taken differently.
 _LONG_WORD = 128
+# The working arrays for this many bytes of words stay in the processor's cache.
+_BYTES_IN_CACHE = 1 << 18
 _NO_TOKEN = -1
 
 
@@ -104,6 +106,10 @@ class Vocabulary:
 
     def encode_words(self, words: pa.Array) -> pa.Array:
         """The ids of each of some non-empty words."""
+        parts = portions(words, flat_bytes(words)[1], _BYTES_IN_CACHE)
+        return pa.concat_arrays([self._encode(part) for part in parts])
+
+    def _encode(self, words: pa.Array) -> pa.Array:
         data, bounds = flat_bytes(words)
         # Throughout, a token is noted at the position of its first byte.
         placed = self.longest_matches(data, bounds)
@@ -111,8 +117,9 @@ class Vocabulary:
         at = np.flatnonzero(placed != _NO_TOKEN)
         word = np.repeat(np.arange(len(words)), np.diff(bounds))[at]
         pair = np.flatnonzero(word[1:] == word[:-1])
+        which, distinct = pd.factorize(placed[at[pair]] * self.size + placed[at[pair + 1]])
         failed = np.zeros(len(words), bool)
-        failed[word[pair[~self.compatible(placed[at[pair]], placed[at[pair + 1]])]]] = True
+        failed[word[pair[~self.compatible(*np.divmod(distinct, self.size))[which]]]] = True
 
         starts, lengths = bounds[:-1][failed], np.diff(bounds)[failed]
         is_long = lengths > _LONG_WORD
@@ -196,6 +203,7 @@ class Vocabulary:
             ranks[first - 1] = self._rank(placed[at[first - 1]], placed[at[first]])
             stays = np.repeat(merging, lengths)
             stays[first + 1] = False
+            stays = np.flatnonzero(stays)
             at, ranks, lengths = at[stays], ranks[stays], lengths[merging] - 1
 
     @cached_property
