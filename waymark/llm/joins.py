@@ -35,19 +35,16 @@ def lookup(
     return salted.join(per_salt, [*keys, "salt"], how).drop("salt")
 
 
-def keyed_rows(docs: DataFrame) -> DataFrame:
-    """Each document's key ``document`` beside its untouched ``row``, so that no names clash."""
-    return docs.select(document_key().alias("document"), F.struct("*").alias("row"))
-
-
 def keep_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """One row of ``docs`` for each key in the column ``document`` of ``chosen``.
 
     Of rows that repeat a document, the one whose other columns come first as JSON stays.
     """
     repeats = Window.partitionBy("document").orderBy(F.to_json(F.col("row").dropFields("text")))
+    # With exactly the same type on both sides, the window can use the join's shuffle.
+    key = document_key().cast(chosen.schema["document"].dataType)
     return (
-        keyed_rows(docs)
+        docs.select(key.alias("document"), F.struct("*").alias("row"))
         .join(chosen, "document", "left_semi")
         .withColumn("repeat", F.row_number().over(repeats))
         .where(F.col("repeat") == 1)
