@@ -2,17 +2,17 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waymark.functions.columns import count_rows, literal_map
 from waymark.functions.ratios import percent
 from waymark.session import shuffle_partitions
 
-# The smallest share that Spark's frequent-items summary can look for.
-SMALLEST_SHARE = 1e-4
 # A lookup table of short rows is broadcast up to this length.
 SMALL_TABLE_ROWS = 100_000
+SMALLEST_SHARE = 1 / SMALL_TABLE_ROWS
+_BUCKETS_PER_HEAVY_USER = 20
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
@@ -27,23 +27,20 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
 def heavy_users(rows: DataFrame, min_share: float = 0.002) -> DataFrame:
     """The users who hold at least ``min_share`` of the rows that name a user.
 
-    The ids are never shuffled. One pass keeps a Misra-Gries summary, which names at most
-    10,000 candidates and misses no heavy user; a second pass counts only those, exactly.
+    Few ids are ever shuffled. One pass counts rows by hash bucket; a heavy user makes a heavy
+    bucket, and at most ``1 / min_share`` of those exist. A second pass counts their users exactly.
     """
-    if not 2 * SMALLEST_SHARE <= min_share <= 1:
-        raise ValueError(f"min_share must lie between {2 * SMALLEST_SHARE} and 1")
-    ids = rows.select("user_id").dropna()
-    # One task merges the summaries, so their number must follow the cluster and not the input.
-    spark = rows.sparkSession
-    tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-    summary = ids.coalesce(tasks).freqItems(["user_id"], min_share / 2)
-    candidates = summary.select(F.explode("user_id_freqItems").alias("candidate"))
+    if not SMALLEST_SHARE <= min_share <= 1:
+        raise ValueError(f"min_share must lie between {SMALLEST_SHARE} and 1")
+    bucket = F.pmod(F.xxhash64("user_id"), F.lit(round(_BUCKETS_PER_HEAVY_USER / min_share)))
+    ids = rows.select("user_id").dropna().withColumn("bucket", bucket)
+    buckets = ids.groupBy("bucket").count()
+    heavy = buckets.withColumn("total_rows", buckets.agg(F.sum("count")).scalar())
+    heavy = heavy.where(F.col("count") / F.col("total_rows") >= min_share)
     return (
-        ids.join(F.broadcast(candidates), F.col("user_id") == F.col("candidate"), "left")
-        .groupBy("candidate")
-        .agg(count_rows().alias("estimated_rows"))
-        .withColumn("total_rows", F.sum("estimated_rows").over(Window.partitionBy()))
-        .where(F.col("candidate").isNotNull())
+        ids.join(F.broadcast(heavy), "bucket")
+        .groupBy("user_id")
+        .agg(count_rows().alias("estimated_rows"), F.max("total_rows").alias("total_rows"))
         .where(F.col("estimated_rows") / F.col("total_rows") >= min_share)
         .withColumnRenamed("candidate", "user_id")
         .withColumn("share_pct", percent("estimated_rows", "total_rows"))
