@@ -44,6 +44,12 @@ def test_counters_add_each_batch_once(spark, tmp_path, snapshot_every):
     assert table.read().collect() == [("a", 111)]
 
 
+def test_numbered_folders_are_counted(spark, tmp_path):
+    for number in range(18):
+        assert files.count_numbered(spark, f"{tmp_path}/n") == number
+        (tmp_path / f"n{number}").mkdir()
+
+
 def test_superseded_batches_are_never_listed(spark, tmp_path, monkeypatch):
     def counting(spark, folder):
         listed.append(children(spark, folder))

@@ -24,7 +24,8 @@ class IncrementalTables:
 
     A load is read only to store its first deliveries. The other two tables follow from what was
     stored, so a job that was stopped part-way catches up on its next call, and a load that is
-    merged again brings nothing new. Loads must come in order of arrival.
+    merged again brings nothing new. Loads must come in order of arrival, and the account rows of a
+    merge that failed must be given again.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -43,10 +44,10 @@ class IncrementalTables:
 
     def exists(self) -> bool:
         """Whether a load was merged into the folder. Raises if the last one is half merged."""
-        loads = self._deliveries.batches()
-        if loads and min(self._daily.last_batch(), self._features.last_batch()) < loads[-1]:
+        last = self._deliveries.n_batches() - 1
+        if last >= 0 and min(self._daily.last_batch(), self._features.last_batch()) < last:
             raise tables.MissingInputError(f"a merge into {self.folder} is running or has failed")
-        return bool(loads)
+        return last >= 0
 
     def arrivals(self) -> DataFrame:
         """For each load, the time at which its last raw event arrived."""
@@ -70,8 +71,8 @@ class IncrementalTables:
         Unchanged account rows do no harm. Stored rows are scanned through filters of the load's
         keys, so what is sorted and shuffled follows the size of the load and not of the history.
         """
-        self._arrivals.write(cleaning.last_arrival(raw), len(self._arrivals.batches()))
-        batch = len(self._deliveries.batches())
+        self._arrivals.write(cleaning.last_arrival(raw), self._arrivals.n_batches())
+        batch = self._deliveries.n_batches()
         with open_ledger(self.spark, f"{self.folder}/event_ids") as ledger:
             self._enter_stored_ids(ledger)
             firsts = raw.groupBy("event_id").agg(F.min("ingest_seq").alias("ingest_seq"))
@@ -89,17 +90,14 @@ class IncrementalTables:
 
     def _enter_stored_ids(self, ledger: KeyLedger) -> None:
         """Bring the ledger up to date. An empty folder marks each batch that is wholly in it."""
-        marks = f"{self.folder}/event_ids_entered"
-        entered = files.children(self.spark, marks)
-        for batch in self._deliveries.batches():
-            if str(batch) not in entered:
-                ledger.add(self._deliveries.read([batch]), "event_id")
-                files.make_folder(self.spark, f"{marks}/{batch}")
+        marks = f"{self.folder}/event_ids_entered/"
+        for batch in range(files.count_numbered(self.spark, marks), self._deliveries.n_batches()):
+            ledger.add(self._deliveries.read([batch]), "event_id")
+            files.make_folder(self.spark, f"{marks}{batch}")
 
     def _pending(self, table: UpsertTable) -> DataFrame:
         """The clean events that a table does not reflect yet."""
-        applied = table.last_batch()
-        missing = [batch for batch in self._deliveries.batches() if batch > applied]
+        missing = range(table.last_batch() + 1, self._deliveries.n_batches())
         return self._deliveries.read(missing).where(cleaning.is_sound())
 
     def _changed_days(self, new: DataFrame) -> DataFrame:

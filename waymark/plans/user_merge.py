@@ -48,7 +48,7 @@ class CanonicalUsers:
             *[F.when(F.col(name).isNull(), f"missing_{name}") for name in _REQUIRED]
         )
         unusable = revisions.withColumn("reason", reason).dropna(subset=["reason"])
-        self._rejected.write(unusable, len(self._rejected.batches()))
+        self._rejected.write(unusable, self._rejected.n_batches())
 
         usable = revisions.dropna(subset=list(_REQUIRED))
         # A stored user who passes the filter by chance is just written again unchanged.

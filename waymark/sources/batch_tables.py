@@ -5,10 +5,8 @@ a batch after a failure is harmless. A write costs as much as its batch, not as
 """
 
 from abc import ABC, abstractmethod
-from bisect import bisect_left
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
-from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,14 +32,14 @@ def _scan(spark: SparkSession, folder: str, schema: str, batches: Sequence[int])
 
 
 class AppendTable:
-    """A table to which each batch adds rows."""
+    """A table to which each batch, numbered from 0 without gaps, adds rows."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark, self.path, self.schema = spark, path, schema
 
-    def batches(self) -> list[int]:
-        """The numbers of the complete batches, ascending."""
-        return _numbers(self.spark, self.path)
+    def n_batches(self) -> int:
+        """How many batches are complete, which is the number of the next one."""
+        return files.count_numbered(self.spark, f"{self.path}/batch=")
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """Add rows as this batch, unless the batch is there already."""
@@ -49,8 +47,9 @@ class AppendTable:
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all."""
-        chosen = self.batches() if batches is None else batches
-        return _scan(self.spark, self.path, self.schema, chosen).drop("batch")
+        if batches is None and files.exists(self.spark, self.path):
+            return self.spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
+        return _scan(self.spark, self.path, self.schema, batches or []).drop("batch")
 
 
 class DatedTable:
@@ -127,13 +126,8 @@ class KeyedTable(ABC):
         return f"{self.path}/generation-{generation}"
 
     def _current(self) -> tuple[int, list[int]]:
-        """The latest generation and its batches. Numbers have no gaps, so bisection finds it."""
-
-        def is_missing(generation: int) -> bool:
-            return not files.exists(self.spark, self._folder(generation))
-
-        beyond = next(2**power for power in count() if is_missing(2**power))
-        generation = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+        """The latest generation and its batches."""
+        generation = max(files.count_numbered(self.spark, f"{self.path}/generation-") - 1, 0)
         return generation, _numbers(self.spark, self._folder(generation))
 
     def _versions(self, generation: int, batches: list[int]) -> DataFrame:

@@ -1,8 +1,10 @@
 """Folder operations on any file system that the session's Hadoop configuration can reach."""
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrameWriter, SparkSession
 
@@ -33,6 +35,16 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def count_numbered(spark: SparkSession, prefix: str) -> int:
+    """How many of ``PREFIX0``, ``PREFIX1``, ... exist. Without gaps, bisection needs no listing."""
+
+    def is_missing(number: int) -> bool:
+        return not exists(spark, f"{prefix}{number}")
+
+    beyond = next(2**power - 1 for power in count() if is_missing(2**power - 1))
+    return bisect_left(range(beyond), True, lo=(beyond + 1) // 2, key=is_missing)
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents, unless they exist."""
     file_system, location = _locate(spark, folder)
