@@ -82,7 +82,7 @@ def test_filtering_keeps_rows_and_columns_as_they_are(spark):
     assert Counter(kept.collect()) == Counter(long_enough)
 
 
-def test_the_sample_corpus_agrees_with_labels_that_the_rules_never_see(spark, sample_dir):
+def test_the_sample_corpus_agrees_with_its_labels(spark, sample_dir):
     texts = corpora.stored(sample_dir, "documents", "doc_id", "text")
     labels = corpora.stored(sample_dir, "labels", "doc_id", "quality")
     found = by_id(queries.quality_verdicts(spark, sample_dir))
