@@ -20,6 +20,7 @@ from waymark.plans import csv_etl, etl, export, publish, quarantine, refresh, sq
 from waymark.plans.incremental import IncrementalTables, incremental_event_merge
 from waymark.plans.user_merge import CanonicalUsers
 from waymark.reports import funnels, kpis, processed, quality
+from waymark.reports.inputs import Inputs
 from waymark.sources import csv_exports, files, schemas, tables
 from waymark.sources.batch_tables import UpsertTable
 from waymark.sources.key_ledger import KeyLedger
@@ -206,6 +207,27 @@ def test_publishing_again_replaces_the_tables(spark, awkward_dir, tiny_dir, tmp_
     assert spark.sql("SELECT activated FROM republished.user_features").collect() == [(True,)]
 
 
+def test_a_failed_load_leaves_the_published_tables(
+    spark, awkward_dir, tiny_dir, tmp_path, monkeypatch
+):
+    def failing(events):
+        return events.select(F.raise_error("the disk is full").cast("string").alias("user_id"))
+
+    published = publish.publish_tables(Inputs(spark, tiny_dir), str(tmp_path), "interrupted")
+    monkeypatch.setattr(publish.features, "user_daily_activity", failing)
+    with pytest.raises(Exception, match="the disk is full"):
+        publish.publish_tables(Inputs(spark, awkward_dir), str(tmp_path), "interrupted")
+    assert [spark.table(name).count() for name in published.values()] == [1, 1, 1, 1]
+
+
+def test_publishing_leaves_a_managed_table_of_the_same_name_alone(spark, tiny_dir, tmp_path):
+    spark.sql("CREATE SCHEMA occupied")
+    spark.range(3).write.saveAsTable("occupied.users")
+    with pytest.raises(FileExistsError, match="occupied.users"):
+        publish.sql_tables_load(spark, tiny_dir, str(tmp_path), "occupied")
+    assert spark.table("occupied.users").count() == 3
+
+
 def test_the_sql_pack_runs_over_the_published_tables(spark, awkward_dir, tmp_path):
     own = tmp_path / "own.sql"
     own.write_text("SELECT DISTINCT activated FROM IDENTIFIER(:user_features)")

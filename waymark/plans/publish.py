@@ -5,6 +5,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from waymark.functions.columns import count_rows
 from waymark.operators import features
@@ -16,6 +17,7 @@ from waymark.sources import files
 from waymark.sources.scratch import scratch_folder
 
 NAMESPACE = "waymark"
+PUBLISHED = ("events", "users", "user_features", "user_daily_activity")
 
 
 def _checked(namespace: str) -> str:
@@ -29,32 +31,48 @@ def publish_tables(
 ) -> dict[str, str]:
     """Store ``users``, ``events``, ``user_features`` and ``user_daily_activity`` in the catalog.
 
-    The data goes under ``location``, and tables of an earlier load are replaced. Without a
-    location it lasts only as long as the application, and the namespace gets the ending
-    ``_trial`` so that lasting tables stay untouched. Returns the full name of each table.
+    The data goes under ``location``. Tables of an earlier load are replaced only once all four new
+    ones are written, so a failed load leaves them readable. Without a location the data lasts only
+    as long as the application, and the namespace gets the ending ``_trial`` so that lasting tables
+    stay untouched. Returns the full name of each table.
     """
     spark = inputs.spark
     if location is None:
         location, namespace = scratch_folder(spark, "catalog"), f"{namespace}_trial"
     folder = files.qualified(spark, f"{location}/{_checked(namespace)}.db")
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION {{folder}}", folder=folder)
+    full_names = {name: f"{namespace}.{name}" for name in PUBLISHED}
+    for full_name in full_names.values():
+        _require_replaceable(spark, full_name)
 
-    def store(name: str, rows: DataFrame) -> str:
-        full_name = f"{namespace}.{name}"
-        files.claim(spark, f"{folder}/{name}")
-        rows.write.saveAsTable(full_name, "parquet", mode="overwrite", path=f"{folder}/{name}")
-        return full_name
+    with files.replacing(spark, folder, PUBLISHED) as staging:
+        schemas = _write_tables(inputs, staging)
+    for name, full_name in full_names.items():
+        spark.sql(f"DROP TABLE IF EXISTS {full_name}")
+        spark.catalog.createTable(full_name, f"{folder}/{name}", "parquet", schemas[name])
+    return full_names
 
-    events_table = store("events", inputs.events.sortWithinPartitions("event_name"))
+
+def _require_replaceable(spark: SparkSession, full_name: str) -> None:
+    """Only an external table can leave the catalog without losing what it holds."""
+    catalog = spark.catalog
+    if catalog.tableExists(full_name) and catalog.getTable(full_name).tableType != "EXTERNAL":
+        raise FileExistsError(f"{full_name} is not from an earlier load, so it is not replaced")
+
+
+def _write_tables(inputs: Inputs, folder: str) -> dict[str, StructType]:
+    """Write the four tables, cleaning the events only once. Returns their schemas."""
+    spark = inputs.spark
+    inputs.events.sortWithinPartitions("event_name").write.parquet(f"{folder}/events")
+    events = spark.read.schema(inputs.events.schema).parquet(f"{folder}/events")
     if inputs.store:
         user_features, daily = inputs.features(), inputs.daily_activity
     else:
-        events = spark.table(events_table)
         user_features = features.user_features(inputs.users, events)
         daily = features.user_daily_activity(events)
     others = {"users": inputs.users, "user_features": user_features, "user_daily_activity": daily}
-    full_names = map_concurrently(spark, lambda name: store(name, others[name]), others)
-    return {"events": events_table, **dict(zip(others, full_names, strict=True))}
+    map_concurrently(spark, lambda name: others[name].write.parquet(f"{folder}/{name}"), others)
+    return {name: rows.schema for name, rows in {"events": events, **others}.items()}
 
 
 def publish_views(views: Mapping[str, DataFrame], namespace: str = NAMESPACE) -> dict[str, str]:
