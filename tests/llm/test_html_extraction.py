@@ -37,6 +37,8 @@ def unmarked_page(site: str, *paragraphs: str) -> str:
         ("<p>fish &chips", ["fish &chips"]),
         pytest.param("<p>cut off" + "<a " * 50_000, ["cut off"], id="endless tag"),
         pytest.param("<p>cut off" + "<!--" * 50_000, ["cut off"], id="endless comment"),
+        pytest.param(f"&#{'9' * 5000};&#{'0' * 5000}65;", ["\ufffdA"], id="long references"),
+        pytest.param("<b>x<br>" * 50_000, ["x"] * 50_000, id="inline tags left open"),
     ],
 )
 def test_text_lines(markup, lines):
@@ -45,8 +47,8 @@ def test_text_lines(markup, lines):
 
 def test_the_alignment_is_a_longest_common_subsequence():
     draw = random.Random(4)
-    for _ in range(400):
-        first, second = (draw.choices("abcde", k=draw.randint(0, 14)) for _ in range(2))
+    for longest in [14] * 400 + [200] * 20:
+        first, second = (draw.choices("abcde", k=draw.randint(0, longest)) for _ in range(2))
         row = [0] * (len(second) + 1)
         for a in first:
             above, row = row, [0]
@@ -57,6 +59,11 @@ def test_the_alignment_is_a_longest_common_subsequence():
         assert all(first[i] in rest for i in found)
 
 
+def test_a_long_listing_shares_one_line_with_itself_in_reverse():
+    listing = [f"item {i}" for i in range(30_000)]
+    assert len(common_subsequence(listing, listing[::-1])) == 1
+
+
 def test_differencing_finds_each_section_s_template_wherever_the_ranges_are_cut(spark):
     sites = ["big.test/news"] * 60 + ["big.test/shop"] * 30 + ["small.test/a"] * 2
     rows = [

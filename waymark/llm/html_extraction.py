@@ -8,9 +8,10 @@ change from page to page without being the article, and two articles may quote t
 """
 
 import statistics
-from collections import deque
+from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import batched, chain, groupby
 from os.path import commonprefix
 
@@ -20,6 +21,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from waymark.llm.buffers import bounds_of
 from waymark.llm.html_lines import Line, text_lines
 from waymark.llm.html_markup import article_lines, outside_furniture
 from waymark.session import shuffle_partitions
@@ -201,8 +203,26 @@ def _aligned(ours: np.ndarray, theirs: np.ndarray) -> list[int]:
 
 
 def _lengths(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
-    """The length of the longest common subsequence with each prefix of ``theirs``."""
-    row = np.zeros(theirs.size + 1, np.int32)
-    for code in ours:
-        row[1:] = np.maximum.accumulate(np.maximum(row[1:], (row[:-1] + 1) * (theirs == code)))
-    return row
+    """The length of the longest common subsequence with each prefix of ``theirs``.
+
+    From prefix to prefix the length stays level or rises by one, so all of them fit in the bits of
+    one integer, which an addition moves on by a whole line (Crochemore et al., 2001).
+    """
+    places, n_bytes = defaultdict(list), theirs.size // 8 + 1
+    for place, code in enumerate(theirs.tolist()):
+        places[code].append(place)
+
+    @lru_cache
+    def matches(code: int) -> int:
+        bits = bytearray(n_bytes)
+        for place in places[code]:
+            bits[place // 8] |= 1 << place % 8
+        return int.from_bytes(bits, "little")
+
+    level = everywhere = (1 << theirs.size) - 1
+    for code in ours.tolist():
+        if code in places:
+            hits = level & matches(code)
+            level = ((level + hits) | (level - hits)) & everywhere
+    rises = np.frombuffer((level ^ everywhere).to_bytes(n_bytes, "little"), np.uint8)
+    return bounds_of(np.unpackbits(rises, count=theirs.size, bitorder="little"))

@@ -51,6 +51,7 @@ _FURNITURE_HEADING = re.compile(
     re.IGNORECASE,
 )
 _MARKUP_START = re.compile("<[A-Za-z!/?]")
+_LONG_REFERENCE = re.compile("&#([0-9]{9,})")
 _NAME_PART = re.compile("[A-Z]?[a-z]+")
 # "has-sidebar" describes a wrapper and not the sidebar, and "post-header" is part of the post.
 _DESCRIPTIVE = re.compile(
@@ -67,6 +68,8 @@ class Element:
     parent: "Element | None" = None
     unseen: bool = False
     linked: bool = False
+    # For an inline element, the block in which it runs.
+    runs_in: "Element | None" = None
     # The nearest elements at or above this one that markup declares as article or as furniture.
     article: "Element | None" = None
     furniture: "Element | None" = None
@@ -91,7 +94,7 @@ class Line:
 def text_lines(html: str) -> list[Line]:
     """The visible lines in page order, with references decoded and white space collapsed."""
     reader = _LineReader()
-    reader.feed(html)
+    reader.feed(_LONG_REFERENCE.sub(_short_reference, html))
     # Browsers drop a tag or comment that never ends. The parser would retry it in quadratic time.
     if not _MARKUP_START.match(reader.rawdata):
         reader.close()
@@ -99,6 +102,11 @@ def text_lines(html: str) -> list[Line]:
     return reader.lines
 
 
+def _short_reference(match: re.Match) -> str:
+    """Python refuses a number of thousands of digits, and eight are past Unicode's end as well."""
+    return f"&#0{match[1].lstrip('0')[:8]}"
+
+
 class _LineReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
@@ -143,9 +151,7 @@ class _LineReader(HTMLParser):
     def end_line(self) -> None:
         if self.pieces:
             text = " ".join("".join(self.pieces).split())
-            block = self.current
-            while block.tag in INLINE_TAGS:
-                block = block.parent
+            block = self.current.runs_in or self.current
             if block.tag in HEADING_TAGS and _FURNITURE_HEADING.fullmatch(text):
                 if self.lines and not block.parent.holds(self.lines[-1].block):
                     block.furniture = block.parent.furniture = block.parent
@@ -161,6 +167,7 @@ def _child(parent: Element, tag: str, attrs: dict[str, str | None], is_block: bo
         parent,
         unseen=parent.unseen or tag in UNSEEN_TAGS,
         linked=parent.linked or (tag == "a" and "href" in attrs),
+        runs_in=(parent.runs_in or parent) if tag in INLINE_TAGS else None,
         article=parent.article,
         furniture=parent.furniture,
     )
