@@ -108,6 +108,21 @@ def test_markup_removes_what_varies_and_keeps_what_articles_share(spark):
         assert row.text == f"Title {i}\n{prose(i)}\nA common quote.\nPoint {i}"
 
 
+def test_recipes_keep_the_subheadings_and_items_that_they_share(spark):
+    def page(i: int) -> str:
+        return (
+            f"<article><h1>Soup {i}</h1><p>{prose(i)}</p><h2>Ingredients</h2><ul><li>Salt"
+            f"<li>{i} leeks</ul><blockquote><p>Taste as you go.</blockquote>"
+            f"<ul class=x1><li>Print</ul><ul><li><a href=/>Home</a></ul><p>Serves {i}.</p>"
+            "<h3>Tell your friends</h3><ul><li>By mail</ul></article>"
+        )
+
+    found = by_id(extracted(spark, [(i, f"//x.test/{i}", page(i)) for i in (2, 3)]), "page_id")
+    for i in (2, 3):
+        recipe = f"Ingredients\nSalt\n{i} leeks\nTaste as you go.\nServes {i}."
+        assert found[i].text == f"Soup {i}\n{prose(i)}\n{recipe}"
+
+
 # Layouts around a headline (H), two paragraphs (P, Q), a menu (M), a notice that every page of the
 # site has (N), and an advert (A) and a comment (C) that change from page to page.
 LAYOUTS = [

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from waymark.llm.html_lines import PROSE_TAGS, Element, Line
 
 _MAY_WRAP = ("article", "div", "form", "main", "section")
+_GROUPS_PROSE = ("blockquote", "ol", "ul")
 
 
 def outside_furniture(lines: Sequence[Line]) -> list[Line]:
@@ -36,7 +37,8 @@ def article_lines(content: Sequence[Line], own: Sequence[Line]) -> list[Line]:
 
     The element with most of their prose is the body. Other lines count only if they lie in its
     frame or in a twin of the body, and are no mere links. In a declared article, the headline and
-    the body's ordinary paragraphs stay even if they are shared.
+    the body's ordinary paragraphs stay even if they are shared, and so do plain subheadings, list
+    items and quotations before its last own paragraph.
     """
     headed = {line.block.article for line in content if line.block.tag == "h1"} - {None}
     declared = [line for line in content if line.block.article in headed]
@@ -50,6 +52,7 @@ def article_lines(content: Sequence[Line], own: Sequence[Line]) -> list[Line]:
     ordinary = {("p", ""), *((it.tag, it.classes) for it in paragraphs if it.tag in PROSE_TAGS)}
     stands_alone = len(paragraphs) > 1 and 2 * prose[body] > prose.total()
     frame = _frame(body, [line.block for line in own if line.block.tag == "h1"], stands_alone)
+    end = max((paragraph.number for paragraph in paragraphs), default=0)
 
     def belongs(line: Line) -> bool:
         block = line.block
@@ -59,7 +62,8 @@ def article_lines(content: Sequence[Line], own: Sequence[Line]) -> list[Line]:
             return line in own_lines or body.article is not None
         # An article within the article is a comment or a teaser.
         inside = frame.holds(block) and block.article is body.article
-        return inside and line in own_lines and not line.mostly_links
+        in_running_text = body.article and block.number < end and _is_plain_prose(block, body)
+        return inside and not line.mostly_links and (line in own_lines or bool(in_running_text))
 
     return [line for line in content if belongs(line)]
 
@@ -81,6 +85,14 @@ def _is_twin(other: Element, body: Element) -> bool:
     return other is body or (alike and bool(body.classes))
 
 
+def _is_plain_prose(block: Element, body: Element) -> bool:
+    """Whether a block without a class stands in the body, or in a plain list or quotation there."""
+    if block.tag not in PROSE_TAGS or block.classes:
+        return False
+    grouped = block.parent.tag in _GROUPS_PROSE and not block.parent.classes
+    return _is_twin(block.parent, body) or (grouped and _is_twin(block.parent.parent, body))
+
+
 def _frame(body: Element, headlines: Sequence[Element], stands_alone: bool) -> Element:
     """The article element around the body, or else the smallest that also holds a headline."""
     if body.article and body.article.tag == "article":
