@@ -3,13 +3,19 @@
 Each stage is stored as Parquet and read again by the next, so a lost executor costs part of one
 stage at most. All stages but the last return the rows they keep with their columns unchanged, and
 treat odd rows as their operators in :mod:`waymark.llm` say.
+
+    spark-submit --py-files waymark.zip corpus_pipeline.py DATA_DIR OUT_DIR
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waymark.llm import bpe, exact_dedup, mixing, quality, queries, simhash
 from waymark.llm.tables import DOCUMENTS
+from waymark.session import get_session
 from waymark.sources import files
 from waymark.sources.scratch import scratch_folder
 from waymark.sources.tables import table_path
@@ -63,3 +69,19 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
         files.write_once(spark, path, lambda new: stage(spark, docs, sf_dir).write.parquet(new))
         docs = spark.read.parquet(path)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and print how many rows each stage kept."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("out_dir", help="where the stages are stored; finished ones are reused")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or get_session()
+    run(spark, options.data_dir, options.out_dir)
+    for name, _ in STAGES:
+        print(f"{name}: {spark.read.parquet(table_path(options.out_dir, name)).count():,} rows")
+
+
+if __name__ == "__main__":
+    main()
