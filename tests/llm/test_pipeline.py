@@ -29,7 +29,7 @@ def text_folder(folder, **rows) -> str:
     return str(folder)
 
 
-def test_each_stage_works_on_what_the_last_one_kept(spark, tmp_path, library, monkeypatch):
+def test_each_stage_works_on_what_the_last_one_kept(spark, tmp_path, library, monkeypatch, capsys):
     def unlucky(stage):
         def losing_executors_before_the_write(*arguments):
             result = stage(*arguments)
@@ -58,6 +58,10 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, tmp_path, library, mo
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, None) for name, _ in stages])
     assert corpora.by_id(corpus_pipeline.run(spark, data_dir, out_dir)) == encoded
+    corpus_pipeline.main([data_dir, out_dir])
+    counts = map(len, (sound, distinct, unlike, mixed, encoded))
+    report = [f"{name}: {count} rows" for (name, _), count in zip(stages, counts)]
+    assert capsys.readouterr().out.splitlines() == report
 
 
 def test_every_query_accepts_empty_tables(spark, tmp_path):
