@@ -7,13 +7,14 @@ A task splits a few megabytes of text into words, encodes each distinct word onc
 import os
 from collections.abc import Callable, Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from waymark.llm.buffers import binaries, bounds_of, flat_bytes, portions
+from waymark.llm.buffers import binaries, bounds_of, flat_bytes, portions, then_release
 from waymark.llm.vocabulary import Vocabulary
 from waymark.llm.word_splitting import code_point_kinds, split_words
 
@@ -80,9 +81,8 @@ class Tokenizer:
 
         @F.arrow_udf("string")
         def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for batch in batches:
-                bounds = batch.offsets.to_numpy()
-                yield from map(self.decode_batch, portions(batch, bounds, _PORTION))
+            parts = (portions(batch, batch.offsets.to_numpy(), _PORTION) for batch in batches)
+            return then_release(map(self.decode_batch, chain.from_iterable(parts)))
 
         return decoded(F.coalesce(ids, F.array()))
 
@@ -91,8 +91,7 @@ class Tokenizer:
     ) -> Column:
         @F.arrow_udf(result_type)
         def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for batch in batches:
-                yield from map(finish, self.encode_batch(batch))
+            return then_release(map(finish, chain.from_iterable(map(self.encode_batch, batches))))
 
         return encoded(encodable(text))
 

@@ -1,6 +1,6 @@
 """Moving between Arrow's variable-length arrays and flat NumPy arrays, without copying."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -38,3 +38,14 @@ def portions(values: pa.Array, bounds: np.ndarray, size: int) -> Iterator[pa.Arr
         end = max(start + 1, np.searchsorted(bounds, bounds[start] + size, "right") - 1)
         yield values[start:end]
         start = end
+
+
+def then_release(results: Iterable) -> Iterator:
+    """Pass on a task's results, and then hand the memory that it has freed back to the system.
+
+    A Python worker outlives its task. Arrow's and NumPy's allocators would otherwise hold on to
+    their peak while the worker idles through later stages.
+    """
+    yield from results
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()

@@ -16,6 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from waymark.llm.buffers import then_release
 from waymark.llm.columns import WHITE_SPACE, document_key, whole_text
 from waymark.llm.joins import keep_documents, lookup
 from waymark.sources.scratch import materialize
@@ -77,8 +78,7 @@ def text_identities(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFram
 def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
     blanks = WHITE_SPACE.encode()
 
-    @F.arrow_udf("sha256 binary, blocks array<binary>")
-    def cut(texts: pa.Array) -> pa.Array:
+    def cut_batch(texts: pa.Array) -> pa.Array:
         digests, blocks = [], []
         for text in texts:
             data = text.as_py().translate(None, blanks)
@@ -88,6 +88,10 @@ def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
         columns = [pa.array(digests, pa.binary()), pa.array(blocks, pa.list_(pa.binary()))]
         return pa.StructArray.from_arrays(columns, ["sha256", "blocks"])
 
+    @F.arrow_udf("sha256 binary, blocks array<binary>")
+    def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return then_release(map(cut_batch, batches))
+
     texts = docs.select(
         document_key().alias("document"),
         F.length(whole_text()).alias("n_chars"),
@@ -126,7 +130,7 @@ def name_values(values: DataFrame) -> DataFrame:
     )
     shape = values.select("text", "position").schema.toNullable()
     shape = shape.add("slice", "integer").add("rank", "long").add("edge", "binary")
-    ranked = materialize(ordered.mapInArrow(_rank_slice, shape))
+    ranked = materialize(ordered.mapInArrow(lambda rows: then_release(_rank_slice(rows)), shape))
     edges = ranked.where(F.col("edge").isNotNull()).select("slice", "rank", "edge").collect()
     offsets = values.sparkSession.createDataFrame(_slice_offsets(edges))
     name = F.coalesce(F.try_element_at("edge_names", "rank"), F.col("offset") + F.col("rank"))

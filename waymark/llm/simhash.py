@@ -14,6 +14,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waymark.llm.buffers import then_release
 from waymark.llm.columns import document_key, whole_text
 from waymark.llm.components import connected_components
 from waymark.llm.joins import keep_documents, lookup
@@ -90,11 +91,14 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     A-Z are lower-cased first. A text shorter than a shingle is its own only shingle.
     """
 
-    @F.arrow_udf("long")
-    def simhash(texts: pa.Array) -> pa.Array:
+    def of_batch(texts: pa.Array) -> pa.Array:
         prints = (_simhash(text.as_py() or b"", shingle_words) for text in texts)
         return pa.array(np.fromiter(prints, np.int64, len(texts)))
 
+    @F.arrow_udf("long")
+    def simhash(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return then_release(map(of_batch, batches))
+
     return simhash(text.cast("binary"))
 
 
