@@ -92,6 +92,49 @@ def test_copies_and_near_copies_of_a_page_are_passed_over(spark):
     assert [found[i].text for i in range(6)] == ["\n".join(body) for body in bodies]
 
 
+def cut_into(spark, n_ranges: int):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", n_ranges)
+    return session
+
+
+def test_fifty_near_copies_keep_their_article_wherever_the_ranges_are_cut(spark):
+    bodies = [[prose(1), "A subheading", prose(2), f"Served in {i} ms"] for i in range(50)]
+    bodies += [[prose(3)], [prose(4)]]
+    paths = [*(f"story?sid={i}" for i in range(50)), "about", "stuff"]
+    rows = [
+        (i, f"http://site.test/{path}", unmarked_page("site", *body))
+        for i, (path, body) in enumerate(zip(paths, bodies))
+    ]
+    found = by_id(extracted(cut_into(spark, 20), rows), "page_id")
+    assert [found[i].text for i in range(52)] == ["\n".join(body) for body in bodies]
+    assert {(found[i].partner_id, found[i].n_shared_lines) for i in range(50)} == {(51, 4)}
+    assert by_id(extracted(cut_into(spark, 1), rows, use_markup=False), "page_id") == found
+
+
+def test_near_copies_are_told_from_short_articles_in_a_large_template(spark):
+    def marked(seed: int, i: int) -> str:
+        return (
+            f"<article><h1>Title {seed}</h1><p>{prose(seed)}</p><h2>Part {seed}</h2><ul><li>Item "
+            f"{seed}</ul><blockquote>Quote {seed}</blockquote></article><div>Served in {i} ms</div>"
+        )
+
+    verses, terms = [prose(i, 4) for i in range(20)], [prose(i) for i in range(90, 94)]
+    whole = f"Title 1\n{prose(1)}\nPart 1\nItem 1\nQuote 1"
+    cases = [("marked.test/z", marked(2, 99), None), ("poem.test/z", unmarked_page("p", "Z"), "Z")]
+    for i in range(10):
+        poem = [*verses, f"Served in {i} ms"]
+        cases += [
+            (f"marked.test/a?{i}", marked(1, i), whole),
+            (f"poem.test/a?{i}", unmarked_page("p", *poem), "\n".join(poem)),
+            (f"alone.test/a?{i}", f"<p>{prose(1)}<p>Visit {i}", f"{prose(1)}\nVisit {i}"),
+            (f"large.test/{i}", unmarked_page("l", prose(i, 50), *terms), prose(i, 50)),
+        ]
+    rows = [(i, url, page) for i, (url, page, _) in enumerate(cases)]
+    found = by_id(extracted(spark, rows), "page_id")
+    assert [found[i].text for i in range(1, len(cases))] == [text for *_, text in cases[1:]]
+
+
 def test_markup_removes_what_varies_and_keeps_what_articles_share(spark):
     def page(i: int) -> str:
         return (

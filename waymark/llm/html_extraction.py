@@ -7,16 +7,16 @@ Differencing alone has two blind spots, which the markup covers where it can. Ad
 change from page to page without being the article, and two articles may quote the same paragraph.
 """
 
-import statistics
+from bisect import bisect_right
 from collections import defaultdict, deque
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import batched, chain, groupby
-from os.path import commonprefix
+from itertools import accumulate, batched, chain, groupby
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,15 +24,23 @@ from pyspark.sql import functions as F
 from waymark.llm.buffers import bounds_of
 from waymark.llm.html_lines import Line, text_lines
 from waymark.llm.html_markup import article_lines, outside_furniture
+from waymark.llm.html_partners import Outline, are_copies, nearest_partner, partner_of_copy
 from waymark.session import shuffle_partitions
 from waymark.sources.scratch import materialize
 
-# How many pages on either side are considered, so that copies of a page can be passed over.
+# How many different pages on either side are compared. A run of copies of any length counts as one.
 REACH = 3
 EXTRACTED = "page_id long, url string, text string, partner_id long, n_shared_lines long"
 
 _URL = r"^\s*(?:[A-Za-z][\w+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)[^/?#]*([^#]*)"
 _PAGES_AT_ONCE = 256
+_OUTWARD = [side * step for step in range(1, REACH + 1) for side in (-1, 1)]
+_ADDRESS = "key string, digest long, page_id long, home int, range int"
+_NUMBERED = (
+    "range int, key string, digest long, page_id long, hashes binary, near_copies boolean, "
+    "run long, opens_run boolean, closes_run boolean"
+)
+_ARROW_TYPES = {"long": "int64", "int": "int32", "boolean": "bool"}
 
 
 def extract_main_text(pages: DataFrame, use_markup: bool = True) -> DataFrame:
@@ -40,46 +48,73 @@ def extract_main_text(pages: DataFrame, use_markup: bool = True) -> DataFrame:
 
     Returns ``page_id``, ``url``, ``text``, ``partner_id`` (the page it was held against) and
     ``n_shared_lines`` (deleted for being on that page too). The partner is the neighbour on the
-    same host with the longest common path that is not a copy; ties go to the closer, then to the
-    earlier one. Without one, as with a null URL, the markup alone decides. Null HTML gives an empty
+    same host with the longest common path that is not a copy, however many copies lie between;
+    ties go to the closer, then to the earlier one, with a run of copies counting as one page.
+    Without a partner, as with a null URL, the markup alone decides. Null HTML gives an empty
     text, and a repeated row gives a result row of its own. Without ``use_markup`` the text is
     simply every visible line that is not shared. No page is cut short, other columns are ignored,
     and an empty table gives no rows.
 
     Pages are cut into even ranges of host and path, so a large host spreads over many tasks. The
     few pages next to a cut also visit the adjoining range, which makes the result independent of
-    the cuts. Each page is shuffled once, compressed.
+    the cuts. A first pass shuffles only hashes of lines, to find the runs of copies and the pages
+    around them. Each page itself is then shuffled once, compressed.
     """
+    html = F.coalesce("html", F.lit("")).cast("binary")
     keyed = pages.select(
         _sort_key(F.col("url"), F.col("page_id")).alias("key"),
+        F.xxhash64(html).alias("digest"),
         F.col("page_id").cast("long"),
         "url",
-        F.coalesce("html", F.lit("")).cast("binary").alias("html"),
+        html.alias("html"),
     )
     first_keys, visits = _ranges(keyed.select("key").distinct())
-
-    def address(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compress, cuts = zstandard.ZstdCompressor(1).compress, np.array(first_keys[1:], object)
-        for batch in batches:
-            keys = batch["key"].to_numpy(zero_copy_only=False)
-            homes = np.searchsorted(cuts, keys, "right").tolist()
-            ranges = [visits.get(key, [home]) for key, home in zip(keys, homes)]
-            html = pa.array([compress(page.as_buffer()) for page in batch["html"]], pa.binary())
-            yield (
-                batch.drop_columns("html")
-                .append_column("html", html)
-                .append_column("home", pa.array(homes, pa.int32()))
-                .append_column("ranges", pa.array(ranges, pa.list_(pa.int32())))
-            )
-
-    addressed = "key string, page_id long, url string, html binary, home int, ranges array<int>"
-    return (
-        keyed.mapInArrow(address, addressed)
-        .select("key", "page_id", "url", "html", "home", F.explode("ranges").alias("range"))
-        .repartitionById(max(len(first_keys), 1), "range")
-        .sortWithinPartitions("range", "key", "html")
-        .mapInArrow(lambda batches: _difference_ranges(batches, use_markup), EXTRACTED)
-    )
+    cuts = first_keys[1:]
+
+    def addressed(row: dict) -> Iterator[dict]:
+        home = bisect_right(cuts, row["key"])
+        return (row | {"home": home, "range": to} for to in visits.get(row["key"], [home]))
+
+    def outlined(rows: Iterator[dict]) -> Iterator[dict]:
+        for row in rows:
+            hashes, sizes = _measured(*_parsed(row.pop("html"), use_markup))
+            packed = {"hashes": _packed(hashes, "<u8"), "sizes": _packed(sizes, "<u4")}
+            yield from addressed(row | packed)
+
+    def compressed(rows: Iterator[dict]) -> Iterator[dict]:
+        compress = zstandard.ZstdCompressor(1).compress
+        for row in rows:
+            yield from addressed(row | {"html": compress(row["html"])})
+
+    def in_ranges(rows: DataFrame, *then: Column) -> DataFrame:
+        dealt = rows.repartitionById(max(len(first_keys), 1), "range")
+        return dealt.sortWithinPartitions("range", "key", "digest", *then)
+
+    outlines = _map_rows(keyed.drop("url"), outlined, f"{_ADDRESS}, hashes binary, sizes binary")
+    numbered = materialize(_map_rows(in_ranges(outlines), _number_runs, _NUMBERED))
+    whole = _map_rows(keyed, compressed, f"{_ADDRESS}, url string, html binary")
+    together = whole.unionByName(_distant_pages(numbered), allowMissingColumns=True)
+    ordered = in_ranges(together, F.abs("step").asc_nulls_last(), F.col("step"))
+    return _map_rows(ordered, lambda rows: _difference(rows, use_markup), EXTRACTED)
+
+
+def _map_rows(
+    table: DataFrame, change: Callable[[Iterator[dict]], Iterator[dict]], columns: str
+) -> DataFrame:
+    """Stream each partition's rows through a function that yields rows with the given columns."""
+    fields = map(str.split, columns.split(","))
+    schema = pa.schema([(name, _ARROW_TYPES.get(kind, kind)) for name, kind in fields])
+
+    def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = chain.from_iterable(
+            batch.slice(start, _PAGES_AT_ONCE).to_pylist()
+            for batch in batches
+            for start in range(0, len(batch), _PAGES_AT_ONCE)
+        )
+        for some in batched(change(rows), _PAGES_AT_ONCE):
+            yield pa.RecordBatch.from_pylist(list(some), schema)
+
+    return table.mapInArrow(mapped, columns)
 
 
 def _sort_key(url: Column, page_id: Column) -> Column:
@@ -110,74 +145,159 @@ def _ranges(keys: DataFrame) -> tuple[list[str], dict[str, list[int]]]:
 
 @dataclass(eq=False)
 class _Page:
-    page_id: int | None
-    url: str | None
-    host: str
-    path: str
-    is_visitor: bool
-    lines: list[Line]
-    texts: set[str]
-
-
-def _difference_ranges(
-    batches: Iterator[pa.RecordBatch], use_markup: bool
-) -> Iterator[pa.RecordBatch]:
-    def parsed(row: dict) -> _Page:
-        host, path = row["key"].rpartition("\0")[0].split("\0", 1)
-        lines = text_lines(decompress(row["html"]).decode("utf-8-sig", "replace"))
-        texts, is_visitor = {line.text for line in lines}, row["home"] != row["range"]
-        return _Page(row["page_id"], row["url"], host, path, is_visitor, lines, texts)
-
-    decompress = zstandard.ZstdDecompressor().decompress
-    rows = chain.from_iterable(batch.to_pylist() for batch in batches)
-    results = (
-        _extracted(page, neighbours, use_markup)
-        for _, in_range in groupby(rows, lambda row: row["range"])
-        for page, neighbours in _with_neighbours(map(parsed, in_range))
-        if not page.is_visitor
+    row: dict
+    outline: Outline
+    lines: Sequence[Line] = ()
+    content: Sequence[Line] = ()
+    # The pages around its run, closest first. They are known only if there are copies nearby.
+    outside: Sequence[Outline] = ()
+    copies_previous: bool = False
+
+
+def _parsed(html: bytes, use_markup: bool) -> tuple[list[Line], list[Line]]:
+    """A page's lines, and those of them that may be content."""
+    lines = text_lines(html.decode("utf-8-sig", "replace"))
+    return lines, outside_furniture(lines) if use_markup else lines
+
+
+def _measured(lines: Sequence[Line], content: Sequence[Line]) -> tuple[list[int], list[int]]:
+    counted = set(content)
+    hashes = [xxhash.xxh3_64_intdigest(line.text.encode()) for line in lines]
+    return hashes, [len(line.text) if line in counted else 0 for line in lines]
+
+
+def _packed(numbers: list[int], kind: str) -> bytes:
+    return np.array(numbers, kind).tobytes()
+
+
+def _outline(key: str, page_id: int | None, hashes: list[int], sizes: list[int]) -> Outline:
+    host, path = key.rpartition("\0")[0].split("\0", 1)
+    return Outline(page_id, host, path, hashes, sizes)
+
+
+def _unpacked(key: str, row: dict) -> Outline:
+    hashes, sizes = np.frombuffer(row["hashes"], "<u8"), np.frombuffer(row.get("sizes", b""), "<u4")
+    return _outline(key, row["page_id"], hashes.tolist(), sizes.tolist())
+
+
+def _with_neighbours(pages: Iterable[_Page]) -> Iterator[tuple[_Page, dict[int, _Page]]]:
+    """Each range's own pages, with those of their host that are within reach, by offset."""
+    for number, in_range in groupby(pages, lambda page: page.row["range"]):
+        window = deque([None] * (2 * REACH + 1), 2 * REACH + 1)
+        for arriving in chain(in_range, [None] * REACH):
+            if arriving and _same_host(arriving, window[-1]):
+                _follow(window[-1], arriving)
+            window.append(arriving)
+            if (page := window[REACH]) and page.row["home"] == number:
+                around = {step: window[REACH + step] for step in _OUTWARD}
+                yield page, {step: it for step, it in around.items() if _same_host(page, it)}
+
+
+def _same_host(page: _Page, other: _Page | None) -> bool:
+    return other is not None and other.outline.host == page.outline.host != ""
+
+
+def _follow(previous: _Page, page: _Page) -> None:
+    """Note whether a page goes on with the run before it, and if so pass on what lies around."""
+    page.copies_previous = are_copies(previous.outline, page.outline)
+    if page.copies_previous:
+        page.outside = page.outside or previous.outside
+
+
+def _near_copies(page: _Page, near: dict[int, _Page]) -> bool:
+    """Whether any two adjacent pages among these are copies."""
+    return page.copies_previous or any(near[i].copies_previous for i in near if i > -REACH)
+
+
+def _number_runs(rows: Iterator[dict]) -> Iterator[dict]:
+    """Number each range's runs of copies from 1. One that began in an earlier range has 0."""
+    pages, runs = (_Page(row, _unpacked(row["key"], row)) for row in rows), defaultdict(int)
+    for page, near in _with_neighbours(pages):
+        runs[page.row["range"]] += not page.copies_previous
+        yield page.row | {
+            "near_copies": _near_copies(page, near),
+            "run": runs[page.row["range"]],
+            "opens_run": not page.copies_previous,
+            "closes_run": not (1 in near and near[1].copies_previous),
+        }
+
+
+def _distant_pages(numbered: DataFrame) -> DataFrame:
+    """The outlines that pages among copies need beyond their direct neighbours."""
+    return _around(numbered, "run", _OUTWARD)
+
+
+def _around(numbered: DataFrame, group: str, steps: list[int]) -> DataFrame:
+    """For each group among copies, the facing page of the groups so many steps away on its host.
+
+    The rows are addressed to the group's first page in each range that it spans, so a large group
+    is no hot key. One count per range is collected.
+    """
+    counts = sorted(numbered.groupBy("range").agg(F.max(group)).collect())
+    starts = zip((row[0] for row in counts), accumulate((row[1] for row in counts), initial=0))
+    offsets = numbered.sparkSession.createDataFrame(list(starts), "range int, earlier long")
+    pages = numbered.join(F.broadcast(offsets), "range").withColumns(
+        {"number": F.col("earlier") + F.col(group), "host": F.substring_index("key", "\0", 1)}
     )
-    types = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64()]
-    schema = pa.schema(zip(["page_id", "url", "text", "partner_id", "n_shared_lines"], types))
-    for some in batched(results, _PAGES_AT_ONCE):
-        yield pa.record_batch(list(zip(*some)), schema=schema)
-
-
-def _with_neighbours(pages: Iterable[_Page]) -> Iterator[tuple[_Page, list[_Page]]]:
-    """Each of the sorted pages with those of its host that are within reach, nearest first."""
-    outward = [REACH + side * step for step in range(1, REACH + 1) for side in (-1, 1)]
-    window = deque([None] * (2 * REACH + 1), 2 * REACH + 1)
-    for arriving in chain(pages, [None] * REACH):
-        window.append(arriving)
-        if page := window[REACH]:
-            near = [window[i] for i in outward if window[i] and window[i].host == page.host != ""]
-            yield page, sorted(near, key=lambda other: -len(commonprefix([page.path, other.path])))
-
-
-def _extracted(page: _Page, neighbours: Sequence[_Page], use_markup: bool) -> tuple:
-    content = outside_furniture(page.lines) if use_markup else page.lines
-    partner = _partner(content, neighbours)
-    aligned = common_subsequence(
-        [line.text for line in page.lines], [line.text for line in partner.lines] if partner else []
+    wanted = (
+        pages.where("near_copies")
+        .groupBy("range", "host", "number")
+        .agg(F.min(F.struct("key", "digest")).alias("first"))
+        .select("range", "host", "number", "first.*", F.explode(F.lit(steps)).alias("step"))
+        .withColumn("number", F.col("number") + F.col("step"))
     )
-    shared = {page.lines[i] for i in aligned}
-    kept = [line for line in content if line not in shared]
-    if use_markup:
-        kept = article_lines(content, kept)
-    text = "\n".join(line.text for line in kept)
-    return page.page_id, page.url, text, partner and partner.page_id, len(shared.difference(kept))
+    opens, closes = F.col(f"opens_{group}"), F.col(f"closes_{group}")
+    ends = pages.where(opens | closes).select(
+        "host", "number", opens, closes, F.col("key").alias("own_key"), "page_id", "hashes"
+    )
+    return (
+        wanted.join(ends, ["host", "number"])
+        .where(F.when(F.col("step") > 0, opens).otherwise(closes))
+        .select("range", "key", "digest", "step", "own_key", "page_id", "hashes")
+        .withColumn("around", F.lit(group))
+    )
+
+
+def _difference(rows: Iterator[dict], use_markup: bool) -> Iterator[dict]:
+    def pages() -> Iterator[_Page]:
+        decompress, distant = zstandard.ZstdDecompressor().decompress, defaultdict(list)
+        for row in rows:
+            if row["around"]:
+                distant[row["around"]].append(_unpacked(row["own_key"], row))
+            else:
+                lines, content = _parsed(decompress(row["html"]), use_markup)
+                outline = _outline(row["key"], row["page_id"], *_measured(lines, content))
+                yield _Page(row, outline, lines, content, distant.pop("run", ()))
+
+    for page, near in _with_neighbours(pages()):
+        yield _extracted(page, _partner(page, near), use_markup)
 
 
-def _partner(content: Sequence[Line], neighbours: Sequence[_Page]) -> _Page | None:
-    """The nearest neighbour but for copies, which leave nothing or far less than others do."""
-    left_over = [
-        sum(len(line.text) for line in content if line.text not in other.texts)
-        for other in neighbours
-    ]
-    usual = statistics.median_high([n for n in left_over if n] or [0])
-    return next((other for other, n in zip(neighbours, left_over) if 2 * n > usual), None)
+def _partner(page: _Page, near: dict[int, _Page]) -> Outline | None:
+    if not _near_copies(page, near):
+        return nearest_partner(page.outline, [other.outline for other in near.values()])
+    linked = {-1: page.copies_previous, 1: 1 in near and near[1].copies_previous}
+    if inside := [near[step].outline for step in linked if linked[step]]:
+        return partner_of_copy(page.outline, page.outside, inside)
+    return nearest_partner(page.outline, page.outside)
+
+
+def _extracted(page: _Page, partner: Outline | None, use_markup: bool) -> dict:
+    aligned = common_subsequence(page.outline.hashes, partner.hashes if partner else [])
+    shared = {page.lines[i] for i in aligned}
+    kept = [line for line in page.content if line not in shared]
+    if use_markup:
+        kept = article_lines(page.content, kept)
+    return {
+        "page_id": page.row["page_id"],
+        "url": page.row["url"],
+        "text": "\n".join(line.text for line in kept),
+        "partner_id": partner and partner.page_id,
+        "n_shared_lines": len(shared.difference(kept)),
+    }
 
 
-def common_subsequence(first: Sequence[str], second: Sequence[str]) -> list[int]:
+def common_subsequence(first: Sequence[Hashable], second: Sequence[Hashable]) -> list[int]:
     """The indexes in ``first`` of a longest subsequence that ``second`` also has."""
     both = set(first).intersection(second)
     codes = {text: code for code, text in enumerate(both)}
