@@ -3,6 +3,7 @@
 import html
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -135,6 +136,28 @@ def test_near_copies_are_told_from_short_articles_in_a_large_template(spark):
     assert [found[i].text for i in range(1, len(cases))] == [text for *_, text in cases[1:]]
 
 
+@pytest.mark.parametrize("n_ranges", [1, 20])
+def test_exact_copies_find_a_partner_however_far_away(spark, n_ranges):
+    sites = {
+        "first.test": ({"z": prose(2)}, prose(1)),
+        "middle.test": ({"a": prose(3), "z": prose(4)}, prose(1)),
+        "last.test": ({"a": prose(5)}, prose(1)),
+        "short.test": ({"z": "Sold out"}, "In stock"),
+    }
+    rows, expected = [], []
+    for site, (others, story) in sites.items():
+        partner = len(rows)
+        for path, text in others.items():
+            rows.append((len(rows), f"http://{site}/{path}", unmarked_page(site, text)))
+        page = unmarked_page(site, story)
+        copies = [(len(rows) + i, f"http://{site}/m?utm={i}", page) for i in range(30)]
+        copies += [copies[15]] * 10
+        rows += copies
+        expected += [(page_id, story, partner, 4) for page_id, *_ in copies]
+    found = extracted(cut_into(spark, n_ranges), rows).where("url LIKE '%utm%'").drop("url")
+    assert Counter(map(tuple, found.collect())) == Counter(expected)
+
+
 def test_markup_removes_what_varies_and_keeps_what_articles_share(spark):
     def page(i: int) -> str:
         return (

@@ -24,7 +24,13 @@ from pyspark.sql import functions as F
 from waymark.llm.buffers import bounds_of
 from waymark.llm.html_lines import Line, text_lines
 from waymark.llm.html_markup import article_lines, outside_furniture
-from waymark.llm.html_partners import Outline, are_copies, nearest_partner, partner_of_copy
+from waymark.llm.html_partners import (
+    Outline,
+    are_copies,
+    are_equal,
+    nearest_partner,
+    partner_of_copy,
+)
 from waymark.session import shuffle_partitions
 from waymark.sources.scratch import materialize
 
@@ -38,7 +44,8 @@ _OUTWARD = [side * step for step in range(1, REACH + 1) for side in (-1, 1)]
 _ADDRESS = "key string, digest long, page_id long, home int, range int"
 _NUMBERED = (
     "range int, key string, digest long, page_id long, hashes binary, near_copies boolean, "
-    "run long, opens_run boolean, closes_run boolean"
+    "run long, opens_run boolean, closes_run boolean, "
+    "version long, opens_version boolean, closes_version boolean"
 )
 _ARROW_TYPES = {"long": "int64", "int": "int32", "boolean": "bool"}
 
@@ -151,7 +158,10 @@ class _Page:
     content: Sequence[Line] = ()
     # The pages around its run, closest first. They are known only if there are copies nearby.
     outside: Sequence[Outline] = ()
+    # The nearest page on either side that is no exact copy. They are known only within a run.
+    unequal: Sequence[Outline] = ()
     copies_previous: bool = False
+    equals_previous: bool = False
 
 
 def _parsed(html: bytes, use_markup: bool) -> tuple[list[Line], list[Line]]:
@@ -202,6 +212,9 @@ def _follow(previous: _Page, page: _Page) -> None:
     page.copies_previous = are_copies(previous.outline, page.outline)
     if page.copies_previous:
         page.outside = page.outside or previous.outside
+        page.equals_previous = are_equal(previous.outline, page.outline)
+    if page.equals_previous:
+        page.unequal = page.unequal or previous.unequal
 
 
 def _near_copies(page: _Page, near: dict[int, _Page]) -> bool:
@@ -210,24 +223,33 @@ def _near_copies(page: _Page, near: dict[int, _Page]) -> bool:
 
 
 def _number_runs(rows: Iterator[dict]) -> Iterator[dict]:
-    """Number each range's runs of copies from 1. One that began in an earlier range has 0."""
-    pages, runs = (_Page(row, _unpacked(row["key"], row)) for row in rows), defaultdict(int)
-    for page, near in _with_neighbours(pages):
+    """Number each range's runs of copies from 1. One that began in an earlier range has 0.
+
+    Versions, the stretches of exact copies within the runs, are numbered likewise.
+    """
+    runs, versions = defaultdict(int), defaultdict(int)
+    for page, near in _with_neighbours(_Page(row, _unpacked(row["key"], row)) for row in rows):
         runs[page.row["range"]] += not page.copies_previous
+        versions[page.row["range"]] += not page.equals_previous
         yield page.row | {
             "near_copies": _near_copies(page, near),
             "run": runs[page.row["range"]],
             "opens_run": not page.copies_previous,
             "closes_run": not (1 in near and near[1].copies_previous),
+            "version": versions[page.row["range"]],
+            "opens_version": not page.equals_previous,
+            "closes_version": not (1 in near and near[1].equals_previous),
         }
 
 
 def _distant_pages(numbered: DataFrame) -> DataFrame:
     """The outlines that pages among copies need beyond their direct neighbours."""
-    return _around(numbered, "run", _OUTWARD)
+    in_run = ~(F.col("opens_run") & F.col("closes_run"))
+    outside = _around(numbered, "run", _OUTWARD, among=F.lit(True))
+    return outside.unionByName(_around(numbered, "version", [-1, 1], among=in_run))
 
 
-def _around(numbered: DataFrame, group: str, steps: list[int]) -> DataFrame:
+def _around(numbered: DataFrame, group: str, steps: list[int], among: Column) -> DataFrame:
     """For each group among copies, the facing page of the groups so many steps away on its host.
 
     The rows are addressed to the group's first page in each range that it spans, so a large group
@@ -236,7 +258,8 @@ def _around(numbered: DataFrame, group: str, steps: list[int]) -> DataFrame:
     counts = sorted(numbered.groupBy("range").agg(F.max(group)).collect())
     starts = zip((row[0] for row in counts), accumulate((row[1] for row in counts), initial=0))
     offsets = numbered.sparkSession.createDataFrame(list(starts), "range int, earlier long")
-    pages = numbered.join(F.broadcast(offsets), "range").withColumns(
+    pages = numbered.where(among).join(F.broadcast(offsets), "range")
+    pages = pages.withColumns(
         {"number": F.col("earlier") + F.col(group), "host": F.substring_index("key", "\0", 1)}
     )
     wanted = (
@@ -267,7 +290,8 @@ def _difference(rows: Iterator[dict], use_markup: bool) -> Iterator[dict]:
             else:
                 lines, content = _parsed(decompress(row["html"]), use_markup)
                 outline = _outline(row["key"], row["page_id"], *_measured(lines, content))
-                yield _Page(row, outline, lines, content, distant.pop("run", ()))
+                around = distant.pop("run", ()), distant.pop("version", ())
+                yield _Page(row, outline, lines, content, *around)
 
     for page, near in _with_neighbours(pages()):
         yield _extracted(page, _partner(page, near), use_markup)
@@ -276,9 +300,8 @@ def _difference(rows: Iterator[dict], use_markup: bool) -> Iterator[dict]:
 def _partner(page: _Page, near: dict[int, _Page]) -> Outline | None:
     if not _near_copies(page, near):
         return nearest_partner(page.outline, [other.outline for other in near.values()])
-    linked = {-1: page.copies_previous, 1: 1 in near and near[1].copies_previous}
-    if inside := [near[step].outline for step in linked if linked[step]]:
-        return partner_of_copy(page.outline, page.outside, inside)
+    if page.copies_previous or (1 in near and near[1].copies_previous):
+        return partner_of_copy(page.outline, page.outside, page.unequal)
     return nearest_partner(page.outline, page.outside)
 
 

@@ -34,6 +34,11 @@ class Outline:
         return max(shared, default=0)
 
 
+def are_equal(one: Outline, other: Outline) -> bool:
+    """Whether two pages are exact copies: neither has content that the other lacks."""
+    return not (one.left_by(other) or other.left_by(one))
+
+
 def are_copies(one: Outline, other: Outline) -> bool:
     """Whether two pages are exact or near copies, judged from these two alone.
 
@@ -66,7 +71,7 @@ def partner_of_copy(
     it then serves, unless that would delete a line far longer than all that it leaves.
     """
     related = [other for other in outside if not page.known.isdisjoint(other.known)]
-    harmless = [other for other in inside if 4 * page.left_by(other) > page.longest_shared(other)]
+    harmless = [it for it in inside if 0 < page.longest_shared(it) < 4 * page.left_by(it)]
     partners = (nearest_partner(page, others) for others in (related, harmless, outside))
     return next(filter(None, partners), None)
 
