@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm import corpora
-from waymark.llm import queries
+from waymark.llm import queries, sharding
 from waymark.llm.sharding import Shard, ShardTree, assign_shards, write_shards
 
 N_KEYS = 24_000
@@ -72,6 +72,20 @@ def test_the_layout_of_the_sample_corpus(spark, sample_dir):
     assert_gapless(rows.values())
 
 
+def test_the_layout_digests_the_texts_that_arrive_in_the_shards(spark, sample_dir, monkeypatch):
+    def damaging(docs, tree):
+        # The damage in transit is made up for the test.
+        return assign_shards(docs, tree).withColumn("text", F.concat("text", F.lit("!")))
+
+    monkeypatch.setattr(sharding, "assign_shards", damaging)
+    texts = corpora.stored(sample_dir, "documents", "doc_id", "text")
+    arrived = {i: f"{text}!".encode() for i, text in texts.items()}
+    rows = corpora.by_id(queries.shard_layout(spark, sample_dir))
+    assert {i: (row["size"], row.text_crc32) for i, row in rows.items()} == {
+        i: (len(text) + 8, zlib.crc32(text)) for i, text in arrived.items()
+    }
+
+
 def test_odd_rows_are_stored_whole_whatever_the_partitioning(spark, tmp_path):
     docs, tree = corpora.odd_documents(spark).withColumn("slot", F.lit("old")), ShardTree.regular(2)
     placed = assign_shards(docs, tree)

@@ -47,16 +47,19 @@ def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in two regions of three racks of four shards, and after growth.
 
     The next shard opens a third region, so it takes its fair share and nothing else moves.
+    Sizes and checksums are those of the texts as they arrive in their shards.
     """
-    records = DOCUMENTS.read(spark, data_dir).select(
+    tree, grown = (sharding.ShardTree.regular(n) for n in (N_SHARDS, N_SHARDS + 1))
+    records = DOCUMENTS.read(spark, data_dir).select("doc_id", whole_text().alias("text"))
+    return sharding.assign_shards(records, tree).select(
         "doc_id",
         (F.octet_length(whole_text()).cast("long") + RECORD_HEADER_BYTES).alias("size"),
         F.crc32(whole_text().cast("binary")).alias("text_crc32"),
         F.lit("key").alias("law"),
+        "shard",
+        "slot",
+        grown.shard_of(F.col("doc_id")).alias("grown_shard"),
     )
-    tree, grown = (sharding.ShardTree.regular(n) for n in (N_SHARDS, N_SHARDS + 1))
-    placed = sharding.assign_shards(records, tree)
-    return placed.withColumn("grown_shard", grown.shard_of(F.col("doc_id")))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
