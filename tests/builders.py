@@ -1,5 +1,6 @@
 """Small made-up rows and tables for the tests."""
 
+import random
 from collections.abc import Iterable
 from datetime import date, datetime
 from itertools import count
@@ -64,6 +65,14 @@ def event(
     }
 
 
+def bulky_events(n_events: int, n_bytes: int) -> list[dict]:
+    """Deliveries whose made-up properties hold ``n_bytes`` of noise in all, beyond compression."""
+    noise = random.Random(1)
+    return [
+        event("a", properties=noise.randbytes(n_bytes // n_events).hex()) for _ in range(n_events)
+    ]
+
+
 def arrow_table(schema: str, rows: Iterable[dict | tuple]) -> pa.Table:
     """Rows, by name or by position, under a schema in Spark's notation."""
     fields = {name: _ARROW_TYPES[kind] for name, kind in map(str.split, schema.split(","))}

@@ -71,9 +71,17 @@ def rows_scanned(collected: DataFrame) -> int:
 
 def rows_shuffled(result: DataFrame) -> int:
     """Run a plan, made without adaptive execution, and count the rows that enter its shuffles."""
+    return _metric_total(result, "shuffleRecordsWritten")
 
+
+def bytes_shuffled(result: DataFrame) -> int:
+    """Like :func:`rows_shuffled`, in compressed bytes."""
+    return _metric_total(result, "shuffleBytesWritten")
+
+
+def _metric_total(result: DataFrame, name: str) -> int:
     def written(node) -> int:
-        metric = node.metrics().get("shuffleRecordsWritten")
+        metric = node.metrics().get(name)
         own = metric.get().value() if metric.isDefined() else 0
         return own + sum(written(node.children().apply(i)) for i in range(node.children().size()))
 

@@ -15,7 +15,7 @@ from waymark.operators import ordering, skew
 from waymark.operators.percentiles import exact_percentiles
 from waymark.operators.periods import MAX_PERIODS, dated, touched_periods
 from waymark.operators.running import in_slices, with_running_sums
-from waymark.sources.key_filter import probably_among
+from waymark.sources.key_filter import probably_among, repeated_hashes, split_by_repeats
 from waymark.sources.scratch import materialize
 
 
@@ -82,6 +82,16 @@ def test_a_key_filter_of_any_size_passes_every_wanted_key(spark, n_words, most):
     assert set(wanted.collect()) <= passed and len(passed) <= most
 
 
+@pytest.mark.parametrize(("n_words", "most"), [(1, 10_000), (1 << 21, 204)])
+def test_no_repeated_key_is_taken_for_single_by_a_filter_of_any_size(spark, n_words, most):
+    keys = [None, None, *range(100), *range(8000)]
+    rows = frame(spark, "key bigint, place int", [(key, place) for place, key in enumerate(keys)])
+    parts = split_by_repeats(rows, "key", repeated_hashes(rows, "key"), n_words)
+    single, doubtful = (column(part, "place") for part in parts)
+    assert sorted(single + doubtful) == list(range(len(keys)))
+    assert set(range(202)) <= set(doubtful) and len(doubtful) <= most
+
+
 def test_only_busy_users_are_salted(spark):
     events = [event("hot") for _ in range(100)] + [event(str(number)) for number in range(200)]
     assert skew.salts_for_busy_users(events_frame(spark, events)) == {"hot": 3}

@@ -8,10 +8,21 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import at, column, event, events_frame, frame, user, users_frame, write_folder
+from tests.builders import (
+    at,
+    bulky_events,
+    column,
+    event,
+    events_frame,
+    frame,
+    user,
+    users_frame,
+    write_folder,
+)
 from tests.comparison import (
     assert_matches_sql,
     assert_same_rows,
+    bytes_shuffled,
     rows_scanned,
     rows_shuffled,
     sql_rows,
@@ -22,9 +33,20 @@ from waymark.plans.user_merge import CanonicalUsers
 from waymark.reports import funnels, kpis, processed, quality
 from waymark.reports.inputs import Inputs
 from waymark.sources import csv_exports, files, schemas, tables
-from waymark.sources.batch_tables import UpsertTable
+from waymark.sources.batch_tables import AppendTable, UpsertTable
 from waymark.sources.key_ledger import KeyLedger
 
+# Enough that whole rows dwarf the ids and hashes of a thousand events, which may be shuffled.
+BULK_BYTES = 5_000_000
+
+
+@pytest.fixture
+def as_if_large(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    return session
+
 
 @pytest.fixture
 def tiny_dir(tmp_path) -> str:
@@ -309,6 +331,22 @@ def test_a_small_load_does_not_shuffle_or_sort_a_large_history(spark, tmp_path,
     assert column(changed, "user_id") == ["1", "2", "3"] and store.user_features().count() == 5000
 
 
+def test_neither_a_new_nor_a_repeated_load_is_shuffled_whole(as_if_large, tmp_path, monkeypatch):
+    def measured_write(table, rows, batch):
+        shuffled.append(bytes_shuffled(rows))
+        write(table, rows, batch)
+
+    shuffled, write = [], AppendTable.write
+    monkeypatch.setattr(AppendTable, "write", measured_write)
+    firsts = [*bulky_events(1000, BULK_BYTES), event("a", event_id=None), event("a", event_id="")]
+    copies = [event("b", event_id=first["event_id"]) for first in firsts[-10:]]
+    store = IncrementalTables(as_if_large, str(tmp_path))
+    for _ in range(2):
+        store.merge(users_frame(as_if_large, []), events_frame(as_if_large, copies + firsts))
+    assert 0 < sum(shuffled) < BULK_BYTES / 10
+    assert column(store.clean_events(), "ingest_seq") == [row["ingest_seq"] for row in firsts]
+
+
 def test_a_merge_catches_up_after_a_stop_and_with_late_signups(spark, tmp_path, monkeypatch):
     def query(user_id, **columns):
         return event(user_id, "ai_query_submitted", **columns)
