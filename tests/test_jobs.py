@@ -54,6 +54,24 @@ def tiny_dir(tmp_path) -> str:
     return write_folder(tmp_path / "tiny", app_users=[user("a")], app_events=events)
 
 
+@pytest.fixture
+def bulky_dir(tmp_path) -> str:
+    firsts = bulky_events(1000, BULK_BYTES)
+    copies = [event("a", "output_saved", event_id=first["event_id"]) for first in firsts[:10]]
+    return write_folder(tmp_path / "bulky", app_users=[user("a")], app_events=copies + firsts)
+
+
+@pytest.fixture
+def cleaning_shuffles(monkeypatch) -> list[int]:
+    def measured_writer(events):
+        shuffled.append(bytes_shuffled(events))
+        return etl.clean_events_writer(events)
+
+    shuffled = []
+    monkeypatch.setattr(refresh, "clean_events_writer", measured_writer)
+    return shuffled
+
+
 def test_etl_stores_three_tables_and_a_second_run_replaces_them(
     spark, awkward_dir, tiny_dir, tmp_path
 ):
@@ -169,6 +187,17 @@ def test_the_restart_drill_reuses_exactly_the_processed_tables(spark, awkward_di
     assert [outputs[name].n_rows for name in ("funnel", "rice_roadmap", "ab_test")] == [6, 5, 1]
 
 
+def test_a_refresh_stores_events_compactly_without_shuffling_them_whole(
+    as_if_large, bulky_dir, cleaning_shuffles, tmp_path
+):
+    output = str(tmp_path / "refreshed")
+    outputs = refresh.refresh(as_if_large, bulky_dir, output, [])
+    assert column(outputs.where("output_name = 'clean_events'"), "n_rows") == [1000]
+    assert 0 < sum(cleaning_shuffles) < BULK_BYTES / 10
+    parts = Path(tables.CLEAN_EVENTS.path(output)).rglob("part-*.parquet")
+    assert BULK_BYTES < sum(part.stat().st_size for part in parts) < 1.5 * BULK_BYTES
+
+
 def test_a_refresh_of_empty_tables(spark, empty_dir, tmp_path):
     outputs = refresh.refresh(spark, empty_dir, str(tmp_path), [funnels.funnel])
     assert column(outputs, "n_rows") == [0, 0, 0, 1, 6]

@@ -23,6 +23,7 @@ def clean_events_writer(events: DataFrame) -> DataFrameWriter:
         events.withColumn(tables.EVENT_MONTH, month_of("event_ts"))
         .sortWithinPartitions(tables.EVENT_MONTH, "event_name")
         .write.partitionBy(tables.EVENT_MONTH)
+        .option("compression", files.COMPACT_CODEC)
     )
 
 

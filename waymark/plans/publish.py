@@ -63,8 +63,9 @@ def _require_replaceable(spark: SparkSession, full_name: str) -> None:
 def _write_tables(inputs: Inputs, folder: str) -> dict[str, StructType]:
     """Write the four tables, cleaning the events only once. Returns their schemas."""
     spark = inputs.spark
-    inputs.events.sortWithinPartitions("event_name").write.parquet(f"{folder}/events")
-    events = spark.read.schema(inputs.events.schema).parquet(f"{folder}/events")
+    by_name = inputs.whole_events.sortWithinPartitions("event_name")
+    by_name.write.parquet(f"{folder}/events", compression=files.COMPACT_CODEC)
+    events = spark.read.schema(by_name.schema).parquet(f"{folder}/events")
     if inputs.store:
         user_features, daily = inputs.features(), inputs.daily_activity
     else:

@@ -89,7 +89,7 @@ def scoped_reports(
         work_folder(spark, "scope") as scope_dir,
         files.replacing(spark, output_dir, [tables.file_name(name) for name in names]) as staging,
     ):
-        write_tables(inputs.users, inputs.events, inputs.last_arrival, scope_dir)
+        write_tables(inputs.users, inputs.whole_events, inputs.last_arrival, scope_dir)
 
         def store(name: str, rows: DataFrame) -> None:
             rows.write.parquet(tables.table_path(staging, name))

@@ -8,7 +8,7 @@ from waymark.reports.inputs import DataDir, Inputs
 
 def clean_events(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The raw events without repeats, events that lack a user, and implausible times."""
-    return Inputs(spark, data_dir).events
+    return Inputs(spark, data_dir).whole_events
 
 
 CLEAN_EVENTS_SQL = f"WITH {sql.CLEAN} SELECT * FROM clean"
