@@ -241,6 +241,15 @@ def test_every_served_report_survives_the_trip_through_json(spark, awkward_dir,
     assert week["week_start"] == week["week_label"][:10] and isinstance(week["north_star_wau"], int)
 
 
+def test_an_export_from_raw_tables_does_not_shuffle_the_events_whole(
+    as_if_large, bulky_dir, cleaning_shuffles, tmp_path
+):
+    checks = export.report_json_export(as_if_large, bulky_dir, str(tmp_path), [funnels.funnel])
+    assert checks.collect() == [("funnel", 6, 0)]
+    assert sum(record["users_reached"] for record in records_in(tmp_path / "funnel")) == 1
+    assert 0 < sum(cleaning_shuffles) < BULK_BYTES / 10
+
+
 def test_an_export_replaces_the_last_and_holds_only_json_numbers(spark, tmp_path):
     path = tmp_path / "report"
     for values in ([1.5, 2.5, 3.5, 4.5], [float("nan"), float("-inf"), None], []):
