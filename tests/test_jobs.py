@@ -30,14 +30,16 @@ from tests.comparison import (
 from waymark.plans import csv_etl, etl, export, publish, quarantine, refresh, sql_pack
 from waymark.plans.incremental import IncrementalTables, incremental_event_merge
 from waymark.plans.user_merge import CanonicalUsers
-from waymark.reports import funnels, kpis, processed, quality
+from waymark.reports import funnels, kpis, processed, quality, segments
 from waymark.reports.inputs import Inputs
 from waymark.sources import csv_exports, files, schemas, tables
 from waymark.sources.batch_tables import AppendTable, UpsertTable
 from waymark.sources.key_ledger import KeyLedger
+from waymark.sources.scratch import materialize
 
 # Enough that whole rows dwarf the ids and hashes of a thousand events, which may be shuffled.
 BULK_BYTES = 5_000_000
+SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 
 
 @pytest.fixture
@@ -250,6 +252,59 @@ def test_an_export_from_raw_tables_does_not_shuffle_the_events_whole(
     assert 0 < sum(cleaning_shuffles) < BULK_BYTES / 10
 
 
+@pytest.mark.parametrize(("split", "files_per_task"), [(None, 2), ("1g", 2), ("1m", 1)])
+def test_an_export_sorts_events_in_small_splits_and_leaves_the_session_as_it_was(
+    as_if_large, tiny_dir, tmp_path, split, files_per_task
+):
+    def events_per_file(session, data_dir):
+        return tables.CLEAN_EVENTS.read(session, data_dir).groupBy("_metadata.file_path").count()
+
+    raw = str(tmp_path / "raw")
+    tables.USERS.read(as_if_large, tiny_dir).write.parquet(tables.USERS.path(raw))
+    events = events_frame(as_if_large, [event("a") for _ in range(6)]).coalesce(1)
+    events.write.option("maxRecordsPerFile", 1).parquet(tables.EVENTS.path(raw))
+    # Each file of one event now counts as 16 MB, and one task would do for all six.
+    as_if_large.conf.set("spark.sql.files.openCostInBytes", "16m")
+    as_if_large.conf.set("spark.sql.files.minPartitionNum", 1)
+    if split:
+        as_if_large.conf.set(SPLIT_SETTING, split)
+    export.report_json_export(as_if_large, raw, str(tmp_path), [events_per_file])
+    sizes = [record["count"] for record in records_in(tmp_path / "events_per_file")]
+    assert sizes == [files_per_task] * (6 // files_per_task)
+    assert as_if_large.conf.get(SPLIT_SETTING, None) == split
+
+
+def test_a_failed_write_of_events_leaves_the_split_size(as_if_large, tiny_dir, tmp_path):
+    as_if_large.conf.set(SPLIT_SETTING, "1g")
+    users, raw = (table.read(as_if_large, tiny_dir) for table in (tables.USERS, tables.EVENTS))
+    failing = raw.withColumn("platform", F.raise_error("lost").cast("string"))
+    with pytest.raises(Exception, match="lost"):
+        etl.write_processed_tables(users, failing, str(tmp_path / "processed"))
+    assert as_if_large.conf.get(SPLIT_SETTING) == "1g"
+
+
+@pytest.mark.parametrize("job", [refresh.ensure_processed_tables, etl.etl_processed_tables])
+def test_the_days_of_a_user_are_stored_together(as_if_large, tmp_path, job):
+    events = [event(name, moment=f"2025-01-{day:02}") for day in range(1, 21) for name in "abcde"]
+    output = str(tmp_path / "processed")
+    job(as_if_large, write_folder(tmp_path / "raw", app_events=events), output)
+    daily = tables.DAILY_ACTIVITY.read(as_if_large, output)
+    assert column(daily.groupBy("user_id", "_metadata.file_path").count(), "count") == [20] * 5
+
+
+@pytest.mark.parametrize("report", [segments.segment_counts, segments.rule_segments])
+def test_tiers_need_no_set_of_dates_per_session(spark, tiny_dir, monkeypatch, report):
+    def recording(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return materialize(rows)
+
+    plans = []
+    monkeypatch.setattr(segments, "materialize", recording)
+    assert column(report(spark, tiny_dir), "rule_based_segment") == ["Never activated"]
+    [plan] = plans
+    assert "collect_set" not in plan and "ObjectHashAggregate" not in plan
+
+
 def test_an_export_replaces_the_last_and_holds_only_json_numbers(spark, tmp_path):
     path = tmp_path / "report"
     for values in ([1.5, 2.5, 3.5, 4.5], [float("nan"), float("-inf"), None], []):

@@ -8,8 +8,9 @@ from waymark.functions.times import month_of
 from waymark.operators import cleaning, features
 from waymark.operators.grouping import stack
 from waymark.reports import sql_fragments as sql
-from waymark.session import map_concurrently
+from waymark.session import map_concurrently, sortable_splits
 from waymark.sources import files, tables
+from waymark.sources.schemas import DAILY_KEY
 from waymark.sources.scratch import scratch_folder
 
 
@@ -18,6 +19,7 @@ def clean_events_writer(events: DataFrame) -> DataFrameWriter:
 
     Readers can then skip months by folder and events by Parquet statistics. Rows stay in the
     task that cleaned them, so the layout costs no shuffle and a busy month is no hot spot.
+    Each task sorts all its rows, so save within :func:`waymark.session.sortable_splits`.
     """
     return (
         events.withColumn(tables.EVENT_MONTH, month_of("event_ts"))
@@ -27,17 +29,28 @@ def clean_events_writer(events: DataFrame) -> DataFrameWriter:
     )
 
 
+def daily_activity_writer(daily: DataFrame) -> DataFrameWriter:
+    """A writer that keeps each user's days together: at most 3,653 rows, however busy.
+
+    The repeated ids then take little room, and every reader that groups by user shuffles about
+    one row per user instead of one per day.
+    """
+    by_user = daily.repartition("user_id").sortWithinPartitions(*DAILY_KEY)
+    return by_user.write.option("compression", files.COMPACT_CODEC)
+
+
 def write_tables(users: DataFrame, events: DataFrame, last_arrival: DataFrame, folder: str) -> None:
     """Store clean events in a folder without tables, and build the others from the stored rows."""
     spark = events.sparkSession
-    clean_events_writer(events).parquet(tables.CLEAN_EVENTS.path(folder))
+    with sortable_splits(spark):
+        clean_events_writer(events).parquet(tables.CLEAN_EVENTS.path(folder))
     stored = tables.CLEAN_EVENTS.read(spark, folder)
     derived = {
-        tables.DAILY_ACTIVITY: features.user_daily_activity(stored),
-        tables.USER_FEATURES: features.user_features(users, stored),
-        tables.LAST_ARRIVAL: last_arrival,
+        tables.DAILY_ACTIVITY: daily_activity_writer(features.user_daily_activity(stored)),
+        tables.USER_FEATURES: features.user_features(users, stored).write,
+        tables.LAST_ARRIVAL: last_arrival.write,
     }
-    map_concurrently(spark, lambda table: derived[table].write.parquet(table.path(folder)), derived)
+    map_concurrently(spark, lambda table: derived[table].parquet(table.path(folder)), derived)
 
 
 def write_processed_tables(users: DataFrame, raw: DataFrame, output_dir: str) -> None:

@@ -12,7 +12,7 @@ from waymark.operators import features
 from waymark.operators.grouping import stack
 from waymark.reports import sql_fragments as sql
 from waymark.reports.inputs import Inputs
-from waymark.session import map_concurrently
+from waymark.session import map_concurrently, sortable_splits
 from waymark.sources import files
 from waymark.sources.scratch import scratch_folder
 
@@ -64,7 +64,8 @@ def _write_tables(inputs: Inputs, folder: str) -> dict[str, StructType]:
     """Write the four tables, cleaning the events only once. Returns their schemas."""
     spark = inputs.spark
     by_name = inputs.whole_events.sortWithinPartitions("event_name")
-    by_name.write.parquet(f"{folder}/events", compression=files.COMPACT_CODEC)
+    with sortable_splits(spark):
+        by_name.write.parquet(f"{folder}/events", compression=files.COMPACT_CODEC)
     events = spark.read.schema(by_name.schema).parquet(f"{folder}/events")
     if inputs.store:
         user_features, daily = inputs.features(), inputs.daily_activity

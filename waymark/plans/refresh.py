@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from waymark.functions.columns import count_rows
 from waymark.operators import cleaning, features, quality
 from waymark.operators.grouping import stack
-from waymark.plans.etl import clean_events_writer
+from waymark.plans.etl import clean_events_writer, daily_activity_writer
 from waymark.reports import (
     decisions,
     economics,
@@ -20,7 +20,7 @@ from waymark.reports import (
     retention,
     segments,
 )
-from waymark.session import map_concurrently
+from waymark.session import map_concurrently, sortable_splits
 from waymark.sources import files, tables
 from waymark.sources.scratch import scratch_folder
 
@@ -47,7 +47,8 @@ def ensure_processed_tables(spark: SparkSession, data_dir: str, output_dir: str)
     users, raw = tables.USERS.read(spark, data_dir), tables.EVENTS.read(spark, data_dir)
     _ensure(spark, output_dir, {tables.LAST_ARRIVAL.name: lambda: cleaning.last_arrival(raw)})
     writer = clean_events_writer(cleaning.clean_events(raw))
-    cleaned = files.write_once(spark, tables.CLEAN_EVENTS.path(output_dir), writer.parquet)
+    with sortable_splits(spark):
+        cleaned = files.write_once(spark, tables.CLEAN_EVENTS.path(output_dir), writer.parquet)
     events = tables.CLEAN_EVENTS.read(spark, output_dir)
     derived = {
         tables.DAILY_ACTIVITY.name: lambda: features.user_daily_activity(events),
@@ -59,9 +60,13 @@ def ensure_processed_tables(spark: SparkSession, data_dir: str, output_dir: str)
 def _ensure(
     spark: SparkSession, output_dir: str, outputs: dict[str, Callable[[], DataFrame]]
 ) -> dict[str, bool]:
+    def write(name: str, path: str) -> None:
+        rows = outputs[name]()
+        writer = daily_activity_writer(rows) if name == tables.DAILY_ACTIVITY.name else rows.write
+        writer.parquet(path)
+
     def build(name: str) -> bool:
-        target = tables.table_path(output_dir, name)
-        return files.write_once(spark, target, lambda path: outputs[name]().write.parquet(path))
+        return files.write_once(spark, tables.table_path(output_dir, name), partial(write, name))
 
     return dict(zip(outputs, map_concurrently(spark, build, outputs), strict=True))
 
