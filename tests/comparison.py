@@ -69,6 +69,16 @@ def rows_scanned(collected: DataFrame) -> int:
     return scan.metrics().apply("numOutputRows").value()
 
 
+def paths_scanned(result: DataFrame) -> list[str]:
+    """The paths that a plan, made without adaptive execution, reads: once for each scan."""
+    leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
+    return [
+        leaf.relation().location().rootPaths().mkString(",")
+        for leaf in map(leaves.apply, range(leaves.size()))
+        if leaf.nodeName().startswith("Scan parquet")
+    ]
+
+
 def rows_shuffled(result: DataFrame) -> int:
     """Run a plan, made without adaptive execution, and count the rows that enter its shuffles."""
     return _metric_total(result, "shuffleRecordsWritten")

@@ -114,12 +114,21 @@ def test_the_ledger_remembers_keys_and_is_never_shuffled(spark, tmp_path):
         assert column(unseen, "value") == [3, 4]
 
 
+def test_a_new_ledger_doubts_a_key_as_soon_as_it_is_added(spark, tmp_path):
+    rows = frame(spark, SCHEMA, [("a", 1), ("b", 2), (None, 3), (None, 4)])
+    with open_ledger(spark, str(tmp_path)) as ledger:
+        assert [column(part, "value") for part in ledger.split(rows, "key")] == [[1, 2], [3, 4]]
+        ledger.add(rows.where("value = 2"), "key")
+        assert [column(part, "value") for part in ledger.split(rows, "key")] == [[1], [2, 3, 4]]
+
+
 @pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
 def test_rows_are_never_shuffled_to_the_ledger_unreduced(spark, tmp_path, broadcast_limit):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     rows = frame(session, SCHEMA, [("hot", number) for number in range(9)])
     with open_ledger(session, str(tmp_path)) as ledger:
+        ledger.add(frame(session, SCHEMA, [("known", 0)]), "key")
         unseen = ledger.unseen(rows.groupBy("key").min("value"), "key")
         plan = unseen._jdf.queryExecution().executedPlan().toString()
     shuffled = re.findall(r"Exchange hashpartitioning.*\n(.*)", plan)

@@ -23,6 +23,7 @@ from tests.comparison import (
     assert_matches_sql,
     assert_same_rows,
     bytes_shuffled,
+    paths_scanned,
     rows_scanned,
     rows_shuffled,
     sql_rows,
@@ -440,6 +441,50 @@ def test_neither_a_new_nor_a_repeated_load_is_shuffled_whole(as_if_large, tmp_pa
     assert column(store.clean_events(), "ingest_seq") == [row["ingest_seq"] for row in firsts]
 
 
+def test_a_merge_does_not_repeat_scans_to_build_its_filters(as_if_large, tmp_path, monkeypatch):
+    def recorded(action):
+        def recording(rows):
+            scans.extend(paths_scanned(rows))
+            return action(rows)
+
+        return recording
+
+    def scans_of_merge(name):
+        events = [event("a", "ai_query_submitted", event_id=each) for each in ("x", name, name)]
+        load = write_folder(tmp_path / name, app_users=[user("a")], app_events=events)
+        scans.clear()
+        store.merge(*(table.read(as_if_large, load) for table in (tables.USERS, tables.EVENTS)))
+        sources = {"load": "app_events", "ledger": "event_ids", "new": "first_deliveries/batch="}
+        return {source: sum(part in path for path in scans) for source, part in sources.items()}
+
+    scans, frames = [], type(as_if_large.range(0))
+    monkeypatch.setattr(frames, "checkpoint", recorded(frames.checkpoint))
+    monkeypatch.setattr(frames, "collect", recorded(frames.collect))
+    monkeypatch.setattr(frames, "write", property(recorded(frames.write.fget)))
+    store = IncrementalTables(as_if_large, str(tmp_path / "merged"))
+    assert scans_of_merge("first") == {"load": 5, "ledger": 0, "new": 2}
+    assert scans_of_merge("second") == {"load": 6, "ledger": 2, "new": 4}
+
+
+def test_odd_rows_and_empty_loads_merge_like_the_batch_tables(spark, tmp_path):
+    def query(user_id, **columns):
+        return event(user_id, "ai_query_submitted", **columns)
+
+    loads = [
+        [],
+        [query("a", event_id=None), query(None, event_id="x"), query("a", session_id=None)],
+        [query("b", event_id=None), query("b", event_id="x"), event("a", None, event_id="")],
+    ]
+    users = [user("a"), user("b")]
+    store = IncrementalTables(spark, str(tmp_path / "merged"))
+    for load in loads:
+        store.merge(users_frame(spark, users), events_frame(spark, load))
+    raw = write_folder(tmp_path / "raw", app_users=users, app_events=loads[1] + loads[2])
+    assert_matches_sql(store.clean_events(), raw, processed.CLEAN_EVENTS_SQL)
+    assert_matches_sql(store.user_daily_activity(), raw, processed.USER_DAILY_ACTIVITY_SQL)
+    assert_matches_sql(store.user_features(), raw, processed.USER_FEATURES_SQL)
+
+
 def test_a_merge_catches_up_after_a_stop_and_with_late_signups(spark, tmp_path, monkeypatch):
     def query(user_id, **columns):
         return event(user_id, "ai_query_submitted", **columns)
