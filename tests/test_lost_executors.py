@@ -41,6 +41,11 @@ def test_a_fit_goes_on_between_passes(spark, awkward_dir, monkeypatch):
 def test_a_stream_batch_can_be_recomputed_after_its_state_has_advanced(
     spark, awkward_dir, monkeypatch
 ):
-    monkeypatch.setattr(CleanEvents, "store", losing_executors_before(spark, CleanEvents.store))
+    def advance_and_store(job, updates, batch):
+        updates.count()
+        unlucky_store(job, updates, batch)
+
+    unlucky_store = losing_executors_before(spark, CleanEvents.store)
+    monkeypatch.setattr(CleanEvents, "store", advance_and_store)
     clean = stream_clean_events(spark, awkward_dir)
     assert_matches_sql(clean, awkward_dir, processed.CLEAN_EVENTS_SQL)

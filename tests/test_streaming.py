@@ -7,8 +7,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import arrow_table, at, column, event, user, users_frame, write_folder
-from tests.comparison import assert_matches_sql
+from tests.builders import (
+    arrow_table,
+    at,
+    column,
+    event,
+    events_frame,
+    user,
+    users_frame,
+    write_folder,
+)
+from tests.comparison import assert_matches_sql, assert_same_rows
 from waymark.reports.engagement import USER_VISITS_SQL
 from waymark.reports.inputs import Inputs
 from waymark.sources import schemas
@@ -54,6 +63,37 @@ def test_cleaning_appends_exactly_once_across_a_crash(spark, tmp_path, after_sto
     assert column(job.read(), "user_id") == ["ahead", "first", "late"]
 
 
+def test_cleaning_goes_through_a_batch_once_without_caching_it(spark, tmp_path, monkeypatch):
+    def recording_write(rows, batch):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write(rows, batch)
+
+    job = ingest.CleanEvents(spark, str(tmp_path))
+    plans, write = [], job.table.write
+    monkeypatch.setattr(job.table, "write", recording_write)
+    feed(job, event("first", event_id="x"), event("copy", event_id="x"))
+    [plan] = plans
+    assert "InMemoryTableScan" not in plan
+    assert plan.count("Scan ExistingRDD") == plan.count("Exchange") == 1
+    assert column(job.read(), "user_id") == ["first"]
+
+
+def test_cleaning_does_not_deal_a_small_batch_over_several_files(spark, tmp_path):
+    job = ingest.CleanEvents(spark, str(tmp_path))
+    feed(job, *[event("a", ingest_seq=number) for number in range(50)])
+    assert column(job.read().groupBy("_metadata.file_path").count(), "count") == [50]
+
+
+def test_cleaning_copes_with_null_keys_doubled_rows_and_empty_batches(spark, tmp_path):
+    job = ingest.CleanEvents(spark, str(tmp_path))
+    doubled, bare = event("doubled"), event("bare", None, event_id=None, session_id=None)
+    feed(job, doubled, doubled, bare, event("unnumbered", ingest_seq=None), event("a", moment=None))
+    feed(job)
+    feed(job, doubled, event("second without id", event_id=None), blank := event("", event_id=""))
+    expected = events_frame(spark, [doubled, doubled, bare, blank])
+    assert_same_rows(job.read().collect(), expected.collect())
+
+
 def test_daily_counts_survive_a_repeated_batch(spark, tmp_path):
     job = metrics.DailyActivity(spark, str(tmp_path))
     feed_and_crash(job, event("a", "ai_query_submitted"))

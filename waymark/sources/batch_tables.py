@@ -41,10 +41,10 @@ class AppendTable:
         """How many batches are complete, which is the number of the next one."""
         return files.count_numbered(self.spark, f"{self.path}/batch=")
 
-    def write(self, rows: DataFrame, batch: int) -> None:
-        """Add rows as this batch, unless the batch is there already."""
+    def write(self, rows: DataFrame, batch: int) -> bool:
+        """Add rows as this batch, unless the batch is there already. Returns whether it wrote."""
         writer = rows.write.option("compression", files.COMPACT_CODEC)
-        files.write_once(self.spark, f"{self.path}/batch={batch}", writer.parquet)
+        return files.write_once(self.spark, f"{self.path}/batch={batch}", writer.parquet)
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all."""

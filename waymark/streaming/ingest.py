@@ -1,6 +1,6 @@
 """Streaming jobs on raw input: cleaning, quality monitoring and picking up CSV exports."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waymark.functions.times import day_of
@@ -10,27 +10,45 @@ from waymark.sources import csv_exports, schemas
 from waymark.sources.batch_tables import AppendTable, CounterTable
 from waymark.streaming.runtime import StreamJob, first_sightings, follow_folder
 
+# So many consecutive arrivals go to one task, so that a small batch is not dealt over many files.
+_RUN_LENGTH = 1000
+
 
 class CleanEvents(StreamJob):
     """Append each event's first delivery to the clean table, if it is sound.
 
     The state holds three numbers per event id and none of the event's content: deliveries pass
-    by the state, and meet its verdicts within their batch.
+    by the state, and meet its verdicts within their batch. A verdict is the ``ingest_seq`` of a
+    first delivery. A window pairs the two in one pass, where a join would read the batch twice.
     """
 
     follows_clean_table = False
+    caches_batch = False
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.table = AppendTable(spark, f"{folder}/clean_events", schemas.EVENTS)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        firsts = first_sightings(stream, ["event_id"], F.min("ingest_seq").alias("first_seq"))
-        return stack(stream.where(cleaning.is_sound()), firsts.select("first_seq"))
+        firsts = first_sightings(stream, ["event_id"], F.min("ingest_seq").alias("ingest_seq"))
+        # In one column, so that verdicts are not shuffled and sorted with a null for every field.
+        content = F.struct(*stream.drop("ingest_seq").columns).alias("content")
+        deliveries = stream.where(cleaning.is_sound()).select("ingest_seq", content)
+        return stack(deliveries, firsts.select("ingest_seq").dropna())
 
     def store(self, updates: DataFrame, batch: int) -> None:
-        firsts = updates.select(F.col("first_seq").alias("ingest_seq"))
-        self.table.write(updates.drop("first_seq").join(firsts, "ingest_seq", "left_semi"), batch)
+        run = F.floor(F.col("ingest_seq") / _RUN_LENGTH)
+        same_number = Window.partitionBy(run).orderBy("ingest_seq").rangeBetween(0, 0)
+        is_verdict = F.col("content").isNull()
+        firsts = (
+            updates.repartition(run)
+            .withColumn("is_first", F.bool_or(is_verdict).over(same_number))
+            .where(F.col("is_first") & ~is_verdict)
+            .select("ingest_seq", "content.*")
+        )
+        if not self.table.write(firsts, batch):
+            # The batch was stored just before a failure. The state still has to see it.
+            updates.count()
 
     def follow(self) -> DataFrame:
         """The clean table as a stream, for the jobs that build on it."""

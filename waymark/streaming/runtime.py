@@ -79,6 +79,8 @@ class StreamJob(ABC):
     table: AppendTable | KeyedTable
     # Whether the job's input is the clean table rather than raw deliveries.
     follows_clean_table = True
+    # Whether store() gets its batch cached. If not, it must go through the batch exactly once.
+    caches_batch = True
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
@@ -119,6 +121,9 @@ class StreamJob(ABC):
             return writer.start()
 
     def _handle(self, updates: DataFrame, batch: int) -> None:
+        if not self.caches_batch:
+            self.store(updates, batch)
+            return
         # State must advance exactly once per batch, however often the batch is then read.
         updates.persist()
         try:
