@@ -30,13 +30,15 @@ from waymark.streaming.runtime import StreamJob, follow_folder
 _files = count()
 
 
-def feed(job: StreamJob, *events: dict) -> None:
-    """Land one file, and start the job until it has caught up."""
+def feed(job: StreamJob, *events: dict) -> int:
+    """Land one file, and start the job until it has caught up. Returns the rows that it read."""
     landing = Path(job.folder) / "landing"
     landing.mkdir(exist_ok=True)
     pq.write_table(arrow_table(schemas.EVENTS, events), landing / f"{next(_files)}.parquet")
     stream = follow_folder(job.spark, str(landing), schemas.EVENTS)
-    job.start(stream, state_partitions=2).awaitTermination()
+    query = job.start(stream, state_partitions=2)
+    query.awaitTermination()
+    return sum(progress.numInputRows for progress in query.recentProgress)
 
 
 def feed_and_crash(job: StreamJob, *events: dict, after_storing: bool = True) -> None:
@@ -144,6 +146,37 @@ def test_late_events_unite_and_extend_visits(spark, tmp_path, user_filter):
     ]
 
 
+def test_visits_find_their_days_and_users_from_spans_and_not_from_events(
+    spark, tmp_path, monkeypatch
+):
+    def recording_periods(rows, margin):
+        sizes.append(rows.count())
+        return touched_periods(rows, margin)
+
+    def recording_filter(rows, wanted, keys):
+        sizes.append(wanted.count())
+        return probably_among(rows, wanted, keys)
+
+    sizes, touched_periods, probably_among = [], revisable.touched_periods, revisable.probably_among
+    monkeypatch.setattr(revisable, "touched_periods", recording_periods)
+    monkeypatch.setattr(revisable, "probably_among", recording_filter)
+    job = revisable.Visits(spark, str(tmp_path))
+    for _ in range(2):
+        assert feed(job, *[event("a") for _ in range(100)]) == 100
+    assert sizes == [2, 1]
+    assert column(job.read(), "n_events") == [200]
+
+
+def test_visits_cope_with_nulls_doubled_rows_and_empty_batches_over_midnight(spark, tmp_path):
+    job = revisable.Visits(spark, str(tmp_path))
+    feed(job)
+    feed(job, event("a", None, "2025-01-02 00:20", event_id=None, session_id=None))
+    feed(job)
+    doubled = event("a", "ai_query_submitted", "2025-01-01 23:50")
+    feed(job, event("a", moment="2025-01-01 23:30"), doubled, doubled)
+    assert job.read().collect() == [("a", at("2025-01-01 23:30"), at("2025-01-02 00:20"), 4, 2)]
+
+
 def test_a_response_counts_whether_it_arrives_early_or_late(spark, tmp_path, user_filter):
     def query(user_id):
         return event(user_id, "ai_query_submitted", "2025-01-01 23:59:30")

stream_sessions: reduce each batch to spans once

Symptom: The visits job cached every event of a batch and went through that copy four times.
Evidence: A count, the touched days, the user filter and the spans each scanned a batch's 614,000 events, although the job holds no state and its 245,000 spans give the same days and users.
Fix: Read the events once into spans and derive the days and users from those; drop the count, and skip the lookup of stored visits while there are none.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1376 -> 1013 s, shuffle 4.49 -> 4.48 GB, spill 0.00 -> 0.00 GB, read 12.65 -> 4.58 GB, longest task 21 -> 11 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 6322 -> 4966 s, shuffle 26.94 -> 26.86 GB, spill 11.89 -> 11.98 GB, read 76.29 -> 27.84 GB, longest task 126 -> 107 s, peak JVM execution memory of a task 1409 -> 1409 MB; with hot keys, at 1 GB of input CPU 1195 -> 1108 s, shuffle 4.21 -> 4.20 GB, spill 0.00 -> 0.00 GB, read 11.89 -> 4.38 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -14,7 +14,7 @@ from waymark.operators import assistant, journeys
 from waymark.operators.grouping import stack
 from waymark.operators.periods import touched_periods
 from waymark.operators.skew import salts_for_busy_users
-from waymark.sources.batch_tables import REMOVED, DatedTable, UpsertTable
+from waymark.sources.batch_tables import INITIAL_BATCH, REMOVED, DatedTable, UpsertTable
 from waymark.sources.key_filter import probably_among
 from waymark.streaming.runtime import StreamJob
 
@@ -27,6 +27,7 @@ def _of_users(stored: DataFrame, updates: DataFrame) -> DataFrame:
 class Visits(StreamJob):
     """Each user's visits by inactivity. A late event can extend a visit or unite two."""
 
+    caches_batch = False
     _SCHEMA = (
         "user_id string, started_at timestamp_ntz, ended_at timestamp_ntz, "
         "n_events bigint, ai_queries bigint, start_date date, end_date date"
@@ -44,17 +45,33 @@ class Visits(StreamJob):
         return stream.select("user_id", "event_ts", "event_name")
 
     def store(self, updates: DataFrame, batch: int) -> None:
+        # The events are read once. Their spans also tell which days and users are touched.
+        new_spans = journeys.activity_spans(updates, self.gap_seconds).persist()
+        try:
+            self.table.write(self._changes(new_spans), batch)
+        finally:
+            new_spans.unpersist()
+
+    def _stored_near(self, new_spans: DataFrame) -> DataFrame:
+        """The stored visits that these spans may join, and some others."""
+        if self.table.last_batch() == INITIAL_BATCH:
+            return self.table.read()
+        # A span is shorter than the gap, so the margins around its two ends cover it.
+        ends = new_spans.select(F.explode(F.array("started_at", "ended_at")).alias("event_ts"))
         # A visit's end only moves later, also in its removal, so this never picks a stale version.
-        nearby = touched_periods(updates, self.gap_seconds).overlap("start_date", "end_date")
-        stored = self.table.read(lambda rows: _of_users(rows.where(nearby), updates))
-        fresh = journeys.activity_spans(updates, self.gap_seconds).withColumn("fresh", F.lit(True))
+        nearby = touched_periods(ends, self.gap_seconds).overlap("start_date", "end_date")
+        return self.table.read(lambda rows: _of_users(rows.where(nearby), new_spans))
+
+    def _changes(self, new_spans: DataFrame) -> DataFrame:
+        """The visits that these spans open, extend or supersede."""
+        stored, fresh = self._stored_near(new_spans), new_spans.withColumn("fresh", F.lit(True))
         spans = journeys.with_visit_start(stack(stored, fresh), self.gap_seconds)
 
         # Every span counts towards its visit. A stored one that no longer leads a visit also
         # reports under its old start, to have that row removed.
         superseded = F.col("fresh").isNull() & (F.col("started_at") != F.col("visit_start"))
         starts = F.array_compact(F.array("visit_start", F.when(superseded, F.col("started_at"))))
-        changes = (
+        return (
             spans.select("*", F.posexplode(starts).alias("role", "start"))
             .groupBy("user_id", F.col("start").alias("started_at"))
             .agg(
@@ -68,7 +85,6 @@ class Visits(StreamJob):
             .drop("fresh")
             .withColumns({"start_date": day_of("started_at"), "end_date": day_of("ended_at")})
         )
-        self.table.write(changes, batch)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("start_date", "end_date")
